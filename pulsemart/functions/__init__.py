@@ -1 +1 @@
-"""Column expressions. All are built from Spark functions and run inside the JVM."""
+"""Shared expressions. All are built from Spark functions and run inside the JVM."""

@@ -13,6 +13,9 @@ _COUNTED_WHEN = {
     "messages": f"service = '{MESSENGER}'",
 }
 
+# 2 ** 14 sketch entries give a standard error of 0.8%, and count small audiences almost exactly.
+LOG2_SKETCH_ENTRIES = 14
+
 
 def counts_toward(measure: str) -> Column:
     """Whether a log row adds to a measure."""
@@ -29,6 +32,16 @@ def sums(*columns: str) -> list[Column]:
     return [F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in columns]
 
 
+def user_sketch(user: Column | str = "user_id") -> Column:
+    """An aggregate: a HyperLogLog sketch of a group's users, of 16 KB at most."""
+    return F.hll_sketch_agg(user, LOG2_SKETCH_ENTRIES)
+
+
+def estimated_users(user: Column | str = "user_id") -> Column:
+    """An aggregate: the approximate number of a group's distinct users."""
+    return F.hll_sketch_estimate(user_sketch(user))
+
+
 def service_and_app() -> Column:
     """Repeats a row under its own service and under the app as a whole."""
     return F.explode(F.array("service", F.lit(APP)))

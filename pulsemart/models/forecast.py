@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemart.functions.clock import minute_of_day, shift, time_steps, utc_date
+from pulsemart.functions.clock import minute_of_day, shift, utc_date
 from pulsemart.functions.measures import counts
 from pulsemart.functions.numbers import ratio
 from pulsemart.operators.bands import fences
-from pulsemart.operators.metrics import bucketed
-from pulsemart.periods import QUARTER_HOUR, WEEK, Period, midnight
+from pulsemart.operators.metrics import all_buckets, bucketed, zero_filled
+from pulsemart.periods import WEEK, Period, midnight
 from pulsemart.session import materialize
 from pulsemart.sources.logs import timed_in
 
@@ -25,13 +25,9 @@ def _timetable(feed: DataFrame, first_day: date) -> DataFrame:
     start = midnight(first_day)
     period = Period(start - TRAINING_WEEKS * WEEK, start + WEEK)
     observed = bucketed(feed.where(timed_in(period))).groupBy("part_time").agg(*counts("views"))
-    steps = time_steps(F.lit(period.start), F.lit(period.end - QUARTER_HOUR))
     day = utc_date("part_time")
     return (
-        feed.sparkSession.range(1)
-        .select(F.explode(steps).alias("part_time"))
-        .join(observed, "part_time", "left")
-        .fillna({"views": 0})
+        zero_filled(all_buckets(feed.sparkSession, period), observed)
         .withColumn("week", F.floor(F.datediff(day, F.lit(first_day)) / 7))
         .withColumns({"weekday": F.weekday(day), "time_of_day": minute_of_day("part_time")})
     )

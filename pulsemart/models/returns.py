@@ -17,7 +17,7 @@ _HABITS = ("active_days", "idle_days", "known_days", "days_last_week", "days_las
 
 
 def _habits(logs: Logs, cutoffs: Sequence[date]) -> DataFrame:
-    """Each known user's habits before each ``cutoff``, and whether they ``returned`` in its week."""
+    """Each user's habits before each ``cutoff``, and whether they ``returned`` in its week."""
     ago = F.col("days_ago")
     return (
         user_days(logs.during(before(max(cutoffs) + WEEK)))

@@ -8,11 +8,12 @@ to the profile on their own latest row through that day.
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsemart.functions.frames import stack
 from pulsemart.functions.labels import age_group
-from pulsemart.functions.measures import counts, counts_toward, sums
+from pulsemart.functions.measures import counts, sums
 from pulsemart.operators.messaging import user_messages
 from pulsemart.periods import Period, before
 from pulsemart.schemas import MART_MEASURES
@@ -20,24 +21,16 @@ from pulsemart.sources.logs import Logs, addressed, attributed
 
 PROFILE = ("gender", "age", "os")
 _GRAIN = ("event_date", "user_id", *PROFILE)
-_COUNTS = ("views", "likes", "messages")
 
 
-def actions(logs: Logs) -> DataFrame:
-    """The log rows that the mart counts, in a form that can be added up in stages."""
-    counted = Logs(attributed(logs.feed), addressed(logs.messages)).events()
-    ones = [counts_toward(measure).cast("bigint").alias(measure) for measure in _COUNTS]
-    return counted.select(*_GRAIN, "receiver_id", "time", *ones)
+def counted(logs: Logs) -> Logs:
+    """The log rows that the mart counts."""
+    return Logs(attributed(logs.feed), addressed(logs.messages))
 
 
-def compact(rows: DataFrame) -> DataFrame:
-    """Merge ``actions`` that differ in nothing but their time, keeping the latest."""
-    return rows.groupBy(*_GRAIN, "receiver_id").agg(F.max("time").alias("time"), *sums(*_COUNTS))
-
-
-def profile_sightings(rows: DataFrame) -> DataFrame:
+def profile_sightings(logs: Logs, *by: Column) -> DataFrame:
     """The last ``time`` at which each user was seen under each profile."""
-    return rows.groupBy("user_id", *PROFILE).agg(F.max("time").alias("time"))
+    return counted(logs).events().groupBy(*by, "user_id", *PROFILE).agg(F.max("time").alias("time"))
 
 
 def _summed(parts: DataFrame) -> DataFrame:
@@ -48,32 +41,32 @@ def _summed(parts: DataFrame) -> DataFrame:
     )
 
 
-def user_activity(rows: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
-    """The six mart measures per day, user and profile, from the ``actions`` of whole days.
+def user_activity(logs: Logs, sightings: DataFrame | None = None) -> DataFrame:
+    """The six mart measures per day, user and profile, from the logs of whole days.
 
     ``sightings`` supplies the profiles seen on other days: ``user_id``, the profile, ``time`` and
-    ``event_date``. The date may be left out for sightings that precede all of ``rows``.
+    ``event_date``. The date may be left out for sightings that precede all of ``logs``.
 
     Events are reduced to user-days before any window, so a busy account makes no large task.
     """
-    own = rows.groupBy(*_GRAIN).agg(
-        *sums("views", "likes"),
-        F.sum("messages").alias("messages_sent"),
+    rows, last_seen = counted(logs), F.max("time").alias("time")
+    browsed = rows.feed.groupBy(*_GRAIN).agg(*counts("views", "likes"), last_seen)
+    sent = rows.messages.groupBy(*_GRAIN).agg(
+        F.count("*").alias("messages_sent"),
         F.count_distinct("receiver_id").alias("users_sent"),
-        F.max("time").alias("time"),
+        last_seen,
     )
-    incoming = (
-        rows.where(F.col("receiver_id").isNotNull())
-        .groupBy("event_date", "receiver_id")
+    received = (
+        rows.messages.groupBy("event_date", "receiver_id")
         .agg(
-            F.sum("messages").alias("messages_received"),
+            F.count("*").alias("messages_received"),
             F.count_distinct("user_id").alias("users_received"),
         )
         .withColumnRenamed("receiver_id", "user_id")
     )
-    timeline = own.unionByName(incoming, allowMissingColumns=True)
+    timeline = stack(browsed, sent, received)
     if sightings is not None:
-        timeline = timeline.unionByName(sightings, allowMissingColumns=True)
+        timeline = stack(timeline, sightings)
 
     is_own = F.col("time").isNotNull()
     through_day = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("event_date"))
@@ -81,7 +74,7 @@ def user_activity(rows: DataFrame, sightings: DataFrame | None = None) -> DataFr
     credited = timeline.withColumn("latest", latest).withColumns(
         {name: F.when(is_own, F.col(name)).otherwise(F.col("latest")[name]) for name in PROFILE}
     )
-    return _summed(credited.where(F.coalesce("views", "messages_received").isNotNull()))
+    return _summed(credited.where(F.coalesce(*MART_MEASURES).isNotNull()))
 
 
 def activity_during(logs: Logs, period: Period, sightings: DataFrame | None = None) -> DataFrame:
@@ -90,8 +83,8 @@ def activity_during(logs: Logs, period: Period, sightings: DataFrame | None = No
     The logs' earlier days are searched for profiles, unless their ``sightings`` are given.
     """
     if sightings is None and period.start:
-        sightings = profile_sightings(actions(logs.during(before(period.first_day))))
-    return user_activity(actions(logs.during(period)), sightings)
+        sightings = profile_sightings(logs.during(before(period.first_day)))
+    return user_activity(logs.during(period), sightings)
 
 
 def days_of(rows: DataFrame) -> list[date]:
@@ -99,18 +92,13 @@ def days_of(rows: DataFrame) -> list[date]:
     return [row.event_date for row in rows.select("event_date").distinct().collect()]
 
 
-def activity_on(rows: DataFrame, days: Collection[date]) -> DataFrame:
-    """``user_activity`` for one or more scattered ``days``, out of the ``actions`` of all days."""
+def activity_on(logs: Logs, days: Collection[date]) -> DataFrame:
+    """``user_activity`` for one or more scattered ``days``."""
     day = F.col("event_date")
     wanted = day.isin(*days)
-    sightings = (
-        rows.where(~wanted & (day < max(days)))
-        .withColumn("event_date", F.when(day > min(days), day))
-        .groupBy(*_GRAIN)
-        .agg(F.max("time").alias("time"))
-    )
-    span = Period.of_days(min(days), max(days))
-    return user_activity(rows.where(span.holds("time") & wanted), sightings)
+    other_days = logs.during(before(max(days))).where(~wanted)
+    sightings = profile_sightings(other_days, F.when(day > min(days), day).alias("event_date"))
+    return user_activity(logs.during(Period.of_days(min(days), max(days))).where(wanted), sightings)
 
 
 def user_feed(feed: DataFrame) -> DataFrame:
@@ -143,7 +131,5 @@ def legacy_user_messages(messages: DataFrame) -> DataFrame:
 
 def legacy_user_activity(logs: Logs) -> DataFrame:
     """``user_activity`` with the legacy message counts, and zeros for missing profile values."""
-    parts = user_feed(logs.feed).unionByName(
-        legacy_user_messages(logs.messages), allowMissingColumns=True
-    )
+    parts = stack(user_feed(logs.feed), legacy_user_messages(logs.messages))
     return _summed(parts.fillna({"gender": 0, "age": 0, "os": "0"}))

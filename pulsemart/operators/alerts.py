@@ -10,7 +10,7 @@ from pulsemart.functions.clock import floor_time, minute_of_day, shift, time_ste
 from pulsemart.functions.measures import counts, sums
 from pulsemart.operators.audience import user_days
 from pulsemart.operators.bands import BANDS, Band, judge
-from pulsemart.operators.metrics import METRICS, app_metrics, as_series, bucketed, measure
+from pulsemart.operators.metrics import app_metrics, as_series, bucketed, measure, zero_filled
 from pulsemart.periods import DAY, QUARTER_HOUR, WEEK
 from pulsemart.session import materialize
 from pulsemart.sources.logs import Logs
@@ -46,10 +46,7 @@ def unbroken_verdicts(logs: Logs, bands: Mapping[str, Band] = BANDS) -> DataFram
         .repartition(measured.sparkSession.sparkContext.defaultParallelism, "week")
         .select("week", F.explode(time_steps(lead_in, week_end)).alias("part_time"))
     )
-    filled = line.join(measured, "part_time", "left").fillna(
-        0, [metric for metric in METRICS if metric != "ctr"]
-    )
-    judged = judge(as_series(filled), bands, by=["week"])
+    judged = judge(as_series(zero_filled(line, measured)), bands, by=["week"])
     return judged.where(F.col("part_time") >= F.col("week")).select(*VERDICT)
 
 

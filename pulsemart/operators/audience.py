@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemart.functions.clock import week_start
-from pulsemart.functions.measures import counts, service_and_app, sums
+from pulsemart.functions.measures import counts, sums
 from pulsemart.functions.numbers import ratio
+from pulsemart.operators import bitsets
 from pulsemart.operators.skew import salted_join
-from pulsemart.schemas import FEED, MESSENGER
+from pulsemart.schemas import APP, FEED, MESSENGER
 from pulsemart.session import materialize
 from pulsemart.sources.logs import Logs, addressed, attributed
 
@@ -55,13 +56,20 @@ def rolling_active_users(logs: Logs) -> DataFrame:
     by exactly one visit. Visits are counted by day and by the gap to the next, and only that
     small table is spread over the following month. The user-days are never multiplied by 30.
     """
-    visits = Window.partitionBy("service", "user_id").orderBy("event_date")
-    gap = F.datediff(F.lead("event_date").over(visits), "event_date")
+    newest_first = Window.partitionBy("user_id").orderBy(F.desc("event_date"))
+    later_days = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+
+    def gap(visited: Column) -> Column:
+        day = F.when(visited, F.col("event_date"))
+        until_next = F.datediff(F.min(day).over(later_days), day)
+        return F.when(visited, F.least(until_next, F.lit(max(SPANS.values()))))
+
+    visits = {FEED: F.col("feed_events") > 0, MESSENGER: F.col("messages") > 0, APP: F.lit(True)}
     standing = (
-        service_user_days(logs)
-        .withColumn("service", service_and_app())
-        .withColumn("gap", F.least(gap, F.lit(max(SPANS.values()))))
-        .where(F.col("gap") > 0)
+        user_days(logs)
+        .withColumns({service: gap(visited) for service, visited in visits.items()})
+        .unpivot("event_date", list(visits), "service", "gap")
+        .where(F.col("gap").isNotNull())
         .groupBy("service", "event_date", "gap")
         .agg(F.count("*").alias("users"))
     )
@@ -91,39 +99,40 @@ def top_users(logs: Logs, places: int = 10) -> DataFrame:
     )
 
 
-def shared_audience(logs: Logs, days: int = 7) -> DataFrame:
-    """Per day, the feed users who sent a message in the last ``days`` days, and whom they wrote to."""
-    by_date = Window.partitionBy("user_id").orderBy(F.unix_date("event_date"))
-    in_feed, wrote = F.col("feed_events") > 0, F.col("messages") > 0
-    calendar = materialize(
-        user_days(logs)
-        .withColumn("wrote_lately", F.bool_or(wrote).over(by_date.rangeBetween(1 - days, 0)))
-        .withColumn(
-            "feed_days_ahead",
-            F.collect_list(F.when(in_feed, F.col("event_date"))).over(
-                by_date.rangeBetween(0, days - 1)
-            ),
-        )
-        .where("wrote_lately")
+def _daily_reach(logs: Logs, active: DataFrame, days: int) -> DataFrame:
+    """Per day, the people to whom its ``active`` users wrote in the last ``days`` days.
+
+    A pair's days of recent contact and its sender's active days are intersected as bits, so a pair
+    is shuffled once for every 64 days rather than once for each.
+    """
+    day = F.unix_date("event_date")
+    pairs = bitsets.pack(addressed(logs.messages), ["user_id", "receiver_id"], day, days)
+    senders = bitsets.pack(active, ["user_id"], day).withColumnRenamed("mask", "active")
+    reached = salted_join(materialize(pairs), senders, ["user_id", "word"]).withColumn(
+        "mask", F.col("mask").bitwiseAND(F.col("active"))
     )
-    audience = (
-        calendar.where(in_feed)
-        .groupBy("event_date")
-        .agg(
-            F.count("*").alias("dau"), *sums("views", "likes"), F.sum("feed_events").alias("events")
-        )
+    return bitsets.count_owners(reached, "receiver_id").select(
+        F.date_from_unix_date("number").alias("event_date"), F.col("count").alias("receivers")
     )
 
-    sender_day = ["event_date", "user_id"]
-    contacts = materialize(addressed(logs.messages).select(*sender_day, "receiver_id").distinct())
-    senders = calendar.where(wrote).select(*sender_day, "feed_days_ahead")
-    reach = (
-        salted_join(contacts, senders, sender_day)
-        .select(F.explode("feed_days_ahead").alias("event_date"), "receiver_id")
-        .groupBy("event_date")
-        .agg(F.count_distinct("receiver_id").alias("receivers"))
+
+def shared_audience(logs: Logs, days: int = 7) -> DataFrame:
+    """Per day, the feed users who sent a message in the last ``days`` days, and their reach."""
+    lately = (
+        Window.partitionBy("user_id").orderBy(F.unix_date("event_date")).rangeBetween(1 - days, 0)
+    )
+    members = materialize(
+        user_days(logs)
+        .withColumn("wrote_lately", F.bool_or(F.col("messages") > 0).over(lately))
+        .where("wrote_lately AND feed_events > 0")
+        .select("event_date", "user_id", "views", "likes", F.col("feed_events").alias("events"))
+    )
+    return (
+        members.groupBy("event_date")
+        .agg(F.count("*").alias("dau"), *sums("views", "likes", "events"))
+        .join(_daily_reach(logs, members, days), "event_date", "left")
+        .fillna({"receivers": 0})
     )
-    return audience.join(reach, "event_date", "left").fillna({"receivers": 0})
 
 
 def weekly_flow(logs: Logs) -> DataFrame:

@@ -26,7 +26,8 @@ OS_CHARTS = {"event_share_by_os": "events_pct", "dau_by_os": "dau", "ctr_by_os":
 
 
 def _line(chart: Column, series: Column, y: str) -> Column:
-    return F.struct(chart.alias("chart"), series.alias("series"), F.col(y).cast("double").alias("y"))
+    height = F.col(y).cast("double")
+    return F.struct(chart.alias("chart"), series.alias("series"), height.alias("y"))
 
 
 def _points(rows: DataFrame, report: str, x: Column, lines: Sequence[Column]) -> DataFrame:

@@ -4,15 +4,14 @@ Both algorithms iterate. Every pass is checkpointed to shared storage, so plans
 lost executor costs one pass at most.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.operators.skew import Salting, salted_join
+from pulsemart.functions.frames import stack
+from pulsemart.operators.skew import Salting, fits_broadcast, look_up
 from pulsemart.session import materialize
 
-# Tables of a few numbers per person are broadcast up to this many rows, counted beforehand.
-MAX_BROADCAST_ROWS = 500_000
+LINKS_PER_TASK = 2_000_000
 
 
 def _between_people(messages: DataFrame) -> DataFrame:
@@ -20,13 +19,6 @@ def _between_people(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("user_id") != F.col("receiver_id"))
 
 
-def _look_up(rows: DataFrame, table: DataFrame, key: str, table_rows: int) -> DataFrame:
-    """Left-join a table with one row per ``key``: by broadcast if it is small, else with salt."""
-    if table_rows <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), key, "left")
-    return salted_join(materialize(rows), table, [key], "left")
-
-
 def _links(rows: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Distinct undirected links between different nodes ``a`` and ``b``."""
     ends = F.least(one_end, other_end).alias("a"), F.greatest(one_end, other_end).alias("b")
@@ -47,6 +39,14 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _contract(links: DataFrame, leaders: DataFrame, small: bool) -> DataFrame:
+    """The links that remain when every node is replaced by its leader."""
+    half = look_up(links, leaders.toDF("a", "a_leader"), "a", small).drop("a")
+    if not small:
+        half = materialize(half.distinct())
+    return _links(look_up(half, leaders.toDF("b", "b_leader"), "b", small), "a_leader", "b_leader")
+
+
 def components(messages: DataFrame) -> DataFrame:
     """Each person's circle: the least id among all whom messages connect them to, and their number.
 
@@ -55,25 +55,23 @@ def components(messages: DataFrame) -> DataFrame:
     quarter of them. So the passes get cheaper, and their number is logarithmic even for a chain.
     """
     links = _links(_between_people(messages), "user_id", "receiver_id")
-    passes = []
+    passes, small = [], False
     while not passes or not links.isEmpty():
         leaders = _choose_leaders(links, seed=len(passes))
-        nodes = leaders.count()
-        passes.append((leaders, nodes))
-        for end in ("a", "b"):
-            links = _look_up(links, leaders.toDF(end, f"{end}_leader"), end, nodes)
-        links = _links(links, "a_leader", "b_leader")
-
-    roots, nodes = passes.pop()
-    for leaders, earlier_nodes in reversed(passes):
-        followed = _look_up(leaders, roots.toDF("leader", "root"), "leader", nodes)
+        small = small or fits_broadcast(leaders)
+        passes.append((leaders, small))
+        links = _contract(links, leaders, small)
+
+    roots, small = passes.pop()
+    for leaders, leaders_are_small in reversed(passes):
+        followed = look_up(leaders, roots.toDF("leader", "root"), "leader", small)
         roots = materialize(followed.select("node", F.coalesce("root", "leader").alias("leader")))
-        nodes = earlier_nodes
+        small = leaders_are_small
 
     circles = roots.groupBy("leader").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )
-    return _look_up(roots, circles, "leader", nodes).select(
+    return look_up(roots, circles, "leader", small).select(
         F.col("node").alias("user_id"), "component_id", "component_size"
     )
 
@@ -83,6 +81,9 @@ def influence(messages: DataFrame, passes: int = 20, damping: float = 0.85) -> D
 
     A score is a base that is equal for everyone plus the damped ``inflow`` along messages. Scores
     sum to 1, so the base follows from the total inflow, and a pass needs just one join.
+
+    The links are laid out once and stay cached, so that only scores move. If the scores fit a
+    broadcast the layout is by receiver, and a pass shuffles nothing. Otherwise it is by sender.
     """
     pairs = materialize(
         _between_people(messages)
@@ -91,36 +92,37 @@ def influence(messages: DataFrame, passes: int = 20, damping: float = 0.85) -> D
     )
     as_receiver = pairs.select(F.col("receiver_id").alias("user_id"))
     people = materialize(
-        pairs.select("user_id", "messages")
-        .unionByName(as_receiver, allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(F.sum("messages").alias("sent"), F.count_if(F.isnull("messages")).alias("senders"))
+        stack(pairs, as_receiver).groupBy("user_id").agg(F.sum("messages").alias("sent"))
     )
-    population = people.count()
-
-    def score(inflows: DataFrame) -> Column:
-        total = inflows.agg(F.coalesce(F.sum("inflow"), F.lit(0.0))).scalar()
-        base = (1 - damping * total) / max(population, 1)
-        return base + damping * F.coalesce("inflow", F.lit(0.0))
-
-    # The links are laid out by sender once and stay cached, so that only scores move in a pass.
-    salting = Salting.measure(pairs, ["user_id"])
-    shares = salting.join(pairs, people).select(
-        "user_id", "receiver_id", (F.col("messages") / F.col("sent")).alias("share")
-    )
-    links = salting.scatter(shares).repartition(*salting.on).persist(StorageLevel.MEMORY_AND_DISK)
-    strategy = "broadcast" if population <= MAX_BROADCAST_ROWS else "shuffle_hash"
-    inflows = people.select("user_id", F.lit(0.0).alias("inflow"))
+    population = max(people.count(), 1)
+
+    if fits_broadcast(people):
+        salting, strategy = Salting(["user_id"]), "broadcast"
+        layout = ["receiver_id"]
+    else:
+        salting, strategy = Salting.measure(pairs, ["user_id"]), "shuffle_hash"
+        layout = salting.on
+    # A link without messages from everyone to themselves keeps all people in every pass.
+    own_links = people.withColumn("receiver_id", F.col("user_id"))
+    links = salting.scatter(stack(pairs, own_links))
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    links = links.repartition(max(pairs.count() // LINKS_PER_TASK, cores), *layout).persist()
+
+    per_message = (F.col("score") / F.col("sent")).alias("per_message")
+    totals = [
+        F.coalesce(F.sum(F.col("messages") * F.col("per_message")), F.lit(0.0)).alias("inflow"),
+        F.max("sent").alias("sent"),
+        F.count("messages").alias("senders"),
+    ]
+    scores = people.withColumn("score", F.lit(1 / population))
     try:
         for _ in range(passes):
+            offers = salting.replicate(scores.select("user_id", per_message)).hint(strategy)
             inflows = materialize(
-                links.join(salting.replicate(inflows).hint(strategy), salting.on, "left")
-                .select("receiver_id", (F.col("share") * score(inflows)).alias("passed"))
-                .groupBy(F.col("receiver_id").alias("user_id"))
-                .agg(F.sum("passed").alias("inflow"))
-            )
+                links.join(offers, salting.on).groupBy("receiver_id").agg(*totals)
+            ).withColumnRenamed("receiver_id", "user_id")
+            base = (1 - damping * inflows.agg(F.sum("inflow")).scalar()) / population
+            scores = inflows.withColumn("score", base + damping * F.col("inflow"))
     finally:
         links.unpersist()
-    return people.join(inflows, "user_id", "left").select(
-        "user_id", score(inflows).alias("score"), "senders"
-    )
+    return scores.select("user_id", "score", "senders")

@@ -67,6 +67,46 @@ def kpi_trend(feed: DataFrame) -> DataFrame:
     )
 
 
+def ctr_change(feed: DataFrame) -> DataFrame:
+    """Split each day's change of CTR among the segments of os and source.
+
+    ``rate_effect`` is what a segment added by liking more or less than on the day before, and
+    ``mix_effect`` what it added by gaining or losing views while its CTR is above or below
+    average. A day's effects sum to its change. Both it and the day before must have views.
+    """
+
+    def count_from(days_ago: int, measure: str) -> Column:
+        return F.sum(F.when(F.col("days_ago") == days_ago, F.col(measure)).otherwise(0))
+
+    def whole_day(column: str) -> Column:
+        return F.sum(column).over(Window.partitionBy("event_date"))
+
+    segments = (
+        attributed(feed)
+        .groupBy("event_date", "os", "source")
+        .agg(*counts("views", "likes"))
+        .withColumn("days_ago", F.explode(F.lit([0, 1])))
+        .groupBy(F.date_add("event_date", "days_ago").alias("event_date"), "os", "source")
+        .agg(
+            *[count_from(0, name).alias(name) for name in ("views", "likes")],
+            *[count_from(1, name).alias(f"previous_{name}") for name in ("views", "likes")],
+        )
+    )
+    previous_ctr = ratio(whole_day("previous_likes"), whole_day("previous_views"))
+
+    def excess(likes: str, views: str) -> Column:
+        return ratio(F.col(likes) - previous_ctr * F.col(views), whole_day(views))
+
+    effect = excess("likes", "views") - excess("previous_likes", "previous_views")
+    own_change = ratio("likes", "views") - ratio("previous_likes", "previous_views")
+    previous_share = ratio("previous_views", whole_day("previous_views"))
+    return (
+        segments.withColumn("rate_effect", F.coalesce(previous_share * own_change, F.lit(0.0)))
+        .withColumn("mix_effect", effect - F.col("rate_effect"))
+        .where(F.col("mix_effect").isNotNull())
+    )
+
+
 def kpi_restatement(feed: DataFrame) -> DataFrame:
     """Each day's final figures beside those that had arrived in time for its morning report."""
     in_time = F.col("loaded_at") <= shift(day_start("event_date"), REPORT_DELAY)

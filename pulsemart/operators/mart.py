@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.labels import AGE_GROUPS, gender_label, or_unknown
-from pulsemart.functions.measures import sums
+from pulsemart.functions.measures import counts, sums
+from pulsemart.operators.activity import counted
 from pulsemart.schemas import MART_KEY, MART_MEASURES
+from pulsemart.sources.logs import Logs
 
 DIMENSIONS = ("gender", "age", "os")
 
@@ -60,3 +62,33 @@ def fullest_loads(mart: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*MART_MEASURES)).alias("fullest"), F.count("*").alias("copies"))
         .select(*MART_KEY, "fullest.*", "copies")
     )
+
+
+def reconcile(mart: DataFrame, logs: Logs) -> DataFrame:
+    """Each logged day's totals beside the mart's, with a ``status`` that says what to do about it.
+
+    A day that is ``missing``, ``incomplete`` (a dimension is absent) or ``stale`` (the totals
+    differ) needs a backfill. One that is only ``repeated`` needs a repair. The rest are ``sound``.
+    """
+    totals = {"views": "views", "likes": "likes", "messages": "messages_sent"}
+    logged = counted(logs).events().groupBy("event_date").agg(*counts(*totals))
+    by_os = [
+        F.sum(F.when(F.col("dimension") == "os", F.col(measure))).alias(f"mart_{name}")
+        for name, measure in totals.items()
+    ]
+    present = F.array(*[F.bool_or(F.col("dimension") == name) for name in DIMENSIONS])
+    stored = (
+        fullest_loads(mart)
+        .groupBy("event_date")
+        .agg(*by_os, F.max("copies").alias("loads"), F.array_min(present).alias("complete"))
+    )
+    differs = F.array(*totals) != F.array(*[f"mart_{name}" for name in totals])
+    status = (
+        F.when(F.col("loads") == 0, "missing")
+        .when(~F.col("complete"), "incomplete")
+        .when(differs, "stale")
+        .when(F.col("loads") > 1, "repeated")
+        .otherwise("sound")
+    )
+    compared = logged.join(stored, "event_date", "left").fillna({"loads": 0})
+    return compared.withColumn("status", status).drop("complete")

@@ -6,13 +6,20 @@ is bounded by the calendar.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsemart.functions.clock import floor_time, hour_minute, shift, utc_date
-from pulsemart.functions.measures import counts, service_and_app, sums
+from pulsemart.functions.clock import floor_time, hour_minute, shift, time_steps, utc_date
+from pulsemart.functions.frames import stack
+from pulsemart.functions.measures import (
+    counts,
+    counts_toward,
+    estimated_users,
+    service_and_app,
+    sums,
+)
 from pulsemart.functions.numbers import ratio
-from pulsemart.periods import QUARTER_HOUR
+from pulsemart.periods import QUARTER_HOUR, Period
 from pulsemart.schemas import APP, FEED, MESSENGER
 from pulsemart.session import materialize
 from pulsemart.sources.logs import Logs, attributed
@@ -52,8 +59,38 @@ def measure(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_ctr(totals).select(*keys, *METRICS)
 
 
+def estimate(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``measure`` with both user counts from sketches, so that no user is shuffled."""
+    user = F.col("user_id")
+    totals = events.groupBy(*keys).agg(
+        estimated_users(F.when(counts_toward("feed_events"), user)).alias("users_action"),
+        estimated_users(F.when(counts_toward("messages"), user)).alias("users_mess"),
+        *counts("views", "likes", "messages"),
+    )
+    return with_ctr(totals).select(*keys, *METRICS)
+
+
+def mark_newcomers(events: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """The events, and below them a row marked ``is_newcomer`` for each user to be counted."""
+    return stack(
+        events.withColumn("is_newcomer", F.lit(False)),
+        newcomers.withColumn("is_newcomer", F.lit(True)),
+    )
+
+
+def count_marked(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The five counts from the rows of ``mark_newcomers``. Unlike distinct counts, these add up."""
+    newcomer, in_messenger = F.col("is_newcomer"), counts_toward("messages")
+    return rows.groupBy(*keys).agg(
+        F.count_if(newcomer & ~in_messenger).alias("users_action"),
+        F.count_if(newcomer & in_messenger).alias("users_mess"),
+        F.count_if(~newcomer & in_messenger).alias("messages"),
+        *counts("views", "likes"),
+    )
+
+
 def in_both_logs(buckets: DataFrame) -> DataFrame:
-    """The buckets in which both services were used. Only these are monitored."""
+    """The buckets in which both services were used. By default only these are monitored."""
     return buckets.where((F.col("users_action") > 0) & (F.col("users_mess") > 0))
 
 
@@ -62,6 +99,33 @@ def app_metrics(logs: Logs, by: Sequence[str] = ()) -> DataFrame:
     return in_both_logs(measure(bucketed(logs.events()), [*by, "part_time"]))
 
 
+def all_buckets(spark: SparkSession, period: Period) -> DataFrame:
+    """The ``part_time`` of every quarter-hour of a closed period."""
+    steps = time_steps(F.lit(period.start), F.lit(period.end - QUARTER_HOUR))
+    return spark.range(1, numPartitions=1).select(F.explode(steps).alias("part_time"))
+
+
+def zero_filled(line: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The rows of ``line`` with their bucket's metrics. A silent bucket has zeros and no CTR."""
+    counted = [name for name in METRICS if name in buckets.columns and name != "ctr"]
+    return line.join(buckets, "part_time", "left").fillna(0, counted)
+
+
+def metrics_during(
+    logs: Logs, period: Period, approximate: bool = False, fill_gaps: bool = False
+) -> DataFrame:
+    """``app_metrics`` over a closed period, as one poll sees them.
+
+    ``approximate`` estimates the user counts. ``fill_gaps`` monitors every quarter-hour, also
+    those in which one service or both were silent.
+    """
+    count = estimate if approximate else measure
+    buckets = count(bucketed(logs.during(period).events()), ["part_time"])
+    if fill_gaps:
+        return zero_filled(all_buckets(buckets.sparkSession, period), buckets)
+    return in_both_logs(buckets)
+
+
 def feed_metrics(feed: DataFrame) -> DataFrame:
     """The feed's four metrics for each bucket in which it was used."""
     users = F.count_distinct("user_id").alias("users_action")

@@ -1,124 +1,41 @@
-"""What was known about each user at each moment.
+"""What was known about each user at each moment."""
 
-Both operators follow users through time, which a window per user would do in one task for a shared
-account with a third of all rows. So they work an hour of a user at a time, and pass only what
-stands at the hours' edges to a second, small window.
-"""
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.functions.clock import floor_time
 from pulsemart.functions.labels import age_group, or_unknown
-from pulsemart.periods import HOUR
-from pulsemart.session import materialize
+from pulsemart.operators import timelines
 from pulsemart.sources.logs import Logs, addressed, attributed
 
-_ATTRIBUTES = ("gender", "age", "os", "source")
-
-
-def _merge_equal_neighbours(spans: DataFrame) -> DataFrame:
-    """Within each user's ``lane``, join neighbouring spans that have the same attributes.
-
-    A span without ``valid_to`` lasts until the next one in its lane. ``run`` numbers the results.
-    """
-    lane = Window.partitionBy("user_id", "lane").orderBy("valid_from")
-    attributes = F.struct(*_ATTRIBUTES)
-    still_open = F.lag(F.when(F.col("valid_to").isNull(), attributes)).over(lane)
-    return (
-        spans.withColumns(
-            {
-                "opens_run": ~still_open.eqNullSafe(attributes),
-                "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(lane)),
-            }
-        )
-        .withColumn("run", F.count_if("opens_run").over(lane))
-        .groupBy("user_id", "lane", "run", *_ATTRIBUTES)
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max_by("valid_to", "valid_from").alias("valid_to"),
-        )
-    )
-
 
 def profile_history(logs: Logs) -> DataFrame:
     """The periods in which each user had one gender, age, os and source, without gaps.
 
     Of several profiles at one moment the greatest holds. The current period has no ``valid_to``.
     """
-    moments = (
-        attributed(logs.events())
-        .groupBy("user_id", F.col("time").alias("valid_from"))
-        .agg(F.max(F.struct(*_ATTRIBUTES)).alias("greatest"))
-        .select("user_id", "valid_from", "greatest.*")
-        .withColumn("valid_to", F.lit(None).cast("timestamp"))
-    )
-    hourly = _merge_equal_neighbours(moments.withColumn("lane", floor_time("valid_from", HOUR)))
-
-    # The first and last runs of all hours meet in one lane. The runs between them are final.
-    is_inner = (F.col("run") > 1) & F.col("valid_to").isNotNull()
-    merged = _merge_equal_neighbours(hourly.withColumn("lane", F.when(is_inner, F.col("lane"))))
-    return merged.select("user_id", "valid_from", "valid_to", *_ATTRIBUTES)
-
-
-def _group_of(age: Column) -> Column:
-    return or_unknown(age_group(age))
+    return timelines.periods(attributed(logs.events()), ["gender", "age", "os", "source"])
 
 
 def flows_by_age(logs: Logs) -> DataFrame:
     """Messages and pairs of people by the sender's and the receiver's age group.
 
-    The receiver's age is the last that they had stated when the message was sent. This is an
-    as-of join, done by sorting each person's statements and incoming messages together.
+    A message states only its sender's age. The receiver's is the last that they had stated in
+    either log when it was sent.
     """
-    statements = (
-        attributed(logs.events())
-        .where(F.col("age").isNotNull())
-        .groupBy(F.col("user_id").alias("person"), "time")
-        .agg(F.max("age").alias("age"))
+    incoming = addressed(logs.messages).select(
+        F.col("receiver_id").alias("user_id"),
+        "time",
+        F.col("user_id").alias("sender_id"),
+        F.col("age").alias("sender_age"),
     )
-    incoming = (
-        addressed(logs.messages)
+    return (
+        timelines.as_of(incoming, attributed(logs.events()), "age")
         .groupBy(
-            F.col("receiver_id").alias("person"),
-            "time",
-            F.col("user_id").alias("sender"),
-            _group_of(F.col("age")).alias("sender_group"),
-        )
-        .agg(F.count("*").alias("messages"))
-    )
-    timeline = materialize(
-        statements.unionByName(incoming, allowMissingColumns=True).withColumn(
-            "hour", floor_time("time", HOUR)
-        )
-    )
-
-    def last_age(window: WindowSpec, upto: int) -> Column:
-        return F.last("age", ignorenulls=True).over(
-            window.rowsBetween(Window.unboundedPreceding, upto)
+            or_unknown(age_group(F.col("sender_age"))).alias("sender_group"),
+            or_unknown(age_group(F.col("age"))).alias("receiver_group"),
         )
-
-    # An hour with messages opens with a timeless statement of the age known from earlier hours.
-    carried_in = (
-        timeline.groupBy("person", "hour")
-        .agg(
-            F.max_by("age", F.when(F.col("age").isNotNull(), F.col("time"))).alias("age"),
-            F.count("messages").alias("incoming"),
-        )
-        .withColumn("age", last_age(Window.partitionBy("person").orderBy("hour"), -1))
-        .where((F.col("incoming") > 0) & F.col("age").isNotNull())
-        .drop("incoming")
-    )
-    statements_first = Window.partitionBy("person", "hour").orderBy(
-        F.asc_nulls_first("time"), F.asc_nulls_first("messages")
-    )
-    return (
-        timeline.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn("age", last_age(statements_first, Window.currentRow))
-        .where(F.col("messages").isNotNull())
-        .groupBy("sender_group", _group_of(F.col("age")).alias("receiver_group"))
         .agg(
-            F.sum("messages").alias("messages"),
-            F.count_distinct("sender", "person").alias("pairs"),
+            F.sum("copies").alias("messages"),
+            F.count_distinct("sender_id", "user_id").alias("pairs"),
         )
     )

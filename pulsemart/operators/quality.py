@@ -8,6 +8,7 @@ from pulsemart.functions.labels import GENDERS, age_group
 from pulsemart.functions.measures import counts_toward, sums
 from pulsemart.operators.quantiles import exact_quantiles
 from pulsemart.operators.retention import SOURCES
+from pulsemart.operators.skew import fits_broadcast
 from pulsemart.periods import QUARTER_HOUR, REPORT_DELAY
 from pulsemart.session import materialize
 from pulsemart.sources.logs import Logs
@@ -30,7 +31,7 @@ def _assumptions() -> dict[str, Column]:
 
 def audit(logs: Logs) -> DataFrame:
     """Per service and day of arrival, the rows that break each assumption, and exact repeats."""
-    events = logs.events()
+    events = logs.events().drop("event_date")
     copies = F.col("copies")
     breaches = [
         F.sum(F.when(holds, 0).otherwise(copies)).alias(name)
@@ -71,8 +72,12 @@ def missing_events(candidates: DataFrame, log: DataFrame) -> DataFrame:
     """The distinct ``candidates`` that equal no row of ``log`` in all of their columns.
 
     One aggregation does this. Unlike an anti-join, it collapses copies before they are shuffled.
+    If the candidates' hashes fit a broadcast, log rows with any other hash aren't shuffled at all.
     """
     event = candidates.columns
+    hashes = candidates.select(F.xxhash64(*event).alias("event_hash"))
+    if fits_broadcast(hashes):
+        log = log.join(F.broadcast(hashes), F.xxhash64(*event) == F.col("event_hash"), "left_semi")
     return (
         candidates.withColumn("logged", F.lit(False))
         .unionByName(log.select(*event, F.lit(True).alias("logged")))

@@ -1,7 +1,7 @@
 """Every past alert poll again, each with only the rows that had arrived by then.
 
-Running the polls one by one would read each row up to 192 times. Here the logs are read once, to
-learn how each bucket's metrics grew from poll to poll, and only that summary is repeated per poll.
+Running the polls one by one would read each row up to 192 times. Here the logs are first reduced to
+how each bucket's metrics grew from poll to poll, and only that summary is repeated per poll.
 """
 
 from collections.abc import Mapping
@@ -10,10 +10,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemart.functions.clock import ceil_time, floor_time, shift, time_steps
-from pulsemart.functions.measures import counts, counts_toward, sums
+from pulsemart.functions.frames import stack
 from pulsemart.operators.alerts import lookback
 from pulsemart.operators.bands import BANDS, Band, judge
-from pulsemart.operators.metrics import METRICS, as_series, bucketed, in_both_logs, with_ctr
+from pulsemart.operators.metrics import (
+    METRICS,
+    as_series,
+    bucketed,
+    count_marked,
+    in_both_logs,
+    mark_newcomers,
+    with_ctr,
+)
 from pulsemart.periods import DAY, QUARTER_HOUR
 from pulsemart.sources.logs import Logs
 
@@ -21,19 +29,11 @@ from pulsemart.sources.logs import Logs
 def _bucket_versions(logs: Logs) -> DataFrame:
     """A bucket's metrics as they stand from poll ``seen_from`` until poll ``revised_at``."""
     first_poll = F.greatest(ceil_time("loaded_at"), shift("part_time", QUARTER_HOUR))
-    arrivals = Window.partitionBy("part_time", "service", "user_id").orderBy("seen_from")
-    growth = (
-        bucketed(logs.events())
-        .groupBy("part_time", "service", "user_id", first_poll.alias("seen_from"))
-        .agg(*counts("views", "likes", "messages"))
-        .withColumn("is_new", F.row_number().over(arrivals) == 1)
-        .groupBy("part_time", "seen_from")
-        .agg(
-            F.count_if(F.col("is_new") & counts_toward("feed_events")).alias("users_action"),
-            F.count_if(F.col("is_new") & counts_toward("messages")).alias("users_mess"),
-            *sums("views", "likes", "messages"),
-        )
+    events = bucketed(logs.events()).withColumn("seen_from", first_poll)
+    newcomers = events.groupBy("part_time", "service", "user_id").agg(
+        F.min("seen_from").alias("seen_from")
     )
+    growth = count_marked(mark_newcomers(events, newcomers), ["part_time", "seen_from"])
     versions = Window.partitionBy("part_time").orderBy("seen_from")
     so_far = {name: F.sum(name).over(versions) for name in METRICS if name in growth.columns}
     revised_at = F.lead("seen_from").over(versions)
@@ -61,3 +61,27 @@ def replay_polls(logs: Logs, bands: Mapping[str, Band] = BANDS) -> DataFrame:
         .where("is_latest")
         .select("poll_time", "metric", "part_time", "value", "is_alert")
     )
+
+
+def hindsight(polled: DataFrame, final: DataFrame) -> DataFrame:
+    """Per metric, how the ``replay_polls`` verdicts compare with those on the complete logs.
+
+    A bucket counts once however many polls judged it. Many false alarms mean that the poll should
+    wait longer for late rows.
+    """
+    raised, deserved = F.col("raised").eqNullSafe(1), F.col("deserved").eqNullSafe(1)
+    return (
+        stack(
+            polled.select("metric", "part_time", F.col("is_alert").alias("raised")),
+            final.select("metric", "part_time", F.col("is_alert").alias("deserved")),
+        )
+        .groupBy("metric", "part_time")
+        .agg(F.max("raised").alias("raised"), F.max("deserved").alias("deserved"))
+        .groupBy("metric")
+        .agg(
+            F.count("*").alias("buckets"),
+            F.count_if(raised & deserved).alias("confirmed"),
+            F.count_if(raised & ~deserved).alias("false_alarms"),
+            F.count_if(~raised & deserved).alias("missed"),
+        )
+    )

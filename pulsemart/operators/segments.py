@@ -14,10 +14,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsemart.functions.frames import stack
 from pulsemart.functions.measures import counts, sums
 from pulsemart.functions.numbers import ratio
+from pulsemart.operators import bitsets
 from pulsemart.operators.kpi import CTR_PLACES
-from pulsemart.operators.skew import salted_join
+from pulsemart.operators.skew import fits_broadcast, look_up, salted_join
 from pulsemart.schemas import FEED, MESSENGER
 from pulsemart.session import materialize
 from pulsemart.sources.logs import Logs
@@ -33,65 +35,78 @@ _COUNTS = ("views", "likes", "events")
 _LEGACY_COUNTS = tuple(f"legacy_{name}" for name in _COUNTS)
 
 
-def _user_segments(logs: Logs) -> DataFrame:
-    """Counts per service, segment and user, with the user's events ``elsewhere`` in the period."""
-    in_feed = F.col("service") == FEED
+def _user_segments(logs: Logs, *services: str) -> DataFrame:
+    """Counts per segment and user of ``services``, with the user's events in the other service.
+
+    Of a service that isn't asked for, only the user ids are read.
+    """
+    wanted, in_feed = F.col("service").isin(*services), F.col("service") == FEED
     user = Window.partitionBy("user_id")
     feed_events = F.sum(F.when(in_feed, F.col("events")).otherwise(0)).over(user)
     messages = F.sum(F.when(in_feed, 0).otherwise(F.col("events"))).over(user)
     elsewhere = F.when(F.col("user_id").isNull(), 0).when(in_feed, messages).otherwise(feed_events)
     return (
         logs.events()
+        .withColumns({name: F.when(wanted, F.col(name)) for name in (*SEGMENT, "action")})
         .groupBy("service", *SEGMENT, "user_id")
         .agg(*counts(*_COUNTS))
         .withColumn("elsewhere", elsewhere)
+        .where(wanted)
     )
 
 
-def _members(users: DataFrame, audience: str) -> DataFrame:
-    if audience == BOTH:
-        return users.where((F.col("service") == FEED) & (F.col("elsewhere") > 0))
-    return users.where(F.col("service") == audience)
-
-
-def _totals(members: DataFrame) -> DataFrame:
+def _totals(users: DataFrame) -> DataFrame:
     weight = F.greatest("elsewhere", F.lit(1))
     weighted = [F.sum(F.col(name) * weight).alias(f"legacy_{name}") for name in _COUNTS]
-    return members.groupBy(*SEGMENT).agg(
-        F.count("user_id").alias("dau"), *sums(*_COUNTS), *weighted
-    )
+    return users.groupBy(*SEGMENT).agg(F.count("user_id").alias("dau"), *sums(*_COUNTS), *weighted)
 
 
-def _with_receivers(totals: DataFrame, reached: DataFrame) -> DataFrame:
-    """Add each segment's distinct ``receivers``. Stacking, unlike a join, matches null labels."""
-    receivers = reached.groupBy(*SEGMENT).agg(F.count_distinct("receiver_id").alias("receivers"))
+def _sender_totals(senders: DataFrame, messages: DataFrame) -> DataFrame:
+    """Totals with each segment's ``receivers``. Stacking, unlike a join, matches null labels."""
+    receivers = messages.groupBy(*SEGMENT).agg(F.count_distinct("receiver_id").alias("receivers"))
     return (
-        totals.unionByName(receivers, allowMissingColumns=True)
+        stack(_totals(senders), receivers)
         .groupBy(*SEGMENT)
-        .agg(*sums("dau", "views", "likes", "receivers", "events", *_LEGACY_COUNTS))
+        .agg(*sums("dau", "receivers", "events", "legacy_events"))
     )
 
 
-def _audience_totals(users: DataFrame, messages: DataFrame, audience: str) -> DataFrame:
-    members = _members(users, audience)
-    if audience == FEED:
-        return _totals(members)
-    if audience == MESSENGER:
-        return _with_receivers(_totals(members), messages)
+def _shared_totals(feed_users: DataFrame, messages: DataFrame) -> DataFrame:
+    """Totals of the feed users who also wrote, with the ``receivers`` of all their messages.
+
+    A shared account appears in every segment and writes to everyone, so pairing its segments with
+    its contacts would swamp the job. The segments are numbered instead, the largest first, and a
+    user's segments meet their contacts as bits: in a single row for most users.
+    """
+    members = feed_users.where(F.col("elsewhere") > 0)
+    largest_first = _totals(members).orderBy(F.desc("dau"))
+    totals = materialize(largest_first.withColumn("number", F.monotonically_increasing_id()))
+
+    segment = F.struct(*SEGMENT).alias("segment")
+    numbers = totals.select(segment, "number")
+    seats = look_up(members.select(segment, "user_id"), numbers, "segment", fits_broadcast(numbers))
     contacts = materialize(messages.select("user_id", "receiver_id").dropna().distinct())
-    reached = salted_join(contacts, members.select(*SEGMENT, "user_id"), ["user_id"])
-    return _with_receivers(_totals(members), reached)
+    reached = salted_join(contacts, bitsets.pack(seats, ["user_id"], F.col("number")), ["user_id"])
+    return totals.join(bitsets.count_owners(reached, "receiver_id"), "number", "left").select(
+        *SEGMENT,
+        "dau",
+        "views",
+        "likes",
+        F.col("dau").alias("senders"),
+        F.coalesce("count", F.lit(0)).alias("receivers"),
+        "events",
+        *_LEGACY_COUNTS,
+    )
 
 
 def feed_segments(logs: Logs) -> DataFrame:
     """The feed's users, views, likes and events per segment, true and legacy."""
-    return _audience_totals(_user_segments(logs), logs.messages, FEED)
+    return _totals(_user_segments(logs, FEED))
 
 
 def message_segments(logs: Logs) -> DataFrame:
     """The messenger's senders (``dau``), receivers and messages (``events``) per segment."""
-    totals = _audience_totals(_user_segments(logs), logs.messages, MESSENGER)
-    return totals.select(*SEGMENT, "dau", "receivers", "events", "legacy_events")
+    return _sender_totals(_user_segments(logs, MESSENGER), logs.messages)
 
 
 def both_segments(logs: Logs) -> DataFrame:
@@ -99,21 +114,17 @@ def both_segments(logs: Logs) -> DataFrame:
 
     ``receivers`` counts everyone whom a segment's users wrote to on any day of the period.
     """
-    users = materialize(_members(_user_segments(logs), BOTH))
-    senders = F.col("dau").alias("senders")
-    return _audience_totals(users, logs.messages, BOTH).select(
-        *SEGMENT, "dau", "views", "likes", senders, "receivers", "events", *_LEGACY_COUNTS
-    )
+    return _shared_totals(materialize(_user_segments(logs, FEED)), logs.messages)
 
 
 def all_segments(logs: Logs) -> DataFrame:
     """The segments of every ``audience`` in one table, from a single count of the users."""
-    users = materialize(_user_segments(logs))
-    feed, messenger, both = (
-        _audience_totals(users, logs.messages, audience).withColumn("audience", F.lit(audience))
-        for audience in (FEED, MESSENGER, BOTH)
-    )
-    return messenger.unionByName(both).unionByName(feed, allowMissingColumns=True)
+    users = materialize(_user_segments(logs, FEED, MESSENGER))
+    feed_users, senders = (users.where(F.col("service") == name) for name in (FEED, MESSENGER))
+    feed = _totals(feed_users).withColumn("audience", F.lit(FEED))
+    messenger = _sender_totals(senders, logs.messages).withColumn("audience", F.lit(MESSENGER))
+    both = _shared_totals(feed_users, logs.messages).withColumn("audience", F.lit(BOTH))
+    return stack(both, feed, messenger)
 
 
 def plain_feed_segments(feed: DataFrame) -> DataFrame:

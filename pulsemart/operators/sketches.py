@@ -1,38 +1,31 @@
 """Audience estimates from sketches: summaries of fixed size that are shuffled in place of users."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.functions.measures import counts, service_and_app
+from pulsemart.functions.measures import (
+    LOG2_SKETCH_ENTRIES,
+    counts,
+    estimated_users,
+    service_and_app,
+    user_sketch,
+)
 from pulsemart.operators.audience import SPANS, service_user_days
 from pulsemart.operators.metrics import bucketed
 from pulsemart.session import materialize
 from pulsemart.sources.logs import Logs, attributed
 
-# 2 ** 14 entries give a standard error of 0.8%, and small audiences are counted almost exactly.
-LOG2_ENTRIES = 14
-
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
 
 
-def user_sketch() -> Column:
-    """An aggregate: a HyperLogLog sketch of a group's users, of 16 KB at most."""
-    return F.hll_sketch_agg("user_id", LOG2_ENTRIES)
-
-
-def estimated_users() -> Column:
-    """An aggregate: the approximate number of a group's distinct ``users``."""
-    return F.hll_sketch_estimate(user_sketch()).alias("users")
-
-
 def bucket_users(logs: Logs) -> DataFrame:
     """Exact events and estimated users per service and quarter-hour."""
     return (
         bucketed(logs.events())
         .groupBy("service", "part_time")
-        .agg(*counts("events"), estimated_users())
+        .agg(*counts("events"), estimated_users().alias("users"))
     )
 
 
@@ -73,12 +66,12 @@ def return_overlap(feed: DataFrame) -> DataFrame:
     days = materialize(
         attributed(feed)
         .groupBy("event_date")
-        .agg(F.theta_sketch_agg("user_id", LOG2_ENTRIES).alias("sketch"))
+        .agg(F.theta_sketch_agg("user_id", LOG2_SKETCH_ENTRIES).alias("sketch"))
     )
     dates = (
         days.select(F.col("event_date").alias("first_date"))
-        .withColumn("last_date", days.agg(F.max("event_date")).scalar())
-        .withColumn("second_date", F.explode(F.sequence("first_date", "last_date")))
+        .withColumn("calendar", days.agg(F.collect_set("event_date")).scalar())
+        .withColumn("second_date", F.explode("calendar"))
         .where(F.col("second_date") > F.col("first_date"))
     )
     return (

@@ -12,34 +12,50 @@ from pyspark.sql import functions as F
 
 from pulsemart.session import materialize
 
-ROWS_PER_SALT = 50_000
-MAX_SALTS = 10_000
+# A key with more rows than this is hot, and is cut into pieces of about this size.
+ROWS_PER_PIECE = 50_000
+MAX_PIECES = 10_000
 
-# Bounds the broadcast. A key beyond the busiest 10,000 holds under 1/10,000 of the rows, and is
-# joined in full without salt.
+# Bounds the broadcast list of hot keys. A key beyond the busiest 10,000 holds under 1/10,000 of
+# the rows, and is processed in full like any ordinary key.
 MAX_HOT_KEYS = 10_000
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot values of ``keys``, each with the number of ``pieces`` it needs, or ``None``."""
+    busiest = (
+        rows.groupBy(*keys)
+        .count()
+        .where(F.col("count") > ROWS_PER_PIECE)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+    )
+    pieces = F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), F.lit(MAX_PIECES))
+    hot = materialize(busiest.select(*keys, pieces.alias("pieces")))
+    return None if hot.isEmpty() else hot
+
+
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys if there are any."""
+    hot = hot_keys(rows, [key])
+    if hot is None:
+        return rows, None
+    return rows.join(F.broadcast(hot), key, "anti"), rows.join(F.broadcast(hot), key, "semi")
+
 
 @dataclass(frozen=True)
 class Salting:
-    """How many ways each hot key of a table is split. ``hot`` is ``None`` if no key is hot."""
+    """A way to join on ``keys`` that spreads each of the ``hot_keys`` over several tasks."""
 
-    keys: tuple[str, ...]
-    hot: DataFrame | None
+    keys: Sequence[str]
+    hot: DataFrame | None = None
 
     @classmethod
     def measure(cls, heavy: DataFrame, keys: Sequence[str]) -> "Salting":
         """Count the rows of each key and give the busiest as many salts as they need."""
-        busiest = (
-            heavy.groupBy(*keys)
-            .count()
-            .where(F.col("count") > ROWS_PER_SALT)
-            .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
-        )
-        salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-        hot = materialize(busiest.select(*keys, salts.alias("salts")))
-        return cls(tuple(keys), None if hot.isEmpty() else hot)
+        return cls(keys, hot_keys(heavy, keys))
 
     @property
     def on(self) -> list[str]:
@@ -50,22 +66,22 @@ class Salting:
         """Give each row one of its key's salts, chosen by content so that retries agree."""
         if self.hot is None:
             return heavy
-        salt = F.pmod(F.xxhash64(*heavy.columns), F.col("salts"))
-        return self._with_salts(heavy).withColumn("salt", salt).drop("salts")
+        salt = F.pmod(F.xxhash64(*heavy.columns), F.col("pieces"))
+        return self._with_pieces(heavy).withColumn("salt", salt).drop("pieces")
 
     def replicate(self, light: DataFrame) -> DataFrame:
         """Repeat each row under every salt of its key."""
         if self.hot is None:
             return light
-        salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("salts") - 1))
-        return self._with_salts(light).withColumn("salt", salt).drop("salts")
+        salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1))
+        return self._with_pieces(light).withColumn("salt", salt).drop("pieces")
 
     def join(self, heavy: DataFrame, light: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join of the scattered ``heavy`` with the replicated ``light``."""
         return self.scatter(heavy).join(self.replicate(light), self.on, how).drop("salt")
 
-    def _with_salts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.hot), list(self.keys), "left").fillna({"salts": 1})
+    def _with_pieces(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self.hot), list(self.keys), "left").fillna({"pieces": 1})
 
 
 def salted_join(
@@ -76,3 +92,16 @@ def salted_join(
     ``heavy`` is read twice, so materialize it first if it is costly.
     """
     return Salting.measure(heavy, keys).join(heavy, light, how)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table, measured now as text, is small enough to send to every executor."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, small: bool) -> DataFrame:
+    """Left-join a table with one row per ``key``. ``small`` says whether it ``fits_broadcast``."""
+    if small:
+        return rows.join(F.broadcast(table), key, "left")
+    return salted_join(rows, table, [key], "left")

@@ -6,15 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsemart.functions.frames import without_keys
 from pulsemart.operators.alerts import VERDICT, alert_notices, verdicts
 from pulsemart.operators.bands import BANDS, Band, chart_bands, judge
 from pulsemart.operators.charts import alert_charts
-from pulsemart.operators.metrics import app_metrics, as_series
+from pulsemart.operators.metrics import as_series, metrics_during
 from pulsemart.periods import poll_window
 from pulsemart.schemas import ALERT
 from pulsemart.session import materialize
 from pulsemart.sinks.outbox import Outbox
-from pulsemart.sinks.table import store_run, without_keys
+from pulsemart.sinks.table import store_run
 from pulsemart.sources.logs import LogPaths, Logs
 
 
@@ -26,14 +27,20 @@ def poll(
     poll_time: datetime,
     link: str,
     bands: Mapping[str, Band] = BANDS,
+    approximate: bool = False,
+    fill_gaps: bool = False,
 ) -> DataFrame:
     """Judge the newest finished bucket, and return the verdict on each metric.
 
     An alerting metric gets its chart stored under ``out/charts`` and one notice with the dashboard
     ``link``, however many polls see the same bucket.
+
+    A bucket in which a service was silent is passed over, so an outage raises no alert unless
+    ``fill_gaps`` counts such buckets as zeros. ``approximate`` estimates the two user counts.
     """
     window = poll_window(poll_time)
-    series = as_series(materialize(app_metrics(logs.read(spark).during(window))))
+    buckets = metrics_during(logs.read(spark), window, approximate, fill_gaps)
+    series = as_series(materialize(buckets))
     latest = materialize(judge(series, bands).where("is_latest"))
 
     alerting = {row.metric: bands[row.metric] for row in latest.where("is_alert = 1").collect()}

@@ -9,7 +9,7 @@ from pulsemart.functions.text import APP_GREETING
 from pulsemart.operators import retention, segments
 from pulsemart.operators.charts import app_report_charts
 from pulsemart.periods import last_week, yesterday
-from pulsemart.plans.first_seen import open_first_seen
+from pulsemart.plans import first_seen
 from pulsemart.schemas import APP_REPORT, FEED
 from pulsemart.session import materialize
 from pulsemart.sinks.outbox import Outbox
@@ -30,17 +30,19 @@ def run(
 
     The tables are ``overview``, ``by_os``, ``charts`` and ``retention``, which holds the four
     matrices of feed and messenger by ads and organic. ``legacy`` gives the legacy report's
-    inflated counts and week-bound cohorts. An up-to-date table at ``first_seen_path`` saves
-    reading the logs before the week.
+    inflated counts and week-bound cohorts. With a ``first_seen_path`` the job keeps each user's
+    first day there, and so reads all history on its first run only.
     """
     week, rows = last_week(run_date), logs.read(spark)
     figures = materialize(segments.all_segments(rows.during(week)))
     if legacy:
         figures = segments.as_legacy(figures)
         cohorts = retention.legacy_cohort_counts(rows, week)
+    elif first_seen_path:
+        known = first_seen.update(rows, first_seen_path, loaded_before=week.end)
+        cohorts = retention.cohort_counts(rows, week, first_seen.with_unread(known, rows))
     else:
-        starts = open_first_seen(spark, first_seen_path).read() if first_seen_path else None
-        cohorts = retention.cohort_counts(rows, week, starts)
+        cohorts = retention.cohort_counts(rows, week)
 
     def store(name: str, table: DataFrame) -> DataFrame:
         return store_run(table, f"{out}/{name}", run_date=run_date)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsemart.operators import activity
-from pulsemart.operators.mart import fullest_loads, slice_activity
+from pulsemart.operators.mart import fullest_loads, reconcile, slice_activity
 from pulsemart.periods import Period, yesterday
 from pulsemart.plans.profile_snapshots import advance_snapshot
 from pulsemart.schemas import MART
@@ -16,9 +16,10 @@ from pulsemart.sources.logs import LogPaths
 
 
 def open_mart(spark: SparkSession, path: str) -> Table:
-    """The mart at ``path``, created empty if it is absent."""
+    """The mart at ``path``, created empty if it is absent, with any broken-off repair finished."""
     mart = Table(spark, path, MART)
     mart.create_if_absent()
+    mart.recover()
     return mart
 
 
@@ -73,21 +74,26 @@ def refresh_late_days(
 ) -> DataFrame:
     """Rebuild each day that has had a row arrive since ``loaded_since``. Returns the whole mart."""
     rows = logs.read(spark)
-    arrivals = activity.actions(rows.where(Period(start=loaded_since).holds("loaded_at")))
-    days = activity.days_of(arrivals)
+    arrivals = rows.where(Period(start=loaded_since).holds("loaded_at"))
+    days = activity.days_of(activity.counted(arrivals).events())
     mart = open_mart(spark, mart_path)
     if days:
-        mart.replace_partitions(slice_activity(activity.activity_on(activity.actions(rows), days)))
+        mart.replace_partitions(slice_activity(activity.activity_on(rows, days)))
     return mart.read()
 
 
+def faulty_days(spark: SparkSession, logs: LogPaths, mart_path: str) -> DataFrame:
+    """The logged days that the mart lacks, repeats or has other totals for, in date order."""
+    days = reconcile(open_mart(spark, mart_path).read(), logs.read(spark))
+    return days.where(F.col("status") != "sound").orderBy("event_date")
+
+
 def repair(spark: SparkSession, mart_path: str) -> DataFrame:
     """Reduce a repeatedly loaded mart to one row per day and slice.
 
     Only days with copies are rewritten. Returns the kept rows with the ``copies`` that each had.
     """
     mart = open_mart(spark, mart_path)
-    mart.recover()
     kept = materialize(fullest_loads(mart.read()))
     most_copies = F.max("copies").over(Window.partitionBy("event_date"))
     damaged_days = kept.withColumn("most_copies", most_copies).where(F.col("most_copies") > 1)

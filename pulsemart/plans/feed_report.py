@@ -42,7 +42,8 @@ def queue_missed_summaries(
     sent = receipts.where(F.col("kind") == FEED_REPORT)
     sent_days = sent.select(utc_date("period_start").alias("event_date")).distinct()
     finished = feed_kpi(feed.where(timed_in(before(run_date))))
-    queued = outbox.queue(FEED_REPORT, _notices(finished.join(sent_days, "event_date", "left_anti")))
+    missed = finished.join(sent_days, "event_date", "left_anti")
+    queued = outbox.queue(FEED_REPORT, _notices(missed))
     return queued.select(
         utc_date("period_start").alias("event_date"), F.col("message").alias("summary")
     )

@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.operators.retention import first_seen, merge_first_seen
 from pulsemart.periods import Period
 from pulsemart.schemas import BIGINT, DATE, FEED, MESSENGER, STRING, TIMESTAMP, declare
 from pulsemart.sinks.table import Table
-from pulsemart.sources.logs import LogPaths, Logs
+from pulsemart.sources.logs import Logs
 
 FIRST_SEEN = declare(
     service=STRING,
@@ -21,36 +21,28 @@ FIRST_SEEN = declare(
 )
 
 
-def open_first_seen(spark: SparkSession, path: str) -> Table:
-    """The first-seen table at ``path``."""
-    return Table(spark, path, FIRST_SEEN, ("service",), bulky=True)
+def with_unread(known: DataFrame, logs: Logs) -> DataFrame:
+    """A first-seen table merged with the log rows that arrived after the last one it has seen."""
+    newest = F.unix_micros(F.max("last_loaded_at"))
+    read_through = dict(known.groupBy("service").agg(newest).collect())
 
+    def unread(log: DataFrame, service: str) -> DataFrame:
+        if service not in read_through:
+            return log
+        return log.where(F.col("loaded_at") > F.timestamp_micros(F.lit(read_through[service])))
 
-def update(
-    spark: SparkSession, logs: LogPaths, path: str, loaded_before: datetime | None = None
-) -> DataFrame:
+    arrivals = Logs(unread(logs.feed, FEED), unread(logs.messages, MESSENGER))
+    return merge_first_seen(known, first_seen(arrivals))
+
+
+def update(logs: Logs, path: str, loaded_before: datetime | None = None) -> DataFrame:
     """Fold in the rows that arrived since the last update, and return the table.
 
     The table itself records how far each log has been read, so an update that is repeated finds
     nothing new, and one that was missed is made up by the next. ``loaded_before`` holds back later
     arrivals. Give it whenever the logs are still being written to.
     """
-    rows = logs.read(spark).where(Period(end=loaded_before).holds("loaded_at"))
-    table = open_first_seen(spark, path)
-
-    def merged() -> DataFrame:
-        known = table.read()
-        read_through = dict(
-            known.groupBy("service").agg(F.unix_micros(F.max("last_loaded_at"))).collect()
-        )
-
-        def unread(log: DataFrame, service: str) -> DataFrame:
-            if service not in read_through:
-                return log
-            return log.where(F.col("loaded_at") > F.timestamp_micros(F.lit(read_through[service])))
-
-        arrivals = Logs(unread(rows.feed, FEED), unread(rows.messages, MESSENGER))
-        return merge_first_seen(known, first_seen(arrivals))
-
-    table.rewrite(merged)
+    settled = logs.where(Period(end=loaded_before).holds("loaded_at"))
+    table = Table(logs.feed.sparkSession, path, FIRST_SEEN, ("service",), bulky=True)
+    table.rewrite(lambda: with_unread(table.read(), settled))
     return table.read()

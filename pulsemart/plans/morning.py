@@ -20,11 +20,16 @@ def run(spark: SparkSession, logs: LogPaths, out: str, outbox: Outbox, run_date:
     A finished step is entered in ``out/runs`` with the size and span of its result. Every step is
     safe to repeat, so a stop between a step and its entry does no harm. Returns the run's entries,
     with a ``status`` that says whether this call ``ran`` the step or ``skipped`` it.
+
+    What the jobs need of history is kept under ``out`` too, so that after the first morning a run
+    reads only the last week of the logs and the newest arrivals.
     """
     steps = {
         "mart": lambda path: daily_mart.load_day(spark, logs, path, run_date, f"{out}/profiles"),
         "feed_report": lambda path: feed_report.run(spark, logs.feed, path, outbox, run_date),
-        "app_report": lambda path: app_report.run(spark, logs, path, outbox, run_date),
+        "app_report": lambda path: app_report.run(
+            spark, logs, path, outbox, run_date, first_seen_path=f"{out}/first_seen"
+        ),
     }
     run_log = Table(spark, f"{out}/runs", RUN_LOG, ("run_date", "step"))
     run_log.create_if_absent()

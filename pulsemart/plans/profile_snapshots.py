@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.operators.activity import PROFILE, actions, profile_sightings
+from pulsemart.operators.activity import PROFILE, profile_sightings
 from pulsemart.periods import before
 from pulsemart.schemas import BIGINT, DATE, INT, STRING, TIMESTAMP, declare
 from pulsemart.sinks.table import Table
@@ -28,9 +28,9 @@ def _covered(day: date) -> Column:
 def _on_top_of(snapshots: Table, day: date | None, logs: Logs) -> DataFrame:
     """The sightings in ``logs``, with the snapshot of ``day`` standing in for those it covers."""
     if day is None:
-        return profile_sightings(actions(logs))
+        return profile_sightings(logs)
     stored = snapshots.read().where(F.col("snapshot_date") == day).drop("snapshot_date")
-    return stored.unionByName(profile_sightings(actions(logs.where(~_covered(day)))))
+    return stored.unionByName(profile_sightings(logs.where(~_covered(day))))
 
 
 def advance_snapshot(logs: Logs, path: str, day: date) -> DataFrame:

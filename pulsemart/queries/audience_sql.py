@@ -55,9 +55,12 @@ USING (event_date)
 
 WEEKLY_FLOW = f"""
 WITH {LOGS},
-active AS (SELECT DISTINCT service, user_id, date_trunc('week', event_date)::DATE AS week FROM counted),
+active AS (
+    SELECT DISTINCT service, user_id, date_trunc('week', event_date)::DATE AS week FROM counted
+),
 weeks AS (
-    SELECT service, unnest(generate_series(min(week), max(week), INTERVAL 7 DAY))::DATE AS week_start
+    SELECT service,
+           unnest(generate_series(min(week), max(week), INTERVAL 7 DAY))::DATE AS week_start
     FROM active GROUP BY service
 ),
 standing AS (

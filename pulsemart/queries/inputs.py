@@ -4,7 +4,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemart.periods import last_week, yesterday
+from pulsemart.periods import last_week, poll_window, yesterday
 from pulsemart.schemas import BAND_CANDIDATES, DUMP_LINES, MART, RECEIPTS
 from pulsemart.session import new_workspace
 from pulsemart.sinks.outbox import Outbox
@@ -15,6 +15,7 @@ RUN_DATE = date(2024, 1, 9)
 POLL_TIME = datetime(2024, 1, 9, 16, 52, tzinfo=UTC)
 YESTERDAY = yesterday(RUN_DATE)
 LAST_WEEK = last_week(RUN_DATE)
+POLL_WINDOW = poll_window(POLL_TIME)
 
 REPORT_CHAT = "morning-reports"
 ALERT_CHAT = "on-call"

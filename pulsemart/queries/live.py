@@ -64,7 +64,8 @@ def stream_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_both_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's users of both services, with the moment when that became known."""
-    return users.keep_users_of_both(_logs(spark, data_dir), new_workspace(spark)).result()
+    live = users.keep_users_of_both(_logs(spark, data_dir), new_workspace(spark))
+    return live.result().drop("batch_id")
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,16 @@ from pulsemart.session import new_workspace
 from pulsemart.sources.logs import LogPaths
 
 
+def scan_feed_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed log, checked against its schema, with each row's UTC day."""
+    return inputs.feed(spark, data_dir)
+
+
+def scan_message_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message log, checked against its schema, with each row's UTC day."""
+    return inputs.messages(spark, data_dir)
+
+
 def land_logs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both logs by event day, and list what was stored."""
     source, target = LogPaths.under(data_dir), LogPaths.under(new_workspace(spark))

@@ -75,7 +75,8 @@ checked AS (
            try_cast(receiver_text AS BIGINT) AS receiver_id,
            try_strptime(time_text, '%Y-%m-%d %H:%M:%S') AS time,
            CASE WHEN service = 'feed' THEN f[3] END AS action,
-           try_cast(f[4] AS INT) AS gender, try_cast(f[5] AS INT) AS age, f[6] AS os, f[7] AS source,
+           try_cast(f[4] AS INT) AS gender, try_cast(f[5] AS INT) AS age,
+           f[6] AS os, f[7] AS source,
            CASE
                WHEN service NOT IN ('feed', 'messenger') OR line IS NULL OR len(f) <> 7
                    THEN 'bad_shape'
@@ -94,12 +95,6 @@ FAULTY_LINES = f"""
 WITH {CHECKED_LINES} SELECT line_id, file_name, line, reason FROM checked WHERE reason IS NOT NULL
 """
 
-DUMPED_EVENTS = f"""
-WITH {CHECKED_LINES}
-SELECT service, user_id, receiver_id, time, action, gender, age, os, source
-FROM checked WHERE reason IS NULL
-"""
-
 EVENTS_MISSING_FROM_FEED = f"""
 WITH {LOGS}, {CHECKED_LINES}
 SELECT {_FEED_EVENT} FROM checked WHERE service = 'feed' AND reason IS NULL

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsemart.operators import activity
 from pulsemart.operators.cube import feed_cube
-from pulsemart.operators.mart import slice_activity
+from pulsemart.operators.mart import reconcile, slice_activity
 from pulsemart.periods import DAY, midnight
 from pulsemart.plans import daily_mart
 from pulsemart.queries import inputs
@@ -31,7 +31,7 @@ def user_feed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six mart measures per user and profile, for every day."""
-    return activity.user_activity(activity.actions(inputs.logs(spark, data_dir)))
+    return activity.user_activity(inputs.logs(spark, data_dir))
 
 
 def legacy_user_message_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +123,8 @@ def daily_mart_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rid the existing mart of the copies that repeated loads left in it."""
     return daily_mart.repair(spark, _stored_history(spark, data_dir))
+
+
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every logged day, whether the existing mart has it once, whole and up to date."""
+    return reconcile(inputs.mart_history(spark, data_dir), inputs.logs(spark, data_dir))

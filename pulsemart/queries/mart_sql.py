@@ -118,8 +118,6 @@ UNION ALL
 SELECT * FROM ({MART_ALL_DAYS}) SEMI JOIN late_days USING (event_date)
 """
 
-MART_HISTORY = "SELECT * FROM mart_history"
-
 REPAIRED_MART = """
 SELECT *, count(*) OVER (PARTITION BY event_date, dimension, dimension_value) AS copies
 FROM mart_history
@@ -129,6 +127,29 @@ QUALIFY row_number() OVER (
              users_received DESC, users_sent DESC) = 1
 """
 
+RECONCILIATION = f"""
+WITH {LOGS},
+logged AS (
+    SELECT event_date, {VIEWS} AS views, {LIKES} AS likes, count(receiver_id) AS messages
+    FROM (SELECT * FROM feed UNION ALL SELECT * FROM delivered) GROUP BY ALL
+),
+kept AS (
+    SELECT event_date, sum(views) FILTER (dimension = 'os') AS mart_views,
+           sum(likes) FILTER (dimension = 'os') AS mart_likes,
+           sum(messages_sent) FILTER (dimension = 'os') AS mart_messages, max(copies) AS copies,
+           list_has_all(list(dimension), ['gender', 'age', 'os']) AS complete
+    FROM ({REPAIRED_MART}) GROUP BY ALL
+)
+SELECT * EXCLUDE (copies, complete), coalesce(copies, 0) AS loads,
+       CASE WHEN copies IS NULL THEN 'missing'
+            WHEN NOT complete THEN 'incomplete'
+            WHEN views <> mart_views OR likes <> mart_likes OR messages <> mart_messages
+                THEN 'stale'
+            WHEN copies > 1 THEN 'repeated'
+            ELSE 'sound' END AS status
+FROM logged LEFT JOIN kept USING (event_date)
+"""
+
 FEED_CUBE = f"""
 WITH {LOGS}
 SELECT event_date,

@@ -27,7 +27,8 @@ SELECT *, (sum(messages) OVER sender)::BIGINT AS sender_messages,
        (sum(messages) OVER receiver)::BIGINT AS receiver_messages,
        count(*) OVER receiver AS receiver_contacts,
        (EXISTS (SELECT 1 FROM pairs back WHERE back.event_date = p.event_date
-                AND back.user_id = p.receiver_id AND back.receiver_id = p.user_id))::INT AS is_mutual
+                AND back.user_id = p.receiver_id AND back.receiver_id = p.user_id))::INT
+           AS is_mutual
 FROM pairs p
 WINDOW sender AS (PARTITION BY event_date, user_id),
        receiver AS (PARTITION BY event_date, receiver_id)

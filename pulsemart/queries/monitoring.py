@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsemart.models.forecast import forecast_views
 from pulsemart.operators import alerts, metrics, tuning
-from pulsemart.operators.bands import chart_bands
-from pulsemart.operators.replay import replay_polls
-from pulsemart.periods import poll_window
+from pulsemart.operators.bands import chart_bands, judge
+from pulsemart.operators.replay import hindsight, replay_polls
 from pulsemart.plans.alerts import poll, queue_unsent
 from pulsemart.queries import inputs
-from pulsemart.queries.inputs import ALERT_CHAT, DASHBOARD, LAST_WEEK, POLL_TIME
+from pulsemart.queries.inputs import ALERT_CHAT, DASHBOARD, LAST_WEEK, POLL_TIME, POLL_WINDOW
 from pulsemart.session import new_workspace
 from pulsemart.sources.logs import LogPaths
 
@@ -18,6 +17,10 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.as_series(metrics.app_metrics(inputs.logs(spark, data_dir)))
 
 
+def _newest_verdicts(buckets: DataFrame) -> DataFrame:
+    return judge(metrics.as_series(buckets)).where("is_latest").select(*alerts.VERDICT, "deviation")
+
+
 def feed_metrics_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's four metrics for every quarter-hour."""
     return metrics.feed_metrics(inputs.feed(spark, data_dir))
@@ -45,8 +48,13 @@ def iqr_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poll's verdicts, without storing or queuing anything."""
-    in_view = inputs.logs(spark, data_dir).during(poll_window(POLL_TIME))
-    return alerts.verdicts(in_view).where("is_latest").select(*alerts.VERDICT, "deviation")
+    return _newest_verdicts(metrics.metrics_during(inputs.logs(spark, data_dir), POLL_WINDOW))
+
+
+def anomaly_latest_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The poll's verdicts with silent quarter-hours as zeros, so that an outage alerts at once."""
+    logs = inputs.logs(spark, data_dir)
+    return _newest_verdicts(metrics.metrics_during(logs, POLL_WINDOW, fill_gaps=True))
 
 
 def anomaly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +97,12 @@ def alert_poll_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_polls(inputs.logs(spark, data_dir))
 
 
+def alert_hindsight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the polls' alerts the complete logs confirm, and how many the polls missed."""
+    logs = inputs.logs(spark, data_dir)
+    return hindsight(replay_polls(logs), alerts.verdicts(logs))
+
+
 def band_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each proposed band setting would have alerted."""
     return tuning.sweep(_series(spark, data_dir), inputs.band_candidates(spark, data_dir))

@@ -19,7 +19,7 @@ FROM (VALUES ('users_action', 4, 5), ('views', 3.8, 5), ('likes', 3.8, 5), ('ctr
 
 
 def monitored(rows: str, by: str = "") -> str:
-    """The six metrics of the buckets in which ``rows`` has both services. ``by`` ends in a comma."""
+    """The six metrics of the buckets where ``rows`` has both services. ``by`` ends in a comma."""
     return f"""
     SELECT {by} part_time, {SIX_METRICS} FROM {rows}
     GROUP BY {by} part_time HAVING count(DISTINCT service) = 2
@@ -31,14 +31,17 @@ def judged(buckets: str, by: str = "", settings: str = _SETTINGS, ahead: str = "
     return f"""
     WITH series AS (
         SELECT *,
-               unnest(['users_action', 'views', 'likes', 'ctr', 'users_mess', 'messages']) AS metric,
+               unnest(['users_action', 'views', 'likes', 'ctr', 'users_mess', 'messages'])
+                   AS metric,
                unnest([users_action, views, likes, ctr, users_mess, messages]) AS value
         FROM ({buckets})
     ),
     quartiles AS (
         SELECT *,
-               CASE WHEN count(value) OVER past = n THEN quantile_cont(value, 0.25) OVER past END AS q25,
-               CASE WHEN count(value) OVER past = n THEN quantile_cont(value, 0.75) OVER past END AS q75
+               CASE WHEN count(value) OVER past = n
+                    THEN quantile_cont(value, 0.25) OVER past END AS q25,
+               CASE WHEN count(value) OVER past = n
+                    THEN quantile_cont(value, 0.75) OVER past END AS q75
         FROM series JOIN ({settings}) USING (metric)
         WINDOW past AS (PARTITION BY {by} metric ORDER BY part_time
                         ROWS BETWEEN n PRECEDING AND 1 PRECEDING)
@@ -99,6 +102,16 @@ SELECT {VERDICT}, deviation FROM ({judged(monitored("in_view"))})
 QUALIFY part_time = max(part_time) OVER ()
 """
 
+UNBROKEN_POLL_VERDICTS = f"""
+WITH {LOGS},
+line (part_time) AS (
+    FROM range(TIMESTAMP '2024-01-08 00:00:00', TIMESTAMP '2024-01-09 16:45:00', INTERVAL 15 MINUTE)
+),
+filled AS (SELECT part_time, {SIX_METRICS} FROM line LEFT JOIN counted USING (part_time) GROUP BY 1)
+SELECT {VERDICT}, deviation FROM ({judged("SELECT * FROM filled")})
+WHERE part_time = TIMESTAMP '2024-01-09 16:30:00'
+"""
+
 UNBROKEN_VERDICTS = f"""
 WITH {LOGS},
 line AS (
@@ -124,7 +137,8 @@ WHERE is_alert = 1 AND os IS NOT NULL AND source IS NOT NULL
 USER_FLOODS = f"""
 WITH {LOGS},
 points AS (
-    SELECT user_id, CASE WHEN service = 'messenger' THEN 'messages' ELSE action || 's' END AS metric,
+    SELECT user_id,
+           CASE WHEN service = 'messenger' THEN 'messages' ELSE action || 's' END AS metric,
            event_date, count(*) AS value
     FROM counted WHERE service = 'messenger' OR action IN ('view', 'like') GROUP BY ALL
 ),
@@ -222,6 +236,14 @@ FROM ({judged(monitored("seen", "poll_time,"), "poll_time,")})
 QUALIFY part_time = max(part_time) OVER (PARTITION BY poll_time)
 """
 
+HINDSIGHT = f"""
+WITH raised AS (SELECT metric, part_time, max(is_alert) AS live FROM ({POLL_REPLAY}) GROUP BY ALL)
+SELECT metric, count(*) AS buckets, count(*) FILTER (live = 1 AND is_alert = 1) AS confirmed,
+       count(*) FILTER (live = 1 AND is_alert = 0) AS false_alarms,
+       count(*) FILTER (live IS DISTINCT FROM 1 AND is_alert = 1) AS missed
+FROM ({VERDICTS}) LEFT JOIN raised USING (metric, part_time) GROUP BY ALL
+"""
+
 SETTINGS_SWEEP = f"""
 WITH {LOGS},
 sensible AS (

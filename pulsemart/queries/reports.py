@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from pulsemart.operators import charts, kpi, segments
 from pulsemart.operators.bands import chart_bands
-from pulsemart.operators.metrics import app_metrics, as_series
-from pulsemart.periods import poll_window
+from pulsemart.operators.metrics import as_series, metrics_during
 from pulsemart.plans import app_report, feed_report, morning
 from pulsemart.queries import inputs
-from pulsemart.queries.inputs import LAST_WEEK, POLL_TIME, REPORT_CHAT, RUN_DATE, YESTERDAY
+from pulsemart.queries.inputs import LAST_WEEK, POLL_WINDOW, REPORT_CHAT, RUN_DATE, YESTERDAY
 from pulsemart.schemas import FEED
 from pulsemart.session import materialize, new_workspace
 from pulsemart.sources.logs import LogPaths, Logs, timed_in
@@ -44,6 +43,11 @@ def feed_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.kpi_trend(inputs.feed(spark, data_dir))
 
 
+def ctr_change_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why CTR moved each day: what every os and source added by its own rate and by its size."""
+    return kpi.ctr_change(inputs.feed(spark, data_dir))
+
+
 def feed_kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's feed figures as reported and as they ended up."""
     return kpi.kpi_restatement(inputs.feed(spark, data_dir))
@@ -145,7 +149,7 @@ def report_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     week = logs.during(LAST_WEEK)
     figures = materialize(segments.all_segments(week))
     by_os = segments.os_breakdown(figures.where(F.col("audience") == FEED))
-    bands = chart_bands(as_series(app_metrics(logs.during(poll_window(POLL_TIME)))))
+    bands = chart_bands(as_series(metrics_during(logs, POLL_WINDOW)))
     return (
         charts.feed_report_charts(kpi.feed_kpi(week.feed))
         .unionByName(charts.app_report_charts(segments.daily_overview(figures), by_os))

@@ -55,6 +55,28 @@ LEFT JOIN long d ON d.metric = t.metric AND d.event_date = t.event_date - 1
 LEFT JOIN long w ON w.metric = t.metric AND w.event_date = t.event_date - 7
 """
 
+CTR_CHANGE = f"""
+WITH {_DAILY},
+segments AS (
+    SELECT event_date, os, source, {VIEWS} AS views, {LIKES} AS likes FROM feed GROUP BY ALL
+),
+paired AS (
+    SELECT coalesce(t.event_date, y.event_date + 1) AS event_date, coalesce(t.os, y.os) AS os,
+           coalesce(t.source, y.source) AS source,
+           coalesce(t.views, 0) AS views, coalesce(t.likes, 0) AS likes,
+           coalesce(y.views, 0) AS previous_views, coalesce(y.likes, 0) AS previous_likes
+    FROM segments t FULL JOIN segments y ON t.event_date = y.event_date + 1
+        AND t.os IS NOT DISTINCT FROM y.os AND t.source IS NOT DISTINCT FROM y.source
+)
+SELECT p.*,
+       coalesce(previous_views / y.views * ({ratio("p.likes", "p.views")}
+                - {ratio("previous_likes", "previous_views")}), 0) AS rate_effect,
+       p.likes / t.views - previous_likes / y.views - rate_effect
+           - y.likes / y.views * (p.views / t.views - previous_views / y.views) AS mix_effect
+FROM paired p JOIN daily t USING (event_date) JOIN daily y ON y.event_date = p.event_date - 1
+WHERE t.views > 0 AND y.views > 0
+"""
+
 KPI_RESTATEMENT = f"""
 WITH {_DAILY},
 reported AS (
@@ -148,7 +170,9 @@ FROM plain JOIN ({LEGACY_MESSAGE_SEGMENTS}) paired ON {_SAME_SEGMENT}
 
 BOTH_SEGMENTS = f"""
 WITH {_WEEK},
-plain AS (SELECT {_FEED_FIGURES}, count(*) AS events FROM f SEMI JOIN m USING (user_id) GROUP BY ALL)
+plain AS (
+    SELECT {_FEED_FIGURES}, count(*) AS events FROM f SEMI JOIN m USING (user_id) GROUP BY ALL
+)
 SELECT plain.* EXCLUDE (events), senders, receivers, plain.events, {_LEGACY_COLUMNS}
 FROM plain JOIN ({LEGACY_BOTH_SEGMENTS}) paired ON {_SAME_SEGMENT}
 """

@@ -10,7 +10,6 @@ from pulsemart.queries import inputs
 from pulsemart.queries.inputs import LAST_WEEK, RUN_DATE, YESTERDAY
 from pulsemart.schemas import FEED, MESSENGER
 from pulsemart.session import new_workspace
-from pulsemart.sources.logs import LogPaths
 
 
 def _of_service(cohorts: DataFrame, service: str) -> DataFrame:
@@ -78,12 +77,12 @@ def retention_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_first_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-seen table after three updates: history, yesterday's arrivals and the rest."""
-    logs, path = LogPaths.under(data_dir), new_workspace(spark)
+    logs, path = inputs.logs(spark, data_dir), new_workspace(spark)
     for loaded_before in (YESTERDAY.start, YESTERDAY.end):
-        first_seen.update(spark, logs, path, loaded_before)
-    return first_seen.update(spark, logs, path).drop("last_loaded_at")
+        first_seen.update(logs, path, loaded_before)
+    return first_seen.update(logs, path).drop("last_loaded_at")
 
 
 def user_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each user was to come back last week, judged at its start, and whether they did."""
+    """Each user's chance of a visit last week, as of its start, and whether they came."""
     return return_probability(inputs.logs(spark, data_dir), LAST_WEEK.first_day)

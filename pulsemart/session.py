@@ -14,6 +14,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's own default, INT96, carries no statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Sketches are 16 KB at most, so a task can hold thousands before it needs to sort its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of wide plans.
@@ -21,7 +23,7 @@ _DEFAULTS = {
 }
 
 
-def build_session(name: str = "pulsemart", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Master and resources come from ``spark-submit``."""
     conf = SparkConf().setAppName(name).setAll(list({**_DEFAULTS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()

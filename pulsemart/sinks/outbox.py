@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.functions.clock import month_of
+from pulsemart.functions.frames import without_keys
 from pulsemart.schemas import DATE, DOUBLE, STRING, TIMESTAMP, declare
 from pulsemart.sinks.table import Table
 
+_KEY = ("period_start", "metric")
 _DETAILS = {"metric": STRING, "value": DOUBLE, "deviation": DOUBLE, "link": STRING}
 _COLUMNS = {"period_start": TIMESTAMP, "chat": STRING, "message": STRING, **_DETAILS, "month": DATE}
 
@@ -34,9 +36,15 @@ class Outbox:
         added = {"chat": F.lit(self.chat), "month": month_of("period_start")}
         for name in _DETAILS.keys() - notices.columns:
             added[name] = F.lit(None).cast(_DETAILS[name])
-        return table.append_new(notices.withColumns(added), ["period_start", "metric"])
+        return table.append_new(notices.withColumns(added), _KEY)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every queued notice, with its ``kind``."""
         table = Table(spark, self.path, declare(kind=STRING, **_COLUMNS), ("kind", "month"))
+        table.create_if_absent()
         return table.read().drop("month")
+
+    def pending(self, receipts: DataFrame) -> DataFrame:
+        """This chat's notices that have no receipt, oldest first: what is left to deliver."""
+        queued = self.read(receipts.sparkSession).where(F.col("chat") == self.chat)
+        return without_keys(queued, receipts, ["kind", *_KEY]).orderBy(*_KEY)

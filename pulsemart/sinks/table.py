@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsemart import storage
+from pulsemart.functions.frames import without_keys
+from pulsemart.functions.measures import sums
 from pulsemart.schemas import STRING, extended, require_schema
 from pulsemart.session import materialize
 
-
-def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is not among the ``known``. Null matches null."""
-    key = F.struct(*keys)
-    known_keys = known.select(key.alias("known_key")).distinct()
-    return rows.join(known_keys, key == F.col("known_key"), "left_anti")
+# The number of tasks that write a summary table, however large the cluster is.
+SUMMARY_WRITERS = 8
 
 
 def _replacing(writer: DataFrameWriter) -> DataFrameWriter:
@@ -84,29 +82,27 @@ class Table:
 
         Such rows can't be derived again after a stop midway, so they go to a journal first, and
         the next rewrite finishes whatever it finds there. A rewrite that must not be repeated
-        names its ``change``, and is skipped if a change of that name has been applied.
+        names its ``change``, and is skipped if the last one applied had that name.
         """
         change = change or uuid.uuid4().hex
         self.create_if_absent()
-        self.recover()
-        if not storage.exists(self.spark, self._receipt(change)):
+        if self.recover() != change:
             # The journal has a single partition, so that each entry replaces the last as a whole.
-            entry = self._conformed(build()).withColumn("change", F.lit(change))
-            _replacing(entry.withColumn("slot", F.lit(0)).write.partitionBy("slot")).parquet(
-                self._journal
-            )
+            labels = {"change": F.lit(change), "slot": F.lit(0)}
+            entry = self._conformed(build()).withColumns(labels)
+            _replacing(entry.write.partitionBy("slot")).parquet(self._bookkeeping("journal"))
+            storage.write_note(self.spark, self._bookkeeping("journalled"), change)
             self.recover()
 
-    def recover(self) -> None:
-        """Finish the rewrite that is in the journal, unless it has been applied."""
-        if not storage.exists(self.spark, self._journal):
-            return
-        schema = extended(self.schema, change=STRING)
-        journal = self.spark.read.schema(schema).parquet(self._journal)
-        entry = journal.select("change").first()
-        if entry and not storage.exists(self.spark, self._receipt(entry.change)):
-            self.replace_partitions(journal)
-            storage.touch(self.spark, self._receipt(entry.change))
+    def recover(self) -> str:
+        """Finish the rewrite that was last journalled in full, and return its name, if any."""
+        change = storage.read_note(self.spark, self._bookkeeping("journalled"))
+        if change and change != storage.read_note(self.spark, self._bookkeeping("applied")):
+            reader = self.spark.read.schema(extended(self.schema, change=STRING))
+            journal = reader.parquet(self._bookkeeping("journal"))
+            self.replace_partitions(journal.where(F.col("change") == change))
+            storage.write_note(self.spark, self._bookkeeping("applied"), change)
+        return change
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows``, each in place of the stored row with its key, if there is one."""
@@ -115,22 +111,46 @@ class Table:
             lambda: without_keys(self.read_partitions_of(fresh), fresh, keys).unionByName(fresh)
         )
 
-    @property
-    def _journal(self) -> str:
-        return f"{self.path}/_rewrites/journal"
+    def accumulate(self, changes: DataFrame, measures: Sequence[str], change: str) -> DataFrame:
+        """Add signed counts to the ``measures``, once for each named ``change``.
+
+        All other columns are the key. A row that is left with only zeros is dropped, but no change
+        may empty a whole partition. Returns the net changes.
+        """
+        keys = [column for column in self.schema.names if column not in measures]
+        counts_anything = F.exists(F.array(*measures), lambda count: count != 0)
+
+        def total(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*keys).agg(*sums(*measures)).where(counts_anything)
+
+        net = materialize(total(changes))
+        self.rewrite(lambda: total(self.read_partitions_of(net).unionByName(net)), change)
+        return net
+
+    def register(self, name: str) -> None:
+        """Let SQL read the table under ``name``, with the partitions that it has now."""
+        self.create_if_absent()
+        if not self.spark.catalog.tableExists(name):
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.schema)
+            self.spark.sql(
+                f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet "
+                f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION :path",
+                args={"name": name, "path": storage.qualified(self.spark, self.path)},
+            )
+        self.spark.catalog.recoverPartitions(name)
 
-    def _receipt(self, change: str) -> str:
-        return f"{self.path}/_rewrites/applied/{change}"
+    def _bookkeeping(self, name: str) -> str:
+        return f"{self.path}/_rewrites/{name}"
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         require_schema(rows, self.schema, self.path)
         return rows.select(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows, session = self._conformed(rows), rows.sparkSession
+        rows = self._conformed(rows)
         if not self.bulky:
-            rows = rows.repartition(session.sparkContext.defaultParallelism, *self.partition_by)
-        elif session.conf.get("spark.sql.adaptive.enabled") == "true":
+            rows = rows.repartition(SUMMARY_WRITERS, *self.partition_by)
+        elif rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             # Only adaptive execution splits a large partition. Without it, as inside a stateful
             # stream, the rows stay spread over the tasks that hold them.
             rows = rows.hint("rebalance", *self.partition_by)

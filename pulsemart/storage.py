@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -8,10 +10,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system and from the root."""
     system, location = _locate(spark, path)
-    return system.exists(location)
+    return system.makeQualified(location).toString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -33,7 +35,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, unless one exists."""
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file, which is empty if the file is missing."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
     system, location = _locate(spark, path)
-    system.createNewFile(location)
+    with closing(system.create(location)) as stream:
+        stream.write(bytearray(text.encode()))

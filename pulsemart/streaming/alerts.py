@@ -15,7 +15,13 @@ from pulsemart.sinks.table import Table
 from pulsemart.streaming.runtime import LiveTable, apply_to
 
 VERDICTS = declare(
-    metric=STRING, part_time=TIMESTAMP, value=DOUBLE, low=DOUBLE, up=DOUBLE, is_alert=INT, month=DATE
+    metric=STRING,
+    part_time=TIMESTAMP,
+    value=DOUBLE,
+    low=DOUBLE,
+    up=DOUBLE,
+    is_alert=INT,
+    month=DATE,
 )
 
 

@@ -52,9 +52,9 @@ class DumpStore:
         finally:
             checked.unpersist()
 
-    def _table(self, name: str, schema: StructType, *layout: str, bulky: bool = True) -> Table:
+    def _table(self, name: str, schema: StructType, *layout: str) -> Table:
         schema = extended(schema, batch_id=BIGINT)
-        return Table(self.spark, f"{self.path}/{name}", schema, (*layout, "batch_id"), bulky)
+        return Table(self.spark, f"{self.path}/{name}", schema, (*layout, "batch_id"), bulky=True)
 
     def _events(self, service: str) -> Table:
         return self._table(service, extended(EVENTS[service], event_date=DATE), "event_date")
@@ -65,4 +65,4 @@ class DumpStore:
 
     @property
     def _tallies(self) -> Table:
-        return self._table("ledger", _TALLIES, bulky=False)
+        return self._table("ledger", _TALLIES)

@@ -28,7 +28,7 @@ def keep_unique_messages(
     long as a copy of it could still be accepted.
     """
     message = UNIQUE_MESSAGES.names
-    timely = thin(messages.where(arrived_within(MAX_LATENESS)), message, latest="loaded_at")
+    timely = thin(messages.where(arrived_within(MAX_LATENESS)), message, loaded_at="max")
     forgotten = shift("time", MAX_LATENESS + timedelta(seconds=1))
     unique = (
         until_deadline(on_arrival_clock(timely, slack), forgotten)

@@ -11,11 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.clock import floor_time, month_of, shift
-from pulsemart.functions.measures import counts, counts_toward
+from pulsemart.functions.measures import counts, estimated_users
 from pulsemart.functions.numbers import ratio
 from pulsemart.operators.kpi import CTR_PLACES
-from pulsemart.operators.metrics import METRICS, bucketed, in_both_logs, measure, with_ctr
-from pulsemart.operators.sketches import estimated_users
+from pulsemart.operators.metrics import (
+    METRICS,
+    bucketed,
+    count_marked,
+    in_both_logs,
+    measure,
+    with_ctr,
+)
 from pulsemart.periods import QUARTER_HOUR
 from pulsemart.sinks.table import Table
 from pulsemart.sources.logs import Logs, attributed
@@ -48,19 +54,8 @@ def keep_feed_kpi(feed: DataFrame, path: str, every: str | None = None) -> LiveT
 
 def keep_metrics(logs: Logs, path: str, every: str | None = None) -> LiveTable:
     """Keep the six exact metrics of every bucket. No row is too late to correct its bucket."""
-    newcomer = F.col("is_newcomer")
-    in_feed, in_messenger = counts_toward("feed_events"), counts_toward("messages")
-    totals = (
-        with_newcomers(bucketed(logs.events()), "part_time", "service")
-        .groupBy("part_time")
-        .agg(
-            F.count_if(newcomer & in_feed).alias("users_action"),
-            F.count_if(newcomer & in_messenger).alias("users_mess"),
-            F.count_if(~newcomer & in_messenger).alias("messages"),
-            *counts("views", "likes"),
-        )
-    )
-    figures = with_ctr(totals).select("part_time", *METRICS)
+    rows = with_newcomers(bucketed(logs.events()), "part_time", "service")
+    figures = with_ctr(count_marked(rows, ["part_time"])).select("part_time", *METRICS)
     return _keep_current(figures, ["part_time"], month_of("part_time"), path, every)
 
 
@@ -72,7 +67,7 @@ def keep_hourly_users(logs: Logs, path: str, every: str | None = None) -> LiveTa
     figures = (
         attributed(logs.events())
         .groupBy("service", F.window("time", "1 hour", "15 minutes"))
-        .agg(*counts("events"), estimated_users())
+        .agg(*counts("events"), estimated_users().alias("users"))
         .select("service", F.col("window.start").alias("hour_start"), "events", "users")
     )
     return _keep_current(figures, ["service", "hour_start"], month_of("hour_start"), path, every)

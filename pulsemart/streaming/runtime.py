@@ -1,16 +1,17 @@
 """Starting streams so that they resume where they stopped."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pulsemart.sinks.table import Table
 
 # State per user outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
-_STATE_SETTINGS = {
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,17 +32,29 @@ class LiveTable:
         return self.table.read()
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it lacks. A stream copies them when it starts."""
+    lacking = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in lacking:
+        spark.conf.set(name, STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in lacking:
+            spark.conf.unset(name)
+
+
 def _start(writer: DataStreamWriter, table: Table, every: str | None) -> LiveTable:
     """Start a stream that fires ``every`` interval, or that catches up and ends if there is none.
 
     The checkpoint lies inside the table, since neither is of use without the other.
     """
-    for name, value in _STATE_SETTINGS.items():
-        if table.spark.conf.get(name, None) is None:
-            table.spark.conf.set(name, value)
     table.create_if_absent()
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return LiveTable(timed.option("checkpointLocation", f"{table.path}/_checkpoint").start(), table)
+    with _state_defaults(table.spark):
+        query = timed.option("checkpointLocation", f"{table.path}/_checkpoint").start()
+    return LiveTable(query, table)
 
 
 def append_to(stream: DataFrame, table: Table, every: str | None) -> LiveTable:

@@ -2,34 +2,44 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.clock import shift
+from pulsemart.operators.metrics import mark_newcomers
 
 # Streams with a limited memory drop the rows that arrive later than this after their time.
 MAX_LATENESS = timedelta(hours=48)
 
+# How many Arrow batches, of 10,000 rows by default, a task thins out at a time.
+_BATCHES_AT_ONCE = 32
 
-def thin(stream: DataFrame, keys: Sequence[str], latest: str | None = None) -> DataFrame:
-    """The distinct ``keys`` within each task's batches of rows, found without state or a shuffle.
 
-    A streaming ``dropDuplicates`` has no map-side step, so without this every copy of a busy key
-    would travel to one task. The column ``latest`` is kept too, with its greatest value.
+def thin(stream: DataFrame, keys: Sequence[str], **kept: str) -> DataFrame:
+    """Merge nearby rows with equal ``keys`` inside each task, without state or a shuffle.
+
+    Only aggregations have a map-side step in a stream. Before any other stateful operator, every
+    row of a busy key would travel to one task. ``kept`` names further columns, each with how its
+    values merge: ``"max"`` or ``"sum"``.
     """
-    carried = [latest] if latest else []
-    columns = [*keys, *carried]
+    narrow = stream.select(*keys, *kept)
+    merged_names = [*keys, *(f"{column}_{how}" for column, how in kept.items())]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            groups = pa.Table.from_batches(chunk).group_by(list(keys), use_threads=False)
+            merged = groups.aggregate(list(kept.items())).select(merged_names)
+            yield from merged.rename_columns([*keys, *kept]).to_batches()
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(list(keys), use_threads=False)
-            merged = groups.aggregate([(column, "max") for column in carried])
-            yield from merged.rename_columns(columns).to_batches()
+    return narrow.mapInArrow(merge, narrow.schema)
 
-    narrow = stream.select(*columns)
-    return narrow.mapInArrow(distinct, narrow.schema)
+
+def batch_time() -> Column:
+    """Tells a stream's batches apart: equal for all rows of one, and unchanged in its replay."""
+    return F.current_timestamp()
 
 
 def first_sightings(stream: DataFrame, *columns: str) -> DataFrame:
@@ -43,10 +53,7 @@ def with_newcomers(events: DataFrame, *group: str) -> DataFrame:
     Streams can't count distinct values, but counting these rows comes to the same. State is one
     small entry per group and user, so no task ever holds a group's whole audience.
     """
-    newcomers = first_sightings(events, *group, "user_id").withColumn("is_newcomer", F.lit(True))
-    return events.withColumn("is_newcomer", F.lit(False)).unionByName(
-        newcomers, allowMissingColumns=True
-    )
+    return mark_newcomers(events, first_sightings(events, *group, "user_id"))
 
 
 def arrived_within(allowance: timedelta) -> Column:

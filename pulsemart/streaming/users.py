@@ -6,36 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.clock import day_start, shift
-from pulsemart.functions.measures import sums
 from pulsemart.periods import DAY
 from pulsemart.schemas import BIGINT, DATE, FEED, MESSENGER, STRING, TIMESTAMP, declare
-from pulsemart.session import materialize
 from pulsemart.sinks.table import Table
 from pulsemart.sources.logs import Logs, attributed
-from pulsemart.streaming.runtime import LiveTable, apply_to
+from pulsemart.streaming.runtime import LiveTable, apply_to, in_batch
 from pulsemart.streaming.state import (
     MAX_LATENESS,
     arrived_within,
+    batch_time,
     first_sightings,
     on_arrival_clock,
     until_deadline,
 )
 
 COHORTS = declare(start_date=DATE, event_date=DATE, source=STRING, users=BIGINT, month=DATE)
-BOTH_SERVICES = declare(event_date=DATE, user_id=BIGINT, known_at=TIMESTAMP)
-
-_CELL = ("start_date", "event_date", "source", "month")
+BOTH_SERVICES = declare(event_date=DATE, user_id=BIGINT, known_at=TIMESTAMP, batch_id=BIGINT)
 
 
 def _cohort_moves(feed: DataFrame) -> DataFrame:
     """A stream of ``users`` entering (1) or leaving (-1) the cells of the cohort table.
 
     A user's state is their visits: one for each day and source, whatever the number of events. A
-    visit is stamped with the time of the batch that brought it, which Spark keeps for a replay.
+    user with a new visit leaves the cells of their earlier visits and enters those of all.
     """
     visits = (
         first_sightings(attributed(feed), "user_id", "event_date", "source")
-        .withColumn("batch_time", F.current_timestamp())
+        .withColumn("batch_time", batch_time())
         .groupBy("user_id")
         .agg(F.collect_list(F.struct("event_date", "source", "batch_time")).alias("visits"))
     )
@@ -46,17 +43,13 @@ def _cohort_moves(feed: DataFrame) -> DataFrame:
 
     earlier = F.filter("visits", lambda visit: visit["batch_time"] != F.col("now"))
     return (
-        visits.withColumn("now", F.current_timestamp())
+        visits.withColumn("now", batch_time())
         .select(F.inline(F.array(version(earlier, -1), version(F.col("visits"), 1))))
         .select("start_date", "users", F.inline("held"))
         .withColumn("month", F.trunc("event_date", "month"))
     )
 
 
-def _add_up(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(*_CELL).agg(*sums("users")).where(F.col("users") != 0)
-
-
 def keep_cohorts(feed: DataFrame, path: str, every: str | None = None) -> LiveTable:
     """Keep the feed's users by start day, active day and source.
 
@@ -66,10 +59,7 @@ def keep_cohorts(feed: DataFrame, path: str, every: str | None = None) -> LiveTa
     table = Table(feed.sparkSession, path, COHORTS, ("month",))
 
     def apply(moves: DataFrame, batch_id: int) -> None:
-        net = materialize(_add_up(moves))
-        table.rewrite(
-            lambda: _add_up(table.read_partitions_of(net).unionByName(net)), f"batch-{batch_id}"
-        )
+        table.accumulate(moves, ["users"], f"batch-{batch_id}")
 
     return apply_to(_cohort_moves(feed), table, apply, every)
 
@@ -85,18 +75,27 @@ def keep_users_of_both(
     clocked = logs.each(lambda log: on_arrival_clock(log, slack)).events()
     counted = F.col("user_id").isNotNull() & arrived_within(MAX_LATENESS)
     day_is_final = F.when(counted, shift(day_start("event_date"), DAY + MAX_LATENESS))
-    first_arrivals = [
-        F.min(F.when(F.col("service") == service, F.col("loaded_at"))).alias(service)
-        for service in (FEED, MESSENGER)
-    ]
-    matched = (
+
+    def once_both_are_in(moment: Column) -> Column:
+        in_feed, in_messenger = (
+            F.min(F.when(F.col("service") == service, moment)) for service in (FEED, MESSENGER)
+        )
+        return F.when(in_feed > in_messenger, in_feed).when(in_feed <= in_messenger, in_messenger)
+
+    newly_matched = (
         until_deadline(clocked, day_is_final)
+        .withColumn("batch_time", batch_time())
         .groupBy("deadline", "event_date", "user_id")
-        .agg(*first_arrivals)
-        .dropna(subset=[FEED, MESSENGER])
-        .select("event_date", "user_id", F.greatest(FEED, MESSENGER).alias("known_at"))
-    )
-    table = Table(matched.sparkSession, path, BOTH_SERVICES, bulky=True)
-    return apply_to(
-        matched, table, lambda users, _: table.append_new(users, ["event_date", "user_id"]), every
+        .agg(
+            once_both_are_in(F.col("loaded_at")).alias("known_at"),
+            once_both_are_in(F.col("batch_time")).alias("matched_in"),
+        )
+        .where(F.col("matched_in") == batch_time())
     )
+    layout = ("event_date", "batch_id")
+    table = Table(newly_matched.sparkSession, path, BOTH_SERVICES, layout, bulky=True)
+
+    def apply(users: DataFrame, batch_id: int) -> None:
+        table.replace_partitions(in_batch(users, batch_id))
+
+    return apply_to(newly_matched, table, apply, every)
