@@ -1,5 +1,7 @@
 """The labels under which the mart and the reports show user attributes."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ AGE_GROUPS = {"До 18": 18, "18-25": 25, "25-35": 35, "35-45": 45, "45-55": 55,
 GENDERS = {1: "male", 0: "female"}
 
 
+def pick(key: Column | str, choices: Mapping[object, object]) -> Column:
+    """The constant or column that ``choices`` has for a row's ``key``, or null if it has none."""
+    found = F.col(key) if isinstance(key, str) else key
+    return F.coalesce(*[F.when(found == known, choice) for known, choice in choices.items()])
+
+
 def age_group(age: Column) -> Column:
     """The label of an age's group, or null for an age that belongs to none."""
     label = F.when(age <= 0, F.lit(None))
@@ -22,8 +30,7 @@ def age_group(age: Column) -> Column:
 
 def gender_label(code: Column) -> Column:
     """The name of a gender code. Codes without a name are spelled out, and null stays null."""
-    named = [F.when(code == known, name) for known, name in GENDERS.items()]
-    return F.coalesce(*named, code.cast("string"))
+    return F.coalesce(pick(code, GENDERS), code.cast("string"))
 
 
 def or_unknown(label: Column | str) -> Column:

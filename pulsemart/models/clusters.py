@@ -28,7 +28,7 @@ def activity_clusters(logs: Logs, clusters: int = 5, seed: int = 0) -> DataFrame
     point = array_to_vector(F.array(*[F.log1p(trait) for trait in TRAITS]))
     # The range partitioning gives the points a fixed order, and so the seed a fixed meaning.
     points = materialize(users.groupBy(*TRAITS).count().orderBy(*TRAITS))
-    if points.isEmpty():
+    if len(points.take(2)) < 2:
         return users.withColumn("cluster", F.lit(0))
 
     model = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=50, tol=1e-3).fit(

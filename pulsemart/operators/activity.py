@@ -15,12 +15,12 @@ from pulsemart.functions.frames import stack
 from pulsemart.functions.labels import age_group
 from pulsemart.functions.measures import counts, sums
 from pulsemart.operators.messaging import user_messages
-from pulsemart.periods import Period, before
+from pulsemart.periods import Period, before, date_literal
 from pulsemart.schemas import MART_MEASURES
 from pulsemart.sources.logs import Logs, addressed, attributed
 
 PROFILE = ("gender", "age", "os")
-_GRAIN = ("event_date", "user_id", *PROFILE)
+GRAIN = ("event_date", "user_id", *PROFILE)
 
 
 def counted(logs: Logs) -> Logs:
@@ -33,11 +33,20 @@ def profile_sightings(logs: Logs, *by: Column) -> DataFrame:
     return counted(logs).events().groupBy(*by, "user_id", *PROFILE).agg(F.max("time").alias("time"))
 
 
+def credited(timeline: DataFrame, *by: str) -> DataFrame:
+    """Give the rows without a ``time`` the profile of their user's latest row through that day."""
+    is_own = F.col("time").isNotNull()
+    through_day = Window.partitionBy("user_id", *by).orderBy(F.asc_nulls_first("event_date"))
+    latest = F.max(F.when(is_own, F.struct("time", *PROFILE))).over(through_day)
+    profile = {name: F.when(is_own, F.col(name)).otherwise(F.col("last")[name]) for name in PROFILE}
+    return timeline.withColumn("last", latest).withColumns(profile).drop("last")
+
+
 def _summed(parts: DataFrame) -> DataFrame:
     return (
-        parts.groupBy(*_GRAIN)
+        parts.groupBy(*GRAIN)
         .agg(*sums(*MART_MEASURES))
-        .select(*_GRAIN, age_group(F.col("age")).alias("age_group"), *MART_MEASURES)
+        .select(*GRAIN, age_group(F.col("age")).alias("age_group"), *MART_MEASURES)
     )
 
 
@@ -50,8 +59,8 @@ def user_activity(logs: Logs, sightings: DataFrame | None = None) -> DataFrame:
     Events are reduced to user-days before any window, so a busy account makes no large task.
     """
     rows, last_seen = counted(logs), F.max("time").alias("time")
-    browsed = rows.feed.groupBy(*_GRAIN).agg(*counts("views", "likes"), last_seen)
-    sent = rows.messages.groupBy(*_GRAIN).agg(
+    browsed = rows.feed.groupBy(*GRAIN).agg(*counts("views", "likes"), last_seen)
+    sent = rows.messages.groupBy(*GRAIN).agg(
         F.count("*").alias("messages_sent"),
         F.count_distinct("receiver_id").alias("users_sent"),
         last_seen,
@@ -67,14 +76,7 @@ def user_activity(logs: Logs, sightings: DataFrame | None = None) -> DataFrame:
     timeline = stack(browsed, sent, received)
     if sightings is not None:
         timeline = stack(timeline, sightings)
-
-    is_own = F.col("time").isNotNull()
-    through_day = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("event_date"))
-    latest = F.max(F.when(is_own, F.struct("time", *PROFILE))).over(through_day)
-    credited = timeline.withColumn("latest", latest).withColumns(
-        {name: F.when(is_own, F.col(name)).otherwise(F.col("latest")[name]) for name in PROFILE}
-    )
-    return _summed(credited.where(F.coalesce(*MART_MEASURES).isNotNull()))
+    return _summed(credited(timeline).where(F.coalesce(*MART_MEASURES).isNotNull()))
 
 
 def activity_during(logs: Logs, period: Period, sightings: DataFrame | None = None) -> DataFrame:
@@ -87,18 +89,13 @@ def activity_during(logs: Logs, period: Period, sightings: DataFrame | None = No
     return user_activity(logs.during(period), sightings)
 
 
-def days_of(rows: DataFrame) -> list[date]:
-    """The distinct values of ``event_date``, of which there are only as many as calendar days."""
-    return [row.event_date for row in rows.select("event_date").distinct().collect()]
-
-
 def activity_on(logs: Logs, days: Collection[date]) -> DataFrame:
     """``user_activity`` for one or more scattered ``days``."""
-    day = F.col("event_date")
-    wanted = day.isin(*days)
-    other_days = logs.during(before(max(days))).where(~wanted)
-    sightings = profile_sightings(other_days, F.when(day > min(days), day).alias("event_date"))
-    return user_activity(logs.during(Period.of_days(min(days), max(days))).where(wanted), sightings)
+    day, first, last = F.col("event_date"), min(days), max(days)
+    wanted = day.isin(*map(date_literal, days))
+    unless_before_all = F.when(day > date_literal(first), day).alias("event_date")
+    sightings = profile_sightings(logs.during(before(last)).where(~wanted), unless_before_all)
+    return user_activity(logs.during(Period.of_days(first, last)).where(wanted), sightings)
 
 
 def user_feed(feed: DataFrame) -> DataFrame:
@@ -116,7 +113,7 @@ def legacy_user_messages(messages: DataFrame) -> DataFrame:
     Sent and received are swapped, and messages to one person under one profile count once. Each
     of a sender's profiles repeats their whole day. User 0 and users who only receive are absent.
     """
-    contacts = addressed(messages).select(*_GRAIN, "receiver_id").distinct()
+    contacts = addressed(messages).select(*GRAIN, "receiver_id").distinct()
     swapped = user_messages(contacts).select(
         "event_date",
         "user_id",
@@ -125,7 +122,7 @@ def legacy_user_messages(messages: DataFrame) -> DataFrame:
         F.col("users_sent").alias("users_received"),
         F.col("users_received").alias("users_sent"),
     )
-    senders = contacts.where(F.col("user_id") != 0).select(*_GRAIN).distinct()
+    senders = contacts.where(F.col("user_id") != 0).select(*GRAIN).distinct()
     return senders.join(swapped, ["event_date", "user_id"])
 
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pulsemart.functions.labels import pick
 from pulsemart.functions.numbers import deviation, sorted_quantile
 
 # A value must clear its band by this much, so that floating-point noise raises no alert.
@@ -55,18 +56,14 @@ def is_outside(value: Column, low: Column, up: Column) -> Column:
     return F.coalesce((low - value > TOLERANCE) | (value - up > TOLERANCE), F.lit(False))
 
 
-def _per_metric(values: Mapping[str, Column]) -> Column:
-    return F.coalesce(*[F.when(F.col("metric") == name, value) for name, value in values.items()])
-
-
 def _with_band(
     series: DataFrame, bands: Mapping[str, Band], points: WindowSpec, look_ahead: bool
 ) -> DataFrame:
     """Add ``q25``, ``q75``, ``low`` and ``up``. All windows share one shuffle and one sort."""
     lengths = {band.n for band in bands.values()}
     previous = F.array(*[F.lag("value", back + 1).over(points) for back in range(max(lengths))])
-    length = _per_metric({metric: F.lit(band.n) for metric, band in bands.items()})
-    width = _per_metric({metric: F.lit(float(band.a)) for metric, band in bands.items()})
+    length = pick("metric", {metric: band.n for metric, band in bands.items()})
+    width = pick("metric", {metric: float(band.a) for metric, band in bands.items()})
 
     # Nulls sort first, so a history is complete if it begins with a value.
     complete = F.get("history", 0).isNotNull()
@@ -82,7 +79,7 @@ def _with_band(
             n: F.avg(quartile).over(points.rowsBetween(-(n // 2), (n - 1) // 2 * look_ahead))
             for n in lengths
         }
-        return F.coalesce(*[F.when(F.col("n") == n, mean) for n, mean in means.items()])
+        return pick("n", means)
 
     low, up = fences(F.col("mean_q25"), F.col("mean_q75"), width)
     return (

@@ -1,7 +1,7 @@
 """The messenger as a graph of people: its separate circles, and who draws attention.
 
-Both algorithms iterate. Every pass is checkpointed to shared storage, so plans stay short and a
-lost executor costs one pass at most.
+Both algorithms iterate. Every pass is saved to shared storage, so plans stay short and a lost
+executor costs one pass at most.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsemart.functions.frames import stack
 from pulsemart.operators.skew import Salting, fits_broadcast, look_up
-from pulsemart.session import materialize
+from pulsemart.session import materialize, materialize_as_table
 
 LINKS_PER_TASK = 2_000_000
 
@@ -22,7 +22,7 @@ def _between_people(messages: DataFrame) -> DataFrame:
 def _links(rows: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Distinct undirected links between different nodes ``a`` and ``b``."""
     ends = F.least(one_end, other_end).alias("a"), F.greatest(one_end, other_end).alias("b")
-    return materialize(rows.select(*ends).where(F.col("a") != F.col("b")).distinct())
+    return materialize_as_table(rows.select(*ends).where(F.col("a") != F.col("b")).distinct())
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -39,6 +39,12 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _follow(leaders: DataFrame, further: DataFrame, small: bool) -> DataFrame:
+    """Move each node on to the leader that its own leader has in ``further``, if it has one."""
+    followed = look_up(leaders, further.toDF("leader", "next"), "leader", small)
+    return followed.select("node", F.coalesce("next", "leader").alias("leader"))
+
+
 def _contract(links: DataFrame, leaders: DataFrame, small: bool) -> DataFrame:
     """The links that remain when every node is replaced by its leader."""
     half = look_up(links, leaders.toDF("a", "a_leader"), "a", small).drop("a")
@@ -57,16 +63,16 @@ def components(messages: DataFrame) -> DataFrame:
     links = _links(_between_people(messages), "user_id", "receiver_id")
     passes, small = [], False
     while not passes or not links.isEmpty():
-        leaders = _choose_leaders(links, seed=len(passes))
-        small = small or fits_broadcast(leaders)
+        nearest = _choose_leaders(links, seed=len(passes))
+        small = small or fits_broadcast(nearest)
+        # Two more hops among the nodes are cheap, and halve the number of passes over the links.
+        leaders = materialize(_follow(_follow(nearest, nearest, small), nearest, small))
         passes.append((leaders, small))
         links = _contract(links, leaders, small)
 
     roots, small = passes.pop()
     for leaders, leaders_are_small in reversed(passes):
-        followed = look_up(leaders, roots.toDF("leader", "root"), "leader", small)
-        roots = materialize(followed.select("node", F.coalesce("root", "leader").alias("leader")))
-        small = leaders_are_small
+        roots, small = materialize(_follow(leaders, roots, small)), leaders_are_small
 
     circles = roots.groupBy("leader").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")

@@ -102,7 +102,7 @@ def app_metrics(logs: Logs, by: Sequence[str] = ()) -> DataFrame:
 def all_buckets(spark: SparkSession, period: Period) -> DataFrame:
     """The ``part_time`` of every quarter-hour of a closed period."""
     steps = time_steps(F.lit(period.start), F.lit(period.end - QUARTER_HOUR))
-    return spark.range(1, numPartitions=1).select(F.explode(steps).alias("part_time"))
+    return spark.tvf.explode(steps).toDF("part_time")
 
 
 def zero_filled(line: DataFrame, buckets: DataFrame) -> DataFrame:

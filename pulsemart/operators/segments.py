@@ -11,7 +11,7 @@ actually pairing a busy account's events would square their number.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemart.functions.frames import stack
@@ -33,6 +33,8 @@ CHARTED_SYSTEMS = {"android": "Android", "ios": "iOS"}
 
 _COUNTS = ("views", "likes", "events")
 _LEGACY_COUNTS = tuple(f"legacy_{name}" for name in _COUNTS)
+_FEED_FIGURES = ("dau", "events", "views", "likes")
+_MESSENGER_FIGURES = ("dau", "events", "receivers")
 
 
 def _user_segments(logs: Logs, *services: str) -> DataFrame:
@@ -143,7 +145,7 @@ def feed_rollup(segments: DataFrame) -> DataFrame:
     """Feed segments summed per day, with CTR and events per user."""
     return (
         segments.groupBy("event_date")
-        .agg(*sums("dau", "events", "views", "likes"))
+        .agg(*sums(*_FEED_FIGURES))
         .withColumn("ctr", ratio("likes", "views", CTR_PLACES))
         .withColumn("events_per_user", ratio("events", "dau", RATIO_PLACES))
     )
@@ -153,7 +155,7 @@ def message_rollup(segments: DataFrame) -> DataFrame:
     """Messenger segments summed per day, with messages and receivers per sender."""
     return (
         segments.groupBy("event_date")
-        .agg(*sums("dau", "events", "receivers"))
+        .agg(*sums(*_MESSENGER_FIGURES))
         .withColumn("messages_per_user", ratio("events", "dau", RATIO_PLACES))
         .withColumn("receivers_per_user", ratio("receivers", "dau", RATIO_PLACES))
     )
@@ -161,26 +163,34 @@ def message_rollup(segments: DataFrame) -> DataFrame:
 
 def both_rollup(segments: DataFrame) -> DataFrame:
     """The shared audience's segments summed per day."""
-    return segments.groupBy("event_date").agg(*sums("dau", "events", "views", "likes", "receivers"))
+    return segments.groupBy("event_date").agg(*sums(*_FEED_FIGURES, "receivers"))
 
 
 def daily_overview(segments: DataFrame) -> DataFrame:
-    """The three audiences' rollups side by side, from ``all_segments``.
+    """The three audiences' daily figures side by side, from ``all_segments``.
 
     They are matched by date, so a day on which one service is silent shifts no other day.
     """
 
-    def of(audience: str) -> DataFrame:
-        return segments.where(F.col("audience") == audience)
-
-    feed = feed_rollup(of(FEED)).withColumnsRenamed({"dau": "feed_dau", "events": "feed_events"})
-    messenger = message_rollup(of(MESSENGER)).withColumnsRenamed(
-        {"dau": "message_dau", "events": "messages"}
+    def total(audience: str, measure: str) -> Column:
+        return F.sum(F.when(F.col("audience") == audience, F.col(measure)).otherwise(0))
+
+    dau, events, views, likes = (total(FEED, name) for name in _FEED_FIGURES)
+    senders, messages, receivers = (total(MESSENGER, name) for name in _MESSENGER_FIGURES)
+    return segments.groupBy("event_date").agg(
+        dau.alias("feed_dau"),
+        events.alias("feed_events"),
+        views.alias("views"),
+        likes.alias("likes"),
+        ratio(likes, views, CTR_PLACES).alias("ctr"),
+        ratio(events, dau, RATIO_PLACES).alias("events_per_user"),
+        senders.alias("message_dau"),
+        messages.alias("messages"),
+        receivers.alias("receivers"),
+        ratio(messages, senders, RATIO_PLACES).alias("messages_per_user"),
+        ratio(receivers, senders, RATIO_PLACES).alias("receivers_per_user"),
+        *[total(BOTH, name).alias(f"both_{name}") for name in (*_FEED_FIGURES, "receivers")],
     )
-    both = both_rollup(of(BOTH))
-    both = both.withColumnsRenamed({name: f"both_{name}" for name in both.columns[1:]})
-    overview = feed.join(messenger, "event_date", "full").join(both, "event_date", "left")
-    return overview.fillna(0, [name for name, kind in overview.dtypes if kind == "bigint"])
 
 
 def os_breakdown(segments: DataFrame) -> DataFrame:
@@ -188,7 +198,7 @@ def os_breakdown(segments: DataFrame) -> DataFrame:
     return (
         segments.where(F.col("os").isNotNull())
         .groupBy("event_date", "os")
-        .agg(*sums("dau", "events", "views", "likes"))
+        .agg(*sums(*_FEED_FIGURES))
         .withColumn("total_events", F.sum("events").over(Window.partitionBy("event_date")))
         .withColumn("events_pct", ratio("events", "total_events", RATIO_PLACES))
         .withColumn("ctr", ratio("likes", "views", CTR_PLACES))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pulsemart.session import materialize
 
 # A key with more rows than this is hot, and is cut into pieces of about this size.
-ROWS_PER_PIECE = 50_000
+ROWS_PER_PIECE = 100_000
 MAX_PIECES = 10_000
 
 # Bounds the broadcast list of hot keys. A key beyond the busiest 10,000 holds under 1/10,000 of

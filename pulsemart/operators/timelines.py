@@ -17,7 +17,7 @@ from pulsemart.operators import skew
 from pulsemart.session import materialize
 
 
-def _in_lanes(rows: DataFrame) -> DataFrame:
+def in_lanes(rows: DataFrame) -> DataFrame:
     """Add a ``lane`` that rises with time. The cuts are quantiles, so a burst gets many lanes."""
     placed = materialize(rows).withColumn("position", F.unix_micros("time").cast("double"))
     lanes = min(placed.count() // skew.ROWS_PER_PIECE + 2, skew.MAX_PIECES)
@@ -77,7 +77,7 @@ def periods(rows: DataFrame, state: Sequence[str]) -> DataFrame:
     found = _runs(ordinary, state, ["user_id"])
     if hot is None:
         return found
-    by_lane = _runs(_in_lanes(hot.distinct()), state, ["user_id", "lane"])
+    by_lane = _runs(in_lanes(hot.distinct()), state, ["user_id", "lane"])
     return found.unionByName(_joined_across_lanes(by_lane, state))
 
 
@@ -98,7 +98,7 @@ def _answered(timeline: DataFrame, value: str, line: Sequence[str]) -> DataFrame
 
 def _answered_in_lanes(timeline: DataFrame, value: str) -> DataFrame:
     """The answer for each distinct user and time at which a ``timeline`` asks for the value."""
-    moments = _in_lanes(timeline.select("user_id", "time", value).distinct())
+    moments = in_lanes(timeline.select("user_id", "time", value).distinct())
     closing = F.max(F.when(F.isnotnull(value), F.struct("time", value)))[value]
     # Each lane opens with a timeless statement of what the earlier lanes left.
     openings = (

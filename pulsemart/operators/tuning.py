@@ -83,7 +83,7 @@ def fit_widths(
     and show how it holds up. If no width is quiet enough, the widest is taken.
     """
     lengths = F.create_map(*[F.lit(x) for metric, band in bands.items() for x in (metric, band.n)])
-    settings = series.sparkSession.range(1).select(F.explode(lengths).alias("metric", "n"))
+    settings = series.sparkSession.tvf.explode(lengths).toDF("metric", "n")
     trains, tenths = before(test_from).holds("part_time"), F.col("tenths")
     alerts = _alerts_at(tenths / 10)
     trials = (

@@ -25,6 +25,16 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def date_literal(day: date) -> Column:
+    """A constant day. Unlike ``lit``, this takes the early years that wrong clocks report."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
+def time_literal(moment: datetime) -> Column:
+    """A constant moment, of any year."""
+    return F.expr(f"TIMESTAMP '{as_utc(moment).isoformat()}'")
+
+
 @dataclass(frozen=True)
 class Period:
     """The time from ``start`` up to, but not including, ``end``. ``None`` leaves a side open."""
@@ -35,7 +45,8 @@ class Period:
     @classmethod
     def of_days(cls, first: date | None = None, last: date | None = None) -> "Period":
         """The UTC days from ``first`` through ``last``."""
-        return cls(midnight(first) if first else None, midnight(last + DAY) if last else None)
+        end = midnight(last + DAY) if last and last < date.max else None
+        return cls(midnight(first) if first else None, end)
 
     @property
     def first_day(self) -> date:
@@ -51,14 +62,14 @@ class Period:
 
     def holds(self, moment: str) -> Column:
         """Whether a timestamp column lies in the period, in a form that scans can push down."""
-        from_start = F.col(moment) >= as_utc(self.start) if self.start else F.lit(True)
-        before_end = F.col(moment) < as_utc(self.end) if self.end else F.lit(True)
+        from_start = F.col(moment) >= time_literal(self.start) if self.start else F.lit(True)
+        before_end = F.col(moment) < time_literal(self.end) if self.end else F.lit(True)
         return from_start & before_end
 
     def touches(self, day: str) -> Column:
         """Whether a date column names a day that overlaps the period."""
-        from_first = F.col(day) >= self.first_day if self.start else F.lit(True)
-        through_last = F.col(day) <= self.last_day if self.end else F.lit(True)
+        from_first = F.col(day) >= date_literal(self.first_day) if self.start else F.lit(True)
+        through_last = F.col(day) <= date_literal(self.last_day) if self.end else F.lit(True)
         return from_first & through_last
 
 

@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from pulsemart.functions.text import APP_GREETING
 from pulsemart.operators import retention, segments
 from pulsemart.operators.charts import app_report_charts
-from pulsemart.periods import last_week, yesterday
+from pulsemart.periods import Period, last_week, yesterday
 from pulsemart.plans import first_seen
 from pulsemart.schemas import APP_REPORT, FEED
-from pulsemart.session import materialize
+from pulsemart.session import materialize, side_by_side
 from pulsemart.sinks.outbox import Outbox
 from pulsemart.sinks.table import store_run
-from pulsemart.sources.logs import LogPaths
+from pulsemart.sources.logs import LogPaths, Logs
+
+
+def _cohorts(logs: Logs, week: Period, legacy: bool, first_seen_path: str | None) -> DataFrame:
+    if legacy:
+        return retention.legacy_cohort_counts(logs, week)
+    if first_seen_path is None:
+        return retention.cohort_counts(logs, week)
+    known = first_seen.update(logs, first_seen_path, loaded_before=week.end)
+    return retention.cohort_counts(logs, week, first_seen.with_unread(known, logs))
 
 
 def run(
@@ -34,25 +43,24 @@ def run(
     first day there, and so reads all history on its first run only.
     """
     week, rows = last_week(run_date), logs.read(spark)
-    figures = materialize(segments.all_segments(rows.during(week)))
-    if legacy:
-        figures = segments.as_legacy(figures)
-        cohorts = retention.legacy_cohort_counts(rows, week)
-    elif first_seen_path:
-        known = first_seen.update(rows, first_seen_path, loaded_before=week.end)
-        cohorts = retention.cohort_counts(rows, week, first_seen.with_unread(known, rows))
-    else:
-        cohorts = retention.cohort_counts(rows, week)
 
     def store(name: str, table: DataFrame) -> DataFrame:
         return store_run(table, f"{out}/{name}", run_date=run_date)
 
-    overview = store("overview", segments.daily_overview(figures))
-    by_os = store("by_os", segments.os_breakdown(figures.where(F.col("audience") == FEED)))
-    store("charts", app_report_charts(overview, by_os))
-    store("retention", retention.retention_matrix(cohorts, week))
+    def store_activity() -> DataFrame:
+        figures = segments.all_segments(rows.during(week))
+        figures = materialize(segments.as_legacy(figures) if legacy else figures)
+        overview = store("overview", segments.daily_overview(figures))
+        by_os = store("by_os", segments.os_breakdown(figures.where(F.col("audience") == FEED)))
+        store("charts", app_report_charts(overview, by_os))
+        return overview
+
+    def store_retention() -> DataFrame:
+        cohorts = _cohorts(rows, week, legacy, first_seen_path)
+        return store("retention", retention.retention_matrix(cohorts, week))
 
-    greeting = spark.range(1).select(
+    overview, _ = side_by_side(spark, store_activity, store_retention)
+    greeting = spark.range(1, numPartitions=1).select(
         F.lit(yesterday(run_date).start).alias("period_start"), F.lit(APP_GREETING).alias("message")
     )
     outbox.queue(APP_REPORT, greeting)

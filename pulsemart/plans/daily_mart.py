@@ -74,8 +74,8 @@ def refresh_late_days(
 ) -> DataFrame:
     """Rebuild each day that has had a row arrive since ``loaded_since``. Returns the whole mart."""
     rows = logs.read(spark)
-    arrivals = rows.where(Period(start=loaded_since).holds("loaded_at"))
-    days = activity.days_of(activity.counted(arrivals).events())
+    arrivals = activity.counted(rows.where(Period(start=loaded_since).holds("loaded_at"))).events()
+    days = [day for (day,) in arrivals.select("event_date").distinct().collect()]
     mart = open_mart(spark, mart_path)
     if days:
         mart.replace_partitions(slice_activity(activity.activity_on(rows, days)))

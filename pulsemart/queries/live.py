@@ -71,7 +71,7 @@ def stream_both_services(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timely message once."""
     messages = stream_messages(spark, LogPaths.under(data_dir).messages)
-    return keep_unique_messages(messages, new_workspace(spark)).result().drop("event_date")
+    return keep_unique_messages(messages, new_workspace(spark)).result()
 
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:

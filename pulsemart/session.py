@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,6 +17,8 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sketches are 16 KB at most, so a task can hold thousands before it needs to sort its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # One batch of a stream can need more than the default 100 classes, and would compile all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of wide plans.
@@ -54,3 +57,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, whose true size the optimizer then knows.
+
+    A checkpoint keeps the size estimate of the plan that made it, and joins multiply estimates. In
+    a loop that joins a result with itself, they soon have millions of digits and stall planning.
+    """
+    path = new_workspace(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def side_by_side(spark: SparkSession, *branches: Callable[[], object]) -> list:
+    """Run independent branches of a job at the same time, and return their results in order."""
+    in_same_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(branches)) as pool:
+        running = [pool.submit(in_same_job_group(branch)) for branch in branches]
+        return [branch.result() for branch in running]

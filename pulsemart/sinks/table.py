@@ -54,12 +54,14 @@ class Table:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the top-level partitions, such as days, that ``rows`` belong to."""
-        column = self.partition_by[0]
-        touched = [row[column] for row in rows.select(column).distinct().collect()]
-        wanted = F.col(column).isin([value for value in touched if value is not None])
-        if None in touched:
-            wanted |= F.col(column).isNull()
         self.create_if_absent()
+        if not self.partition_values():
+            return self.read().limit(0)
+        partition = F.col(self.partition_by[0]).cast("string")
+        touched = [value for (value,) in rows.select(partition).distinct().collect()]
+        wanted = partition.isin([value for value in touched if value is not None])
+        if None in touched:
+            wanted |= partition.isNull()
         return self.read().where(wanted)
 
     def append(self, rows: DataFrame) -> None:

@@ -9,12 +9,16 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StructType, TimestampType
+from pyspark.sql.types import DataType, IntegralType, TimestampType
 
+from pulsemart.functions.labels import pick
 from pulsemart.schemas import EVENTS
 
 NULL_FIELD = r"\N"
 
+_COLUMNS = {column.name: column.dataType for layout in EVENTS.values() for column in layout}
+_TEXTS = {name: f"{name}_text" for name in _COLUMNS}
+
 _NUMBER = r"\A-?[0-9]+\z"
 _MOMENT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -31,8 +35,14 @@ def stream_dump_files(
     )
 
 
-def _field(position: int) -> Column:
-    text = F.get("fields", position)
+def _field(name: str) -> Column:
+    """The text of a line's field, wherever its service has it. Null if it has none."""
+    positions = {
+        service: layout.names.index(name)
+        for service, layout in EVENTS.items()
+        if name in layout.names
+    }
+    text = F.get("fields", pick("service", positions))
     return F.when(text != NULL_FIELD, text)
 
 
@@ -45,43 +55,38 @@ def _typed(text: Column, kind: DataType) -> Column:
     return text
 
 
-def _unreadable(layout: StructType, kind: type[DataType]) -> Column:
-    """Whether any field of this kind is present but spells no value."""
-    faults = [
-        _field(position).isNotNull() & _typed(_field(position), column.dataType).isNull()
-        for position, column in enumerate(layout)
-        if isinstance(column.dataType, kind)
-    ]
-    return reduce(or_, faults)
+def _unreadable(family: type[DataType]) -> Column:
+    """Whether any field of this family of types is present but spells no value."""
+    names = [name for name, kind in _COLUMNS.items() if isinstance(kind, family)]
+    return reduce(or_, [F.isnull(name) & F.isnotnull(_TEXTS[name]) for name in names])
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Split each line into ``fields`` and add the ``reason`` why it is faulty, or null if sound."""
-    reason = F.lit("bad_shape")
-    for service, layout in EVENTS.items():
-        well_shaped = (F.col("service") == service) & (F.size("fields") == len(layout))
-        fault = F.when(_unreadable(layout, IntegralType), "bad_number").when(
-            _unreadable(layout, TimestampType), "bad_time"
-        )
-        reason = F.when(well_shaped, fault).otherwise(reason)
-    # As a generator the split is done once. A plain column would be split anew for every field
-    # that a pushed-down filter looks at.
-    split = F.explode(F.array(F.split("line", "\t")))
-    return lines.withColumn("fields", split).withColumn("reason", reason)
+    """Add each line's typed fields, and the ``reason`` why it is faulty, or null if it is sound."""
+    width = pick("service", {service: len(layout) for service, layout in EVENTS.items()})
+    fault = F.when(_unreadable(IntegralType), "bad_number").when(
+        _unreadable(TimestampType), "bad_time"
+    )
+    typed = [_typed(F.col(_TEXTS[name]), kind).alias(name) for name, kind in _COLUMNS.items()]
+    return (
+        lines.withColumn("fields", F.split("line", "\t"))
+        .withColumns({text: _field(name) for name, text in _TEXTS.items()})
+        # A generator parses each line once. Plain columns would be parsed anew inside every filter.
+        .select("*", F.inline(F.array(F.struct(*typed))))
+        .withColumn("reason", F.when(F.size("fields") == width, fault).otherwise("bad_shape"))
+        .drop("fields", *_TEXTS.values())
+    )
 
 
 def sound_events(checked: DataFrame, service: str) -> DataFrame:
-    """One service's sound lines, typed as the events of its log."""
-    columns = [
-        _typed(_field(position), column.dataType).alias(column.name)
-        for position, column in enumerate(EVENTS[service])
-    ]
-    return checked.where((F.col("service") == service) & F.col("reason").isNull()).select(columns)
+    """One service's sound lines, as the events of its log."""
+    is_sound = (F.col("service") == service) & F.col("reason").isNull()
+    return checked.where(is_sound).select(*EVENTS[service].names)
 
 
 def faulty_lines(checked: DataFrame) -> DataFrame:
     """The faulty lines, unchanged, each with its reason."""
-    return checked.where(F.col("reason").isNotNull()).drop("fields")
+    return checked.where(F.col("reason").isNotNull()).drop(*_COLUMNS)
 
 
 def line_tally(checked: DataFrame) -> DataFrame:

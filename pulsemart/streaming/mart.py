@@ -1,127 +1,70 @@
 """Keeping the daily mart current from the live logs, today included.
 
-Every row becomes a change to a cell of day, gender, age group and os, and the mart is summed from
-the cells. So the work for a batch depends on the batch, and not on the size of history.
+No day is ever summed again from the logs. Each batch becomes changes to the cells of day, gender,
+age group and os, and the mart is sliced from the cells. Whom a user has already written to is kept
+in the stream's state. Their counts per day and profile are kept in a ledger table, because a late
+row can become their latest profile for many days, and so move what they received on all of them.
 """
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pulsemart.functions.frames import stack
 from pulsemart.functions.labels import age_group
-from pulsemart.functions.measures import counts_toward
-from pulsemart.operators.activity import PROFILE, counted, days_of
+from pulsemart.functions.measures import counts_toward, sums
+from pulsemart.operators.activity import GRAIN, counted, credited
 from pulsemart.operators.mart import slice_activity
+from pulsemart.operators.skew import fits_broadcast
 from pulsemart.plans.daily_mart import open_mart
-from pulsemart.schemas import BIGINT, DATE, INT, MART_MEASURES, STRING, declare
+from pulsemart.schemas import BIGINT, DATE, INT, MART_MEASURES, STRING, TIMESTAMP, declare
 from pulsemart.sinks.table import Table
 from pulsemart.sources.logs import Logs
-from pulsemart.streaming.runtime import LiveTable, apply_to
-from pulsemart.streaming.state import first_sightings, thin
+from pulsemart.streaming.runtime import LiveTable, apply_to, in_batch
+from pulsemart.streaming.state import first_sightings
 
 # Counting all events keeps a cell alive whose users did something other than view, like or write.
 _MEASURES = (*MART_MEASURES, "events")
-_CELLS = declare(
-    event_date=DATE,
-    gender=INT,
-    age_group=STRING,
-    os=STRING,
-    **dict.fromkeys(_MEASURES, BIGINT),
-    month=DATE,
-)
-_CREDIT = declare(
-    day=INT, gender=INT, age=INT, os=STRING, messages_received=BIGINT, users_received=BIGINT
-)
+_SHARED = {"event_date": DATE, "gender": INT, "os": STRING, **dict.fromkeys(_MEASURES, BIGINT)}
+_LEDGER = declare(user_id=BIGINT, time=TIMESTAMP, age=INT, **_SHARED, batch_id=BIGINT)
+_CELLS = declare(age_group=STRING, **_SHARED, month=DATE)
 
 
-def _news(logs: Logs) -> DataFrame:
-    """Per user and day, as JSON: when they were last seen under a profile, or what they got."""
-    day, one = F.unix_date("event_date").alias("day"), F.lit(1).cast("bigint")
-    receiver = F.col("receiver_id").alias("user_id")
-    new_pairs = first_sightings(logs.messages, "event_date", "user_id", "receiver_id")
-    items = thin(
-        stack(
-            logs.events().select("user_id", day, *PROFILE, F.unix_micros("time").alias("time")),
-            logs.messages.select(receiver, day, one.alias("messages")),
-            new_pairs.select(receiver, day, one.alias("senders")),
-        ),
-        ["user_id", "day", *PROFILE],
-        time="max",
-        messages="sum",
-        senders="sum",
+def _tallies(logs: Logs) -> DataFrame:
+    """A stream with a row for each event, each message received and each new contact."""
+    one = F.lit(1)
+    done = logs.events().select(
+        *GRAIN,
+        "time",
+        *[counts_toward(name).cast("int").alias(name) for name in ("events", "views", "likes")],
+        counts_toward("messages").cast("int").alias("messages_sent"),
     )
-    return items.select("user_id", F.to_json(F.struct(*items.columns[1:])).alias("item"))
-
-
-def _credit_changes(logs: Logs) -> DataFrame:
-    """A stream of received messages and senders to add to, or take from, a day and profile.
-
-    A late row can become a user's latest profile for many days, and so move what they received on
-    all of them. Their state has one entry per day: the latest sighting, messages and senders.
-    Values travel as JSON because pandas costs as much per column as all the rest.
-    """
-    profile_columns, credit_columns = PROFILE, _CREDIT.names
-
-    def recency(sighting: list) -> list:
-        return [(value is not None, value) for value in sighting]
-
-    def credits(days: dict) -> set[tuple]:
-        found, profile = set(), [None] * len(profile_columns)
-        for day, (sighting, messages, senders) in sorted(days.items()):
-            profile = sighting[1:] or profile
-            if messages:
-                found.add((day, *profile, messages, senders))
-        return found
-
-    def follow(_: tuple, news: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        days = dict(json.loads(state.get[0])) if state.exists else {}
-        before = credits(days)
-        for item in (json.loads(text) for frame in news for text in frame["item"]):
-            sighting, messages, senders = days.get(item["day"], ([], 0, 0))
-            if "time" in item:
-                seen = [item["time"], *map(item.get, profile_columns)]
-                sighting = max(sighting, seen, key=recency)
-            received = messages + item.get("messages", 0), senders + item.get("senders", 0)
-            days[item["day"]] = (sighting, *received)
-        state.update((json.dumps(list(days.items())),))
-
-        after = credits(days)
-        taken_back = [(*cell, -messages, -senders) for *cell, messages, senders in before - after]
-        changes = [dict(zip(credit_columns, row)) for row in (*taken_back, *(after - before))]
-        if changes:
-            yield pd.DataFrame({"change": [json.dumps(change) for change in changes]})
-
-    return (
-        _news(logs)
-        .groupBy("user_id")
-        .applyInPandasWithState(
-            follow, "change STRING", "days STRING", "append", GroupStateTimeout.NoTimeout
-        )
-        .select(F.inline(F.array(F.from_json("change", _CREDIT))))
-        .withColumn("event_date", F.date_from_unix_date("day"))
+    new_receivers = first_sightings(logs.messages, *GRAIN, "receiver_id")
+    new_senders = first_sightings(logs.messages, "event_date", "user_id", "receiver_id")
+    receiver = ["event_date", F.col("receiver_id").alias("user_id"), F.lit(True).alias("incoming")]
+    return stack(
+        done,
+        new_receivers.select(*GRAIN, one.alias("users_sent")),
+        logs.messages.select(*receiver, one.alias("messages_received")),
+        new_senders.select(*receiver, one.alias("users_received")),
     )
 
 
-def _cell_changes(logs: Logs) -> DataFrame:
-    """A stream of what to add to each cell. A measure that a change doesn't touch is null."""
-    done = logs.events().select(
-        "event_date",
-        *PROFILE,
-        *[counts_toward(name).cast("int").alias(name) for name in ("events", "views", "likes")],
-        counts_toward("messages").cast("int").alias("messages_sent"),
+def _cell_changes(ledger: DataFrame, batch_id: int) -> DataFrame:
+    """What a batch's users add to the cells with that batch, less what they added without it."""
+    new = ledger.where(F.col("batch_id") == batch_id)
+    users = new.select("user_id")
+    earlier = ledger.where(F.col("batch_id") < batch_id).join(
+        F.broadcast(users) if fits_broadcast(users) else users, "user_id", "left_semi"
+    )
+    versions = stack(
+        earlier.withColumn("sign", F.explode(F.lit([1, -1]))), new.withColumn("sign", F.lit(1))
     )
-    new_contacts = first_sightings(logs.messages, "event_date", "user_id", *PROFILE, "receiver_id")
-    reached = new_contacts.select("event_date", *PROFILE, F.lit(1).alias("users_sent"))
-    return (
-        stack(done, reached, _credit_changes(logs))
-        .withColumn("age_group", age_group(F.col("age")))
-        .withColumn("month", F.trunc("event_date", "month"))
-        .select(*_CELLS.names)
+    return credited(versions, "sign").withColumns(
+        {
+            **{name: F.col(name) * F.col("sign") for name in _MEASURES},
+            "age_group": age_group(F.col("age")),
+            "month": F.trunc("event_date", "month"),
+        }
     )
 
 
@@ -129,13 +72,16 @@ def keep_mart(logs: Logs, mart_path: str, every: str | None = None) -> LiveTable
     """Keep the mart equal to what a backfill of all rows so far would give. No row is too late."""
     spark = logs.feed.sparkSession
     mart = open_mart(spark, mart_path)
+    ledger = Table(spark, f"{mart_path}/_state/ledger", _LEDGER, ("batch_id",), bulky=True)
     cells = Table(spark, f"{mart_path}/_state/cells", _CELLS, ("month",))
 
-    def apply(changes: DataFrame, batch_id: int) -> None:
+    def apply(tallies: DataFrame, batch_id: int) -> None:
+        last_seen = F.max("time").alias("time")
+        entries = tallies.groupBy(*GRAIN, "incoming").agg(last_seen, *sums(*_MEASURES))
+        ledger.replace_partitions(in_batch(entries, batch_id))
+        changes = _cell_changes(ledger.read(), batch_id)
         changed = cells.accumulate(changes, _MEASURES, f"batch-{batch_id}")
-        whole_days = cells.read_partitions_of(changed).where(
-            F.col("event_date").isin(days_of(changed))
-        )
+        whole_days = cells.read_partitions_of(changed).join(changed, "event_date", "left_semi")
         mart.replace_partitions(slice_activity(whole_days))
 
-    return apply_to(_cell_changes(counted(logs)), mart, apply, every, mode="append")
+    return apply_to(_tallies(counted(logs)), mart, apply, every, mode="append")

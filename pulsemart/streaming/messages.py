@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from pulsemart.functions.clock import shift
-from pulsemart.schemas import DATE, MESSAGE_EVENT, extended
+from pulsemart.schemas import MESSAGE_EVENT
 from pulsemart.sinks.table import Table
 from pulsemart.streaming.runtime import LiveTable, append_to
 from pulsemart.streaming.state import (
@@ -16,18 +16,16 @@ from pulsemart.streaming.state import (
     until_deadline,
 )
 
-UNIQUE_MESSAGES = extended(MESSAGE_EVENT, event_date=DATE)
-
 
 def keep_unique_messages(
     messages: DataFrame, path: str, every: str | None = None, slack: timedelta = timedelta(0)
 ) -> LiveTable:
-    """Append each distinct message to a table that is laid out by day.
+    """Append each distinct message to a table.
 
     Rows without a time or over 48 hours late are dropped. A message is remembered for exactly as
     long as a copy of it could still be accepted.
     """
-    message = UNIQUE_MESSAGES.names
+    message = MESSAGE_EVENT.names
     timely = thin(messages.where(arrived_within(MAX_LATENESS)), message, loaded_at="max")
     forgotten = shift("time", MAX_LATENESS + timedelta(seconds=1))
     unique = (
@@ -36,4 +34,5 @@ def keep_unique_messages(
         .dropDuplicates()
         .drop("deadline")
     )
-    return append_to(unique, Table(messages.sparkSession, path, UNIQUE_MESSAGES), every)
+    table = Table(messages.sparkSession, path, MESSAGE_EVENT, partition_by=())
+    return append_to(unique, table, every)

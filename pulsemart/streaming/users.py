@@ -92,8 +92,7 @@ def keep_users_of_both(
         )
         .where(F.col("matched_in") == batch_time())
     )
-    layout = ("event_date", "batch_id")
-    table = Table(newly_matched.sparkSession, path, BOTH_SERVICES, layout, bulky=True)
+    table = Table(newly_matched.sparkSession, path, BOTH_SERVICES, ("batch_id",), bulky=True)
 
     def apply(users: DataFrame, batch_id: int) -> None:
         table.replace_partitions(in_batch(users, batch_id))
