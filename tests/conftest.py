@@ -11,6 +11,7 @@ from pulsemart.session import build_session
 from pulsemart.sinks.outbox import Outbox
 from pulsemart.streaming.runtime import STATE_SETTINGS
 from tests import odd_data
+from tests.events import deliver
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +54,14 @@ def odd(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_data.write_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def wrong_clocks(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The odd tables, with further rows that are dated thousands of years away."""
+    folder = tmp_path_factory.mktemp("wrong_clocks")
+    deliver(folder, odd_data.wrong_clock_rows())
+    return odd_data.write_tables(folder)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder whose tables have no rows."""

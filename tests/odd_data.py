@@ -73,10 +73,22 @@ def log_rows(count: int = 3000) -> list[dict]:
     return sorted(rows, key=lambda row: row["loaded_at"])
 
 
+def wrong_clock_rows() -> list[dict]:
+    """Rows from devices whose clocks are off by decades, or stand at an end of the calendar."""
+    return [
+        row
+        for moment in ("0001-01-01 00:00", "1582-10-10", "1969-12-31 23:59", "9999-12-31 12:00")
+        for row in (
+            view(HELP_DESK, moment, loaded_at="2024-01-09 12:00"),
+            message(500, HELP_DESK, moment, loaded_at="2024-01-09 12:00"),
+        )
+    ]
+
+
 def dump_line(row: dict) -> tuple[str, str]:
     """The service and the text that a dump holds for a log row."""
     service = "feed" if "action" in row else "messenger"
-    values = {**row, "time": row["time"] and f"{row['time']:%Y-%m-%d %H:%M:%S}"}
+    values = {**row, "time": row["time"] and row["time"].isoformat(" ")[:19]}
     fields = [values[name] for name in EVENTS[service].names]
     return service, "\t".join(r"\N" if field is None else str(field) for field in fields)
 
@@ -93,8 +105,8 @@ def _dump_lines() -> list[dict]:
         lines.append((service, "\t".join(fields)))
     lines += [("feed", None), ("feed", ""), ("other", lines[0][1]), *lines[:20]]
     return [
-        {"line_id": number, "file_name": f"{service} {number % 3}", "service": service, "line": line}
-        for number, (service, line) in enumerate(lines)
+        {"line_id": n, "file_name": f"{service} {n % 3}", "service": service, "line": line}
+        for n, (service, line) in enumerate(lines)
     ]
 
 

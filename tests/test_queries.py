@@ -164,6 +164,15 @@ SIZE_DEPENDENT = [
     logs.merge_exports_into_feed,
 ]
 
+# The queries that turn the days they find into filters, folders or pairs.
+DATE_DEPENDENT = [
+    mart.daily_mart_late_refresh,
+    reports.feed_summary_outbox,
+    audience.approx_return_overlap,
+    logs.land_logs_by_day,
+    live.stream_daily_mart,
+]
+
 
 def check(spark, query: Callable, data: str) -> None:
     result = query(spark, data)
@@ -193,3 +202,8 @@ class TestNamedQueries:
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=lambda query: query.__name__)
 def test_plans_for_huge_tables_give_the_same_rows(spark, odd, crowded, query):
     check(spark, query, odd)
+
+
+@pytest.mark.parametrize("query", DATE_DEPENDENT, ids=lambda query: query.__name__)
+def test_days_from_wrong_clocks_are_days_like_any_other(spark, wrong_clocks, query):
+    check(spark, query, wrong_clocks)
