@@ -1,38 +1,30 @@
-"""The command line, for a scheduler to call. Every job is a command.
+"""The command line, for a scheduler to call.
 
-A command's options are the parameters of its function. This is the only module that reads the
-clock, to default the run date and the poll time.
+A command's options are the parameters of its function in ``commands``. Only here do the run date
+and the poll time default to the clock.
 """
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from pulsemart.commands import COMMANDS, LIVE_TABLES
 from pulsemart.operators.bands import BANDS, Band
-from pulsemart.operators.quality import inventory
-from pulsemart.periods import yesterday
-from pulsemart.plans import alerts, app_report, daily_mart, feed_report, landing, morning, warehouse
 from pulsemart.queries.catalog import QUERIES
-from pulsemart.schemas import RECEIPTS
 from pulsemart.session import build_session
-from pulsemart.sinks.outbox import Outbox
-from pulsemart.sinks.table import Table
-from pulsemart.sources.database import Database
-from pulsemart.sources.dumps import stream_dump_files
-from pulsemart.sources.logs import LogPaths
-from pulsemart.sources.parquet import read_table
-from pulsemart.streaming import metrics, users
-from pulsemart.streaming.alerts import keep_verdicts
-from pulsemart.streaming.dumps import DumpStore
-from pulsemart.streaming.mart import keep_mart
-from pulsemart.streaming.messages import keep_unique_messages
+from pulsemart.sources.database import DatabaseLogs
+from pulsemart.sources.logs import LogPaths, LogSource
 
 SHOWN_ROWS = 50
 
 
+def _log_source(text: str) -> LogSource:
+    return DatabaseLogs() if text == "jdbc:" else LogPaths.under(text)
+
+
 def _band(text: str) -> tuple[str, Band]:
     metric, a, n = text.split(":")
     if metric not in BANDS:
@@ -44,18 +36,10 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=int(text))
 
 
-_LIVE_TABLES = {
-    "mart": keep_mart,
-    "metrics": metrics.keep_metrics,
-    "hourly-users": metrics.keep_hourly_users,
-    "both-services": users.keep_users_of_both,
-    "feed-kpi": lambda logs, *target: metrics.keep_feed_kpi(logs.feed, *target),
-    "cohorts": lambda logs, *target: users.keep_cohorts(logs.feed, *target),
-    "unique-messages": lambda logs, *target: keep_unique_messages(logs.messages, *target),
-}
-
 _OPTIONS = {
-    "logs": {"type": LogPaths.under, "help": "folder that holds both logs"},
+    "logs": {"type": _log_source, "help": "folder that holds both logs, or 'jdbc:' for a database"},
+    "live_logs": {"type": LogPaths.under, "help": "folder in which files of both logs land"},
+    "landed": {"type": LogPaths.under, "help": "folder that land-logs has filled"},
     "dumps": {"help": "folder with text files under service=feed and service=messenger"},
     "data": {"help": "folder that holds the tables"},
     "mart": {"help": "folder of the mart table"},
@@ -79,203 +63,11 @@ _OPTIONS = {
     "every": {"help": "trigger interval such as '1 minute'; without it, catch up and end"},
     "max_files": {"type": int, "help": "most files of each source in one batch"},
     "slack": {"type": _seconds, "help": "seconds by which rows may be out of arrival order"},
-    "keep": {"choices": list(_LIVE_TABLES), "help": "the table to keep current"},
+    "keep": {"choices": list(LIVE_TABLES), "help": "the table to keep current"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
 
-def land_logs(spark: SparkSession, logs: LogPaths, out: str) -> DataFrame:
-    """Store both logs by event day."""
-    return inventory(landing.land_logs(spark, logs, LogPaths.under(out)))
-
-
-def load_dumps(
-    spark: SparkSession,
-    dumps: str,
-    out: str,
-    every: str | None = None,
-    max_files: int | None = None,
-) -> DataFrame:
-    """Load new text dumps into typed tables and a quarantine."""
-    store = DumpStore(spark, out)
-    store.load(stream_dump_files(spark, dumps, max_files=max_files), every).query.awaitTermination()
-    return store.ledger()
-
-
-def extract_feed(spark: SparkSession, table: str, out: str, run_date: date) -> DataFrame:
-    """Store yesterday's views and likes per user from a feed log in a SQL database."""
-    rows = warehouse.extract_user_feed(spark, Database.from_settings(spark), table, run_date)
-    extracts = Table(spark, out, rows.schema, bulky=True)
-    extracts.replace_partitions(rows)
-    return extracts.read().where(yesterday(run_date).touches("event_date"))
-
-
-def load_mart(
-    spark: SparkSession,
-    logs: LogPaths,
-    mart: str,
-    run_date: date,
-    profiles: str | None = None,
-    legacy: bool = False,
-) -> DataFrame:
-    """Load yesterday into the mart."""
-    if legacy:
-        return daily_mart.append_legacy_day(spark, logs, mart, run_date)
-    return daily_mart.load_day(spark, logs, mart, run_date, profiles)
-
-
-def backfill_mart(
-    spark: SparkSession,
-    logs: LogPaths,
-    mart: str,
-    first_day: date | None = None,
-    last_day: date | None = None,
-) -> DataFrame:
-    """Rebuild a range of the mart's days."""
-    return daily_mart.backfill(spark, logs, mart, first_day, last_day)
-
-
-def refresh_mart(
-    spark: SparkSession, logs: LogPaths, mart: str, loaded_since: datetime
-) -> DataFrame:
-    """Rebuild the mart's days that rows have arrived for."""
-    return daily_mart.refresh_late_days(spark, logs, mart, loaded_since)
-
-
-def check_mart(spark: SparkSession, logs: LogPaths, mart: str) -> DataFrame:
-    """List the days on which the mart disagrees with the logs."""
-    return daily_mart.faulty_days(spark, logs, mart)
-
-
-def repair_mart(spark: SparkSession, mart: str) -> DataFrame:
-    """Remove the copies that repeated loads left in the mart."""
-    return daily_mart.repair(spark, mart)
-
-
-def publish_mart(spark: SparkSession, mart: str, table: str, run_date: date) -> DataFrame:
-    """Append yesterday's mart rows to a table in a SQL database."""
-    rows = daily_mart.open_mart(spark, mart).read().where(yesterday(run_date).touches("event_date"))
-    warehouse.publish_mart(rows, Database.from_settings(spark), table)
-    return rows
-
-
-def register_mart(spark: SparkSession, mart: str, table: str) -> DataFrame:
-    """Enter the mart and its current days in the session's catalog."""
-    daily_mart.open_mart(spark, mart).register(table)
-    return spark.table(table)
-
-
-def report_feed(
-    spark: SparkSession, logs: LogPaths, out: str, outbox: str, chat: str, run_date: date
-) -> DataFrame:
-    """Make the morning report on the feed."""
-    return feed_report.run(spark, logs.feed, out, Outbox(outbox, chat), run_date)
-
-
-def report_app(
-    spark: SparkSession,
-    logs: LogPaths,
-    out: str,
-    outbox: str,
-    chat: str,
-    run_date: date,
-    legacy: bool = False,
-    first_seen: str | None = None,
-) -> DataFrame:
-    """Make the morning report on the whole app."""
-    return app_report.run(spark, logs, out, Outbox(outbox, chat), run_date, legacy, first_seen)
-
-
-def run_morning(
-    spark: SparkSession, logs: LogPaths, out: str, outbox: str, chat: str, run_date: date
-) -> DataFrame:
-    """Load the mart and make both reports, skipping what is already done."""
-    return morning.run(spark, logs, out, Outbox(outbox, chat), run_date)
-
-
-def poll_alerts(
-    spark: SparkSession,
-    logs: LogPaths,
-    out: str,
-    outbox: str,
-    chat: str,
-    link: str,
-    poll_time: datetime,
-    bands: Sequence[tuple[str, Band]] = (),
-    approximate: bool = False,
-    fill_gaps: bool = False,
-) -> DataFrame:
-    """Judge the newest finished quarter-hour and queue its alerts."""
-    settings, target = BANDS | dict(bands), Outbox(outbox, chat)
-    return alerts.poll(spark, logs, out, target, poll_time, link, settings, approximate, fill_gaps)
-
-
-def stream_alerts(
-    spark: SparkSession,
-    logs: LogPaths,
-    out: str,
-    outbox: str,
-    chat: str,
-    link: str,
-    bands: Sequence[tuple[str, Band]] = (),
-    every: str | None = None,
-    max_files: int | None = None,
-    slack: timedelta = timedelta(0),
-) -> DataFrame:
-    """Judge each quarter-hour as it closes on the live logs and queue its alerts."""
-    buckets = metrics.closed_buckets(logs.stream(spark, max_files), slack, in_step=not max_files)
-    settings, target = BANDS | dict(bands), Outbox(outbox, chat)
-    return keep_verdicts(buckets, out, target, link, every, settings).result()
-
-
-def stream_table(
-    spark: SparkSession,
-    keep: str,
-    logs: LogPaths,
-    out: str,
-    every: str | None = None,
-    max_files: int | None = None,
-) -> DataFrame:
-    """Keep a table current from the live logs."""
-    return _LIVE_TABLES[keep](logs.stream(spark, max_files), out, every).result()
-
-
-def list_pending(spark: SparkSession, outbox: str, chat: str, receipts: str) -> DataFrame:
-    """List a chat's queued notices that have no receipt yet."""
-    return Outbox(outbox, chat).pending(read_table(spark, receipts, RECEIPTS))
-
-
-def query(spark: SparkSession, name: str, data: str, out: str | None = None) -> DataFrame:
-    """Run a named query, and store its result if a new folder is given."""
-    result = QUERIES[name](spark, data)
-    if out is None:
-        return result
-    result.write.parquet(out)
-    return spark.read.parquet(out)
-
-
-COMMANDS: Sequence[Callable[..., DataFrame]] = (
-    run_morning,
-    report_feed,
-    report_app,
-    poll_alerts,
-    stream_alerts,
-    list_pending,
-    load_mart,
-    backfill_mart,
-    refresh_mart,
-    check_mart,
-    repair_mart,
-    publish_mart,
-    register_mart,
-    land_logs,
-    load_dumps,
-    extract_feed,
-    stream_table,
-    query,
-)
-
-
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose result holds the ``command`` to call and its keyword arguments."""
     now = datetime.now(UTC)
@@ -284,7 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         title, about = command.__name__.replace("_", "-"), command.__doc__
-        options = commands.add_parser(title, help=about, description=about)
+        options = commands.add_parser(title, help=about, description=about, allow_abbrev=False)
         options.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             default = from_clock.get(name, parameter.default)

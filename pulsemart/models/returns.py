@@ -51,9 +51,9 @@ def return_probability(logs: Logs, cutoff: date) -> DataFrame:
     Without a week to learn from, everyone gets even odds.
     """
     habits = materialize(_habits(logs, [cutoff - WEEK, cutoff]))
-    examples = materialize(
-        habits.where(F.col("cutoff") < cutoff).groupBy(*_HABITS, "returned").count()
-    ).withColumn("features", _features())
+    outcomes = habits.where(F.col("cutoff") < cutoff).groupBy(*_HABITS, "returned").count()
+    # A fixed order keeps rounding errors, and so the model, the same from run to run.
+    examples = materialize(outcomes.orderBy(*outcomes.columns)).withColumn("features", _features())
     users = habits.where(F.col("cutoff") == cutoff).withColumn("features", _features())
 
     if examples.isEmpty():

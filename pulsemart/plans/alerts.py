@@ -16,12 +16,12 @@ from pulsemart.schemas import ALERT
 from pulsemart.session import materialize
 from pulsemart.sinks.outbox import Outbox
 from pulsemart.sinks.table import store_run
-from pulsemart.sources.logs import LogPaths, Logs
+from pulsemart.sources.logs import Logs, LogSource
 
 
 def poll(
     spark: SparkSession,
-    logs: LogPaths,
+    logs: LogSource,
     out: str,
     outbox: Outbox,
     poll_time: datetime,

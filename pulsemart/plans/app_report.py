@@ -14,7 +14,7 @@ from pulsemart.schemas import APP_REPORT, FEED
 from pulsemart.session import materialize, side_by_side
 from pulsemart.sinks.outbox import Outbox
 from pulsemart.sinks.table import store_run
-from pulsemart.sources.logs import LogPaths, Logs
+from pulsemart.sources.logs import Logs, LogSource
 
 
 def _cohorts(logs: Logs, week: Period, legacy: bool, first_seen_path: str | None) -> DataFrame:
@@ -28,7 +28,7 @@ def _cohorts(logs: Logs, week: Period, legacy: bool, first_seen_path: str | None
 
 def run(
     spark: SparkSession,
-    logs: LogPaths,
+    logs: LogSource,
     out: str,
     outbox: Outbox,
     run_date: date,

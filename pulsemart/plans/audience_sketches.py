@@ -8,14 +8,14 @@ from pulsemart.operators.sketches import rolling_users, segment_sketches
 from pulsemart.periods import Period
 from pulsemart.schemas import BINARY, DATE, STRING, declare
 from pulsemart.sinks.table import Table
-from pulsemart.sources.logs import LogPaths
+from pulsemart.sources.logs import LogSource
 
 SKETCHES = declare(service=STRING, event_date=DATE, os=STRING, source=STRING, sketch=BINARY)
 
 
 def update(
     spark: SparkSession,
-    logs: LogPaths,
+    logs: LogSource,
     path: str,
     first_day: date | None = None,
     last_day: date | None = None,

@@ -12,7 +12,7 @@ from pulsemart.plans.profile_snapshots import advance_snapshot
 from pulsemart.schemas import MART
 from pulsemart.session import materialize
 from pulsemart.sinks.table import Table
-from pulsemart.sources.logs import LogPaths
+from pulsemart.sources.logs import LogSource
 
 
 def open_mart(spark: SparkSession, path: str) -> Table:
@@ -25,7 +25,7 @@ def open_mart(spark: SparkSession, path: str) -> Table:
 
 def load_day(
     spark: SparkSession,
-    logs: LogPaths,
+    logs: LogSource,
     mart_path: str,
     run_date: date,
     profiles_path: str | None = None,
@@ -43,7 +43,7 @@ def load_day(
 
 
 def append_legacy_day(
-    spark: SparkSession, logs: LogPaths, mart_path: str, run_date: date
+    spark: SparkSession, logs: LogSource, mart_path: str, run_date: date
 ) -> DataFrame:
     """Append the legacy figures for the day before ``run_date``, and return the appended rows.
 
@@ -57,7 +57,7 @@ def append_legacy_day(
 
 def backfill(
     spark: SparkSession,
-    logs: LogPaths,
+    logs: LogSource,
     mart_path: str,
     first_day: date | None = None,
     last_day: date | None = None,
@@ -70,7 +70,7 @@ def backfill(
 
 
 def refresh_late_days(
-    spark: SparkSession, logs: LogPaths, mart_path: str, loaded_since: datetime
+    spark: SparkSession, logs: LogSource, mart_path: str, loaded_since: datetime
 ) -> DataFrame:
     """Rebuild each day that has had a row arrive since ``loaded_since``. Returns the whole mart."""
     rows = logs.read(spark)
@@ -82,7 +82,7 @@ def refresh_late_days(
     return mart.read()
 
 
-def faulty_days(spark: SparkSession, logs: LogPaths, mart_path: str) -> DataFrame:
+def faulty_days(spark: SparkSession, logs: LogSource, mart_path: str) -> DataFrame:
     """The logged days that the mart lacks, repeats or has other totals for, in date order."""
     days = reconcile(open_mart(spark, mart_path).read(), logs.read(spark))
     return days.where(F.col("status") != "sound").orderBy("event_date")

@@ -13,7 +13,7 @@ from pulsemart.schemas import FEED_REPORT
 from pulsemart.session import materialize
 from pulsemart.sinks.outbox import Outbox
 from pulsemart.sinks.table import store_run
-from pulsemart.sources.logs import read_feed, timed_in
+from pulsemart.sources.logs import LogSource, timed_in
 
 
 def _notices(kpi: DataFrame) -> DataFrame:
@@ -22,13 +22,15 @@ def _notices(kpi: DataFrame) -> DataFrame:
     )
 
 
-def run(spark: SparkSession, feed_path: str, out: str, outbox: Outbox, run_date: date) -> DataFrame:
+def run(
+    spark: SparkSession, logs: LogSource, out: str, outbox: Outbox, run_date: date
+) -> DataFrame:
     """Store the week's chart points under ``out/charts`` and queue yesterday's summary.
 
     The notice goes last, so that its charts exist by the time that it is delivered. Returns the
     week's figures in date order, with the ``summary`` on yesterday's row.
     """
-    week = materialize(feed_kpi(read_feed(spark, feed_path).where(timed_in(last_week(run_date)))))
+    week = materialize(feed_kpi(logs.read_feed(spark).where(timed_in(last_week(run_date)))))
     is_yesterday = yesterday(run_date).touches("event_date")
     store_run(feed_report_charts(week), f"{out}/charts", run_date=run_date)
     outbox.queue(FEED_REPORT, _notices(week.where(is_yesterday)))

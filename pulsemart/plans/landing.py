@@ -9,7 +9,7 @@ from pulsemart.schemas import BIGINT, DATE, FEED, FEED_EVENT, FEED_LOG, MESSAGE_
 from pulsemart.session import materialize
 from pulsemart.sinks.table import Table
 from pulsemart.sources.dumps import check_lines, faulty_lines, sound_events
-from pulsemart.sources.logs import LogPaths, Logs, with_event_date
+from pulsemart.sources.logs import LogPaths, Logs, LogSource, with_event_date
 
 
 def _by_day(spark: SparkSession, path: str, schema: StructType, **extra: DataType) -> Table:
@@ -26,7 +26,7 @@ def land_log(log: DataFrame, schema: StructType, path: str) -> DataFrame:
     return table.read()
 
 
-def land_logs(spark: SparkSession, source: LogPaths, target: LogPaths) -> Logs:
+def land_logs(spark: SparkSession, source: LogSource, target: LogPaths) -> Logs:
     """Store both logs by event day, so that a job that reads ``target`` opens only its own days."""
     logs = source.read(spark)
     return Logs(

@@ -9,12 +9,14 @@ from pulsemart.plans import app_report, daily_mart, feed_report
 from pulsemart.schemas import BIGINT, DATE, STRING, declare
 from pulsemart.sinks.outbox import Outbox
 from pulsemart.sinks.table import Table
-from pulsemart.sources.logs import LogPaths
+from pulsemart.sources.logs import LogSource
 
 RUN_LOG = declare(run_date=DATE, step=STRING, row_count=BIGINT, first_date=DATE, last_date=DATE)
 
 
-def run(spark: SparkSession, logs: LogPaths, out: str, outbox: Outbox, run_date: date) -> DataFrame:
+def run(
+    spark: SparkSession, logs: LogSource, out: str, outbox: Outbox, run_date: date
+) -> DataFrame:
     """Load the mart and make both reports under ``out``, skipping steps that are already done.
 
     A finished step is entered in ``out/runs`` with the size and span of its result. Every step is
@@ -26,7 +28,7 @@ def run(spark: SparkSession, logs: LogPaths, out: str, outbox: Outbox, run_date:
     """
     steps = {
         "mart": lambda path: daily_mart.load_day(spark, logs, path, run_date, f"{out}/profiles"),
-        "feed_report": lambda path: feed_report.run(spark, logs.feed, path, outbox, run_date),
+        "feed_report": lambda path: feed_report.run(spark, logs, path, outbox, run_date),
         "app_report": lambda path: app_report.run(
             spark, logs, path, outbox, run_date, first_seen_path=f"{out}/first_seen"
         ),

@@ -8,7 +8,7 @@ from pulsemart.periods import last_week, poll_window, yesterday
 from pulsemart.schemas import BAND_CANDIDATES, DUMP_LINES, MART, RECEIPTS
 from pulsemart.session import new_workspace
 from pulsemart.sinks.outbox import Outbox
-from pulsemart.sources.logs import LogPaths, Logs, read_feed, read_messages
+from pulsemart.sources.logs import LogPaths, Logs
 from pulsemart.sources.parquet import read_table, stream_table
 
 RUN_DATE = date(2024, 1, 9)
@@ -29,12 +29,12 @@ def logs(spark: SparkSession, data_dir: str) -> Logs:
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed log."""
-    return read_feed(spark, LogPaths.under(data_dir).feed)
+    return LogPaths.under(data_dir).read_feed(spark)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log."""
-    return read_messages(spark, LogPaths.under(data_dir).messages)
+    return LogPaths.under(data_dir).read_messages(spark)
 
 
 def mart_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsemart.queries import inputs
 from pulsemart.queries.inputs import ALERT_CHAT, DASHBOARD
 from pulsemart.session import new_workspace
-from pulsemart.sources.logs import LogPaths, Logs, stream_feed, stream_messages
+from pulsemart.sources.logs import LogPaths, Logs
 from pulsemart.streaming import metrics, users
 from pulsemart.streaming.alerts import keep_verdicts
 from pulsemart.streaming.dumps import DumpStore
@@ -18,7 +18,7 @@ def _logs(spark: SparkSession, data_dir: str) -> Logs:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_feed(spark, LogPaths.under(data_dir).feed)
+    return LogPaths.under(data_dir).stream_feed(spark)
 
 
 def stream_feed_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def stream_both_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timely message once."""
-    messages = stream_messages(spark, LogPaths.under(data_dir).messages)
+    messages = LogPaths.under(data_dir).stream_messages(spark)
     return keep_unique_messages(messages, new_workspace(spark)).result()
 
 

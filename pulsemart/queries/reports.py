@@ -159,8 +159,8 @@ def report_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the feed report."""
-    feed, outbox = LogPaths.under(data_dir).feed, inputs.new_outbox(spark, REPORT_CHAT)
-    return feed_report.run(spark, feed, new_workspace(spark), outbox, RUN_DATE)
+    logs, outbox = LogPaths.under(data_dir), inputs.new_outbox(spark, REPORT_CHAT)
+    return feed_report.run(spark, logs, new_workspace(spark), outbox, RUN_DATE)
 
 
 def feed_summary_outbox(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsemart.periods import Period, as_utc
-from pulsemart.schemas import require_schema
-from pulsemart.sources.logs import with_event_date
+from pulsemart.schemas import FEED_EVENT, MESSAGE_EVENT, require_schema
+from pulsemart.sources.logs import LogSource, with_event_date
 
 SETTING_PREFIX = "spark.pulsemart.jdbc."
 VARIABLE_PREFIX = "PULSEMART_JDBC_"
@@ -101,3 +102,25 @@ def extract_log(
     bounds = (as_utc(period.start), as_utc(period.end))
     log = read_in_ranges(spark, database, table, schema, "time", bounds)
     return with_event_date(log.where(period.holds("time")))
+
+
+@dataclass(frozen=True)
+class DatabaseLogs(LogSource):
+    """The two logs as tables, views or ``(SELECT ...) alias`` in the database of the settings.
+
+    Such logs don't say when a row arrived, so every row counts as arriving when it is read.
+    """
+
+    feed: str = "feed_actions"
+    messages: str = "message_actions"
+
+    def read_feed(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, self.feed, FEED_EVENT)
+
+    def read_messages(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, self.messages, MESSAGE_EVENT)
+
+    @staticmethod
+    def _read(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        log = read_in_ranges(spark, Database.from_settings(spark), table, schema, "user_id")
+        return with_event_date(log.withColumn("loaded_at", F.current_timestamp()))

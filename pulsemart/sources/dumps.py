@@ -7,12 +7,14 @@ but in a dump those are signs of damage, so such lines are set aside for repair.
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, IntegralType, TimestampType
 
 from pulsemart.functions.labels import pick
 from pulsemart.schemas import EVENTS
+from pulsemart.sources.parquet import file_stream
 
 NULL_FIELD = r"\N"
 
@@ -23,16 +25,23 @@ _NUMBER = r"\A-?[0-9]+\z"
 _MOMENT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def _lines(reader: DataFrameReader | DataStreamReader, folder: str, line_end: str) -> DataFrame:
+    text = reader.schema("value STRING, service STRING").text(folder, lineSep=line_end)
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"), "service", F.col("value").alias("line")
+    )
+
+
+def read_dump_files(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
+    """Lines of the text files in ``folder/service=feed`` and ``folder/service=messenger``."""
+    return _lines(spark.read, folder, line_end)
+
+
 def stream_dump_files(
     spark: SparkSession, folder: str, line_end: str = "\n", max_files: int | None = None
 ) -> DataFrame:
-    """Lines of the text files in ``folder/service=feed`` and ``folder/service=messenger``."""
-    reader = spark.readStream.schema("value STRING, service STRING")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.text(folder, lineSep=line_end).select(
-        F.col("_metadata.file_path").alias("file_name"), "service", F.col("value").alias("line")
-    )
+    """``read_dump_files`` as a stream of the files that land, at most ``max_files`` to a batch."""
+    return _lines(file_stream(spark, max_files), folder, line_end)
 
 
 def _field(name: str) -> Column:

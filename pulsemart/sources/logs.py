@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.functions.clock import utc_date
+from pulsemart.functions.frames import stack
 from pulsemart.periods import Period
 from pulsemart.schemas import DATE, FEED, FEED_LOG, MESSAGE_LOG, MESSENGER, declare
 from pulsemart.sources.parquet import read_table, stream_table
@@ -34,26 +36,6 @@ def addressed(messages: DataFrame) -> DataFrame:
     return attributed(messages).where("receiver_id IS NOT NULL")
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The feed log with its ``event_date``."""
-    return with_event_date(read_table(spark, path, FEED_LOG, _DAY_LAYOUT))
-
-
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """The message log with its ``event_date``."""
-    return with_event_date(read_table(spark, path, MESSAGE_LOG, _DAY_LAYOUT))
-
-
-def stream_feed(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The feed log as a stream."""
-    return with_event_date(stream_table(spark, path, FEED_LOG, max_files))
-
-
-def stream_messages(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The message log as a stream."""
-    return with_event_date(stream_table(spark, path, MESSAGE_LOG, max_files))
-
-
 @dataclass(frozen=True)
 class Logs:
     """Both logs, batch or streaming, each with an ``event_date``."""
@@ -82,12 +64,26 @@ class Logs:
         """Both logs stacked, with a ``service`` column that tells them apart."""
         feed = self.feed.withColumn("service", F.lit(FEED))
         messages = self.messages.withColumn("service", F.lit(MESSENGER))
-        return feed.unionByName(messages, allowMissingColumns=True)
+        return stack(feed, messages)
+
+
+class LogSource(Protocol):
+    """A place from which batch jobs read the logs, each checked against its declared schema."""
+
+    def read_feed(self, spark: SparkSession) -> DataFrame:
+        """The feed log with its ``event_date``."""
+
+    def read_messages(self, spark: SparkSession) -> DataFrame:
+        """The message log with its ``event_date``."""
+
+    def read(self, spark: SparkSession) -> Logs:
+        """Both logs as they stand."""
+        return Logs(self.read_feed(spark), self.read_messages(spark))
 
 
 @dataclass(frozen=True)
-class LogPaths:
-    """Where the two logs are kept."""
+class LogPaths(LogSource):
+    """The two logs as Parquet tables. A stream takes at most ``max_files`` of each in a batch."""
 
     feed: str
     messages: str
@@ -97,13 +93,20 @@ class LogPaths:
         """The logs under their usual names in one folder."""
         return cls(f"{folder}/feed_actions.parquet", f"{folder}/message_actions.parquet")
 
-    def read(self, spark: SparkSession) -> Logs:
-        """Both logs as they stand."""
-        return Logs(read_feed(spark, self.feed), read_messages(spark, self.messages))
+    def read_feed(self, spark: SparkSession) -> DataFrame:
+        return with_event_date(read_table(spark, self.feed, FEED_LOG, _DAY_LAYOUT))
+
+    def read_messages(self, spark: SparkSession) -> DataFrame:
+        return with_event_date(read_table(spark, self.messages, MESSAGE_LOG, _DAY_LAYOUT))
+
+    def stream_feed(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
+        """The feed log as a stream."""
+        return with_event_date(stream_table(spark, self.feed, FEED_LOG, max_files))
+
+    def stream_messages(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
+        """The message log as a stream."""
+        return with_event_date(stream_table(spark, self.messages, MESSAGE_LOG, max_files))
 
     def stream(self, spark: SparkSession, max_files: int | None = None) -> Logs:
-        """Both logs as streams, with at most ``max_files`` of each in a batch."""
-        return Logs(
-            stream_feed(spark, self.feed, max_files),
-            stream_messages(spark, self.messages, max_files),
-        )
+        """Both logs as streams."""
+        return Logs(self.stream_feed(spark, max_files), self.stream_messages(spark, max_files))

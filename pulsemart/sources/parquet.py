@@ -4,6 +4,7 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pulsemart import storage
@@ -30,15 +31,18 @@ def read_table(
     return rows.select(*expected.names)
 
 
+def file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    """A reader of landing files that takes at most ``max_files`` in a batch, or else all."""
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
     """The files that land under ``path`` as a stream, at most ``max_files`` to a batch."""
     read_table(spark, path, schema)
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
     if storage.is_file(spark, path):
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = re.sub(r"([^/]+)$", r"{\1}", path)
-    return reader.parquet(path).select(*schema.names)
+    return file_stream(spark, max_files).schema(schema).parquet(path).select(*schema.names)

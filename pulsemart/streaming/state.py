@@ -23,7 +23,7 @@ def thin(stream: DataFrame, keys: Sequence[str], **kept: str) -> DataFrame:
 
     Only aggregations have a map-side step in a stream. Before any other stateful operator, every
     row of a busy key would travel to one task. ``kept`` names further columns, each with how its
-    values merge: ``"max"`` or ``"sum"``.
+    values merge, such as ``"max"``.
     """
     narrow = stream.select(*keys, *kept)
     merged_names = [*keys, *(f"{column}_{how}" for column, how in kept.items())]

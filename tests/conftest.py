@@ -25,12 +25,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "3",
+            # On a local disk the default manager starts several processes for each file.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing."
+                "FileSystemBasedCheckpointFileManager"
+            ),
             "spark.checkpoint.dir": f"{folder}/shared",
             "spark.sql.warehouse.dir": f"{folder}/warehouse",
             # An awkward zone, so that every test also shows that results don't depend on it.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             **STATE_SETTINGS,
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
         },
     )
     session.sparkContext.setLogLevel("FATAL")
@@ -73,9 +79,11 @@ def outbox(tmp_path) -> Outbox:
     return Outbox(f"{tmp_path}/outbox", "test-chat")
 
 
-@pytest.fixture
-def crowded(monkeypatch: pytest.MonkeyPatch) -> None:
+@pytest.fixture(scope="class")
+def crowded() -> Iterator[None]:
     """Make small tables take the paths of huge ones: many keys are hot, and nothing is small."""
-    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 6)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 12)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "ROWS_PER_PIECE", 6)
+        patch.setattr(skew, "MAX_HOT_KEYS", 12)
+        patch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+        yield

@@ -11,6 +11,8 @@ from tests.events import deliver, view
 from tests.examples import FOUR_USERS, quarter_hours
 from tests.odd_data import dump_line
 
+POLL = "poll-alerts --logs ~ --out ~/out --link board --poll-time 2024-01-08T12:15"
+
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
@@ -33,6 +35,7 @@ def test_the_run_date_is_today_by_default():
     "line",
     [
         "load-mart --logs in",
+        "list-pending --out a --chat b --receipts c",
         "query --name nonsense --data in",
         "poll-alerts --logs a --out b --outbox c --chat d --link e --bands veiws:1:5",
         "poll-alerts --logs a --out b --outbox c --chat d --link e --bands views:1:0",
@@ -66,6 +69,13 @@ def test_taking_in_dumps_and_a_database_extract(spark, tmp_path, run, monkeypatc
     (tmp_path / "dumps" / "service=feed").mkdir(parents=True)
     (tmp_path / "dumps" / "service=feed" / "one.tsv").write_text(dump_line(view(5, "10:00"))[1])
     run("load-dumps --dumps ~/dumps --out ~/store")
+    deliver(tmp_path / "raw", [view(4, "10:00")] * 2)
+    run("land-logs --logs ~/raw --out ~/logs")
+    run("merge-dumps --dumps ~/dumps --landed ~/logs")
+    run("clean-feed --logs ~/logs --out ~/clean")
+    clean = spark.read.parquet(f"{tmp_path}/clean").select("user_id", "copies")
+    assert rows(clean) == [(4, 2), (5, 1)]
+    assert "|2024-01-08|  2|  2|  2|" in run("update-sketches --logs ~/logs --out ~/sketches")
 
     url = "jdbc:derby:memory:extracted;create=true"
     monkeypatch.setenv("PULSEMART_JDBC_URL", url)
@@ -77,25 +87,30 @@ def test_taking_in_dumps_and_a_database_extract(spark, tmp_path, run, monkeypatc
 @pytest.mark.parametrize(
     ("command", "kinds"),
     [
-        ("report-feed --run-date 2024-01-09", ["feed_report"]),
-        ("report-app --run-date 2024-01-09 --legacy", ["app_report"]),
-        ("run-morning --run-date 2024-01-09", ["app_report", "feed_report"]),
-        ("poll-alerts --link board --poll-time 2024-01-08T12:15", []),
-        ("poll-alerts --link board --poll-time 2024-01-08T12:15 --bands views:0.5:4", ["alert"]),
-        ("stream-alerts --link board --bands views:0.5:4", ["alert"]),
+        ("report-feed --logs ~ --out ~/out --run-date 2024-01-09", ["feed_report"]),
+        ("report-app --logs ~ --out ~/out --run-date 2024-01-09 --legacy", ["app_report"]),
+        ("run-morning --logs ~ --out ~/out --run-date 2024-01-09", ["app_report", "feed_report"]),
+        ("queue-missed-summaries --logs ~ --receipts ~/receipts", ["feed_report"]),
+        ("queue-missed-alerts --logs ~ --receipts ~/receipts --link board", []),
+        (POLL, []),
+        (f"{POLL} --bands views:0.5:4", ["alert"]),
+        ("stream-alerts --live-logs ~ --out ~/out --link board --bands views:0.5:4", ["alert"]),
     ],
 )
-def test_notices_end_up_pending(tmp_path, run, empty, command, kinds):
+def test_notices_end_up_pending(tmp_path, run, command, kinds):
     deliver(tmp_path, quarter_hours("10:00", [8, 9] * 4 + [11, 9, 9]))
-    run(f"{command} --logs ~ --out ~/out --outbox ~/outbox --chat team")
-    receipts = f"{empty}/sent_notices.parquet"
-    table = run(f"list-pending --outbox ~/outbox --chat team --receipts {receipts}")
+    (tmp_path / "receipts").mkdir()
+    run(f"{command} --outbox ~/outbox --chat team")
+    table = run("list-pending --outbox ~/outbox --chat team --receipts ~/receipts")
     assert [kind for kind in ("alert", "app_report", "feed_report") if kind in table] == kinds
 
 
 @pytest.mark.parametrize(
     "command",
-    ["query --name feed_kpi_week --data ~", "stream-table --keep feed-kpi --logs ~ --max-files 1"],
+    [
+        "query --name feed_kpi_week --data ~",
+        "stream-table --keep feed-kpi --live-logs ~ --max-files 1",
+    ],
 )
 def test_results_are_stored(spark, tmp_path, run, command):
     deliver(tmp_path, [view(1, "10:00")])

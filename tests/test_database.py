@@ -6,13 +6,15 @@ import pytest
 
 from pulsemart.operators.activity import user_feed
 from pulsemart.periods import yesterday
-from pulsemart.plans import warehouse
+from pulsemart.plans import morning, warehouse
 from pulsemart.queries import inputs
+from pulsemart.queries.mart_sql import MART_YESTERDAY
+from pulsemart.queries.retention_sql import RETENTION_MATRIX
 from pulsemart.schemas import SchemaMismatch
 from pulsemart.sinks import database as sink
-from pulsemart.sources.database import Database, DatabaseNotConfigured
+from pulsemart.sources.database import Database, DatabaseLogs, DatabaseNotConfigured
 from pulsemart.sources.logs import timed_in
-from tests.compare import assert_same
+from tests.compare import assert_same, run_sql
 from tests.events import RUN_DATE
 from tests.failures import stopped_at
 
@@ -44,6 +46,18 @@ def test_an_extract_equals_the_result_from_the_log_itself(spark, odd, database):
     assert_same(extracted, user_feed(feed.where(timed_in(yesterday(RUN_DATE)))))
 
 
+def test_a_morning_runs_on_logs_in_a_database(spark, odd, database, outbox, tmp_path, monkeypatch):
+    logs, source = inputs.logs(spark, odd), DatabaseLogs()
+    for log, table in ((logs.feed, source.feed), (logs.messages, source.messages)):
+        sink.append_rows(log.drop("event_date", "loaded_at"), database, table)
+    monkeypatch.setenv("PULSEMART_JDBC_URL", database.url)
+    morning.run(spark, source, str(tmp_path), outbox, RUN_DATE)
+
+    for name, statement in (("mart", MART_YESTERDAY), ("app_report/retention", RETENTION_MATRIX)):
+        stored, expected = spark.read.parquet(f"{tmp_path}/{name}"), run_sql(statement, odd)
+        assert_same(stored.select(*expected.column_names), expected)
+
+
 def test_an_extract_of_the_wrong_shape_is_refused(spark, empty, database):
     sink.append_rows(inputs.feed(spark, empty).drop("action"), database, "feed")
     with pytest.raises(SchemaMismatch, match="action"):

@@ -8,34 +8,38 @@ from pyspark.errors import AnalysisException
 from pulsemart.plans import landing
 from pulsemart.schemas import DUMP_LINES, FEED, FEED_LOG, SchemaMismatch
 from pulsemart.sources.dumps import check_lines, sound_events
-from pulsemart.sources.logs import LogPaths, read_feed, stream_feed
+from pulsemart.sources.logs import LogPaths
 from tests.compare import assert_same, rows
 from tests.events import arrow_table, at, frame, logs_of, view
 from tests.odd_data import dump_line
 
 
+def feed_in(folder) -> LogPaths:
+    return LogPaths(feed=str(folder), messages="unused")
+
+
 def feed_dump(spark, lines):
     return frame(spark, [(n, "dump", FEED, line) for n, line in enumerate(lines)], DUMP_LINES)
 
 
-@pytest.mark.parametrize("read", [read_feed, stream_feed])
+@pytest.mark.parametrize("read", [LogPaths.read_feed, LogPaths.stream_feed])
 def test_a_log_of_the_wrong_shape_is_refused_with_every_fault_named(spark, tmp_path, read):
     log = arrow_table([view(1, "10:00")], FEED_LOG).drop_columns(["age", "os"])
     pq.write_table(log.append_column("age", pa.array(["30"])), tmp_path / "part.parquet")
     with pytest.raises(SchemaMismatch, match="age should be int but is string; os .* is missing"):
-        read(spark, str(tmp_path))
+        read(feed_in(tmp_path), spark)
 
 
 def test_extra_columns_are_ignored(spark, tmp_path):
     log = arrow_table([view(1, "10:00")], FEED_LOG).append_column("city", pa.array(["Omsk"]))
     pq.write_table(log, tmp_path / "part.parquet")
-    assert read_feed(spark, str(tmp_path)).columns == [*FEED_LOG.names, "event_date"]
+    assert feed_in(tmp_path).read_feed(spark).columns == [*FEED_LOG.names, "event_date"]
 
 
 def test_an_empty_folder_is_an_empty_log_but_a_missing_one_is_an_error(spark, tmp_path):
-    assert read_feed(spark, str(tmp_path)).count() == 0
+    assert feed_in(tmp_path).read_feed(spark).count() == 0
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        read_feed(spark, f"{tmp_path}/mistyped")
+        feed_in(tmp_path / "mistyped").read_feed(spark)
 
 
 def test_landing_twice_keeps_every_row_once(spark, odd, tmp_path):
@@ -87,7 +91,7 @@ def test_merging_dumps_adds_only_what_the_log_lacks_and_only_once(spark, tmp_pat
 
     assert [row[0] for row in rows(landing.merge_dumps(dump, str(tmp_path)))] == [1, 2, 3]
     assert landing.merge_dumps(dump, str(tmp_path)).count() == 0
-    assert read_feed(spark, str(tmp_path)).where("loaded_at IS NOT NULL").count() == 6
+    assert feed_in(tmp_path).read_feed(spark).where("loaded_at IS NOT NULL").count() == 6
 
 
 def test_the_quarantine_takes_each_line_once(spark, tmp_path):

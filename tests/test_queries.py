@@ -1,7 +1,7 @@
 """Every named query against its DuckDB statement, on realistic, odd and empty tables."""
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable
+from functools import partial
 
 import pytest
 
@@ -25,6 +25,7 @@ from pulsemart.queries import (
 )
 from pulsemart.queries.catalog import QUERIES
 from tests.compare import assert_same, run_sql
+from tests.overlap import overlapping
 
 STATEMENTS = {
     mart.daily_mart_job: mart_sql.MART_YESTERDAY,
@@ -174,7 +175,7 @@ DATE_DEPENDENT = [
 ]
 
 
-def check(spark, query: Callable, data: str) -> None:
+def check(spark, data: str, query: Callable) -> None:
     result = query(spark, data)
     if query in WITHOUT_STATEMENT:
         result.toArrow()
@@ -182,28 +183,35 @@ def check(spark, query: Callable, data: str) -> None:
         assert_same(result, run_sql(STATEMENTS[query], data))
 
 
-@pytest.fixture(scope="class", params=["small_data", "odd", "empty"])
-def checks(request: pytest.FixtureRequest, spark) -> Iterator[dict[str, Future]]:
-    """The selected queries' checks on one data folder. They overlap, as each mostly plans."""
-    data = request.getfixturevalue(request.param)
-    selected = [item for item in request.session.items if item.parent is request.node]
-    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        yield {name: pool.submit(check, spark, QUERIES[name], data) for name in names}
-        pool.shutdown(cancel_futures=True)
+class TestEveryQuery:
+    @pytest.fixture(scope="class", params=["small_data", "odd", "empty"])
+    @staticmethod
+    def checks(request, spark):
+        data = request.getfixturevalue(request.param)
+        yield from overlapping(request, "query", partial(check, spark, data))
 
+    @pytest.mark.parametrize("query", QUERIES.values())
+    def test_result(self, checks, query):
+        checks[query].result()
 
-class TestNamedQueries:
-    @pytest.mark.parametrize("name", QUERIES)
-    def test_result(self, checks, name):
-        checks[name].result()
 
+class TestPlansForHugeTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(request, spark, odd, crowded):
+        yield from overlapping(request, "query", partial(check, spark, odd))
 
-@pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=lambda query: query.__name__)
-def test_plans_for_huge_tables_give_the_same_rows(spark, odd, crowded, query):
-    check(spark, query, odd)
+    @pytest.mark.parametrize("query", SIZE_DEPENDENT)
+    def test_result(self, checks, query):
+        checks[query].result()
 
 
-@pytest.mark.parametrize("query", DATE_DEPENDENT, ids=lambda query: query.__name__)
-def test_days_from_wrong_clocks_are_days_like_any_other(spark, wrong_clocks, query):
-    check(spark, query, wrong_clocks)
+class TestDaysFromWrongClocks:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(request, spark, wrong_clocks):
+        yield from overlapping(request, "query", partial(check, spark, wrong_clocks))
+
+    @pytest.mark.parametrize("query", DATE_DEPENDENT)
+    def test_result(self, checks, query):
+        checks[query].result()

@@ -70,9 +70,9 @@ def test_trimming_goes_on_while_each_removal_uncovers_another_outlier(spark):
 
 
 def test_the_feed_report_queues_one_summary_however_often_it_runs(spark, tmp_path, outbox):
-    feed, out = deliver(tmp_path, FOUR_USERS).feed, f"{tmp_path}/report"
+    logs, out = deliver(tmp_path, FOUR_USERS), f"{tmp_path}/report"
     for _ in range(2):
-        feed_report.run(spark, feed, out, outbox, RUN_DATE)
+        feed_report.run(spark, logs, out, outbox, RUN_DATE)
     summary = (
         "Аналитическая сводка по ленте новостей за 2024-01-08 : "
         "DAU - 3, Просмотры - 4, Лайки - 1, CTR -  0.25"

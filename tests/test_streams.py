@@ -1,6 +1,7 @@
 """Streams that get their rows in several batches, are restarted and have batches replayed."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -20,6 +21,7 @@ from tests.compare import assert_same, rows, run_sql
 from tests.events import at, deliver, january, message, view
 from tests.examples import quarter_hours
 from tests.failures import stopped_at
+from tests.overlap import overlapping
 
 LINK = "https://bi.example/board"
 
@@ -67,13 +69,13 @@ def forget_last_commit(live: LiveTable) -> None:
         (commits / name).unlink()
 
 
-@pytest.mark.parametrize("keep", [*IN_ANY_ORDER, *IN_ARRIVAL_ORDER], ids=lambda keep: keep.__name__)
-def test_batches_restarts_and_replays_change_nothing(spark, odd, tmp_path, keep):
+def check_in_three_runs(spark, odd: str, folders: pytest.TempPathFactory, keep) -> None:
+    folder = folders.mktemp(keep.__name__)
     arrivals = odd_data.log_rows()
     if keep in IN_ANY_ORDER:
         random.Random(0).shuffle(arrivals)
     for number, batch in enumerate((arrivals[:1100], arrivals[1100:2300], arrivals[2300:])):
-        live = keep(deliver(tmp_path, batch).stream(spark), f"{tmp_path}/table")
+        live = keep(deliver(folder, batch).stream(spark), f"{folder}/table")
         live.query.awaitTermination()
         if number == 1:
             forget_last_commit(live)
@@ -82,6 +84,18 @@ def test_batches_restarts_and_replays_change_nothing(spark, odd, tmp_path, keep)
     assert_same(live.result().select(*expected.column_names), expected)
 
 
+class TestBatchesRestartsAndReplays:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(request, spark, odd, tmp_path_factory):
+        check = partial(check_in_three_runs, spark, odd, tmp_path_factory)
+        yield from overlapping(request, "keep", check)
+
+    @pytest.mark.parametrize("keep", [*IN_ANY_ORDER, *IN_ARRIVAL_ORDER])
+    def test_change_nothing(self, checks, keep):
+        checks[keep].result()
+
+
 def test_a_late_row_moves_later_days_credits_and_the_emptied_slice_goes(spark, tmp_path):
     def systems(arrivals: list[dict]) -> list[tuple]:
         mart = keep_mart(deliver(tmp_path, arrivals).stream(spark), f"{tmp_path}/mart").result()
