@@ -26,7 +26,7 @@ from pulsemart.sources.database import Database
 from pulsemart.sources.dumps import read_dump_files, stream_dump_files
 from pulsemart.sources.logs import LogPaths, LogSource
 from pulsemart.sources.parquet import read_table
-from pulsemart.streaming import metrics, users
+from pulsemart.streaming import cohorts, metrics, users
 from pulsemart.streaming.alerts import keep_verdicts
 from pulsemart.streaming.dumps import DumpStore
 from pulsemart.streaming.mart import keep_mart
@@ -38,7 +38,7 @@ LIVE_TABLES = {
     "hourly-users": metrics.keep_hourly_users,
     "both-services": users.keep_users_of_both,
     "feed-kpi": lambda logs, *target: metrics.keep_feed_kpi(logs.feed, *target),
-    "cohorts": lambda logs, *target: users.keep_cohorts(logs.feed, *target),
+    "cohorts": lambda logs, *target: cohorts.keep_cohorts(logs.feed, *target),
     "unique-messages": lambda logs, *target: keep_unique_messages(logs.messages, *target),
 }
 

@@ -100,6 +100,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it ``fits_broadcast``."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, small: bool) -> DataFrame:
     """Left-join a table with one row per ``key``. ``small`` says whether it ``fits_broadcast``."""
     if small:

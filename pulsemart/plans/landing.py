@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from pulsemart.functions.clock import utc_date
 from pulsemart.operators.quality import collapse_redeliveries, missing_events
 from pulsemart.schemas import BIGINT, DATE, FEED, FEED_EVENT, FEED_LOG, MESSAGE_LOG, extended
 from pulsemart.session import materialize
@@ -20,9 +21,12 @@ def land_log(log: DataFrame, schema: StructType, path: str) -> DataFrame:
     """Store a whole log with a folder for each event day, and return it as stored.
 
     Rows without a time get a folder of their own. Landing the log again leaves the same rows.
+    A log's files are usually in order of arrival, so only the few rows that arrived on another day
+    than their own are shuffled. Any other order gives the same rows in more files.
     """
+    same_day = F.col("event_date").eqNullSafe(utc_date("loaded_at"))
     table = _by_day(log.sparkSession, path, schema)
-    table.replace_partitions(log)
+    table.replace_partitions(log.where(~same_day), grouped=log.where(same_day))
     return table.read()
 
 

@@ -6,7 +6,7 @@ from pulsemart.queries import inputs
 from pulsemart.queries.inputs import ALERT_CHAT, DASHBOARD
 from pulsemart.session import new_workspace
 from pulsemart.sources.logs import LogPaths, Logs
-from pulsemart.streaming import metrics, users
+from pulsemart.streaming import cohorts, metrics, users
 from pulsemart.streaming.alerts import keep_verdicts
 from pulsemart.streaming.dumps import DumpStore
 from pulsemart.streaming.mart import keep_mart
@@ -59,7 +59,7 @@ def stream_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of the feed's cohorts."""
-    return users.keep_cohorts(_feed(spark, data_dir), new_workspace(spark)).result().drop("month")
+    return cohorts.keep_cohorts(_feed(spark, data_dir), new_workspace(spark)).result().drop("month")
 
 
 def stream_both_services(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def stream_both_services(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timely message once."""
     messages = LogPaths.under(data_dir).stream_messages(spark)
-    return keep_unique_messages(messages, new_workspace(spark)).result()
+    return keep_unique_messages(messages, new_workspace(spark)).result().drop("batch_id")
 
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 
 BIGINT = LongType()
 BINARY = BinaryType()
+BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()

@@ -4,12 +4,12 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsemart import storage
-from pulsemart.functions.frames import without_keys
+from pulsemart.functions.frames import stack, without_keys
 from pulsemart.functions.measures import sums
 from pulsemart.schemas import STRING, extended, require_schema
 from pulsemart.session import materialize
@@ -18,9 +18,10 @@ from pulsemart.session import materialize
 SUMMARY_WRITERS = 8
 
 
-def _replacing(writer: DataFrameWriter) -> DataFrameWriter:
+def _overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite the partitions that are written to, and no others."""
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Doing so twice stores them twice."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._laid_out(rows).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the ``rows`` whose key their partition lacks, and return them."""
@@ -75,9 +76,15 @@ class Table:
         self.append(new)
         return new
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they belong to."""
-        _replacing(self._writer(rows)).parquet(self.path)
+    def replace_partitions(self, rows: DataFrame, grouped: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole content of the partitions that they belong to.
+
+        ``grouped`` are further rows that already lie together by partition, and need no shuffle.
+        """
+        laid_out = self._laid_out(rows)
+        if grouped is not None:
+            laid_out = laid_out.unionByName(self._conformed(grouped))
+        _overwrite_partitions(laid_out, self.path, self.partition_by)
 
     def rewrite(self, build: Callable[[], DataFrame], change: str | None = None) -> None:
         """Replace partitions with rows that ``build`` derives from this very table.
@@ -92,7 +99,7 @@ class Table:
             # The journal has a single partition, so that each entry replaces the last as a whole.
             labels = {"change": F.lit(change), "slot": F.lit(0)}
             entry = self._conformed(build()).withColumns(labels)
-            _replacing(entry.write.partitionBy("slot")).parquet(self._bookkeeping("journal"))
+            _overwrite_partitions(entry, self._bookkeeping("journal"), ["slot"])
             storage.write_note(self.spark, self._bookkeeping("journalled"), change)
             self.recover()
 
@@ -113,20 +120,26 @@ class Table:
             lambda: without_keys(self.read_partitions_of(fresh), fresh, keys).unionByName(fresh)
         )
 
-    def accumulate(self, changes: DataFrame, measures: Sequence[str], change: str) -> DataFrame:
+    def accumulate(
+        self, changes: DataFrame, measures: Sequence[str], change: str, **derived: Column
+    ) -> DataFrame:
         """Add signed counts to the ``measures``, once for each named ``change``.
 
-        All other columns are the key. A row that is left with only zeros is dropped, but no change
-        may empty a whole partition. Returns the net changes.
+        ``derived`` columns are computed anew from the totals, and all others are the key. A row
+        that is left with only zeros is dropped, but no change may empty a whole partition. Returns
+        the net changes.
         """
-        keys = [column for column in self.schema.names if column not in measures]
+        keys = [column for column in self.schema.names if column not in (*measures, *derived)]
         counts_anything = F.exists(F.array(*measures), lambda count: count != 0)
 
         def total(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*keys).agg(*sums(*measures)).where(counts_anything)
 
+        def updated() -> DataFrame:
+            return total(stack(self.read_partitions_of(net), net)).withColumns(derived)
+
         net = materialize(total(changes))
-        self.rewrite(lambda: total(self.read_partitions_of(net).unionByName(net)), change)
+        self.rewrite(updated, change)
         return net
 
     def register(self, name: str) -> None:
@@ -148,15 +161,15 @@ class Table:
         require_schema(rows, self.schema, self.path)
         return rows.select(*self.schema.names)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """The rows brought together by partition, so that they make few files."""
         rows = self._conformed(rows)
         if not self.bulky:
-            rows = rows.repartition(SUMMARY_WRITERS, *self.partition_by)
-        elif rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            # Only adaptive execution splits a large partition. Without it, as inside a stateful
-            # stream, the rows stay spread over the tasks that hold them.
-            rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.partitionBy(*self.partition_by)
+            return rows.repartition(SUMMARY_WRITERS, *self.partition_by)
+        # Only adaptive execution splits a large partition. Without it, as inside a stateful stream,
+        # the rows stay spread over the tasks that hold them.
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        return rows.hint("rebalance", *self.partition_by) if adaptive else rows
 
 
 def store_run(rows: DataFrame, path: str, **run: object) -> DataFrame:

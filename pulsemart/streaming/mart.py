@@ -14,7 +14,7 @@ from pulsemart.functions.labels import age_group
 from pulsemart.functions.measures import counts_toward, sums
 from pulsemart.operators.activity import GRAIN, counted, credited
 from pulsemart.operators.mart import slice_activity
-from pulsemart.operators.skew import fits_broadcast
+from pulsemart.operators.skew import broadcast_if_small
 from pulsemart.plans.daily_mart import open_mart
 from pulsemart.schemas import BIGINT, DATE, INT, MART_MEASURES, STRING, TIMESTAMP, declare
 from pulsemart.sinks.table import Table
@@ -52,10 +52,8 @@ def _tallies(logs: Logs) -> DataFrame:
 def _cell_changes(ledger: DataFrame, batch_id: int) -> DataFrame:
     """What a batch's users add to the cells with that batch, less what they added without it."""
     new = ledger.where(F.col("batch_id") == batch_id)
-    users = new.select("user_id")
-    earlier = ledger.where(F.col("batch_id") < batch_id).join(
-        F.broadcast(users) if fits_broadcast(users) else users, "user_id", "left_semi"
-    )
+    users = broadcast_if_small(new.select("user_id"))
+    earlier = ledger.where(F.col("batch_id") < batch_id).join(users, "user_id", "left_semi")
     versions = stack(
         earlier.withColumn("sign", F.explode(F.lit([1, -1]))), new.withColumn("sign", F.lit(1))
     )
@@ -84,4 +82,4 @@ def keep_mart(logs: Logs, mart_path: str, every: str | None = None) -> LiveTable
         whole_days = cells.read_partitions_of(changed).join(changed, "event_date", "left_semi")
         mart.replace_partitions(slice_activity(whole_days))
 
-    return apply_to(_tallies(counted(logs)), mart, apply, every, mode="append")
+    return apply_to(_tallies(counted(logs)), mart, apply, every)

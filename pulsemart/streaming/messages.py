@@ -3,16 +3,16 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulsemart.functions.clock import shift
 from pulsemart.schemas import MESSAGE_EVENT
-from pulsemart.sinks.table import Table
-from pulsemart.streaming.runtime import LiveTable, append_to
+from pulsemart.streaming.runtime import LiveTable, append_batches
 from pulsemart.streaming.state import (
     MAX_LATENESS,
     arrived_within,
+    first_sightings,
     on_arrival_clock,
-    thin,
     until_deadline,
 )
 
@@ -20,19 +20,13 @@ from pulsemart.streaming.state import (
 def keep_unique_messages(
     messages: DataFrame, path: str, every: str | None = None, slack: timedelta = timedelta(0)
 ) -> LiveTable:
-    """Append each distinct message to a table.
+    """Append each distinct message to a table, in the batch where it first arrives.
 
-    Rows without a time or over 48 hours late are dropped. A message is remembered for exactly as
-    long as a copy of it could still be accepted.
+    Rows without a time or over 48 hours late are dropped. A message is remembered for just as long
+    as a copy of it could still be accepted.
     """
-    message = MESSAGE_EVENT.names
-    timely = thin(messages.where(arrived_within(MAX_LATENESS)), message, loaded_at="max")
     forgotten = shift("time", MAX_LATENESS + timedelta(seconds=1))
-    unique = (
-        until_deadline(on_arrival_clock(timely, slack), forgotten)
-        .select(*message, "deadline")
-        .dropDuplicates()
-        .drop("deadline")
-    )
-    table = Table(messages.sparkSession, path, MESSAGE_EVENT, partition_by=())
-    return append_to(unique, table, every)
+    deadline = F.when(arrived_within(MAX_LATENESS), forgotten)
+    timely = until_deadline(on_arrival_clock(messages, slack), deadline)
+    unique = first_sightings(timely, *MESSAGE_EVENT.names, "deadline").drop("deadline")
+    return append_batches(unique, path, every)

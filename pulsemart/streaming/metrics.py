@@ -4,10 +4,9 @@ Each function takes streaming logs and the path of its table. ``every`` is a tri
 as ``"1 minute"``. Without one, the stream takes in what has arrived and then ends.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.clock import floor_time, month_of, shift
@@ -15,14 +14,15 @@ from pulsemart.functions.measures import counts, estimated_users
 from pulsemart.functions.numbers import ratio
 from pulsemart.operators.kpi import CTR_PLACES
 from pulsemart.operators.metrics import (
+    BUCKET_CTR_PLACES,
     METRICS,
     bucketed,
     count_marked,
     in_both_logs,
     measure,
-    with_ctr,
 )
 from pulsemart.periods import QUARTER_HOUR
+from pulsemart.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, declare
 from pulsemart.sinks.table import Table
 from pulsemart.sources.logs import Logs, attributed
 from pulsemart.streaming.runtime import LiveTable, append_to, apply_to
@@ -31,32 +31,44 @@ from pulsemart.streaming.state import on_arrival_clock, until_deadline, with_new
 # A bucket closes this long after its start: its own quarter-hour, and another for late rows.
 CLOSES_AFTER = 2 * QUARTER_HOUR
 
+DAYS = declare(event_date=DATE, dau=BIGINT, views=BIGINT, likes=BIGINT, ctr=DOUBLE, month=DATE)
+BUCKETS = declare(
+    part_time=TIMESTAMP, **{**dict.fromkeys(METRICS, BIGINT), "ctr": DOUBLE}, month=DATE
+)
 
-def _keep_current(
-    figures: DataFrame, keys: Sequence[str], month: Column, path: str, every: str | None
-) -> LiveTable:
-    """Keep one current row per key, in a table that is laid out by month."""
-    figures = figures.withColumn("month", month)
-    table = Table(figures.sparkSession, path, figures.schema, ("month",))
-    return apply_to(figures, table, lambda changed, _: table.upsert(changed, keys), every)
+
+def _add_batch(table: Table, counted: DataFrame, batch_id: int, ctr_places: int) -> None:
+    """Add a batch's counts to the stored ones, and work out the CTR anew."""
+    measures = [column.name for column in table.schema if column.dataType == BIGINT]
+    ctr = ratio("likes", "views", ctr_places)
+    table.accumulate(counted, measures, f"batch-{batch_id}", ctr=ctr)
 
 
 def keep_feed_kpi(feed: DataFrame, path: str, every: str | None = None) -> LiveTable:
     """Keep each day's exact DAU, views, likes and CTR. No row is too late to correct its day."""
-    figures = (
-        with_newcomers(attributed(feed), "event_date")
-        .groupBy("event_date")
-        .agg(F.count_if("is_newcomer").alias("dau"), *counts("views", "likes"))
-        .withColumn("ctr", ratio("likes", "views", CTR_PLACES))
-    )
-    return _keep_current(figures, ["event_date"], F.trunc("event_date", "month"), path, every)
+    table = Table(feed.sparkSession, path, DAYS, ("month",))
+
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        days = (
+            rows.groupBy("event_date")
+            .agg(F.count_if("is_newcomer").alias("dau"), *counts("views", "likes"))
+            .withColumn("month", F.trunc("event_date", "month"))
+        )
+        _add_batch(table, days, batch_id, CTR_PLACES)
+
+    return apply_to(with_newcomers(attributed(feed), "event_date"), table, apply, every)
 
 
 def keep_metrics(logs: Logs, path: str, every: str | None = None) -> LiveTable:
     """Keep the six exact metrics of every bucket. No row is too late to correct its bucket."""
-    rows = with_newcomers(bucketed(logs.events()), "part_time", "service")
-    figures = with_ctr(count_marked(rows, ["part_time"])).select("part_time", *METRICS)
-    return _keep_current(figures, ["part_time"], month_of("part_time"), path, every)
+    table = Table(logs.feed.sparkSession, path, BUCKETS, ("month",))
+
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        buckets = count_marked(rows, ["part_time"]).withColumn("month", month_of("part_time"))
+        _add_batch(table, buckets, batch_id, BUCKET_CTR_PLACES)
+
+    marked = with_newcomers(bucketed(logs.events()), "part_time", "service")
+    return apply_to(marked, table, apply, every)
 
 
 def keep_hourly_users(logs: Logs, path: str, every: str | None = None) -> LiveTable:
@@ -69,8 +81,11 @@ def keep_hourly_users(logs: Logs, path: str, every: str | None = None) -> LiveTa
         .groupBy("service", F.window("time", "1 hour", "15 minutes"))
         .agg(*counts("events"), estimated_users().alias("users"))
         .select("service", F.col("window.start").alias("hour_start"), "events", "users")
+        .withColumn("month", month_of("hour_start"))
     )
-    return _keep_current(figures, ["service", "hour_start"], month_of("hour_start"), path, every)
+    table = Table(figures.sparkSession, path, figures.schema, ("month",))
+    key = ["service", "hour_start"]
+    return apply_to(figures, table, lambda changed, _: table.upsert(changed, key), every)
 
 
 def closed_buckets(logs: Logs, slack: timedelta = timedelta(0), in_step: bool = True) -> DataFrame:

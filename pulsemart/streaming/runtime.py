@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pulsemart.schemas import BIGINT, extended
 from pulsemart.sinks.table import Table
 
 # State per user outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
@@ -79,3 +80,14 @@ def apply_to(
 def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     """Label rows with their ``batch_id``. As a partition column, it lets a replay replace them."""
     return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def append_batches(stream: DataFrame, path: str, every: str | None) -> LiveTable:
+    """Append the rows of an update-mode stream to a table, exactly once, a folder to a batch."""
+    schema = extended(stream.schema, batch_id=BIGINT)
+    table = Table(stream.sparkSession, path, schema, ("batch_id",), bulky=True)
+
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        table.replace_partitions(in_batch(rows, batch_id))
+
+    return apply_to(stream, table, apply, every)

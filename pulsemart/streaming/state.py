@@ -1,10 +1,7 @@
 """Building blocks for streaming state that is exact, evenly spread and dropped on time."""
 
-from collections.abc import Iterator, Sequence
 from datetime import timedelta
-from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,37 +11,26 @@ from pulsemart.operators.metrics import mark_newcomers
 # Streams with a limited memory drop the rows that arrive later than this after their time.
 MAX_LATENESS = timedelta(hours=48)
 
-# How many Arrow batches, of 10,000 rows by default, a task thins out at a time.
-_BATCHES_AT_ONCE = 32
 
+def stamped(stream: DataFrame) -> DataFrame:
+    """Add a ``batch_time`` that is equal for all rows of a batch, and unchanged in its replay."""
+    return stream.withColumn("batch_time", F.current_timestamp())
 
-def thin(stream: DataFrame, keys: Sequence[str], **kept: str) -> DataFrame:
-    """Merge nearby rows with equal ``keys`` inside each task, without state or a shuffle.
-
-    Only aggregations have a map-side step in a stream. Before any other stateful operator, every
-    row of a busy key would travel to one task. ``kept`` names further columns, each with how its
-    values merge, such as ``"max"``.
-    """
-    narrow = stream.select(*keys, *kept)
-    merged_names = [*keys, *(f"{column}_{how}" for column, how in kept.items())]
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-            groups = pa.Table.from_batches(chunk).group_by(list(keys), use_threads=False)
-            merged = groups.aggregate(list(kept.items())).select(merged_names)
-            yield from merged.rename_columns([*keys, *kept]).to_batches()
-
-    return narrow.mapInArrow(merge, narrow.schema)
 
-
-def batch_time() -> Column:
-    """Tells a stream's batches apart: equal for all rows of one, and unchanged in its replay."""
-    return F.current_timestamp()
+def is_new(among: Column | None = None) -> Column:
+    """An aggregate: whether a group's ``stamped`` rows, or those ``among`` them, all came now."""
+    seen_in = F.col("batch_time") if among is None else F.when(among, F.col("batch_time"))
+    return (F.min(seen_in) == F.max(seen_in)) & (F.max(seen_in) == F.current_timestamp())
 
 
 def first_sightings(stream: DataFrame, *columns: str) -> DataFrame:
-    """Each combination of ``columns`` once, in the batch where it first appears."""
-    return thin(stream, columns).dropDuplicates()
+    """Each combination of ``columns`` once, in the batch where it first appears. For update mode.
+
+    A streaming ``dropDuplicates`` has no map-side step, and would send every row of a busy key to
+    one task. An aggregation has one.
+    """
+    seen = stamped(stream).groupBy(*columns).agg(is_new().alias("is_new"))
+    return seen.where("is_new").drop("is_new")
 
 
 def with_newcomers(events: DataFrame, *group: str) -> DataFrame:

@@ -1,68 +1,23 @@
-"""Streams that follow single users: cohorts, and the first use of both services in a day."""
+"""Noticing, as it happens, each person's first use of both services in a day."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.clock import day_start, shift
 from pulsemart.periods import DAY
-from pulsemart.schemas import BIGINT, DATE, FEED, MESSENGER, STRING, TIMESTAMP, declare
-from pulsemart.sinks.table import Table
-from pulsemart.sources.logs import Logs, attributed
-from pulsemart.streaming.runtime import LiveTable, apply_to, in_batch
+from pulsemart.schemas import FEED, MESSENGER
+from pulsemart.sources.logs import Logs
+from pulsemart.streaming.runtime import LiveTable, append_batches
 from pulsemart.streaming.state import (
     MAX_LATENESS,
     arrived_within,
-    batch_time,
-    first_sightings,
+    is_new,
     on_arrival_clock,
+    stamped,
     until_deadline,
 )
 
-COHORTS = declare(start_date=DATE, event_date=DATE, source=STRING, users=BIGINT, month=DATE)
-BOTH_SERVICES = declare(event_date=DATE, user_id=BIGINT, known_at=TIMESTAMP, batch_id=BIGINT)
-
-
-def _cohort_moves(feed: DataFrame) -> DataFrame:
-    """A stream of ``users`` entering (1) or leaving (-1) the cells of the cohort table.
-
-    A user's state is their visits: one for each day and source, whatever the number of events. A
-    user with a new visit leaves the cells of their earlier visits and enters those of all.
-    """
-    visits = (
-        first_sightings(attributed(feed), "user_id", "event_date", "source")
-        .withColumn("batch_time", batch_time())
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("event_date", "source", "batch_time")).alias("visits"))
-    )
-
-    def version(held: Column, sign: int) -> Column:
-        start = F.array_min(held["event_date"]).alias("start_date")
-        return F.struct(held.alias("held"), start, F.lit(sign).cast("bigint").alias("users"))
-
-    earlier = F.filter("visits", lambda visit: visit["batch_time"] != F.col("now"))
-    return (
-        visits.withColumn("now", batch_time())
-        .select(F.inline(F.array(version(earlier, -1), version(F.col("visits"), 1))))
-        .select("start_date", "users", F.inline("held"))
-        .withColumn("month", F.trunc("event_date", "month"))
-    )
-
-
-def keep_cohorts(feed: DataFrame, path: str, every: str | None = None) -> LiveTable:
-    """Keep the feed's users by start day, active day and source.
-
-    A late row can move a user to an earlier cohort, and a cell that is left empty disappears. The
-    work for a batch depends on the users in it, not on the size of history.
-    """
-    table = Table(feed.sparkSession, path, COHORTS, ("month",))
-
-    def apply(moves: DataFrame, batch_id: int) -> None:
-        table.accumulate(moves, ["users"], f"batch-{batch_id}")
-
-    return apply_to(_cohort_moves(feed), table, apply, every)
-
 
 def keep_users_of_both(
     logs: Logs, path: str, every: str | None = None, slack: timedelta = timedelta(0)
@@ -70,31 +25,22 @@ def keep_users_of_both(
     """Append each user once a day, as soon as they have used both services that day.
 
     ``known_at`` is the arrival of the row that completed the pair. Rows over 48 hours late are
-    dropped, so a day's state is forgotten once both logs are that far past its end.
+    dropped, so a day's state is forgotten once both logs are that far past its end. A join of the
+    streams would pair all of a user's events, so they are stacked and aggregated instead.
     """
     clocked = logs.each(lambda log: on_arrival_clock(log, slack)).events()
     counted = F.col("user_id").isNotNull() & arrived_within(MAX_LATENESS)
     day_is_final = F.when(counted, shift(day_start("event_date"), DAY + MAX_LATENESS))
-
-    def once_both_are_in(moment: Column) -> Column:
-        in_feed, in_messenger = (
-            F.min(F.when(F.col("service") == service, moment)) for service in (FEED, MESSENGER)
-        )
-        return F.when(in_feed > in_messenger, in_feed).when(in_feed <= in_messenger, in_messenger)
-
+    in_feed = F.col("service") == FEED
     newly_matched = (
-        until_deadline(clocked, day_is_final)
-        .withColumn("batch_time", batch_time())
+        stamped(until_deadline(clocked, day_is_final))
         .groupBy("deadline", "event_date", "user_id")
         .agg(
-            once_both_are_in(F.col("loaded_at")).alias("known_at"),
-            once_both_are_in(F.col("batch_time")).alias("matched_in"),
+            F.min(F.when(in_feed, F.col("loaded_at"))).alias(FEED),
+            F.min(F.when(~in_feed, F.col("loaded_at"))).alias(MESSENGER),
+            (is_new(in_feed) | is_new(~in_feed)).alias("in_new_service"),
         )
-        .where(F.col("matched_in") == batch_time())
+        .where(F.col("in_new_service") & F.isnotnull(FEED) & F.isnotnull(MESSENGER))
+        .select("event_date", "user_id", F.greatest(FEED, MESSENGER).alias("known_at"))
     )
-    table = Table(newly_matched.sparkSession, path, BOTH_SERVICES, ("batch_id",), bulky=True)
-
-    def apply(users: DataFrame, batch_id: int) -> None:
-        table.replace_partitions(in_batch(users, batch_id))
-
-    return apply_to(newly_matched, table, apply, every)
+    return append_batches(newly_matched, path, every)

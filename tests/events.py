@@ -82,7 +82,8 @@ def deliver(folder: Path, rows: Sequence[dict]) -> LogPaths:
     for log, table in zip((Path(paths.feed), Path(paths.messages)), _split(rows), strict=True):
         log.mkdir(parents=True, exist_ok=True)
         number = len(list(log.iterdir()))
-        file = log / f"part-{number}.parquet"
-        pq.write_table(table, file)
-        os.utime(file, (time.time() + number,) * 2)
+        unfinished = log / ".part"
+        pq.write_table(table, unfinished)
+        os.utime(unfinished, (time.time() + number,) * 2)
+        unfinished.rename(log / f"part-{number}.parquet")
     return paths

@@ -8,18 +8,20 @@ import pytest
 
 
 class Stopped(Exception):
-    """Raised in place of the call at which a test stops a job."""
+    """Raised where a test stops a job."""
 
 
 @contextmanager
-def stopped_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
-    """Expect the block to be cut short by the ``call``-th call of a function or method."""
+def stopped_at(owner: object, name: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Expect the block to be cut short before, or ``after``, the ``call``-th call of a function."""
     original, calls = getattr(owner, name), count(1)
 
     def stop_or_call(*args, **kwargs):
-        if next(calls) == call:
-            raise Stopped("stopped by the test")
-        return original(*args, **kwargs)
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, name, stop_or_call)

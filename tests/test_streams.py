@@ -1,16 +1,20 @@
 """Streams that get their rows in several batches, are restarted and have batches replayed."""
 
 import random
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
 import pytest
 
+from pulsemart.plans.landing import land_logs
 from pulsemart.queries import live_sql, mart_sql, reports_sql
 from pulsemart.sinks.outbox import Outbox
 from pulsemart.sinks.table import Table
 from pulsemart.sources.dumps import stream_dump_files
-from pulsemart.streaming import metrics, users
+from pulsemart.sources.logs import LogPaths
+from pulsemart.streaming import cohorts, metrics, users
 from pulsemart.streaming.alerts import keep_verdicts
 from pulsemart.streaming.dumps import DumpStore
 from pulsemart.streaming.mart import keep_mart
@@ -31,7 +35,7 @@ def keep_feed_kpi(logs, out):
 
 
 def keep_cohorts(logs, out):
-    return users.keep_cohorts(logs.feed, out)
+    return cohorts.keep_cohorts(logs.feed, out)
 
 
 def keep_messages(logs, out):
@@ -69,6 +73,26 @@ def forget_last_commit(live: LiveTable) -> None:
         (commits / name).unlink()
 
 
+@contextmanager
+def running(live: LiveTable) -> Iterator[None]:
+    """Let a stream catch up before and after the block, and then stop it."""
+    try:
+        live.query.processAllAvailable()
+        yield
+        live.query.processAllAvailable()
+    finally:
+        live.query.stop()
+
+
+def dump(folder: Path, row: dict, *damaged: str) -> None:
+    """Land a dump file that holds the row twice, and then the damaged lines."""
+    service, line = odd_data.dump_line(row)
+    unfinished = folder / f"service={service}" / ".dump.tsv"
+    unfinished.parent.mkdir(parents=True)
+    unfinished.write_text("\n".join([line, line, *damaged]))
+    unfinished.rename(unfinished.with_name("dump.tsv"))
+
+
 def check_in_three_runs(spark, odd: str, folders: pytest.TempPathFactory, keep) -> None:
     folder = folders.mktemp(keep.__name__)
     arrivals = odd_data.log_rows()
@@ -96,6 +120,22 @@ class TestBatchesRestartsAndReplays:
         checks[keep].result()
 
 
+def test_a_running_stream_can_start_before_there_are_any_files(spark, tmp_path):
+    paths = LogPaths.under(str(tmp_path))
+    Path(paths.feed).mkdir()
+    live = metrics.keep_feed_kpi(paths.stream_feed(spark), f"{tmp_path}/kpi", every="1 second")
+    with running(live):
+        deliver(tmp_path, [view(1, "10:00")])
+    assert rows(live.result().select("dau")) == [(1,)]
+
+
+def test_a_log_that_is_laid_out_by_day_can_be_streamed(spark, tmp_path):
+    landed = LogPaths.under(f"{tmp_path}/landed")
+    land_logs(spark, deliver(tmp_path, [view(1, "10:00"), message(1, 2, "10:00")]), landed)
+    buckets = metrics.keep_metrics(landed.stream(spark), f"{tmp_path}/metrics").result()
+    assert rows(buckets.select("views", "messages")) == [(1, 1)]
+
+
 def test_a_late_row_moves_later_days_credits_and_the_emptied_slice_goes(spark, tmp_path):
     def systems(arrivals: list[dict]) -> list[tuple]:
         mart = keep_mart(deliver(tmp_path, arrivals).stream(spark), f"{tmp_path}/mart").result()
@@ -137,6 +177,27 @@ def test_a_message_is_remembered_exactly_as_long_as_a_copy_could_count(spark, tm
     assert passed_and_remembered(message(5, 6, "2024-01-10 10:00:01")) == (3, 2)
 
 
+@pytest.mark.parametrize("keep", [keep_messages, users.keep_users_of_both])
+def test_a_batch_that_was_written_but_not_committed_is_kept_once(spark, tmp_path, keep):
+    def deliver_and_run() -> list[tuple]:
+        paths = deliver(tmp_path, [view(1, "10:00"), message(1, 2, "10:00")])
+        return rows(keep(paths.stream(spark), f"{tmp_path}/table").result().select("user_id"))
+
+    with stopped_at(Table, "replace_partitions", after=True):
+        deliver_and_run()
+    assert deliver_and_run() == [(1,)]
+
+
+def test_a_late_row_moves_its_user_to_an_earlier_cohort(spark, tmp_path):
+    def cells(*days: str) -> list[tuple]:
+        paths = deliver(tmp_path, [view(1, day) for day in days])
+        table = keep_cohorts(paths.stream(spark), f"{tmp_path}/cohorts").result()
+        return [(start.day, day.day, count) for start, day, _, count, _ in rows(table)]
+
+    assert cells("2024-01-05", "2024-01-06") == [(5, 5, 1), (5, 6, 1)]
+    assert cells("2024-01-03", "2024-01-06") == [(3, 3, 1), (3, 5, 1), (3, 6, 1)]
+
+
 def test_an_alert_is_queued_once_after_a_stop_between_verdict_and_notice(spark, tmp_path):
     paths, out = deliver(tmp_path, quarter_hours("10:00", [8] * 8 + [9, 8, 8])), f"{tmp_path}/out"
     with stopped_at(Outbox, "queue"):
@@ -152,14 +213,9 @@ def test_dumps_are_loaded_once_even_if_a_load_stops_halfway(spark, tmp_path):
     def load() -> None:
         store.load(stream_dump_files(spark, str(folder))).query.awaitTermination()
 
-    def dump(row: dict, *damaged: str) -> None:
-        service, line = odd_data.dump_line(row)
-        (folder / f"service={service}").mkdir(parents=True)
-        (folder / f"service={service}" / "dump.tsv").write_text("\n".join([line, line, *damaged]))
-
-    dump(view(1, "10:00"), "cut off")
+    dump(folder, view(1, "10:00"), "cut off")
     load()
-    dump(message(1, 2, "10:00"))
+    dump(folder, message(1, 2, "10:00"))
     with stopped_at(Table, "replace_partitions", call=3):
         load()
     load()
@@ -168,3 +224,11 @@ def test_dumps_are_loaded_once_even_if_a_load_stops_halfway(spark, tmp_path):
     assert rows(store.logs().events().groupBy("service").count()) == [("feed", 2), ("messenger", 2)]
     assert rows(store.quarantine().select("line", "reason")) == [("cut off", "bad_shape")]
     assert rows(store.ledger().drop("file_name")) == [(2, 2, 0), (3, 2, 1)]
+
+
+def test_the_dump_loader_can_start_before_there_are_any_files(spark, tmp_path):
+    store, folder = DumpStore(spark, f"{tmp_path}/store"), tmp_path / "dumps"
+    folder.mkdir()
+    with running(store.load(stream_dump_files(spark, str(folder)), every="1 second")):
+        dump(folder, view(1, "10:00"))
+    assert rows(store.ledger().drop("file_name")) == [(2, 2, 0)]
