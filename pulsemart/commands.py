@@ -21,7 +21,7 @@ from pulsemart.plans import (
 from pulsemart.queries.catalog import QUERIES
 from pulsemart.schemas import RECEIPTS
 from pulsemart.sinks.outbox import Outbox
-from pulsemart.sinks.table import Table
+from pulsemart.sinks.table import Shuffle, Table
 from pulsemart.sources.database import Database
 from pulsemart.sources.dumps import read_dump_files, stream_dump_files
 from pulsemart.sources.logs import LogPaths, LogSource
@@ -85,7 +85,7 @@ def update_sketches(
 def extract_feed(spark: SparkSession, table: str, out: str, run_date: date) -> DataFrame:
     """Store yesterday's views and likes per user from a feed log in a SQL database."""
     rows = warehouse.extract_user_feed(spark, Database.from_settings(spark), table, run_date)
-    extracts = Table(spark, out, rows.schema, bulky=True)
+    extracts = Table(spark, out, rows.schema, shuffle=Shuffle.NONE)
     extracts.replace_partitions(rows)
     return extracts.read().where(yesterday(run_date).touches("event_date"))
 

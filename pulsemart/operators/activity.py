@@ -50,8 +50,8 @@ def _summed(parts: DataFrame) -> DataFrame:
     )
 
 
-def user_activity(logs: Logs, sightings: DataFrame | None = None) -> DataFrame:
-    """The six mart measures per day, user and profile, from the logs of whole days.
+def contributions(logs: Logs, sightings: DataFrame | None = None) -> DataFrame:
+    """What each user browsed, sent and received on whole days, as separate rows with a profile.
 
     ``sightings`` supplies the profiles seen on other days: ``user_id``, the profile, ``time`` and
     ``event_date``. The date may be left out for sightings that precede all of ``logs``.
@@ -76,26 +76,35 @@ def user_activity(logs: Logs, sightings: DataFrame | None = None) -> DataFrame:
     timeline = stack(browsed, sent, received)
     if sightings is not None:
         timeline = stack(timeline, sightings)
-    return _summed(credited(timeline).where(F.coalesce(*MART_MEASURES).isNotNull()))
+    return (
+        credited(timeline)
+        .where(F.coalesce(*MART_MEASURES).isNotNull())
+        .select(*GRAIN, age_group(F.col("age")).alias("age_group"), *MART_MEASURES)
+    )
+
+
+def user_activity(logs: Logs) -> DataFrame:
+    """The six mart measures in one row per day, user and profile."""
+    return _summed(contributions(logs))
 
 
 def activity_during(logs: Logs, period: Period, sightings: DataFrame | None = None) -> DataFrame:
-    """``user_activity`` for a span of whole days.
+    """The ``contributions`` of a span of whole days.
 
     The logs' earlier days are searched for profiles, unless their ``sightings`` are given.
     """
     if sightings is None and period.start:
         sightings = profile_sightings(logs.during(before(period.first_day)))
-    return user_activity(logs.during(period), sightings)
+    return contributions(logs.during(period), sightings)
 
 
 def activity_on(logs: Logs, days: Collection[date]) -> DataFrame:
-    """``user_activity`` for one or more scattered ``days``."""
+    """The ``contributions`` of one or more scattered ``days``."""
     day, first, last = F.col("event_date"), min(days), max(days)
     wanted = day.isin(*map(date_literal, days))
     unless_before_all = F.when(day > date_literal(first), day).alias("event_date")
     sightings = profile_sightings(logs.during(before(last)).where(~wanted), unless_before_all)
-    return user_activity(logs.during(Period.of_days(first, last)).where(wanted), sightings)
+    return contributions(logs.during(Period.of_days(first, last)).where(wanted), sightings)
 
 
 def user_feed(feed: DataFrame) -> DataFrame:

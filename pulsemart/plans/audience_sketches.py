@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsemart.operators.sketches import rolling_users, segment_sketches
 from pulsemart.periods import Period
 from pulsemart.schemas import BINARY, DATE, STRING, declare
+from pulsemart.session import SKETCH_SETTINGS, lent_settings
 from pulsemart.sinks.table import Table
 from pulsemart.sources.logs import LogSource
 
@@ -26,5 +27,6 @@ def update(
     """
     days = logs.read(spark).during(Period.of_days(first_day, last_day))
     table = Table(spark, path, SKETCHES)
-    table.replace_partitions(segment_sketches(days))
+    with lent_settings(spark, SKETCH_SETTINGS):
+        table.replace_partitions(segment_sketches(days))
     return rolling_users(table.read())

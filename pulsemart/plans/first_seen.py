@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsemart.operators.retention import first_seen, merge_first_seen
 from pulsemart.periods import Period
 from pulsemart.schemas import BIGINT, DATE, FEED, MESSENGER, STRING, TIMESTAMP, declare
-from pulsemart.sinks.table import Table
+from pulsemart.sinks.table import Shuffle, Table
 from pulsemart.sources.logs import Logs
 
 FIRST_SEEN = declare(
@@ -43,6 +43,6 @@ def update(logs: Logs, path: str, loaded_before: datetime | None = None) -> Data
     arrivals. Give it whenever the logs are still being written to.
     """
     settled = logs.where(Period(end=loaded_before).holds("loaded_at"))
-    table = Table(logs.feed.sparkSession, path, FIRST_SEEN, ("service",), bulky=True)
+    table = Table(logs.feed.sparkSession, path, FIRST_SEEN, ("service",), Shuffle.NONE)
     table.rewrite(lambda: with_unread(table.read(), settled))
     return table.read()

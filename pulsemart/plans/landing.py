@@ -8,13 +8,13 @@ from pulsemart.functions.clock import utc_date
 from pulsemart.operators.quality import collapse_redeliveries, missing_events
 from pulsemart.schemas import BIGINT, DATE, FEED, FEED_EVENT, FEED_LOG, MESSAGE_LOG, extended
 from pulsemart.session import materialize
-from pulsemart.sinks.table import Table
+from pulsemart.sinks.table import Shuffle, Table
 from pulsemart.sources.dumps import check_lines, faulty_lines, sound_events
 from pulsemart.sources.logs import LogPaths, Logs, LogSource, with_event_date
 
 
 def _by_day(spark: SparkSession, path: str, schema: StructType, **extra: DataType) -> Table:
-    return Table(spark, path, extended(schema, **extra, event_date=DATE), bulky=True)
+    return Table(spark, path, extended(schema, **extra, event_date=DATE), shuffle=Shuffle.BALANCE)
 
 
 def land_log(log: DataFrame, schema: StructType, path: str) -> DataFrame:
@@ -49,7 +49,7 @@ def store_clean_feed(feed: DataFrame, path: str) -> DataFrame:
 def quarantine(lines: DataFrame, path: str) -> DataFrame:
     """Add the faulty among numbered dump lines to a quarantine, once each, and return all of it."""
     faulty = faulty_lines(check_lines(lines)).select("line_id", "file_name", "line", "reason")
-    table = Table(lines.sparkSession, path, faulty.schema, ("reason",), bulky=True)
+    table = Table(lines.sparkSession, path, faulty.schema, ("reason",), Shuffle.NONE)
     table.append_new(faulty, ["line_id"])
     return table.read()
 

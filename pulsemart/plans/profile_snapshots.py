@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pulsemart.operators.activity import PROFILE, profile_sightings
 from pulsemart.periods import before
 from pulsemart.schemas import BIGINT, DATE, INT, STRING, TIMESTAMP, declare
-from pulsemart.sinks.table import Table
+from pulsemart.sinks.table import Shuffle, Table
 from pulsemart.sources.logs import Logs
 
 SNAPSHOTS = declare(
@@ -39,7 +39,7 @@ def advance_snapshot(logs: Logs, path: str, day: date) -> DataFrame:
     The result holds the latest profile of everyone who acted before ``day``. Only the newest
     snapshot is needed for the next run, so the storage's own expiry rule may take the older ones.
     """
-    snapshots = Table(logs.feed.sparkSession, path, SNAPSHOTS, ("snapshot_date",), bulky=True)
+    snapshots = Table(logs.feed.sparkSession, path, SNAPSHOTS, ("snapshot_date",), Shuffle.NONE)
     stored_days = [date.fromisoformat(name) for name in snapshots.partition_values()]
     if day not in stored_days:
         previous = max((stored for stored in stored_days if stored < day), default=None)

@@ -2,21 +2,24 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Sketches are 16 KB at most, so a task can hold thousands before it needs to sort its input.
+SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 _DEFAULTS = {
+    **SKETCH_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Spark's own default, INT96, carries no statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Sketches are 16 KB at most, so a task can hold thousands before it needs to sort its input.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # One batch of a stream can need more than the default 100 classes, and would compile all anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
@@ -32,6 +35,19 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give a session those of the ``settings`` that it lacks, until the block ends."""
+    lacking = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in lacking:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in lacking:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, made ready for checkpoints.
 

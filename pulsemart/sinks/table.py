@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,17 @@ from pulsemart.session import materialize
 SUMMARY_WRITERS = 8
 
 
+class Shuffle(Enum):
+    """How rows are brought together before they are written, so that they make few files."""
+
+    # One file per partition. For summaries, which don't grow with the number of users or events.
+    GATHER = auto()
+    # Files of even size. For large writes that span many partitions.
+    BALANCE = auto()
+    # Each task writes the rows that it holds. For large writes into a few partitions.
+    NONE = auto()
+
+
 def _overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite the partitions that are written to, and no others."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -26,18 +38,13 @@ def _overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder with a declared schema, laid out by ``partition_by``.
-
-    A table is ``bulky`` if its partitions grow with the number of users or events. Such
-    partitions are written by many tasks. Those of a summary table become one file each.
-    A table must have one writer at a time.
-    """
+    """A Parquet folder with a declared schema and layout. It must have one writer at a time."""
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ("event_date",)
-    bulky: bool = False
+    shuffle: Shuffle = Shuffle.GATHER
 
     def create_if_absent(self) -> None:
         """Make the table exist. An existing table is left as it is."""
@@ -162,14 +169,14 @@ class Table:
         return rows.select(*self.schema.names)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """The rows brought together by partition, so that they make few files."""
         rows = self._conformed(rows)
-        if not self.bulky:
+        if self.shuffle is Shuffle.GATHER:
             return rows.repartition(SUMMARY_WRITERS, *self.partition_by)
-        # Only adaptive execution splits a large partition. Without it, as inside a stateful stream,
-        # the rows stay spread over the tasks that hold them.
+        # Only adaptive execution splits a large partition. Without it, one task would get it all.
         adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        return rows.hint("rebalance", *self.partition_by) if adaptive else rows
+        if self.shuffle is Shuffle.BALANCE and adaptive:
+            return rows.hint("rebalance", *self.partition_by)
+        return rows
 
 
 def store_run(rows: DataFrame, path: str, **run: object) -> DataFrame:

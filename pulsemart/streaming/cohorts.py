@@ -12,7 +12,7 @@ from pulsemart.functions.frames import stack
 from pulsemart.operators.skew import broadcast_if_small
 from pulsemart.periods import date_literal
 from pulsemart.schemas import BIGINT, BOOLEAN, DATE, STRING, declare
-from pulsemart.sinks.table import Table
+from pulsemart.sinks.table import Shuffle, Table
 from pulsemart.sources.logs import attributed
 from pulsemart.streaming.runtime import LiveTable, apply_to, in_batch
 from pulsemart.streaming.state import first_sightings, is_new, stamped
@@ -68,7 +68,7 @@ def keep_cohorts(feed: DataFrame, path: str, every: str | None = None) -> LiveTa
     No row is too late to move its user to an earlier cohort. A cell that is left empty disappears.
     """
     cohorts = Table(feed.sparkSession, path, COHORTS, ("month",))
-    ledger = Table(feed.sparkSession, f"{path}/_state/ledger", _LEDGER, ("batch_id",), bulky=True)
+    ledger = Table(feed.sparkSession, f"{path}/_state/ledger", _LEDGER, ("batch_id",), Shuffle.NONE)
 
     def apply(news: DataFrame, batch_id: int) -> None:
         ledger.replace_partitions(in_batch(_visits_with_starts(news), batch_id))

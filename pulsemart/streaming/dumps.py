@@ -1,13 +1,13 @@
 """Loading text dumps as they land, with a quarantine for bad lines and a ledger per file."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pulsemart.functions.measures import sums
 from pulsemart.schemas import BIGINT, DATE, EVENTS, FEED, MESSENGER, STRING, declare, extended
-from pulsemart.sinks.table import Table
+from pulsemart.sinks.table import Shuffle, Table
 from pulsemart.sources.dumps import check_lines, faulty_lines, line_tally, sound_events
 from pulsemart.sources.logs import Logs, with_event_date
 from pulsemart.streaming.runtime import LiveTable, apply_to, in_batch
@@ -52,12 +52,13 @@ class DumpStore:
         finally:
             checked.unpersist()
 
-    def _table(self, name: str, schema: StructType, *layout: str) -> Table:
+    def _table(self, name: str, schema: StructType) -> Table:
         schema = extended(schema, batch_id=BIGINT)
-        return Table(self.spark, f"{self.path}/{name}", schema, (*layout, "batch_id"), bulky=True)
+        return Table(self.spark, f"{self.path}/{name}", schema, ("batch_id",), Shuffle.NONE)
 
     def _events(self, service: str) -> Table:
-        return self._table(service, extended(EVENTS[service], event_date=DATE), "event_date")
+        by_batch = self._table(service, extended(EVENTS[service], event_date=DATE))
+        return replace(by_batch, partition_by=("event_date", "batch_id"), shuffle=Shuffle.BALANCE)
 
     @property
     def _quarantine(self) -> Table:

@@ -17,7 +17,7 @@ from pulsemart.operators.mart import slice_activity
 from pulsemart.operators.skew import broadcast_if_small
 from pulsemart.plans.daily_mart import open_mart
 from pulsemart.schemas import BIGINT, DATE, INT, MART_MEASURES, STRING, TIMESTAMP, declare
-from pulsemart.sinks.table import Table
+from pulsemart.sinks.table import Shuffle, Table
 from pulsemart.sources.logs import Logs
 from pulsemart.streaming.runtime import LiveTable, apply_to, in_batch
 from pulsemart.streaming.state import first_sightings
@@ -70,7 +70,7 @@ def keep_mart(logs: Logs, mart_path: str, every: str | None = None) -> LiveTable
     """Keep the mart equal to what a backfill of all rows so far would give. No row is too late."""
     spark = logs.feed.sparkSession
     mart = open_mart(spark, mart_path)
-    ledger = Table(spark, f"{mart_path}/_state/ledger", _LEDGER, ("batch_id",), bulky=True)
+    ledger = Table(spark, f"{mart_path}/_state/ledger", _LEDGER, ("batch_id",), Shuffle.NONE)
     cells = Table(spark, f"{mart_path}/_state/cells", _CELLS, ("month",))
 
     def apply(tallies: DataFrame, batch_id: int) -> None:

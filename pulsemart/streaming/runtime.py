@@ -1,18 +1,20 @@
 """Starting streams so that they resume where they stopped."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pulsemart.schemas import BIGINT, extended
-from pulsemart.sinks.table import Table
+from pulsemart.session import SKETCH_SETTINGS, lent_settings
+from pulsemart.sinks.table import Shuffle, Table
 
-# State per user outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
+# What a stream runs with unless the session says otherwise. It copies them when it starts.
 STATE_SETTINGS = {
+    **SKETCH_SETTINGS,
+    # State per user outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -35,19 +37,6 @@ class LiveTable:
         return self.table.read()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the state settings that it lacks. A stream copies them when it starts."""
-    lacking = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in lacking:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in lacking:
-            spark.conf.unset(name)
-
-
 def _start(writer: DataStreamWriter, table: Table, every: str | None) -> LiveTable:
     """Start a stream that fires ``every`` interval, or that catches up and ends if there is none.
 
@@ -55,7 +44,7 @@ def _start(writer: DataStreamWriter, table: Table, every: str | None) -> LiveTab
     """
     table.create_if_absent()
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(table.spark):
+    with lent_settings(table.spark, STATE_SETTINGS):
         query = timed.option("checkpointLocation", f"{table.path}/_checkpoint").start()
     return LiveTable(query, table)
 
@@ -85,7 +74,7 @@ def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
 def append_batches(stream: DataFrame, path: str, every: str | None) -> LiveTable:
     """Append the rows of an update-mode stream to a table, exactly once, a folder to a batch."""
     schema = extended(stream.schema, batch_id=BIGINT)
-    table = Table(stream.sparkSession, path, schema, ("batch_id",), bulky=True)
+    table = Table(stream.sparkSession, path, schema, ("batch_id",), Shuffle.NONE)
 
     def apply(rows: DataFrame, batch_id: int) -> None:
         table.replace_partitions(in_batch(rows, batch_id))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsemart import storage
 from pulsemart.schemas import BIGINT, DATE, STRING, SchemaMismatch, declare
-from pulsemart.session import materialize, new_workspace, shared_folder
+from pulsemart.session import lent_settings, materialize, new_workspace, shared_folder
 from pulsemart.sinks.table import Table
 from tests.compare import rows
 from tests.events import frame, january
@@ -103,3 +103,11 @@ def test_a_cluster_gets_no_local_folder_in_place_of_a_shared_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_lent_settings_yield_to_the_sessions_own_and_leave_no_trace(spark):
+    session = spark.newSession()
+    session.conf.set("own", "kept")
+    with lent_settings(session, {"own": "lent", "other": "lent"}):
+        assert (session.conf.get("own"), session.conf.get("other")) == ("kept", "lent")
+    assert (session.conf.get("own"), session.conf.get("other", None)) == ("kept", None)
