@@ -3,12 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pulsemart.schemas import BIGINT, extended
-from pulsemart.session import SKETCH_SETTINGS, lent_settings
+from pulsemart.session import SKETCH_SETTINGS, is_local, lent_settings
 from pulsemart.sinks.table import Shuffle, Table
 
 # What a stream runs with unless the session says otherwise. It copies them when it starts.
@@ -37,6 +37,17 @@ class LiveTable:
         return self.table.read()
 
 
+def _settings(spark: SparkSession, every: str | None) -> dict[str, str]:
+    # A cluster may still be growing when the stream starts, so it gets at least Spark's default.
+    partitions = max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else 200)
+    return {
+        **STATE_SETTINGS,
+        "spark.sql.shuffle.partitions": str(partitions),
+        # A run that ends closes its stores. Left open, they can crash the JVM as it exits.
+        "spark.sql.streaming.stateStore.unloadOnCommit": "false" if every else "true",
+    }
+
+
 def _start(writer: DataStreamWriter, table: Table, every: str | None) -> LiveTable:
     """Start a stream that fires ``every`` interval, or that catches up and ends if there is none.
 
@@ -44,7 +55,7 @@ def _start(writer: DataStreamWriter, table: Table, every: str | None) -> LiveTab
     """
     table.create_if_absent()
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with lent_settings(table.spark, STATE_SETTINGS):
+    with lent_settings(table.spark, _settings(table.spark, every)):
         query = timed.option("checkpointLocation", f"{table.path}/_checkpoint").start()
     return LiveTable(query, table)
 
