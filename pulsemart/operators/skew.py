@@ -7,8 +7,9 @@ which is how per-user tables are made. So the hot keys are measured and salted h
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from pulsemart.session import materialize
 
@@ -25,18 +26,16 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hot values of ``keys``, each with the number of ``pieces`` it needs, or ``None``."""
-    busiest = (
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > ROWS_PER_PIECE)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    pieces = F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), F.lit(MAX_PIECES))
-    hot = materialize(busiest.select(*keys, pieces.alias("pieces")))
+    hot = materialize(_busiest(rows.groupBy(*keys).count(), keys))
     return None if hot.isEmpty() else hot
 
 
+def _busiest(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    hot = counts.where(F.col("count") > ROWS_PER_PIECE).orderBy(F.desc("count"))
+    pieces = F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), F.lit(MAX_PIECES))
+    return hot.limit(MAX_HOT_KEYS).select(*keys, pieces.alias("pieces"))
+
+
 def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys if there are any."""
     hot = hot_keys(rows, [key])
@@ -57,6 +56,12 @@ class Salting:
         """Count the rows of each key and give the busiest as many salts as they need."""
         return cls(keys, hot_keys(heavy, keys))
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str]) -> "Salting":
+        """``measure`` without a shuffle, given a stored table with each key's ``count`` of rows."""
+        busiest = _busiest(counts, keys)
+        return cls(keys, None if busiest.isEmpty() else materialize(busiest))
+
     @property
     def on(self) -> list[str]:
         """The columns on which a scattered side meets a replicated one."""
@@ -94,10 +99,25 @@ def salted_join(
     return Salting.measure(heavy, keys).join(heavy, light, how)
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """The room that a value takes in a row: eight bytes, and its content if that varies."""
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, F.lit(8), lambda n, item: n + _bytes_of(item, kind.elementType))
+        return 8 + F.zeroifnull(items)
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(value))
+    return F.lit(8)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table, measured now as text, is small enough to send to every executor."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    """Whether a table, measured now, is small enough to send to every executor."""
+    row_bytes = _bytes_of(F.struct("*"), table.schema)
+    return (table.select(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
