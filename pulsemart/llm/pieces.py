@@ -1,8 +1,8 @@
 """Cutting texts where a tokenizer is sure to cut, so that each distinct word is tokenized once.
 
 The known pre-tokenizers never look back, and look ahead only from white space. They always cut
-between a visible character and white space, and between a letter and a full stop or comma. The
-tokens of a text are therefore those of its pieces, one after the other.
+between a visible character and white space, after a lone line feed, and between a letter and a
+digit or punctuation. The tokens of a text are therefore those of its pieces, one after the other.
 """
 
 import json
@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 
 from pulsemart.llm.batches import as_bytes, distinct_parts
 
-# The more text is cut at once, the smaller is the share of distinct pieces.
-PORTION_BYTES = 20 * 2**20
+# The more text is cut at once, the smaller is the share of distinct pieces, and the more memory.
+PORTION_BYTES = 10 * 2**20
 
 # The split pattern of BPE vocabularies that drop white space and mark word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -55,14 +55,18 @@ class Pieces:
 
 def _sure_cuts(second_last: np.ndarray, last: np.ndarray, following: np.ndarray) -> np.ndarray:
     # Two-byte characters from U+00C0 on hold the accented, Greek and Cyrillic letters and no space.
-    visible = _within(last, ord("!"), ord("~")) | _within(second_last, 0xC3, 0xDF)
+    visible = _within(last, "!", "~") | _within(second_last, "\xc3", "\xdf")
     cuts = visible & ((following == ord(" ")) | (following == ord("\n")))
-    letter = _within(last | 0x20, ord("a"), ord("z"))
-    return cuts | (letter & ((following == ord(".")) | (following == ord(","))))
+    # From U+00C0 to U+00FF, all but the signs of multiplication and division are letters.
+    letter = _within(last | 0x20, "a", "z") | ((second_last == 0xC3) & (last | 0x20 != 0xB7))
+    cuts |= letter & _within(following, "!", "@")
+    lone_line_feed = _within(second_last, "!", "~") & (last == ord("\n"))
+    cuts |= lone_line_feed & (_within(following, "!", "~") | (following == 0xC3))
+    return cuts
 
 
-def _within(values: np.ndarray, low: int, high: int) -> np.ndarray:
-    return (values >= low) & (values <= high)
+def _within(values: np.ndarray, low: str, high: str) -> np.ndarray:
+    return (values >= ord(low)) & (values <= ord(high))
 
 
 def has_plain_added_tokens(tokenizer: Tokenizer) -> bool:
@@ -80,7 +84,7 @@ def allows_cuts(tokenizer: Tokenizer) -> bool:
     return (
         steps in (_BYTE_STEPS, _WORD_STEPS)
         and has_plain_added_tokens(tokenizer)
-        and not any(re.search(r"[\s.,]", token["content"]) for token in spec["added_tokens"])
+        and not any(re.search(r"\s|\w[!-@]", token["content"]) for token in spec["added_tokens"])
     )
 
 

@@ -8,6 +8,7 @@ that. It is written last, and a store without it is unfinished.
 
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -28,7 +29,9 @@ _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # Byte-level vocabularies write a printable Latin-1 byte as itself, and the others from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_BYTE_LETTERS = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
+_BYTE_LETTERS = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 @dataclass(frozen=True)
@@ -59,39 +62,25 @@ class Layout:
         }
 
 
-class Encoder:
-    """Gives batches of texts the ids of the ``tokenizers`` library, and an end id after each."""
-
-    def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.tokenizer = tokenizer
-        self.end_id = end_id
-        self.cut = allows_cuts(tokenizer)
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        pieces = Pieces.of(texts, self.cut)
-        known = self._encode_pieces(pieces.distinct)
-        ids = known.take(np.insert(pieces.which, pieces.offsets[1:], len(known) - 1))
-        first_pieces = pieces.offsets + np.arange(len(pieces.offsets))
-        return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
-
-    def _encode_pieces(self, pieces: np.ndarray) -> pa.ListArray:
-        """The ids of each piece, and then the end id as one more piece."""
-        tokenize = self.tokenizer.model.tokenize
-        words_go_straight_to_model = self.cut and self.tokenizer.normalizer is None
-        ids, offsets = array("i"), array("i", [0])
-        for piece in pieces:
-            if words_go_straight_to_model and _PLAIN_WORD.fullmatch(piece):
-                letters = piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                ids.fromlist([token.id for token in tokenize(letters)])
-            else:
-                ids.fromlist(self.tokenizer.encode(piece, add_special_tokens=False).ids)
-            offsets.append(len(ids))
-        ids.append(self.end_id)
-        offsets.append(len(ids))
-        return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
+def encode(tokenizer: Tokenizer, texts: pa.Array, end_id: int, cut: bool) -> pa.ListArray:
+    """Each text's ids and then ``end_id``. ``cut`` is whether the tokenizer ``allows_cuts``."""
+    pieces = Pieces.of(texts, cut)
+    tokenize = tokenizer.model.tokenize
+    words_go_straight_to_model = cut and tokenizer.normalizer is None
+    # The ids of the distinct pieces as one ragged array, whose row 0 is the end id.
+    known, offsets = array("i", [end_id]), array("i", [0, 1])
+    for piece in pieces.distinct:
+        if words_go_straight_to_model and _PLAIN_WORD.fullmatch(piece):
+            for token in tokenize(charmap_decode(piece.encode(), "strict", _BYTE_LETTERS)[0]):
+                known.append(token.id)
+        else:
+            known.fromlist(tokenizer.encode(piece, add_special_tokens=False).ids)
+        offsets.append(len(known))
+
+    rows = np.insert(pieces.which + 1, pieces.offsets[1:], 0)
+    ids = pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(known)).take(rows)
+    first_rows = pieces.offsets + np.arange(len(pieces.offsets))
+    return pa.ListArray.from_arrays(ids.offsets.take(first_rows), ids.values)
 
 
 def write_tokens(
@@ -110,13 +99,18 @@ def write_tokens(
     an empty store. Texts are shuffled before they are tokenized, as they are smaller than ids.
     """
     ship_with_tasks()
-    encoder = Encoder(Tokenizer.from_file(tokenizer_file), end_id)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    cut = allows_cuts(tokenizer)
+    # It is as large as its file. As a broadcast it is loaded once by a worker, not by every task.
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         position = 0
         for batch in batches:
             for portion in portions(batch["text"], PORTION_BYTES):
-                ids = encoder.encode(batch["text"][portion])
+                ids = encode(shared.value, batch["text"][portion], end_id, cut)
                 offsets = position + offsets_of(ids.value_lengths().to_numpy())
                 position = offsets[-1]
                 kept = batch[portion].drop_columns("text")

@@ -16,23 +16,23 @@ from tokenizers.pre_tokenizers import ByteLevel
 from pulsemart.llm.pieces import allows_cuts
 from pulsemart.llm.queries import stored_tokens, table, token_counts, tokenizer_file
 from pulsemart.llm.token_counts import TokenCounter, count_tokens
-from pulsemart.llm.token_files import Encoder, Layout, read_token_range, read_tokens, write_tokens
+from pulsemart.llm.token_files import Layout, encode, read_token_range, read_tokens, write_tokens
 from tests.llm.corpus import ODD_DOCUMENTS, assert_carried, documents, prose
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 FRAGMENTS = [
-    *"aaé.,'s!1 \n\t\r\u00a0\u0085\u2003\u3000\u0301Σİßдª×漢😀\x00\x1c",
+    *"aaé.,'s!1 \n\t\r\u00a0\u0085\u2003\u3000\u0301Σİßдª×÷=\u0338漢😀\x00\x1c",
     *("the", " The", "  ", "'ll", "aaaa", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1)
 
 
 @cache
-def tools(name: str) -> tuple[Tokenizer, TokenCounter, Encoder]:
+def tools(name: str) -> tuple[Tokenizer, TokenCounter]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     assert allows_cuts(tokenizer)
-    return tokenizer, TokenCounter(tokenizer), Encoder(tokenizer, end_id=0)
+    return tokenizer, TokenCounter(tokenizer)
 
 
 def ids_of(text: str | None, name: str) -> list[int]:
@@ -40,13 +40,14 @@ def ids_of(text: str | None, name: str) -> list[int]:
 
 
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
-@settings(max_examples=400, deadline=None, database=None, derandomize=True)
+@settings(max_examples=700, deadline=None, database=None, derandomize=True)
 @given(TEXTS)
 def test_any_texts_get_the_librarys_tokens(name, texts):
-    _, counter, encoder = tools(name)
+    tokenizer, counter = tools(name)
     expected = [ids_of(text, name) for text in texts]
     assert counter.count(pa.array(texts)).tolist() == [len(ids) for ids in expected]
-    assert encoder.encode(pa.array(texts)).to_pylist() == [[*ids, 0] for ids in expected]
+    encoded = encode(tokenizer, pa.array(texts), end_id=0, cut=True)
+    assert encoded.to_pylist() == [[*ids, 0] for ids in expected]
 
 
 def test_an_unknown_pre_tokenizer_gets_whole_texts():
@@ -55,7 +56,7 @@ def test_an_unknown_pre_tokenizer_gets_whole_texts():
     assert not allows_cuts(tokenizer)
     texts = pa.array(["One, two.\nThree"])
     ids = tokenizer.encode(texts[0].as_py()).ids
-    assert Encoder(tokenizer, 9).encode(texts).to_pylist() == [[*ids, 9]]
+    assert encode(tokenizer, texts, end_id=9, cut=False).to_pylist() == [[*ids, 9]]
     assert TokenCounter(tokenizer).count(texts).tolist() == [len(ids)]
 
 
