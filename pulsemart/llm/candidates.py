@@ -7,7 +7,8 @@ circle, or one or two blocks of a large one. Its rows are ``leader``, ``tile``,
 ``label``, where equal labels mark sets that are known to be connected.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.operators.skew import Salting, fits_broadcast, look_up
@@ -17,6 +18,9 @@ from pulsemart.session import materialize_as_table
 BLOCK_SHINGLES = 1_000_000
 BLOCK_SETS = 500
 
+# Bounds the list that every task gets, to 8 MB.
+MAX_COMMON_SHINGLES = 1_000_000
+
 
 def circles_of(keys: DataFrame) -> DataFrame:
     """``leader``, ``node`` and ``n_shingles`` for the sets that share a ``key`` with another."""
@@ -44,22 +48,20 @@ def leader_tiles(circles: DataFrame, crowds: DataFrame) -> DataFrame:
     return members.select("leader", tile.alias("tile"), "node", F.col("node").alias("label"))
 
 
-def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """Of the ``shingles`` of each ``node``, as ``key``, enough to share one with every alike set.
+def common_shingles(sets: DataFrame) -> pa.Array:
+    """Up to ``MAX_COMMON_SHINGLES`` of the ``shingles`` that most sets have, the rarest first.
 
-    Two sets that are alike have ``percent`` of each in common, so they still share a shingle when
-    each has given up fewer than that many of its commonest (Bayardo, Ma and Srikant, 2007). Texts
-    that crowd a bucket only because they hold the same boilerplate are left without common keys.
+    They only fix the order in which sets give up shingles. Any order finds the same links, and this
+    one leaves the smallest buckets.
     """
-    size = F.size("shingles").cast("bigint").alias("n_shingles")
-    keys = sets.select("node", size, "shingles").withColumn("key", F.explode("shingles"))
-    keys = keys.drop("shingles")
-    shared = _shared(keys)
-    counted = Salting.from_counts(shared, ["key"]).join(keys, shared)
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "key"))
-    ranked = counted.withColumn("place", place.cast("bigint"))
-    rare = ranked.where(100 * F.col("place") >= percent * F.col("n_shingles"))
-    return materialize_as_table(rare.select(keys.columns))
+    counts = _shared(sets.select(F.explode("shingles").alias("key")))
+    magnitude = F.floor(F.log2("count"))
+    least, room = 64, MAX_COMMON_SHINGLES
+    for level, n_shingles in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
+        room -= n_shingles
+        least = level if room >= 0 else least
+    common = counts.where(magnitude >= least).toArrow()
+    return common.sort_by([("count", "ascending"), ("key", "ascending")])["key"].combine_chunks()
 
 
 def stray_tiles(circles: DataFrame, components: DataFrame) -> DataFrame:

@@ -93,6 +93,21 @@ class MinHash:
         shingles = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
         return pa.StructArray.from_arrays([shingles, signatures], ["shingles", "signature"])
 
+    def rare_shingles(self, sets: pa.ListArray, common: pa.Array) -> pa.Array:
+        """A part of each set, such that the parts of any two sets that are alike overlap.
+
+        Alike sets have ``percent`` of each in common, so they still share a shingle when each has
+        given up fewer than that, in the same order (Bayardo, Ma and Srikant, 2007). The ``common``
+        ones go first, from the last. Texts that only share boilerplate are left without any of it.
+        """
+        shingles = sets.flatten().to_numpy()
+        commonness = pc.index_in(shingles, common).fill_null(-1).to_numpy()
+        rare = []
+        for start, end in pairwise(offsets_of(sets.value_lengths().to_numpy()).tolist()):
+            order = start + np.lexsort((shingles[start:end], commonness[start:end]))
+            rare.append(shingles[order[: (end - start) * (100 - self.percent) // 100 + 1]])
+        return pa.array(rare, pa.list_(pa.int64()))
+
     def link(self, tile: pa.Table) -> pa.Table:
         """``LINKS`` that join the ``label`` of each profile to those of all that are like it.
 

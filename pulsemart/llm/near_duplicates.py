@@ -119,7 +119,7 @@ def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFra
 
     crowd = circles.join(broadcast_if_small(crowds), "leader", "semi").select("node")
     sets = profiles.join(broadcast_if_small(crowd), "node", "semi")
-    circles = candidates.circles_of(candidates.rare_shingles(sets, minhash.percent))
+    circles = candidates.circles_of(_rare_shingles(sets, minhash))
     tiles = candidates.stray_tiles(circles, components)
     return connected_components(components.unionByName(_links(tiles, profiles, minhash)))
 
@@ -137,6 +137,19 @@ def _profiles(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame
     return materialize_as_table(profiles.select("node", "profile.*"))
 
 
+def _rare_shingles(sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Keys that part a crowd: ``node``, ``n_shingles`` and a ``key`` for each rare shingle."""
+    common = candidates.common_shingles(sets)
+
+    @F.arrow_udf("array<bigint>")
+    def rare(batch: pa.Array) -> pa.Array:
+        return minhash.rare_shingles(batch, common)
+
+    size = F.size("shingles").cast("bigint").alias("n_shingles")
+    keys = materialize_as_table(sets.select("node", size, rare("shingles").alias("key")))
+    return keys.withColumn("key", F.explode("key"))
+
+
 def _links(tiles: DataFrame, profiles: DataFrame, minhash: MinHash) -> DataFrame:
     filled = tiles.join(profiles, "node").groupBy("leader", "tile")
     return filled.applyInArrow(lambda tile: minhash.link(tile), LINKS)

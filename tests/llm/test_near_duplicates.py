@@ -61,11 +61,15 @@ def test_no_link_is_lost_however_circles_are_cut(spark, monkeypatch, block_sets)
     assert_grouped_as_by_all_pairs(spark, hard_corpus())
 
 
-def test_shared_boilerplate_alone_leaves_no_common_key(spark):
-    sets = [(node, [*range(70), *range(1000 * node, 1000 * node + 30)]) for node in range(1, 20)]
-    sets = spark.createDataFrame([*sets, (99, sets[0][1][1:])], "node long, shingles array<long>")
-    rare = candidates.rare_shingles(sets, 80)
-    assert {row.node for row in rare.collect()} == {1, 99}
+def test_shared_boilerplate_alone_leaves_no_common_key(spark, monkeypatch):
+    sets = [[*range(70), *range(1000 * node, 1000 * node + 30)] for node in range(1, 20)]
+    sets.append(sets[0][1:])
+    frame = spark.createDataFrame([(each,) for each in sets], "shingles array<long>")
+    monkeypatch.setattr(candidates, "MAX_COMMON_SHINGLES", 80)
+    common = candidates.common_shingles(frame)
+    assert common.to_pylist() == list(range(70))
+    rare = MinHash().rare_shingles(pa.array(sets), common).to_pylist()
+    assert [(a, b) for a, b in combinations(range(20), 2) if {*rare[a]} & {*rare[b]}] == [(0, 19)]
 
 
 def test_signatures_estimate_similarity():
