@@ -2,39 +2,50 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemart.functions.clock import minute_of_day, shift, utc_date
+from pulsemart.functions.clock import day_start, minute_of_day, shift, time_steps, utc_date
 from pulsemart.functions.measures import counts
 from pulsemart.functions.numbers import ratio
 from pulsemart.operators.bands import fences
 from pulsemart.operators.metrics import all_buckets, bucketed, zero_filled
-from pulsemart.periods import WEEK, Period, midnight
+from pulsemart.periods import DAY, QUARTER_HOUR, WEEK, Period, midnight
 from pulsemart.session import materialize
 from pulsemart.sources.logs import timed_in
 
-TRAINING_WEEKS = 4
+# All history counts, but a week counts half as much as the one so many weeks after it.
+HALF_LIFE_WEEKS = 4.0
 
 # Surges and outages are cut back to this many interquartile ranges of their time of day.
 CLIP_WIDTH = 3.0
 
 
 def _timetable(feed: DataFrame, first_day: date) -> DataFrame:
-    """Views in every quarter-hour, zeros included, of ``week`` 0 and the training weeks before."""
-    start = midnight(first_day)
-    period = Period(start - TRAINING_WEEKS * WEEK, start + WEEK)
-    observed = bucketed(feed.where(timed_in(period))).groupBy("part_time").agg(*counts("views"))
-    day = utc_date("part_time")
+    """Views in every quarter-hour, zeros included, of ``week`` 0 and of the history before it.
+
+    Before the last week only days with rows are laid out, so a wrong clock adds a single day.
+    """
+    two_weeks = Period(midnight(first_day) - WEEK, midnight(first_day) + WEEK)
+    rows = bucketed(feed.where(timed_in(Period(end=two_weeks.end))))
+    observed = materialize(rows.groupBy("part_time").agg(*counts("views")))
+    day, whole_day = utc_date("part_time"), time_steps("start", shift("start", DAY - QUARTER_HOUR))
+    line = (
+        observed.select(day_start(day).alias("start"))
+        .distinct()
+        .where(Period(end=two_weeks.start).holds("start"))
+        .select(F.explode(whole_day).alias("part_time"))
+        .union(all_buckets(feed.sparkSession, two_weeks))
+    )
     return (
-        zero_filled(all_buckets(feed.sparkSession, period), observed)
+        zero_filled(line, observed)
         .withColumn("week", F.floor(F.datediff(day, F.lit(first_day)) / 7))
         .withColumns({"weekday": F.weekday(day), "time_of_day": minute_of_day("part_time")})
     )
 
 
 def _clipped_history(timetable: DataFrame) -> DataFrame:
-    """The training weeks without their extremes. Days with no views at all teach nothing."""
+    """The earlier weeks without their extremes. Days with no views at all teach nothing."""
     same_time = Window.partitionBy("time_of_day")
     q25, q75 = (F.percentile("views", q).over(same_time) for q in (0.25, 0.75))
     low, up = fences(q25, q75, F.lit(CLIP_WIDTH))
@@ -46,17 +57,34 @@ def _clipped_history(timetable: DataFrame) -> DataFrame:
     )
 
 
-def forecast_views(feed: DataFrame, first_day: date) -> DataFrame:
+def _mean(value: Column) -> Column:
+    return F.try_divide(F.sum(value * F.col("weight")), F.sum("weight"))
+
+
+def _level_and_growth(history: DataFrame) -> tuple[float | None, float]:
+    """The weighted mean of the views, and the factor from it to their linear trend in week 0."""
+    views, week = F.col("views"), F.col("week")
+    moments = history.agg(*map(_mean, (views, week, views * week, week * week))).first()
+    level, mean_week, mean_product, mean_square = moments
+    if not level or mean_square - mean_week**2 < 1e-3:
+        return level, 1.0
+    slope = (mean_product - level * mean_week) / (mean_square - mean_week**2)
+    return level, max(level - slope * mean_week, 0) / level
+
+
+def forecast_views(
+    feed: DataFrame, first_day: date, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """A ``forecast`` for the week from ``first_day``, beside its real views and last week's.
 
     The forecast is the mean for that time of day, times a factor for the weekday, times the growth
-    that the linear trend of the weeks projects. It learns from earlier times only.
+    that the linear trend of the weeks projects. It learns from all earlier times, and no others.
     """
     timetable = materialize(_timetable(feed, first_day))
-    history = materialize(_clipped_history(timetable))
-    mean = F.avg("views")
-    overall, projected = history.agg(mean, F.regr_intercept("views", "week")).first()
-    growth = max(projected, 0) / overall if overall and projected is not None else 1.0
+    weight = F.pow(2.0, F.col("week") / half_life_weeks)
+    history = materialize(_clipped_history(timetable).withColumn("weight", weight))
+    mean = _mean(F.col("views"))
+    overall, growth = _level_and_growth(history)
     by_time = history.groupBy("time_of_day").agg(mean.alias("typical"))
     by_weekday = history.groupBy("weekday").agg(ratio(mean, F.lit(overall)).alias("factor"))
 

@@ -26,6 +26,12 @@ def test_the_forecast_beats_repeating_last_week(spark, data):
     assert errors.forecast < errors.last_week_views
 
 
+def test_the_forecast_learns_from_old_weeks_and_bears_a_wrong_clock(spark):
+    old = [view(1, "2023-10-03 10:00"), view(1, "0001-01-03 12:00")]
+    week = forecast_views(logs_of(spark, old).feed, CUTOFF).where("forecast > 0")
+    assert [(moment.hour, moment.minute) for moment, *_ in rows(week)] == [(10, 0)] * 7
+
+
 def test_return_probabilities_rank_well_and_are_calibrated(spark, data):
     scored = retention.user_return_model(spark, data)
     assert_same(scored.drop("probability"), run_sql(retention_sql.RETURN_OUTCOMES, data))
