@@ -37,9 +37,18 @@ def user_sketch(user: Column | str = "user_id") -> Column:
     return F.hll_sketch_agg(user, LOG2_SKETCH_ENTRIES)
 
 
+def users_in(sketch: Column) -> Column:
+    """The number of users that a sketch estimates, whatever the order and repeats of their rows.
+
+    A sketch that was never merged estimates from the order of its updates. A merged one has only
+    its entries to go by, and those depend on the set of users alone.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def estimated_users(user: Column | str = "user_id") -> Column:
     """An aggregate: the approximate number of a group's distinct users."""
-    return F.hll_sketch_estimate(user_sketch(user))
+    return users_in(user_sketch(user))
 
 
 def service_and_app() -> Column:

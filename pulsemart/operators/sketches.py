@@ -9,6 +9,7 @@ from pulsemart.functions.measures import (
     estimated_users,
     service_and_app,
     user_sketch,
+    users_in,
 )
 from pulsemart.operators.audience import SPANS, service_user_days
 from pulsemart.operators.metrics import bucketed
@@ -41,9 +42,7 @@ def segment_sketches(logs: Logs) -> DataFrame:
 def rolling_users(sketches: DataFrame) -> DataFrame:
     """Estimated daily, weekly and monthly users from any selection of ``segment_sketches``."""
     figures = [
-        F.hll_sketch_estimate(
-            F.hll_union_agg(F.when(F.col("days_since") < span, F.col("sketch")))
-        ).alias(name)
+        users_in(F.hll_union_agg(F.when(F.col("days_since") < span, F.col("sketch")))).alias(name)
         for name, span in SPANS.items()
     ]
     return (

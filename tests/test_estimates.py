@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pulsemart.queries import audience, audience_sql, live, live_sql
 from pulsemart.sources.logs import LogPaths
 from tests.compare import rows, run_sql
-from tests.events import logs_of, message, view
+from tests.events import deliver, logs_of, message, view
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +69,12 @@ def test_quantiles_are_counts_that_occur_at_about_the_right_rank(spark, large_da
             assert value in counts
             assert np.mean(np.less(counts, value)) <= q + 0.01
             assert np.mean(np.less_equal(counts, value)) >= q - 0.01
+
+
+@pytest.mark.parametrize("query", [audience.approx_users_15m, audience.approx_weekly_users])
+def test_a_file_that_is_delivered_again_changes_no_estimate(spark, tmp_path, query):
+    crowd, estimates = [view(user, "10:00") for user in range(20_000)], []
+    for _ in range(2):
+        deliver(tmp_path, crowd)
+        estimates.append(rows(query(spark, str(tmp_path)).drop("events")))
+    assert estimates[0] == estimates[1]
