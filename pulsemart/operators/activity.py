@@ -15,8 +15,10 @@ from pulsemart.functions.frames import stack
 from pulsemart.functions.labels import age_group
 from pulsemart.functions.measures import counts, sums
 from pulsemart.operators.messaging import user_messages
+from pulsemart.operators.skew import fits_broadcast
 from pulsemart.periods import Period, before, date_literal
 from pulsemart.schemas import MART_MEASURES
+from pulsemart.session import materialize_as_table
 from pulsemart.sources.logs import Logs, addressed, attributed
 
 PROFILE = ("gender", "age", "os")
@@ -88,23 +90,48 @@ def user_activity(logs: Logs) -> DataFrame:
     return _summed(contributions(logs))
 
 
+def _of_silent_receivers(history: Logs, days: Logs) -> Logs:
+    """The ``history`` of those who received a message on one of the ``days`` and did nothing on it.
+
+    Nobody else needs an earlier profile. If they are too many to broadcast, all history is kept,
+    because summing it before a shuffle is then cheaper than joining it.
+    """
+    rows = counted(days)
+    receivers = rows.messages.select("event_date", F.col("receiver_id").alias("user_id"))
+    silent = materialize_as_table(
+        stack(rows.events().select("event_date", "user_id", F.lit(True).alias("acted")), receivers)
+        .groupBy("event_date", "user_id")
+        .agg(F.max("acted").alias("acted"))
+        .where(F.col("acted").isNull())
+        .select("user_id")
+    )
+    if not fits_broadcast(silent):
+        return history
+    return history.each(lambda log: log.join(F.broadcast(silent), "user_id", "semi"))
+
+
 def activity_during(logs: Logs, period: Period, sightings: DataFrame | None = None) -> DataFrame:
     """The ``contributions`` of a span of whole days.
 
-    The logs' earlier days are searched for profiles, unless their ``sightings`` are given.
+    The logs' earlier days are searched for the profiles that are needed, unless their
+    ``sightings`` are given.
     """
+    days = logs.during(period)
     if sightings is None and period.start:
-        sightings = profile_sightings(logs.during(before(period.first_day)))
-    return contributions(logs.during(period), sightings)
+        history = logs.during(before(period.first_day))
+        sightings = profile_sightings(_of_silent_receivers(history, days))
+    return contributions(days, sightings)
 
 
-def activity_on(logs: Logs, days: Collection[date]) -> DataFrame:
-    """The ``contributions`` of one or more scattered ``days``."""
+def activity_on(logs: Logs, days: Collection[date], earlier: DataFrame | None = None) -> DataFrame:
+    """The ``contributions`` of scattered ``days``, given any sightings from ``earlier`` days."""
     day, first, last = F.col("event_date"), min(days), max(days)
     wanted = day.isin(*map(date_literal, days))
+    rows = logs.during(Period.of_days(first, last)).where(wanted)
+    others = logs.during(Period.of_days(None if earlier is None else first, last)).where(~wanted)
     unless_before_all = F.when(day > date_literal(first), day).alias("event_date")
-    sightings = profile_sightings(logs.during(before(last)).where(~wanted), unless_before_all)
-    return contributions(logs.during(Period.of_days(first, last)).where(wanted), sightings)
+    sightings = profile_sightings(_of_silent_receivers(others, rows), unless_before_all)
+    return contributions(rows, sightings if earlier is None else stack(sightings, earlier))
 
 
 def user_feed(feed: DataFrame) -> DataFrame:

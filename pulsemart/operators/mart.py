@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.labels import AGE_GROUPS, gender_label, or_unknown
-from pulsemart.functions.measures import counts, sums
-from pulsemart.operators.activity import counted
+from pulsemart.functions.measures import sums
+from pulsemart.operators.activity import contributions
 from pulsemart.schemas import MART_KEY, MART_MEASURES
 from pulsemart.sources.logs import Logs
 
@@ -65,30 +65,32 @@ def fullest_loads(mart: DataFrame) -> DataFrame:
 
 
 def reconcile(mart: DataFrame, logs: Logs) -> DataFrame:
-    """Each logged day's totals beside the mart's, with a ``status`` that says what to do about it.
+    """For each logged day, how the mart's slices differ from those that the logs give now.
 
-    A day that is ``missing``, ``incomplete`` (a dimension is absent) or ``stale`` (the totals
-    differ) needs a backfill. One that is only ``repeated`` needs a repair. The rest are ``sound``.
+    Its ``status`` says what to do. A day that is ``missing``, ``incomplete`` (a slice is absent) or
+    ``stale`` (a slice is extra, or wrong in any measure) needs a backfill. One that is only
+    ``repeated`` needs a repair. The rest are ``sound``.
     """
-    totals = {"views": "views", "likes": "likes", "messages": "messages_sent"}
-    logged = counted(logs).events().groupBy("event_date").agg(*counts(*totals))
-    by_os = [
-        F.sum(F.when(F.col("dimension") == "os", F.col(measure))).alias(f"mart_{name}")
-        for name, measure in totals.items()
-    ]
-    present = F.array(*[F.bool_or(F.col("dimension") == name) for name in DIMENSIONS])
-    stored = (
-        fullest_loads(mart)
-        .groupBy("event_date")
-        .agg(*by_os, F.max("copies").alias("loads"), F.array_min(present).alias("complete"))
-    )
-    differs = F.array(*totals) != F.array(*[f"mart_{name}" for name in totals])
+    figures = F.array(*MART_MEASURES)
+    logged = slice_activity(contributions(logs)).select(*MART_KEY, figures.alias("logged"))
+    stored = fullest_loads(mart).select(*MART_KEY, figures.alias("stored"), "copies")
     status = (
         F.when(F.col("loads") == 0, "missing")
-        .when(~F.col("complete"), "incomplete")
-        .when(differs, "stale")
+        .when(F.col("missing_slices") > 0, "incomplete")
+        .when(F.col("extra_slices") + F.col("wrong_slices") > 0, "stale")
         .when(F.col("loads") > 1, "repeated")
         .otherwise("sound")
     )
-    compared = logged.join(stored, "event_date", "left").fillna({"loads": 0})
-    return compared.withColumn("status", status).drop("complete")
+    return (
+        logged.join(stored, list(MART_KEY), "full")
+        .groupBy("event_date")
+        .agg(
+            F.count("logged").alias("slices"),
+            F.count_if(F.isnull("stored")).alias("missing_slices"),
+            F.count_if(F.isnull("logged")).alias("extra_slices"),
+            F.count_if(F.col("logged") != F.col("stored")).alias("wrong_slices"),
+            F.zeroifnull(F.max("copies")).alias("loads"),
+        )
+        .where(F.col("slices") > 0)
+        .withColumn("status", status)
+    )

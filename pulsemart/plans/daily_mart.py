@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsemart.operators import activity
 from pulsemart.operators.mart import fullest_loads, reconcile, slice_activity
 from pulsemart.periods import Period, yesterday
-from pulsemart.plans.profile_snapshots import advance_snapshot
+from pulsemart.plans.profile_snapshots import advance_snapshot, sightings_before
 from pulsemart.schemas import MART
 from pulsemart.session import materialize
 from pulsemart.sinks.table import Table
@@ -23,6 +23,10 @@ def open_mart(spark: SparkSession, path: str) -> Table:
     return mart
 
 
+def _profiles(mart_path: str, profiles_path: str | None) -> str:
+    return profiles_path or f"{mart_path}/_state/profiles"
+
+
 def load_day(
     spark: SparkSession,
     logs: LogSource,
@@ -32,11 +36,11 @@ def load_day(
 ) -> DataFrame:
     """Load the day before ``run_date`` in place of any earlier load of it, and return its rows.
 
-    Receivers are described by their latest own row, however old. With a ``profiles_path`` the job
-    keeps a snapshot of those rows there, and so reads all history on its first run only.
+    Receivers are described by their latest own row, however old. The job keeps snapshots of those
+    rows, inside the mart or at ``profiles_path``, and so reads all history on its first run only.
     """
     day, rows = yesterday(run_date), logs.read(spark)
-    known = advance_snapshot(rows, profiles_path, day.first_day) if profiles_path else None
+    known = advance_snapshot(rows, _profiles(mart_path, profiles_path), day.first_day)
     mart = open_mart(spark, mart_path)
     mart.replace_partitions(slice_activity(activity.activity_during(rows, day, known)))
     return mart.read().where(day.touches("event_date"))
@@ -70,20 +74,28 @@ def backfill(
 
 
 def refresh_late_days(
-    spark: SparkSession, logs: LogSource, mart_path: str, loaded_since: datetime
+    spark: SparkSession,
+    logs: LogSource,
+    mart_path: str,
+    loaded_since: datetime,
+    profiles_path: str | None = None,
 ) -> DataFrame:
-    """Rebuild each day that has had a row arrive since ``loaded_since``. Returns the whole mart."""
+    """Rebuild each day that has had a row arrive since ``loaded_since``. Returns the whole mart.
+
+    The snapshots of ``load_day`` stand in for the history before those days.
+    """
     rows = logs.read(spark)
     arrivals = activity.counted(rows.where(Period(start=loaded_since).holds("loaded_at"))).events()
     days = [day for (day,) in arrivals.select("event_date").distinct().collect()]
     mart = open_mart(spark, mart_path)
     if days:
-        mart.replace_partitions(slice_activity(activity.activity_on(rows, days)))
+        earlier = sightings_before(rows, _profiles(mart_path, profiles_path), min(days))
+        mart.replace_partitions(slice_activity(activity.activity_on(rows, days, earlier)))
     return mart.read()
 
 
 def faulty_days(spark: SparkSession, logs: LogSource, mart_path: str) -> DataFrame:
-    """The logged days that the mart lacks, repeats or has other totals for, in date order."""
+    """The logged days that the mart lacks, repeats or has other figures for, in date order."""
     days = reconcile(open_mart(spark, mart_path).read(), logs.read(spark))
     return days.where(F.col("status") != "sound").orderBy("event_date")
 

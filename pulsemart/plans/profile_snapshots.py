@@ -33,16 +33,31 @@ def _on_top_of(snapshots: Table, day: date | None, logs: Logs) -> DataFrame:
     return stored.unionByName(profile_sightings(logs.where(~_covered(day))))
 
 
+def _snapshots(logs: Logs, path: str) -> Table:
+    return Table(logs.feed.sparkSession, path, SNAPSHOTS, ("snapshot_date",), Shuffle.NONE)
+
+
+def _newest(snapshots: Table, up_to: date) -> date | None:
+    days = map(date.fromisoformat, snapshots.partition_values())
+    return max((day for day in days if day <= up_to), default=None)
+
+
+def sightings_before(logs: Logs, path: str, day: date) -> DataFrame | None:
+    """All sightings before ``day``, from the nearest snapshot. ``None`` if none is that old."""
+    snapshots = _snapshots(logs, path)
+    nearest = _newest(snapshots, day)
+    return _on_top_of(snapshots, nearest, logs.during(before(day))) if nearest else None
+
+
 def advance_snapshot(logs: Logs, path: str, day: date) -> DataFrame:
     """Store the snapshot of a past ``day``, built on the last one, and return all sightings so far.
 
     The result holds the latest profile of everyone who acted before ``day``. Only the newest
     snapshot is needed for the next run, so the storage's own expiry rule may take the older ones.
     """
-    snapshots = Table(logs.feed.sparkSession, path, SNAPSHOTS, ("snapshot_date",), Shuffle.NONE)
-    stored_days = [date.fromisoformat(name) for name in snapshots.partition_values()]
-    if day not in stored_days:
-        previous = max((stored for stored in stored_days if stored < day), default=None)
+    snapshots = _snapshots(logs, path)
+    previous = _newest(snapshots, day)
+    if previous != day:
         snapshots.replace_partitions(
             _on_top_of(snapshots, previous, logs.where(_covered(day)))
             .groupBy("user_id")

@@ -128,26 +128,21 @@ QUALIFY row_number() OVER (
 """
 
 RECONCILIATION = f"""
-WITH {LOGS},
-logged AS (
-    SELECT event_date, {VIEWS} AS views, {LIKES} AS likes, count(receiver_id) AS messages
-    FROM (SELECT * FROM feed UNION ALL SELECT * FROM delivered) GROUP BY ALL
-),
-kept AS (
-    SELECT event_date, sum(views) FILTER (dimension = 'os') AS mart_views,
-           sum(likes) FILTER (dimension = 'os') AS mart_likes,
-           sum(messages_sent) FILTER (dimension = 'os') AS mart_messages, max(copies) AS copies,
-           list_has_all(list(dimension), ['gender', 'age', 'os']) AS complete
-    FROM ({REPAIRED_MART}) GROUP BY ALL
+WITH compared AS (
+    SELECT event_date, count(l.views) AS slices, count(*) - count(copies) AS missing_slices,
+           count(*) - count(l.views) AS extra_slices,
+           count(*) FILTER ({" OR ".join(f"l.{m} <> s.{m}" for m in _MEASURES)}) AS wrong_slices,
+           coalesce(max(copies), 0) AS loads
+    FROM ({MART_ALL_DAYS}) l FULL JOIN ({REPAIRED_MART}) s
+        USING (event_date, dimension, dimension_value)
+    GROUP BY ALL
 )
-SELECT * EXCLUDE (copies, complete), coalesce(copies, 0) AS loads,
-       CASE WHEN copies IS NULL THEN 'missing'
-            WHEN NOT complete THEN 'incomplete'
-            WHEN views <> mart_views OR likes <> mart_likes OR messages <> mart_messages
-                THEN 'stale'
-            WHEN copies > 1 THEN 'repeated'
-            ELSE 'sound' END AS status
-FROM logged LEFT JOIN kept USING (event_date)
+SELECT *, CASE WHEN loads = 0 THEN 'missing'
+               WHEN missing_slices > 0 THEN 'incomplete'
+               WHEN extra_slices > 0 OR wrong_slices > 0 THEN 'stale'
+               WHEN loads > 1 THEN 'repeated'
+               ELSE 'sound' END AS status
+FROM compared WHERE slices > 0
 """
 
 FEED_CUBE = f"""

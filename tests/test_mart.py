@@ -3,7 +3,7 @@
 from pathlib import Path
 
 from pulsemart.operators import activity
-from pulsemart.operators.mart import slice_activity
+from pulsemart.operators.mart import reconcile, slice_activity
 from pulsemart.periods import yesterday
 from pulsemart.plans import daily_mart
 from pulsemart.queries import inputs
@@ -156,3 +156,30 @@ def test_checking_the_mart_names_what_is_wrong_with_each_day(spark, tmp_path):
     faults = daily_mart.faulty_days(spark, logs, path).collect()
     assert [day.event_date.day for day in faults] == [2, 3, 4, 5]
     assert [day.status for day in faults] == ["repeated", "stale", "incomplete", "missing"]
+
+
+def test_reconciling_compares_every_slice_and_every_measure(spark):
+    logs = logs_of(spark, [view(1, f"2024-01-0{day}") for day in range(1, 10)])
+    stored = [(january(8), "os", "Web", *map(float, NOTHING))]
+    for day, dimension, value, *figures in rows(slice_activity(activity.contributions(logs))):
+        if dimension == "gender" and day.day <= 6:
+            figures[day.day - 1] += 1
+        if (day.day, value) != (7, "55+"):
+            stored.append((day, dimension, value, *figures))
+    found = rows(reconcile(frame(spark, stored, MART), logs).drop("slices", "loads"))
+    assert [day[1:] for day in found] == [
+        *[(0, 0, 1, "stale")] * 6,
+        (1, 0, 0, "incomplete"),
+        (0, 1, 0, "stale"),
+        (0, 0, 0, "sound"),
+    ]
+
+
+def test_by_default_later_loads_and_refreshes_need_no_old_files(spark, tmp_path):
+    mart, old = f"{tmp_path}/mart", [view(2, "2024-01-01", os="remembered")]
+    daily_mart.load_day(spark, deliver(tmp_path / "old", old), mart, january(6))
+    sent = [message(1, 2, "12:00"), message(1, 2, "2024-01-06", loaded_at="2024-01-09")]
+    recent = deliver(tmp_path / "recent", sent)
+    daily_mart.load_day(spark, recent, mart, RUN_DATE)
+    refreshed = daily_mart.refresh_late_days(spark, recent, mart, at("2024-01-09"))
+    assert received_by_os(refreshed) == [(january(6), "remembered"), (YESTERDAY, "remembered")]
