@@ -79,8 +79,21 @@ RECEIPTS = declare(
     chat=STRING,
     sent_at=TIMESTAMP,
 )
+CHART_POINTS = declare(
+    chart_key=STRING,
+    position=INT,
+    **dict.fromkeys(("title", "x_label", "y_label", "legend"), STRING),
+    x=TIMESTAMP,
+    y=DOUBLE,
+)
 BAND_CANDIDATES = declare(candidate_id=BIGINT, metric=STRING, a=DOUBLE, n=INT)
 
+_NARROWER = {
+    INT: ("tinyint", "smallint"),
+    BIGINT: ("tinyint", "smallint", "int"),
+    DOUBLE: ("tinyint", "smallint", "int", "float"),
+}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it under another type."""
@@ -100,3 +113,16 @@ def require_schema(rows: DataFrame, declared: StructType, table: str) -> None:
     ]
     if faults:
         raise SchemaMismatch(f"{table}: {'; '.join(faults)}")
+
+
+def widened(rows: DataFrame, declared: StructType, table: str) -> DataFrame:
+    """The declared columns of ``rows``, which may have them in types that widen without loss."""
+    found = dict(rows.dtypes)
+    casts = {
+        field.name: rows[field.name].cast(field.dataType)
+        for field in declared
+        if found.get(field.name) in _NARROWER.get(field.dataType, ())
+    }
+    rows = rows.withColumns(casts)
+    require_schema(rows, declared, table)
+    return rows.select(*declared.names)

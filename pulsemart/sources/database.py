@@ -3,13 +3,14 @@
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsemart.periods import Period, as_utc
-from pulsemart.schemas import FEED_EVENT, MESSAGE_EVENT, require_schema
+from pulsemart.schemas import FEED_EVENT, MESSAGE_EVENT, widened
 from pulsemart.sources.logs import LogSource, with_event_date
 
 SETTING_PREFIX = "spark.pulsemart.jdbc."
@@ -22,30 +23,33 @@ class DatabaseNotConfigured(LookupError):
     """Neither the session nor the environment names a database."""
 
 
+def setting(spark: SparkSession, name: str) -> str | None:
+    """``spark.pulsemart.jdbc.<name>`` from the session, or else ``PULSEMART_JDBC_<NAME>``."""
+    in_session = spark.conf.get(SETTING_PREFIX + name, None)
+    return in_session or os.environ.get(VARIABLE_PREFIX + name.upper())
+
+
 @dataclass(frozen=True)
 class Database:
-    """The address of a database, its credentials, and how many connections it may be sent."""
+    """The address of a database, its credentials, and how many connections it may be sent.
+
+    ``table_options`` end each CREATE TABLE, and can name an engine and a sort key.
+    """
 
     url: str = field(repr=False)
     credentials: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = DEFAULT_CONNECTIONS
+    table_options: str = ""
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database":
-        """Take ``url``, ``user``, ``password`` and ``connections`` from the settings.
-
-        Each is looked up as ``spark.pulsemart.jdbc.<name>`` in the session, and then as
-        ``PULSEMART_JDBC_<NAME>`` in the environment.
-        """
-
-        def setting(name: str) -> str | None:
-            in_session = spark.conf.get(SETTING_PREFIX + name, None)
-            return in_session or os.environ.get(VARIABLE_PREFIX + name.upper())
-
-        if not setting("url"):
+        """Take the ``setting`` of url, user, password, connections and table_options."""
+        find = partial(setting, spark)
+        if not find("url"):
             raise DatabaseNotConfigured(f"set {SETTING_PREFIX}url or {VARIABLE_PREFIX}URL")
-        credentials = {name: setting(name) for name in ("user", "password") if setting(name)}
-        return cls(setting("url"), credentials, int(setting("connections") or DEFAULT_CONNECTIONS))
+        credentials = {name: find(name) for name in ("user", "password") if find(name)}
+        connections = int(find("connections") or DEFAULT_CONNECTIONS)
+        return cls(find("url"), credentials, connections, find("table_options") or "")
 
     def options(self, table: str) -> dict[str, str]:
         """Options for Spark's JDBC source that name ``table`` in this database."""
@@ -70,13 +74,12 @@ def read_in_ranges(
     The connections take equal ranges of ``column`` between ``bounds``, by default its least and
     greatest value. Bounds only share out the work: rows beyond them, and nulls, are read too.
     """
-    whole = _reader(spark, database, table).load()
-    require_schema(whole, schema, table)
+    whole = widened(_reader(spark, database, table).load(), schema, table)
     lowest, highest = bounds or _extent(spark, database, table, column)
     if lowest is None:
-        return whole.select(*schema.names)
+        return whole
     ranges = {"partitionColumn": column, "lowerBound": str(lowest), "upperBound": str(highest)}
-    return _reader(spark, database, table).options(**ranges).load().select(*schema.names)
+    return widened(_reader(spark, database, table).options(**ranges).load(), schema, table)
 
 
 def quoted(spark: SparkSession, database: Database, column: str) -> str:
@@ -108,6 +111,9 @@ def extract_log(
 class DatabaseLogs(LogSource):
     """The two logs as tables, views or ``(SELECT ...) alias`` in the database of the settings.
 
+    The settings ``feed_table`` and ``messages_table`` override the names. A subquery can rename
+    columns, and narrower integer types are widened. Connections share the work by time.
+
     Such logs don't say when a row arrived, so every row counts as arriving when it is read.
     """
 
@@ -115,12 +121,12 @@ class DatabaseLogs(LogSource):
     messages: str = "message_actions"
 
     def read_feed(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self.feed, FEED_EVENT)
+        return self._read(spark, setting(spark, "feed_table") or self.feed, FEED_EVENT)
 
     def read_messages(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self.messages, MESSAGE_EVENT)
+        return self._read(spark, setting(spark, "messages_table") or self.messages, MESSAGE_EVENT)
 
     @staticmethod
     def _read(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        log = read_in_ranges(spark, Database.from_settings(spark), table, schema, "user_id")
+        log = read_in_ranges(spark, Database.from_settings(spark), table, schema, "time")
         return with_event_date(log.withColumn("loaded_at", F.current_timestamp()))

@@ -1,8 +1,10 @@
 """JDBC round trips, against the Derby that Spark ships, embedded and in memory."""
 
 import uuid
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulsemart.operators.activity import user_feed
 from pulsemart.periods import yesterday
@@ -10,12 +12,12 @@ from pulsemart.plans import morning, warehouse
 from pulsemart.queries import inputs
 from pulsemart.queries.mart_sql import MART_YESTERDAY
 from pulsemart.queries.retention_sql import RETENTION_MATRIX
-from pulsemart.schemas import SchemaMismatch
+from pulsemart.schemas import MART, SchemaMismatch
 from pulsemart.sinks import database as sink
 from pulsemart.sources.database import Database, DatabaseLogs, DatabaseNotConfigured
 from pulsemart.sources.logs import timed_in
-from tests.compare import assert_same, run_sql
-from tests.events import RUN_DATE
+from tests.compare import assert_same, rows, run_sql
+from tests.events import RUN_DATE, frame, january, logs_of, message
 from tests.failures import stopped_at
 
 
@@ -83,3 +85,28 @@ def test_tasks_that_commit_twice_double_no_row(spark, odd, database, monkeypatch
     history = inputs.mart_history(spark, odd)
     warehouse.publish_mart(history, database, "mart")
     assert_same(warehouse.read_mart(spark, database, "mart"), history)
+
+
+def test_a_day_that_is_published_again_stays_once_with_its_long_label(spark, database):
+    days = [(january(day), "os", "я" * 10_000, *[1.0] * 6) for day in (7, 8)]
+    for load in (days, days[1:]):
+        warehouse.publish_mart(frame(spark, load, MART), database, "mart", replace_days=True)
+    assert rows(warehouse.read_mart(spark, database, "mart")) == days
+
+
+def test_table_options_reach_the_database(spark, database):
+    with_engine = replace(database, table_options="ENGINE = unknown")
+    with pytest.raises(Exception, match="ENGINE"):
+        warehouse.publish_mart(frame(spark, [], MART), with_engine, "mart")
+
+
+def test_a_log_of_another_shape_is_read_in_even_ranges_of_time(spark, database, monkeypatch):
+    sent = logs_of(spark, [message(0, 2, f"{hour:02}:00") for hour in range(24)]).messages
+    narrow = sent.withColumns({"age": sent.age.cast("short"), "user_id": sent.user_id.cast("int")})
+    sink.append_rows(narrow.withColumnRenamed("receiver_id", "addressee"), database, "letters")
+    monkeypatch.setenv("PULSEMART_JDBC_URL", database.url)
+    renamed = '(SELECT letters.*, "addressee" AS "receiver_id" FROM letters) renamed'
+    monkeypatch.setenv("PULSEMART_JDBC_MESSAGES_TABLE", renamed)
+    read = DatabaseLogs().read_messages(spark)
+    assert_same(read.drop("loaded_at"), sent.drop("loaded_at"))
+    assert read.select(F.spark_partition_id()).distinct().count() >= 6
