@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from pulsemart.functions.clock import utc_date
+from pulsemart import storage
 from pulsemart.operators.quality import collapse_redeliveries, missing_events
 from pulsemart.schemas import BIGINT, DATE, FEED, FEED_EVENT, FEED_LOG, MESSAGE_LOG, extended
 from pulsemart.session import materialize
 from pulsemart.sinks.table import Shuffle, Table
+from pulsemart.sources.arrivals import Arrivals
 from pulsemart.sources.dumps import check_lines, faulty_lines, sound_events
 from pulsemart.sources.logs import LogPaths, Logs, LogSource, with_event_date
 
@@ -17,26 +18,54 @@ def _by_day(spark: SparkSession, path: str, schema: StructType, **extra: DataTyp
     return Table(spark, path, extended(schema, **extra, event_date=DATE), shuffle=Shuffle.BALANCE)
 
 
-def land_log(log: DataFrame, schema: StructType, path: str) -> DataFrame:
-    """Store a whole log with a folder for each event day, and return it as stored.
+def land_log(log: DataFrame, schema: StructType, path: str) -> None:
+    """Store a whole log with a folder for each event day, in place of what those days held.
 
-    Rows without a time get a folder of their own. Landing the log again leaves the same rows.
-    A log's files are usually in order of arrival, so only the few rows that arrived on another day
-    than their own are shuffled. Any other order gives the same rows in more files.
+    Rows without a time get a folder of their own.
     """
-    same_day = F.col("event_date").eqNullSafe(utc_date("loaded_at"))
-    table = _by_day(log.sparkSession, path, schema)
-    table.replace_partitions(log.where(~same_day), grouped=log.where(same_day))
-    return table.read()
+    _by_day(log.sparkSession, path, schema).replace_partitions(log)
 
 
 def land_logs(spark: SparkSession, source: LogSource, target: LogPaths) -> Logs:
-    """Store both logs by event day, so that a job that reads ``target`` opens only its own days."""
+    """Store both logs by event day, so that a job that reads ``target`` opens only its own days.
+
+    Only the source's new files are read, and their rows are added in new files. So repairs of the
+    landed logs stay, and a stream over them sees each row once. A database has no files to tell
+    apart, and its days are landed anew. Returns the logs as stored.
+    """
     logs = source.read(spark)
-    return Logs(
-        land_log(logs.feed, FEED_LOG, target.feed),
-        land_log(logs.messages, MESSAGE_LOG, target.messages),
-    )
+    if isinstance(source, LogPaths):
+        _land_new_files(spark, logs, target)
+    else:
+        land_log(logs.feed, FEED_LOG, target.feed)
+        land_log(logs.messages, MESSAGE_LOG, target.messages)
+    return target.read(spark)
+
+
+def _land_new_files(spark: SparkSession, logs: Logs, target: LogPaths) -> None:
+    """Stage the new rows out of sight, record their files, and only then move them into place."""
+    arrivals = Arrivals(spark, f"{target.feed}/_arrivals")
+    storage.make_folder(spark, target.feed)
+    storage.make_folder(spark, target.messages)
+    for last in arrivals.increments()[-1:]:
+        _publish(spark, target, last)
+    name, files = arrivals.next_name(), arrivals.unread(logs)
+    if any(files.values()):
+        new = arrivals.read(files)
+        for log, path in ((new.feed, target.feed), (new.messages, target.messages)):
+            # A file of arrivals holds few days, so each task writes its own without a shuffle.
+            log.write.partitionBy("event_date").parquet(f"{path}/_staged/{name}")
+        arrivals.record(name, files)
+        _publish(spark, target, name)
+
+
+def _publish(spark: SparkSession, target: LogPaths, increment: str) -> None:
+    for path in (target.feed, target.messages):
+        staged = f"{path}/_staged/{increment}"
+        days = (name for name in storage.names_in(spark, staged) if name.startswith("event_date="))
+        for day in days:
+            for file in storage.names_in(spark, f"{staged}/{day}"):
+                storage.move(spark, f"{staged}/{day}/{file}", f"{path}/{day}/{file}")
 
 
 def store_clean_feed(feed: DataFrame, path: str) -> DataFrame:

@@ -35,6 +35,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a finished file its place, in a folder that is made if need be."""
+    (system, location), (_, new_location) = _locate(spark, path), _locate(spark, target)
+    system.mkdirs(new_location.getParent())
+    if not system.rename(location, new_location):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file, which is empty if the file is missing."""
     system, location = _locate(spark, path)

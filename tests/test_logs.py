@@ -5,12 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from pulsemart import storage
 from pulsemart.plans import landing
 from pulsemart.schemas import DUMP_LINES, FEED, FEED_LOG, SchemaMismatch
 from pulsemart.sources.dumps import check_lines, sound_events
 from pulsemart.sources.logs import LogPaths
 from tests.compare import assert_same, rows
-from tests.events import arrow_table, at, frame, logs_of, view
+from tests.events import arrow_table, at, deliver, frame, logs_of, view
+from tests.failures import stopped_at
 from tests.odd_data import dump_line
 
 
@@ -49,6 +51,21 @@ def test_landing_twice_keeps_every_row_once(spark, odd, tmp_path):
     assert_same(target.read(spark).events(), source.read(spark).events())
 
 
+def test_landing_again_keeps_repairs_and_old_files_even_after_a_stop(spark, tmp_path):
+    target = LogPaths.under(f"{tmp_path}/landed")
+    landing.land_logs(spark, deliver(tmp_path, [view(1, "10:00")]), target)
+    landing.merge_dumps(feed_dump(spark, [dump_line(view(2, "10:00"))[1]]), target.feed)
+    old_files = set(target.read_feed(spark).inputFiles())
+
+    source = deliver(tmp_path, [view(3, "09:00"), view(4, "2024-01-02")])
+    for call in (1, 3):
+        with stopped_at(storage, "move", call):
+            landing.land_logs(spark, source, target)
+    feed = landing.land_logs(spark, source, target).feed
+    assert rows(feed.select("user_id")) == [(1,), (2,), (3,), (4,)]
+    assert old_files < set(feed.inputFiles())
+
+
 def test_each_kind_of_damage_gets_its_reason(spark):
     def line(user="1", time="2024-01-08 10:00:00", age="30"):
         return "\t".join([user, time, "view", "1", age, "iOS", "ads"])
