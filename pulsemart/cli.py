@@ -46,8 +46,8 @@ _OPTIONS = {
     "out": {"help": "folder for the results"},
     "outbox": {"help": "folder of the outbox"},
     "receipts": {"help": "table of the notices that were delivered"},
-    "profiles": {"help": "folder for profile snapshots, which save rereading history"},
-    "first_seen": {"help": "folder for users' first days, which save rereading history"},
+    "profiles": {"help": "folder for profile snapshots; inside the mart by default"},
+    "first_seen": {"help": "folder for users' first days; under the results by default"},
     "table": {"help": "name of the table in the database or catalog"},
     "chat": {"help": "chat to which notices are addressed"},
     "link": {"help": "dashboard that alerts point to"},

@@ -44,7 +44,7 @@ LIVE_TABLES = {
 
 
 def land_logs(spark: SparkSession, logs: LogSource, out: str) -> DataFrame:
-    """Store both logs by event day."""
+    """Store the new files of both logs by event day."""
     return inventory(landing.land_logs(spark, logs, LogPaths.under(out)))
 
 
@@ -116,10 +116,14 @@ def backfill_mart(
 
 
 def refresh_mart(
-    spark: SparkSession, logs: LogSource, mart: str, loaded_since: datetime
+    spark: SparkSession,
+    logs: LogSource,
+    mart: str,
+    loaded_since: datetime,
+    profiles: str | None = None,
 ) -> DataFrame:
     """Rebuild the mart's days that rows have arrived for."""
-    return daily_mart.refresh_late_days(spark, logs, mart, loaded_since)
+    return daily_mart.refresh_late_days(spark, logs, mart, loaded_since, profiles)
 
 
 def check_mart(spark: SparkSession, logs: LogSource, mart: str) -> DataFrame:
@@ -133,9 +137,9 @@ def repair_mart(spark: SparkSession, mart: str) -> DataFrame:
 
 
 def publish_mart(spark: SparkSession, mart: str, table: str, run_date: date) -> DataFrame:
-    """Append yesterday's mart rows to a table in a SQL database."""
+    """Put yesterday's mart rows in a SQL database's table, in place of any that it has."""
     rows = daily_mart.open_mart(spark, mart).read().where(yesterday(run_date).touches("event_date"))
-    warehouse.publish_mart(rows, Database.from_settings(spark), table)
+    warehouse.publish_mart(rows, Database.from_settings(spark), table, replace_days=True)
     return rows
 
 
@@ -199,12 +203,10 @@ def stream_alerts(
     link: str,
     bands: Sequence[tuple[str, Band]] = (),
     every: str | None = None,
-    max_files: int | None = None,
     slack: timedelta = timedelta(0),
 ) -> DataFrame:
     """Judge each quarter-hour as it closes on the live logs and queue its alerts."""
-    logs = live_logs.stream(spark, max_files)
-    buckets = metrics.closed_buckets(logs, slack, in_step=not max_files)
+    buckets = metrics.closed_buckets(spark, live_logs, slack)
     settings, target = BANDS | dict(bands), Outbox(outbox, chat)
     return keep_verdicts(buckets, out, target, link, every, settings).result()
 
@@ -237,6 +239,13 @@ def queue_missed_alerts(
     return alerts.queue_unsent(logs.read(spark), sent, Outbox(outbox, chat), link)
 
 
+def chart_past_alerts(
+    spark: SparkSession, logs: LogSource, out: str, outbox: str, chat: str, link: str
+) -> DataFrame:
+    """Queue the alert of every past poll, each with its chart."""
+    return alerts.queue_history(logs.read(spark), out, Outbox(outbox, chat), link)
+
+
 def list_pending(spark: SparkSession, outbox: str, chat: str, receipts: str) -> DataFrame:
     """List a chat's queued notices that have no receipt yet."""
     return Outbox(outbox, chat).pending(read_table(spark, receipts, RECEIPTS))
@@ -259,6 +268,7 @@ COMMANDS: Sequence[Callable[..., DataFrame]] = (
     stream_alerts,
     queue_missed_summaries,
     queue_missed_alerts,
+    chart_past_alerts,
     list_pending,
     load_mart,
     backfill_mart,

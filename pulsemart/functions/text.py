@@ -23,9 +23,40 @@ ALERT = (
     "{link}"
 )
 
+# Each report's charts in sending order, with their titles and the labels of their y axes.
+FEED_CAPTIONS = {
+    "dau": ("Активные пользователи за неделю", "DAU"),
+    "views_and_likes": ("Просмотры и лайки за неделю", "Actions"),
+    "ctr": ("CTR за неделю", "CTR"),
+}
+APP_CAPTIONS = {
+    "dau_by_service": ("DAU ленты и сообщений", "DAU"),
+    "shared_audience": ("DAU среди пользователей обоих сервисов", "DAU"),
+    "views_and_likes": ("Лента: просмотры и лайки", "события"),
+    "ctr": ("Лента: CTR", "CTR"),
+    "events_per_user": ("Лента: событий на пользователя", "события"),
+    "messages_per_user": ("Сообщений на пользователя", "сообщения"),
+    "receivers_per_user": ("Получателей на отправителя", "получатели"),
+    "event_share_by_os": ("Лента: доли ОС", "доля событий"),
+    "dau_by_os": ("Лента: DAU по ОС", "DAU"),
+    "ctr_by_os": ("Лента: CTR по ОС", "CTR"),
+    "retention_feed_ads": ("Retention ленты: реклама", "когорта"),
+    "retention_feed_organic": ("Retention ленты: органика", "когорта"),
+    "retention_messenger_ads": ("Retention сообщений: реклама", "когорта"),
+    "retention_messenger_organic": ("Retention сообщений: органика", "когорта"),
+}
+
+# The series that a legend doesn't call by their own names.
+LEGEND = {"value": "metric", "feed_dau": "лента новостей", "message_dau": "сообщения"}
+
 UNDEFINED = "n/a"
 
 
+def metric_title(metric: Column) -> Column:
+    """A metric's name as people read it."""
+    return F.when(metric == "ctr", "CTR").otherwise(metric)
+
+
 def fill(template: str, **fields: Column) -> Column:
     """A template with each ``{name}`` replaced by that column. Null reads ``n/a``."""
     pieces = []

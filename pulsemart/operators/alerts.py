@@ -9,7 +9,7 @@ from pulsemart.functions import text
 from pulsemart.functions.clock import floor_time, minute_of_day, shift, time_steps
 from pulsemart.functions.measures import counts, sums
 from pulsemart.operators.audience import user_days
-from pulsemart.operators.bands import BANDS, Band, judge
+from pulsemart.operators.bands import BANDS, Band, chart_bands, judge
 from pulsemart.operators.metrics import app_metrics, as_series, bucketed, measure, zero_filled
 from pulsemart.periods import DAY, QUARTER_HOUR, WEEK
 from pulsemart.session import materialize
@@ -76,12 +76,41 @@ def user_floods(logs: Logs, bands: Mapping[str, Band] = BANDS) -> DataFrame:
     return judged.where("is_above").select("user_id", "metric", "event_date", "value", "up")
 
 
+def _chart_start(bucket: str) -> Column:
+    """Where the chart of a bucket begins: at midnight on the day before the bucket's end."""
+    return shift(floor_time(shift(bucket, QUARTER_HOUR), DAY), -DAY)
+
+
+def charted_verdicts(series: DataFrame, bands: Mapping[str, Band] = BANDS) -> DataFrame:
+    """The verdict on each point from no more history than its chart shows, as a poll gives it."""
+    recent = Window.partitionBy("metric").orderBy("part_time").rowsBetween(-lookback(bands), 0)
+    seen = (
+        series.withColumn("recent", F.collect_list(F.struct("part_time", "value")).over(recent))
+        .select("metric", F.col("part_time").alias("newest"), "recent")
+        .select("metric", "newest", F.inline("recent"))
+        .where(F.col("part_time") >= _chart_start("newest"))
+    )
+    return judge(seen, bands, by=["newest"]).where("is_latest").drop("newest")
+
+
+def notice_bands(
+    notices: DataFrame, series: DataFrame, bands: Mapping[str, Band] = BANDS
+) -> DataFrame:
+    """For each notice, its metric's ``chart_bands`` as they stood when its bucket was newest."""
+    days = time_steps(_chart_start("period_start"), "period_start", DAY)
+    shown = (
+        notices.select("metric", "period_start", F.explode(days).alias("day"))
+        .join(series.withColumn("day", floor_time("part_time", DAY)), ["metric", "day"])
+        .where(F.col("part_time") <= F.col("period_start"))
+    )
+    return chart_bands(shown, bands, by=["period_start"])
+
+
 def alert_notices(judged: DataFrame, link: str, template: str = text.ALERT) -> DataFrame:
     """An outbox notice for each alert among the verdicts, pointing to the dashboard at ``link``."""
-    metric = F.col("metric")
     message = text.fill(
         template,
-        metric=F.when(metric == "ctr", "CTR").otherwise(metric),
+        metric=text.metric_title(F.col("metric")),
         value=text.fixed_decimals(F.col("value"), 2),
         deviation=text.fixed_decimals(F.col("deviation") * 100, 2),
         link=F.lit(link),

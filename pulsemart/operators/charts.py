@@ -1,6 +1,7 @@
 """The points behind every chart, in one long shape that a dashboard can draw without knowing it.
 
 A chart table has the columns ``report``, ``chart``, ``series``, ``x`` (a timestamp) and ``y``.
+Charts that go with a notice are ``captioned``, and the notice names them by their ``chart_key``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -8,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.functions.clock import day_start
+from pulsemart.functions import text
+from pulsemart.functions.clock import day_start, hour_minute, utc_date
 from pulsemart.schemas import ALERT, APP_REPORT, FEED_REPORT
 
 # Each chart, with the columns that it draws.
@@ -31,8 +33,9 @@ def _line(chart: Column, series: Column, y: str) -> Column:
 
 
 def _points(rows: DataFrame, report: str, x: Column, lines: Sequence[Column]) -> DataFrame:
-    points = rows.select(F.lit(report).alias("report"), x.alias("x"), F.inline(F.array(*lines)))
-    return points.select("report", "chart", "series", "x", "y")
+    period = {"period_start"} & {*rows.columns}
+    points = rows.select(*period, x.alias("x"), F.inline(F.array(*lines)))
+    return points.select(*period, F.lit(report).alias("report"), "chart", "series", "x", "y")
 
 
 def _daily_points(days: DataFrame, report: str, charts: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -57,7 +60,49 @@ def app_report_charts(overview: DataFrame, by_os: DataFrame) -> DataFrame:
     )
 
 
+def retention_heatmaps(rates: DataFrame) -> DataFrame:
+    """A heatmap for each service and source of ``retention_rates``, with a series per cohort."""
+    chart = F.concat_ws("_", F.lit("retention"), "service", "source")
+    cells = [_line(chart, F.col("start_date").cast("string"), "rate")]
+    return _points(rates, APP_REPORT, day_start("event_date"), cells)
+
+
 def alert_charts(bands: DataFrame) -> DataFrame:
     """A chart for each metric of ``chart_bands``, with its value between the edges of its band."""
     lines = [_line(F.col("metric"), F.lit(column), column) for column in ("value", "low", "up")]
     return _points(bands, ALERT, F.col("part_time"), lines)
+
+
+def chart_key(kind: str, chart: Column) -> Column:
+    """The name of a chart of the notice of this ``kind`` and a row's ``period_start``."""
+    day = utc_date("period_start").cast("string")
+    return F.concat_ws("/", F.lit(kind), day, hour_minute("period_start"), chart)
+
+
+def captioned(points: DataFrame, kind: str) -> DataFrame:
+    """Points with a ``period_start``, with all else that it takes to draw and send their charts."""
+    chart, series = F.col("chart"), F.col("series")
+    if kind == ALERT:
+        position, x_label = F.lit(0), "time"
+        title = y_label = text.metric_title(chart)
+    else:
+        captions = text.FEED_CAPTIONS if kind == FEED_REPORT else text.APP_CAPTIONS
+        position, x_label = (F.array_position(F.lit([*captions]), chart) - 1).cast("int"), "date"
+        title, y_label = (F.lit([*part])[position] for part in zip(*captions.values(), strict=True))
+    legend = F.map_from_arrays(F.lit([*text.LEGEND]), F.lit([*text.LEGEND.values()]))
+    return points.withColumns(
+        {
+            "chart_key": chart_key(kind, chart),
+            "position": position,
+            "title": title,
+            "x_label": F.lit(x_label),
+            "y_label": y_label,
+            "legend": F.coalesce(legend[series], series),
+        }
+    )
+
+
+def with_charts(notice: DataFrame, stored: DataFrame, path: str) -> DataFrame:
+    """A report's notice, naming in sending order the ``captioned`` charts stored at ``path``."""
+    in_order = F.sort_array(F.collect_set(F.struct("position", "chart_key")))["chart_key"]
+    return notice.withColumns({"chart_table": F.lit(path), "charts": stored.agg(in_order).scalar()})

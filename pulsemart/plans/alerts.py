@@ -6,19 +6,36 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsemart.functions.clock import month_of
 from pulsemart.functions.frames import without_keys
-from pulsemart.operators.alerts import VERDICT, alert_notices, verdicts
-from pulsemart.operators.bands import BANDS, Band, chart_bands, judge
-from pulsemart.operators.charts import alert_charts
-from pulsemart.operators.metrics import as_series, metrics_during
+from pulsemart.operators.alerts import VERDICT, alert_notices, charted_verdicts, notice_bands
+from pulsemart.operators.bands import BANDS, Band, judge
+from pulsemart.operators.charts import alert_charts, captioned, chart_key
+from pulsemart.operators.metrics import app_metrics, as_series, metrics_during
 from pulsemart.periods import poll_window
 from pulsemart.schemas import ALERT
 from pulsemart.session import materialize
 from pulsemart.sinks.outbox import Outbox
-from pulsemart.sinks.table import store_run
+from pulsemart.sinks.table import Table
 from pulsemart.sources.logs import Logs, LogSource
 
 
+def queue_with_charts(
+    notices: DataFrame, series: DataFrame, out: str, outbox: Outbox, bands: Mapping[str, Band]
+) -> tuple[DataFrame, Table]:
+    """Store each alert's chart of the ``series`` under ``out/charts``, and then queue its notice.
+
+    Both steps skip what is there. Returns the notices that were new, and the table of charts.
+    """
+    notices = materialize(notices)
+    points = captioned(alert_charts(notice_bands(notices, series, bands)), ALERT)
+    points = points.withColumn("month", month_of("period_start"))
+    charts = Table(points.sparkSession, f"{out}/charts", points.schema, ("month",))
+    charts.append_new(points, ["chart_key", "series", "x"])
+    keys = {"chart_table": F.lit(charts.path), "charts": F.array(chart_key(ALERT, F.col("metric")))}
+    return outbox.queue(ALERT, notices.withColumns(keys)), charts
+
+
 def poll(
     spark: SparkSession,
     logs: LogSource,
@@ -35,27 +52,50 @@ def poll(
     An alerting metric gets its chart stored under ``out/charts`` and one notice with the dashboard
     ``link``, however many polls see the same bucket.
 
-    A bucket in which a service was silent is passed over, so an outage raises no alert unless
-    ``fill_gaps`` counts such buckets as zeros. ``approximate`` estimates the two user counts.
+    A bucket in which a service was silent is passed over, so an outage raises no alert.
+    ``fill_gaps`` counts such buckets as zeros, which alert where the band lies above zero.
+    ``approximate`` estimates the two user counts.
     """
     window = poll_window(poll_time)
     buckets = metrics_during(logs.read(spark), window, approximate, fill_gaps)
     series = as_series(materialize(buckets))
     latest = materialize(judge(series, bands).where("is_latest"))
 
-    alerting = {row.metric: bands[row.metric] for row in latest.where("is_alert = 1").collect()}
-    if alerting:
-        charts = alert_charts(chart_bands(series, alerting))
-        store_run(charts, f"{out}/charts", poll=f"{window.end:%Y-%m-%dT%H%MZ}")
-        outbox.queue(ALERT, alert_notices(latest, link))
+    notices = alert_notices(latest, link)
+    if not notices.isEmpty():
+        queue_with_charts(notices, series, out, outbox, bands)
     return latest.select(*VERDICT, "deviation")
 
 
 def queue_unsent(
     logs: Logs, receipts: DataFrame, outbox: Outbox, link: str, bands: Mapping[str, Band] = BANDS
 ) -> DataFrame:
-    """Queue every alert in history that has no receipt. Returns those newly queued."""
+    """Queue every alert in history that has no receipt. Returns those newly queued.
+
+    Their charts are kept inside the outbox.
+    """
     sent = receipts.where(F.col("kind") == ALERT)
-    notices = alert_notices(verdicts(logs, bands), link)
-    queued = outbox.queue(ALERT, without_keys(notices, sent, ["period_start", "metric"]))
+    series = as_series(materialize(app_metrics(logs)))
+    notices = alert_notices(judge(series, bands), link)
+    unsent = without_keys(notices, sent, ["period_start", "metric"])
+    queued, _ = queue_with_charts(unsent, series, f"{outbox.path}/_missed", outbox, bands)
     return queued.select("metric", F.col("period_start").alias("part_time"), "value", "message")
+
+
+def queue_history(
+    logs: Logs, out: str, outbox: Outbox, link: str, bands: Mapping[str, Band] = BANDS
+) -> DataFrame:
+    """Queue the alert of every past poll with its chart, and return what the notices lead to."""
+    series = as_series(materialize(app_metrics(logs)))
+    notices = alert_notices(charted_verdicts(series, bands), link)
+    _, charts = queue_with_charts(notices, series, out, outbox, bands)
+    named = outbox.read(charts.spark).select("metric", F.explode("charts").alias("chart_key"))
+    labels = ["title", "x_label", "y_label"]
+    return (
+        named.join(charts.read(), "chart_key")
+        .withColumnsRenamed({"period_start": "alert_time", "x": "part_time"})
+        .groupBy("metric", "alert_time", "part_time", *labels)
+        .pivot("series", ["value", "low", "up"])
+        .agg(F.max("y"))
+        .select("metric", "alert_time", "part_time", "value", "low", "up", *labels)
+    )

@@ -7,23 +7,14 @@ from pyspark.sql import functions as F
 
 from pulsemart.functions.text import APP_GREETING
 from pulsemart.operators import retention, segments
-from pulsemart.operators.charts import app_report_charts
-from pulsemart.periods import Period, last_week, yesterday
+from pulsemart.operators.charts import app_report_charts, captioned, retention_heatmaps, with_charts
+from pulsemart.periods import last_week, yesterday
 from pulsemart.plans import first_seen
 from pulsemart.schemas import APP_REPORT, FEED
 from pulsemart.session import materialize, side_by_side
 from pulsemart.sinks.outbox import Outbox
 from pulsemart.sinks.table import store_run
-from pulsemart.sources.logs import Logs, LogSource
-
-
-def _cohorts(logs: Logs, week: Period, legacy: bool, first_seen_path: str | None) -> DataFrame:
-    if legacy:
-        return retention.legacy_cohort_counts(logs, week)
-    if first_seen_path is None:
-        return retention.cohort_counts(logs, week)
-    known = first_seen.update(logs, first_seen_path, loaded_before=week.end)
-    return retention.cohort_counts(logs, week, first_seen.with_unread(known, logs))
+from pulsemart.sources.logs import LogPaths, LogSource
 
 
 def run(
@@ -39,29 +30,39 @@ def run(
 
     The tables are ``overview``, ``by_os``, ``charts`` and ``retention``, which holds the four
     matrices of feed and messenger by ads and organic. ``legacy`` gives the legacy report's
-    inflated counts and week-bound cohorts. With a ``first_seen_path`` the job keeps each user's
-    first day there, and so reads all history on its first run only.
+    inflated counts and week-bound cohorts. The job keeps each user's first day under ``out`` or at
+    ``first_seen_path``, and so reads all files of the logs on its first run only.
     """
     week, rows = last_week(run_date), logs.read(spark)
 
     def store(name: str, table: DataFrame) -> DataFrame:
         return store_run(table, f"{out}/{name}", run_date=run_date)
 
-    def store_activity() -> DataFrame:
+    def store_activity() -> tuple[DataFrame, DataFrame]:
         figures = segments.all_segments(rows.during(week))
         figures = materialize(segments.as_legacy(figures) if legacy else figures)
-        overview = store("overview", segments.daily_overview(figures))
-        by_os = store("by_os", segments.os_breakdown(figures.where(F.col("audience") == FEED)))
-        store("charts", app_report_charts(overview, by_os))
-        return overview
+        by_os = segments.os_breakdown(figures.where(F.col("audience") == FEED))
+        return store("overview", segments.daily_overview(figures)), store("by_os", by_os)
+
+    def count_cohorts() -> DataFrame:
+        if legacy:
+            return retention.legacy_cohort_counts(rows, week)
+        if not isinstance(logs, LogPaths):
+            return retention.cohort_counts(rows, week)
+        starts = first_seen.update(spark, logs, first_seen_path or f"{out}/first_seen")
+        return retention.cohort_counts(rows, week, starts)
 
     def store_retention() -> DataFrame:
-        cohorts = _cohorts(rows, week, legacy, first_seen_path)
-        return store("retention", retention.retention_matrix(cohorts, week))
+        cohorts = materialize(count_cohorts())
+        store("retention", retention.retention_matrix(cohorts, week))
+        return retention_heatmaps(retention.retention_rates(cohorts))
 
-    overview, _ = side_by_side(spark, store_activity, store_retention)
+    (overview, by_os), heatmaps = side_by_side(spark, store_activity, store_retention)
+    points = app_report_charts(overview, by_os).unionByName(heatmaps)
+    points = points.withColumn("period_start", F.lit(yesterday(run_date).start))
+    charts = store("charts", captioned(points, APP_REPORT))
     greeting = spark.range(1, numPartitions=1).select(
         F.lit(yesterday(run_date).start).alias("period_start"), F.lit(APP_GREETING).alias("message")
     )
-    outbox.queue(APP_REPORT, greeting)
+    outbox.queue(APP_REPORT, with_charts(greeting, charts, f"{out}/charts"))
     return overview

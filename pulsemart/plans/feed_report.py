@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.functions.clock import day_start, utc_date
-from pulsemart.operators.charts import feed_report_charts
+from pulsemart.operators.charts import captioned, feed_report_charts, with_charts
 from pulsemart.operators.kpi import feed_kpi, summary_line
 from pulsemart.periods import before, last_week, yesterday
 from pulsemart.schemas import FEED_REPORT
@@ -32,8 +32,10 @@ def run(
     """
     week = materialize(feed_kpi(logs.read_feed(spark).where(timed_in(last_week(run_date)))))
     is_yesterday = yesterday(run_date).touches("event_date")
-    store_run(feed_report_charts(week), f"{out}/charts", run_date=run_date)
-    outbox.queue(FEED_REPORT, _notices(week.where(is_yesterday)))
+    points = feed_report_charts(week).withColumn("period_start", F.lit(yesterday(run_date).start))
+    charts = store_run(captioned(points, FEED_REPORT), f"{out}/charts", run_date=run_date)
+    notice = _notices(week.where(is_yesterday))
+    outbox.queue(FEED_REPORT, with_charts(notice, charts, f"{out}/charts"))
     return week.withColumn("summary", F.when(is_yesterday, summary_line())).orderBy("event_date")
 
 

@@ -1,15 +1,13 @@
 """A table of each user's first and last active day, so that cohorts needn't read all history."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from pulsemart import storage
 from pulsemart.operators.retention import first_seen, merge_first_seen
-from pulsemart.periods import Period
-from pulsemart.schemas import BIGINT, DATE, FEED, MESSENGER, STRING, TIMESTAMP, declare
+from pulsemart.schemas import BIGINT, DATE, STRING, TIMESTAMP, declare
 from pulsemart.sinks.table import Shuffle, Table
-from pulsemart.sources.logs import Logs
+from pulsemart.sources.arrivals import Arrivals
+from pulsemart.sources.logs import LogPaths, Logs
 
 FIRST_SEEN = declare(
     service=STRING,
@@ -21,28 +19,34 @@ FIRST_SEEN = declare(
 )
 
 
-def with_unread(known: DataFrame, logs: Logs) -> DataFrame:
-    """A first-seen table merged with the log rows that arrived after the last one it has seen."""
-    newest = F.unix_micros(F.max("last_loaded_at"))
-    read_through = dict(known.groupBy("service").agg(newest).collect())
-
-    def unread(log: DataFrame, service: str) -> DataFrame:
-        if service not in read_through:
-            return log
-        return log.where(F.col("loaded_at") > F.timestamp_micros(F.lit(read_through[service])))
-
-    arrivals = Logs(unread(logs.feed, FEED), unread(logs.messages, MESSENGER))
-    return merge_first_seen(known, first_seen(arrivals))
+def _table(spark: SparkSession, path: str) -> Table:
+    table = Table(spark, path, FIRST_SEEN, ("service",), Shuffle.NONE)
+    table.create_if_absent()
+    return table
 
 
-def update(logs: Logs, path: str, loaded_before: datetime | None = None) -> DataFrame:
-    """Fold in the rows that arrived since the last update, and return the table.
+def apply_increment(arrived: Logs, path: str, name: str) -> DataFrame:
+    """Fold some log rows into the table, unless an increment of that ``name`` is in it already.
 
-    The table itself records how far each log has been read, so an update that is repeated finds
-    nothing new, and one that was missed is made up by the next. ``loaded_before`` holds back later
-    arrivals. Give it whenever the logs are still being written to.
+    The table is the same however the rows are split into increments, and in whatever order these
+    come. Returns the table.
     """
-    settled = logs.where(Period(end=loaded_before).holds("loaded_at"))
-    table = Table(logs.feed.sparkSession, path, FIRST_SEEN, ("service",), Shuffle.NONE)
-    table.rewrite(lambda: with_unread(table.read(), settled))
+    table = _table(arrived.feed.sparkSession, path)
+    # The journal knows the last increment. It is listed before the next one takes its place there.
+    if last := table.recover():
+        storage.make_folder(table.spark, f"{path}/_applied/{last}")
+    if name not in storage.names_in(table.spark, f"{path}/_applied"):
+        table.rewrite(lambda: merge_first_seen(table.read(), first_seen(arrived)), name)
     return table.read()
+
+
+def update(spark: SparkSession, logs: LogPaths, path: str) -> DataFrame:
+    """Fold in the files that have landed since the last update, and return the table."""
+    arrivals = Arrivals(spark, f"{path}/_arrivals")
+    for last in arrivals.increments()[-1:]:
+        apply_increment(arrivals.read(arrivals.files_of(last)), path, last)
+    name, files = arrivals.next_name(), arrivals.unread(logs.read(spark))
+    if any(files.values()):
+        arrivals.record(name, files)
+        apply_increment(arrivals.read(files), path, name)
+    return _table(spark, path).read()

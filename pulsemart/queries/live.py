@@ -41,13 +41,13 @@ def stream_approx_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final metrics of every quarter-hour that has closed."""
-    buckets = metrics.closed_buckets(_logs(spark, data_dir))
+    buckets = metrics.closed_buckets(spark, LogPaths.under(data_dir))
     return metrics.keep_closed_buckets(buckets, new_workspace(spark)).result().drop("month")
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts on every quarter-hour that has closed."""
-    buckets = metrics.closed_buckets(_logs(spark, data_dir))
+    buckets = metrics.closed_buckets(spark, LogPaths.under(data_dir))
     outbox = inputs.new_outbox(spark, ALERT_CHAT)
     return keep_verdicts(buckets, new_workspace(spark), outbox, DASHBOARD).result().drop("month")
 

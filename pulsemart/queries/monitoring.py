@@ -6,7 +6,7 @@ from pulsemart.models.forecast import forecast_views
 from pulsemart.operators import alerts, metrics, tuning
 from pulsemart.operators.bands import chart_bands, judge
 from pulsemart.operators.replay import hindsight, replay_polls
-from pulsemart.plans.alerts import poll, queue_unsent
+from pulsemart.plans.alerts import poll, queue_history, queue_unsent
 from pulsemart.queries import inputs
 from pulsemart.queries.inputs import ALERT_CHAT, DASHBOARD, LAST_WEEK, POLL_TIME, POLL_WINDOW
 from pulsemart.session import new_workspace
@@ -52,7 +52,11 @@ def anomaly_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_latest_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The poll's verdicts with silent quarter-hours as zeros, so that an outage alerts at once."""
+    """The poll's verdicts with silent quarter-hours as zeros.
+
+    An outage then alerts on each count whose band lies above zero. Where traffic is so thin that
+    the band reaches zero it does not, and only ``service_outages`` shows it.
+    """
     logs = inputs.logs(spark, data_dir)
     return _newest_verdicts(metrics.metrics_during(logs, POLL_WINDOW, fill_gaps=True))
 
@@ -82,6 +86,12 @@ def user_activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.user_floods(inputs.logs(spark, data_dir))
 
 
+def alert_notice_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue every alert in history with its titled chart, and return the charts as stored."""
+    outbox = inputs.new_outbox(spark, ALERT_CHAT)
+    return queue_history(inputs.logs(spark, data_dir), new_workspace(spark), outbox, DASHBOARD)
+
+
 def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive alerts, grouped into incidents."""
     return alerts.incidents(alerts.verdicts(inputs.logs(spark, data_dir)))

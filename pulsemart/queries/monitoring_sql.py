@@ -92,6 +92,20 @@ FROM ({judged(_BUCKETS, ahead="(n - 1) // 2")})
 
 VERDICTS = f"WITH {LOGS} SELECT {VERDICT} FROM ({judged(_BUCKETS)})"
 
+ALERT_CHARTS = f"""
+WITH {LOGS},
+buckets AS ({_BUCKETS}),
+shown AS (
+    SELECT newest.part_time AS alert_time, earlier.* FROM buckets newest JOIN buckets earlier
+    ON earlier.part_time
+        BETWEEN (newest.part_time + INTERVAL 15 MINUTE)::DATE - 1 AND newest.part_time
+)
+SELECT metric, alert_time, part_time, value, round(low, 6) AS low, round(up, 6) AS up,
+       replace(metric, 'ctr', 'CTR') AS title, 'time' AS x_label, title AS y_label
+FROM ({judged("SELECT * FROM shown", "alert_time,", ahead="(n - 1) // 2")})
+QUALIFY bool_or(is_alert = 1 AND part_time = alert_time) OVER (PARTITION BY metric, alert_time)
+"""
+
 POLL_VERDICTS = f"""
 WITH {LOGS},
 in_view AS (

@@ -9,9 +9,10 @@ from pulsemart.operators.metrics import as_series, metrics_during
 from pulsemart.plans import app_report, feed_report, morning
 from pulsemart.queries import inputs
 from pulsemart.queries.inputs import LAST_WEEK, POLL_WINDOW, REPORT_CHAT, RUN_DATE, YESTERDAY
-from pulsemart.schemas import FEED
+from pulsemart.schemas import CHART_POINTS, FEED
 from pulsemart.session import materialize, new_workspace
 from pulsemart.sources.logs import LogPaths, Logs, timed_in
+from pulsemart.sources.parquet import read_table
 
 
 def _week(spark: SparkSession, data_dir: str) -> Logs:
@@ -183,6 +184,17 @@ def legacy_app_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.drop("both_receivers")
 
 
+def report_delivery_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue both reports, and follow each notice to the titled points of its charts."""
+    logs, outbox = LogPaths.under(data_dir), inputs.new_outbox(spark, REPORT_CHAT)
+    feed_out, app_out = new_workspace(spark), new_workspace(spark)
+    feed_report.run(spark, logs, feed_out, outbox, RUN_DATE)
+    app_report.run(spark, logs, app_out, outbox, RUN_DATE)
+    feed, app = (read_table(spark, f"{out}/charts", CHART_POINTS) for out in (feed_out, app_out))
+    notices = outbox.read(spark).select("kind", "message", F.explode("charts").alias("chart_key"))
+    return notices.join(feed.unionByName(app), "chart_key")
+
+
 def morning_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the mart and make both reports, and list what each step produced."""
     logs, outbox = LogPaths.under(data_dir), inputs.new_outbox(spark, REPORT_CHAT)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pulsemart.models.returns import return_probability
 from pulsemart.operators import retention
+from pulsemart.periods import Period
 from pulsemart.plans import first_seen
 from pulsemart.queries import inputs
 from pulsemart.queries.inputs import LAST_WEEK, RUN_DATE, YESTERDAY
@@ -78,9 +79,14 @@ def retention_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_first_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-seen table after three updates: history, yesterday's arrivals and the rest."""
     logs, path = inputs.logs(spark, data_dir), new_workspace(spark)
-    for loaded_before in (YESTERDAY.start, YESTERDAY.end):
-        first_seen.update(logs, path, loaded_before)
-    return first_seen.update(logs, path).drop("last_loaded_at")
+    increments = {
+        "history": Period(end=YESTERDAY.start),
+        "yesterday": YESTERDAY,
+        "rest": Period(start=YESTERDAY.end),
+    }
+    for name, period in increments.items():
+        table = first_seen.apply_increment(logs.where(period.holds("loaded_at")), path, name)
+    return table.drop("last_loaded_at")
 
 
 def user_return_model(spark: SparkSession, data_dir: str) -> DataFrame:

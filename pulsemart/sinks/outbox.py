@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from pulsemart.functions.clock import month_of
 from pulsemart.functions.frames import without_keys
@@ -11,7 +12,10 @@ from pulsemart.schemas import DATE, DOUBLE, STRING, TIMESTAMP, declare
 from pulsemart.sinks.table import Table
 
 _KEY = ("period_start", "metric")
-_DETAILS = {"metric": STRING, "value": DOUBLE, "deviation": DOUBLE, "link": STRING}
+_DETAILS = {
+    **{"metric": STRING, "value": DOUBLE, "deviation": DOUBLE, "link": STRING},
+    **{"chart_table": STRING, "charts": ArrayType(STRING)},
+}
 _COLUMNS = {"period_start": TIMESTAMP, "chat": STRING, "message": STRING, **_DETAILS, "month": DATE}
 
 
@@ -29,7 +33,8 @@ class Outbox:
         """Queue the notices that the outbox doesn't hold yet, and return those.
 
         A notice has a ``period_start`` and a ``message``, and an alert also has a ``metric``,
-        ``value``, ``deviation`` and ``link``. Kind, period and metric identify it.
+        ``value``, ``deviation`` and ``link``. Kind, period and metric identify it. ``charts`` are
+        the keys of its charts in the table at ``chart_table``, in sending order.
         """
         folder = f"{self.path}/kind={kind}"
         table = Table(notices.sparkSession, folder, declare(**_COLUMNS), ("month",))

@@ -5,10 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsemart.functions.clock import shift
 from pulsemart.operators.alerts import alert_notices, lookback
 from pulsemart.operators.bands import BANDS, Band, judge
 from pulsemart.operators.metrics import as_series
-from pulsemart.schemas import ALERT, DATE, DOUBLE, INT, STRING, TIMESTAMP, declare
+from pulsemart.periods import DAY
+from pulsemart.plans.alerts import queue_with_charts
+from pulsemart.schemas import DATE, DOUBLE, INT, STRING, TIMESTAMP, declare
 from pulsemart.session import materialize
 from pulsemart.sinks.outbox import Outbox
 from pulsemart.sinks.table import Table
@@ -33,7 +36,7 @@ def keep_verdicts(
     every: str | None = None,
     bands: Mapping[str, Band] = BANDS,
 ) -> LiveTable:
-    """Store a stream of ``closed_buckets`` and their verdicts under ``out``, and queue each alert.
+    """Store ``closed_buckets``, their verdicts and charts under ``out``, and queue each alert.
 
     The bands' history is read back from the stored buckets, so it outlasts a restart. Every write
     skips what is already there, so a batch that is replayed repeats nothing.
@@ -48,11 +51,15 @@ def keep_verdicts(
         if oldest is None:
             return
         stored.append_new(closed, ["part_time"])
-        known, is_new = stored.read(), F.col("part_time") >= F.timestamp_seconds(F.lit(oldest))
+        first_new = F.timestamp_seconds(F.lit(oldest))
+        known, is_new = stored.read(), F.col("part_time") >= first_new
         history = known.where(~is_new).orderBy(F.desc("part_time")).limit(lookback(bands))
         series = as_series(history.unionByName(known.where(is_new)))
         judged = materialize(judge(series, bands).where(is_new))
         verdicts.append_new(judged, ["metric", "part_time"])
-        outbox.queue(ALERT, alert_notices(judged, link))
+        notices = alert_notices(judged, link)
+        if not notices.isEmpty():
+            charted = known.where(F.col("part_time") >= shift(first_new, -2 * DAY))
+            queue_with_charts(notices, as_series(charted), out, outbox, bands)
 
     return apply_to(buckets, verdicts, judge_batch, every, mode="append")

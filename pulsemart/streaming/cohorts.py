@@ -12,14 +12,15 @@ from pulsemart.functions.frames import stack
 from pulsemart.operators.skew import broadcast_if_small
 from pulsemart.periods import date_literal
 from pulsemart.schemas import BIGINT, BOOLEAN, DATE, STRING, declare
-from pulsemart.sinks.table import Shuffle, Table
+from pulsemart.sinks.table import Table
 from pulsemart.sources.logs import attributed
-from pulsemart.streaming.runtime import LiveTable, apply_to, in_batch
+from pulsemart.streaming.ledger import Ledger
+from pulsemart.streaming.runtime import LiveTable, apply_to
 from pulsemart.streaming.state import first_sightings, is_new, stamped
 
 _VISIT = ("user_id", "event_date", "source")
 _CELL = {"start_date": DATE, "event_date": DATE, "source": STRING}
-_LEDGER = declare(user_id=BIGINT, **_CELL, is_new_user=BOOLEAN, batch_id=BIGINT)
+_LEDGER = declare(user_id=BIGINT, **_CELL, is_new_user=BOOLEAN)
 
 COHORTS = declare(**_CELL, users=BIGINT, month=DATE)
 
@@ -68,11 +69,11 @@ def keep_cohorts(feed: DataFrame, path: str, every: str | None = None) -> LiveTa
     No row is too late to move its user to an earlier cohort. A cell that is left empty disappears.
     """
     cohorts = Table(feed.sparkSession, path, COHORTS, ("month",))
-    ledger = Table(feed.sparkSession, f"{path}/_state/ledger", _LEDGER, ("batch_id",), Shuffle.NONE)
+    ledger = Ledger(feed.sparkSession, f"{path}/_state/ledger", _LEDGER, lambda visits: visits)
 
     def apply(news: DataFrame, batch_id: int) -> None:
-        ledger.replace_partitions(in_batch(_visits_with_starts(news), batch_id))
-        moves = _moves(ledger.read(), batch_id).withColumn("month", F.trunc("event_date", "month"))
+        visits = ledger.enter(_visits_with_starts(news), batch_id)
+        moves = _moves(visits, batch_id).withColumn("month", F.trunc("event_date", "month"))
         cohorts.accumulate(moves, ["users"], f"batch-{batch_id}")
 
     return apply_to(_news(feed), cohorts, apply, every)

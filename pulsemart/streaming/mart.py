@@ -16,16 +16,17 @@ from pulsemart.operators.activity import GRAIN, counted, credited
 from pulsemart.operators.mart import slice_activity
 from pulsemart.operators.skew import broadcast_if_small
 from pulsemart.plans.daily_mart import open_mart
-from pulsemart.schemas import BIGINT, DATE, INT, MART_MEASURES, STRING, TIMESTAMP, declare
-from pulsemart.sinks.table import Shuffle, Table
+from pulsemart.schemas import BIGINT, BOOLEAN, DATE, INT, MART_MEASURES, STRING, TIMESTAMP, declare
+from pulsemart.sinks.table import Table
 from pulsemart.sources.logs import Logs
-from pulsemart.streaming.runtime import LiveTable, apply_to, in_batch
+from pulsemart.streaming.ledger import Ledger
+from pulsemart.streaming.runtime import LiveTable, apply_to
 from pulsemart.streaming.state import first_sightings
 
 # Counting all events keeps a cell alive whose users did something other than view, like or write.
 _MEASURES = (*MART_MEASURES, "events")
 _SHARED = {"event_date": DATE, "gender": INT, "os": STRING, **dict.fromkeys(_MEASURES, BIGINT)}
-_LEDGER = declare(user_id=BIGINT, time=TIMESTAMP, age=INT, **_SHARED, batch_id=BIGINT)
+_LEDGER = declare(user_id=BIGINT, time=TIMESTAMP, age=INT, incoming=BOOLEAN, **_SHARED)
 _CELLS = declare(age_group=STRING, **_SHARED, month=DATE)
 
 
@@ -49,6 +50,11 @@ def _tallies(logs: Logs) -> DataFrame:
     )
 
 
+def _entries(tallies: DataFrame) -> DataFrame:
+    """One row for what a user did on a day under a profile, and one for what they received."""
+    return tallies.groupBy(*GRAIN, "incoming").agg(F.max("time").alias("time"), *sums(*_MEASURES))
+
+
 def _cell_changes(ledger: DataFrame, batch_id: int) -> DataFrame:
     """What a batch's users add to the cells with that batch, less what they added without it."""
     new = ledger.where(F.col("batch_id") == batch_id)
@@ -70,14 +76,11 @@ def keep_mart(logs: Logs, mart_path: str, every: str | None = None) -> LiveTable
     """Keep the mart equal to what a backfill of all rows so far would give. No row is too late."""
     spark = logs.feed.sparkSession
     mart = open_mart(spark, mart_path)
-    ledger = Table(spark, f"{mart_path}/_state/ledger", _LEDGER, ("batch_id",), Shuffle.NONE)
+    ledger = Ledger(spark, f"{mart_path}/_state/ledger", _LEDGER, _entries)
     cells = Table(spark, f"{mart_path}/_state/cells", _CELLS, ("month",))
 
     def apply(tallies: DataFrame, batch_id: int) -> None:
-        last_seen = F.max("time").alias("time")
-        entries = tallies.groupBy(*GRAIN, "incoming").agg(last_seen, *sums(*_MEASURES))
-        ledger.replace_partitions(in_batch(entries, batch_id))
-        changes = _cell_changes(ledger.read(), batch_id)
+        changes = _cell_changes(ledger.enter(_entries(tallies), batch_id), batch_id)
         changed = cells.accumulate(changes, _MEASURES, f"batch-{batch_id}")
         whole_days = cells.read_partitions_of(changed).join(changed, "event_date", "left_semi")
         mart.replace_partitions(slice_activity(whole_days))

@@ -6,7 +6,7 @@ as ``"1 minute"``. Without one, the stream takes in what has arrived and then en
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.functions.clock import floor_time, month_of, shift
@@ -24,7 +24,7 @@ from pulsemart.operators.metrics import (
 from pulsemart.periods import QUARTER_HOUR
 from pulsemart.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, declare
 from pulsemart.sinks.table import Table
-from pulsemart.sources.logs import Logs, attributed
+from pulsemart.sources.logs import LogPaths, Logs, attributed
 from pulsemart.streaming.runtime import LiveTable, append_to, apply_to
 from pulsemart.streaming.state import on_arrival_clock, until_deadline, with_newcomers
 
@@ -88,17 +88,16 @@ def keep_hourly_users(logs: Logs, path: str, every: str | None = None) -> LiveTa
     return apply_to(figures, table, lambda changed, _: table.upsert(changed, key), every)
 
 
-def closed_buckets(logs: Logs, slack: timedelta = timedelta(0), in_step: bool = True) -> DataFrame:
+def closed_buckets(
+    spark: SparkSession, logs: LogPaths, slack: timedelta = timedelta(0)
+) -> DataFrame:
     """A stream of each monitored bucket's final metrics, from the rows loaded before it closed.
 
-    Which rows count is decided by the rows alone, so batch sizes change no figure. If the logs
-    arrive ``in_step``, give or take ``slack``, a bucket is emitted once either has passed its
-    close. Otherwise, as when a backlog is read a few files at a time, it waits for both.
+    Every batch reads all files that have landed in both logs, and only then closes the buckets
+    that the newest arrival has passed by ``slack``. So no bucket closes while a file with its rows
+    is waiting, however a backlog is cut into files. ``slack`` allows for files that land late.
     """
-    if in_step:
-        clocked = on_arrival_clock(logs.events(), slack)
-    else:
-        clocked = logs.each(lambda log: on_arrival_clock(log, slack)).events()
+    clocked = on_arrival_clock(logs.stream(spark).events(), slack)
     closes = F.when(F.col("user_id").isNotNull(), shift(floor_time("time"), CLOSES_AFTER))
     return (
         in_both_logs(measure(until_deadline(clocked, closes), ["deadline"]))

@@ -30,6 +30,10 @@ def test_polls_that_see_the_same_bucket_queue_one_notice(spark, tmp_path, outbox
     assert rows(notices) == [("views", 9, 0.125, LINK, text + LINK)]
     lines = spark.read.parquet(f"{out}/charts").groupBy("chart", "series").count()
     assert rows(lines) == [("views", "low", 9), ("views", "up", 9), ("views", "value", 9)]
+    [(path, keys)] = rows(outbox.read(spark).select("chart_table", "charts"))
+    assert keys == ["alert/2024-01-08/12:00/views"]
+    stored = spark.read.parquet(path).select("chart_key", "title").distinct()
+    assert rows(stored) == [(keys[0], "views")]
 
 
 def test_an_unfinished_bucket_is_not_judged(spark, tmp_path, outbox):
@@ -48,6 +52,12 @@ def test_an_outage_alerts_only_if_gaps_are_filled(spark, tmp_path, outbox, fill_
     assert alerting(verdicts) == expected
 
 
+def test_silence_is_no_alert_on_a_metric_whose_band_reaches_zero(spark, tmp_path, outbox):
+    logs, out = deliver(tmp_path, quarter_hours("10:00", [2, 9] * 4)), f"{tmp_path}/alerts"
+    alerts_on = alerting(poll(spark, logs, out, outbox, at("12:15"), LINK, fill_gaps=True))
+    assert "messages" in alerts_on and "views" not in alerts_on
+
+
 def test_catching_up_twice_queues_each_alert_once(spark, outbox):
     logs, receipts = logs_of(spark, SURGE_AT_NOON), frame(spark, [], RECEIPTS)
     assert [queue_unsent(logs, receipts, outbox, LINK).count() for _ in range(2)] == [1, 0]

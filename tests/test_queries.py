@@ -90,6 +90,7 @@ STATEMENTS = {
     retention.user_first_seen_upsert: retention_sql.FIRST_SEEN,
     monitoring.alert_job: monitoring_sql.POLL_VERDICTS,
     monitoring.alert_messages: monitoring_sql.UNSENT_ALERTS,
+    monitoring.alert_notice_charts: monitoring_sql.ALERT_CHARTS,
     monitoring.alert_incidents: monitoring_sql.INCIDENTS,
     monitoring.alert_segment_drilldown: monitoring_sql.SEGMENT_DRILLDOWN,
     monitoring.alert_poll_replay: monitoring_sql.POLL_REPLAY,
@@ -143,6 +144,7 @@ STATEMENTS = {
 WITHOUT_STATEMENT = {
     reports.morning_run,
     reports.report_chart_series,
+    reports.report_delivery_bundle,
     retention.user_return_model,
     monitoring.views_forecast_15m,
     audience.user_activity_clusters,
@@ -156,6 +158,7 @@ WITHOUT_STATEMENT = {
 
 # The queries that choose their plan by measuring keys and sizes.
 SIZE_DEPENDENT = [
+    mart.daily_dimension_mart,
     reports.both_segments_week,
     audience.both_audience_backfill,
     audience.user_profile_history,

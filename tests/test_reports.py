@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pulsemart.functions.text import APP_CAPTIONS, FEED_CAPTIONS
 from pulsemart.operators import kpi, segments
 from pulsemart.periods import last_week
 from pulsemart.plans import app_report, feed_report, morning
@@ -109,7 +110,7 @@ def test_a_stopped_morning_redoes_only_the_unfinished_step(spark, tmp_path, outb
         ("mart", "skipped", 10),
     ]
     assert rows(outbox.read(spark).select("kind")) == [("app_report",), ("feed_report",)]
-    sizes = {"overview": 1, "by_os": 2, "retention": 4, "charts": 15}
+    sizes = {"overview": 1, "by_os": 2, "retention": 4, "charts": 15 + 4}
     assert {name: spark.read.parquet(f"{out}/app_report/{name}").count() for name in sizes} == sizes
 
 
@@ -121,6 +122,23 @@ def test_the_stored_cohorts_follow_the_reports_mode(spark, tmp_path, outbox, leg
     assert rows(spark.read.parquet(f"{out}/retention").select("cohort_size")) == [(cohort_size,)]
 
 
+def test_each_report_leads_to_all_its_titled_charts(spark, small_data):
+    bundle = reports.report_delivery_bundle(spark, small_data)
+    assert rows(bundle.select("kind", "position", "title", "y_label").distinct()) == [
+        (kind, position, *caption)
+        for kind, captions in (("app_report", APP_CAPTIONS), ("feed_report", FEED_CAPTIONS))
+        for position, caption in enumerate(captions.values())
+    ]
+
+
+def test_by_default_a_later_app_report_needs_no_old_files(spark, tmp_path, outbox):
+    out = f"{tmp_path}/report"
+    app_report.run(spark, deliver(tmp_path / "old", [view(1, "2023-12-01")]), out, outbox, RUN_DATE)
+    recent = deliver(tmp_path / "recent", [view(1, "10:00"), view(2, "10:00")])
+    app_report.run(spark, recent, out, outbox, RUN_DATE)
+    assert rows(spark.read.parquet(f"{out}/retention").select("cohort_size")) == [(1,)]
+
+
 def test_chart_series_cover_every_chart_and_repeat_the_reports_figures(spark, small_data):
     points = rows(reports.report_chart_series(spark, small_data))
     charts = [report for report, _ in {point[:2] for point in points}]

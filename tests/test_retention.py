@@ -1,5 +1,6 @@
 """Cohorts, retention and audiences over time, worked out by hand."""
 
+import random
 from datetime import timedelta
 
 import pytest
@@ -9,8 +10,9 @@ from pulsemart.periods import last_week
 from pulsemart.plans import first_seen
 from pulsemart.queries import inputs
 from pulsemart.sinks.table import Table
+from tests import odd_data
 from tests.compare import assert_same, rows
-from tests.events import RUN_DATE, at, january, logs_of, message, view
+from tests.events import RUN_DATE, at, deliver, january, logs_of, message, view
 from tests.failures import stopped_at
 
 WEEK = last_week(RUN_DATE)
@@ -39,13 +41,29 @@ def test_legacy_cohorts_take_in_old_users(logs):
     assert found == [(0, 0, 1), (1, 1, 2 / 3), (3, 2, 2 / 3)]
 
 
-def test_first_seen_is_the_same_after_repeated_skipped_and_stopped_updates(spark, odd, tmp_path):
-    logs, path = inputs.logs(spark, odd), str(tmp_path)
+def test_first_seen_is_the_same_for_any_split_stop_and_repeat(spark, odd, tmp_path):
+    arrivals, path = odd_data.log_rows(), f"{tmp_path}/first_seen"
+    random.Random(0).shuffle(arrivals)
+    first_seen.update(spark, deliver(tmp_path, arrivals[:900]), path)
+    with stopped_at(Table, "rewrite"):
+        first_seen.update(spark, deliver(tmp_path, arrivals[900:1500]), path)
+    with stopped_at(Table, "replace_partitions", call=2):
+        first_seen.update(spark, deliver(tmp_path, arrivals[1500:2000]), path)
+    paths = deliver(tmp_path, arrivals[2000:])
+    expected = retention.first_seen(inputs.logs(spark, odd))
     for _ in range(2):
-        first_seen.update(logs, path, at("2024-01-03"))
-    with stopped_at(Table, "replace_partitions"):
-        first_seen.update(logs, path, at("2024-01-08 16:00"))
-    assert_same(first_seen.update(logs, path), retention.first_seen(logs))
+        assert_same(first_seen.update(spark, paths, path), expected)
+
+
+def test_an_increment_counts_whenever_its_rows_arrived_but_only_once(spark, tmp_path):
+    increments = {
+        "a": [view(1, "10:00")],
+        "b": [view(2, "10:00"), view(1, "2024-01-03", loaded_at="09:00")],
+    }
+    for name in "abab":
+        table = first_seen.apply_increment(logs_of(spark, increments[name]), str(tmp_path), name)
+    found = table.select("user_id", "start_date", "events")
+    assert rows(found) == [(1, january(3), 2), (2, january(8), 1)]
 
 
 def test_a_message_keeps_its_sender_in_the_shared_audience_for_seven_days(spark):

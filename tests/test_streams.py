@@ -7,14 +7,16 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulsemart.plans.landing import land_logs
 from pulsemart.queries import live_sql, mart_sql, reports_sql
+from pulsemart.schemas import BIGINT, DATE, declare
 from pulsemart.sinks.outbox import Outbox
 from pulsemart.sinks.table import Table
 from pulsemart.sources.dumps import stream_dump_files
 from pulsemart.sources.logs import LogPaths
-from pulsemart.streaming import cohorts, metrics, users
+from pulsemart.streaming import cohorts, ledger, metrics, users
 from pulsemart.streaming.alerts import keep_verdicts
 from pulsemart.streaming.dumps import DumpStore
 from pulsemart.streaming.mart import keep_mart
@@ -22,7 +24,7 @@ from pulsemart.streaming.messages import keep_unique_messages
 from pulsemart.streaming.runtime import LiveTable
 from tests import odd_data
 from tests.compare import assert_same, rows, run_sql
-from tests.events import at, deliver, january, message, view
+from tests.events import at, deliver, frame, january, message, view
 from tests.examples import quarter_hours
 from tests.failures import stopped_at
 from tests.overlap import overlapping
@@ -42,12 +44,13 @@ def keep_messages(logs, out):
     return keep_unique_messages(logs.messages, out)
 
 
-def keep_buckets(logs, out):
-    return metrics.keep_closed_buckets(metrics.closed_buckets(logs), out)
+def keep_buckets(spark, paths, out):
+    return metrics.keep_closed_buckets(metrics.closed_buckets(spark, paths), out)
 
 
-def keep_alerts(logs, out):
-    return keep_verdicts(metrics.closed_buckets(logs), out, Outbox(f"{out}/outbox", "chat"), LINK)
+def keep_alerts(spark, paths, out):
+    buckets = metrics.closed_buckets(spark, paths)
+    return keep_verdicts(buckets, out, Outbox(f"{out}/outbox", "chat"), LINK)
 
 
 IN_ANY_ORDER = {
@@ -99,7 +102,9 @@ def check_in_three_runs(spark, odd: str, folders: pytest.TempPathFactory, keep)
     if keep in IN_ANY_ORDER:
         random.Random(0).shuffle(arrivals)
     for number, batch in enumerate((arrivals[:1100], arrivals[1100:2300], arrivals[2300:])):
-        live = keep(deliver(folder, batch).stream(spark), f"{folder}/table")
+        paths = deliver(folder, batch)
+        source = (spark, paths) if keep in (keep_buckets, keep_alerts) else (paths.stream(spark),)
+        live = keep(*source, f"{folder}/table")
         live.query.awaitTermination()
         if number == 1:
             forget_last_commit(live)
@@ -113,7 +118,9 @@ class TestBatchesRestartsAndReplays:
     @staticmethod
     def checks(request, spark, odd, tmp_path_factory):
         check = partial(check_in_three_runs, spark, odd, tmp_path_factory)
-        yield from overlapping(request, "keep", check)
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(ledger, "BATCHES_PER_FOLD", 1)
+            yield from overlapping(request, "keep", check)
 
     @pytest.mark.parametrize("keep", [*IN_ANY_ORDER, *IN_ARRIVAL_ORDER])
     def test_change_nothing(self, checks, keep):
@@ -129,11 +136,12 @@ def test_a_running_stream_can_start_before_there_are_any_files(spark, tmp_path):
     assert rows(live.result().select("dau")) == [(1,)]
 
 
-def test_a_log_that_is_laid_out_by_day_can_be_streamed(spark, tmp_path):
+def test_a_stream_over_a_log_that_is_landed_again_counts_each_row_once(spark, tmp_path):
     landed = LogPaths.under(f"{tmp_path}/landed")
-    land_logs(spark, deliver(tmp_path, [view(1, "10:00"), message(1, 2, "10:00")]), landed)
-    buckets = metrics.keep_metrics(landed.stream(spark), f"{tmp_path}/metrics").result()
-    assert rows(buckets.select("views", "messages")) == [(1, 1)]
+    for runs in (1, 2):
+        land_logs(spark, deliver(tmp_path, [view(1, "10:00"), message(1, 2, "10:00")]), landed)
+        buckets = metrics.keep_metrics(landed.stream(spark), f"{tmp_path}/metrics").result()
+        assert rows(buckets.select("views", "messages")) == [(runs, runs)]
 
 
 def test_a_late_row_moves_later_days_credits_and_the_emptied_slice_goes(spark, tmp_path):
@@ -148,7 +156,7 @@ def test_a_late_row_moves_later_days_credits_and_the_emptied_slice_goes(spark, t
 
 def test_any_arrival_closes_a_bucket_but_a_wrong_device_clock_does_not(spark, tmp_path):
     def closed(*arrivals: dict) -> list[tuple]:
-        live = keep_buckets(deliver(tmp_path, arrivals).stream(spark), f"{tmp_path}/buckets")
+        live = keep_buckets(spark, deliver(tmp_path, arrivals), f"{tmp_path}/buckets")
         return rows(live.result().select("part_time", "views"))
 
     next_year = view(9, "2025-01-08", loaded_at="10:02")
@@ -157,13 +165,32 @@ def test_any_arrival_closes_a_bucket_but_a_wrong_device_clock_does_not(spark, tm
     assert closed(view(None, None, loaded_at="10:30")) == [(at("10:00"), 2)]
 
 
-def test_logs_that_are_read_out_of_step_lose_no_rows(spark, tmp_path):
-    deliver(tmp_path, [view(1, "10:00"), view(1, "15:00"), message(1, 2, "09:00")])
-    deliver(tmp_path, [view(1, "16:00"), message(1, 2, "09:30")])
-    paths = deliver(tmp_path, [view(1, "17:00"), message(1, 2, "10:00"), message(1, 2, "11:00")])
-    buckets = metrics.closed_buckets(paths.stream(spark, max_files=1), in_step=False)
-    stored = metrics.keep_closed_buckets(buckets, f"{tmp_path}/buckets").result()
-    assert rows(stored.select("part_time", "views", "messages")) == [(at("10:00"), 1, 1)]
+@pytest.mark.parametrize("keep", [keep_buckets, keep_alerts])
+def test_a_backlog_of_files_that_are_out_of_step_loses_no_bucket(spark, tmp_path, keep):
+    feed = (["10:00", "10:20", "11:00"], ["11:20"], ["12:00"])
+    messages = (["10:01"], ["10:02"], ["10:21", "11:01"])
+    for viewed, sent in zip(feed, messages, strict=True):
+        paths = deliver(tmp_path, [view(1, t) for t in viewed] + [message(1, 2, t) for t in sent])
+    for _ in range(2):
+        live = keep(spark, paths, f"{tmp_path}/out")
+        stored = live.result().groupBy("part_time").count()
+        each = 6 if keep is keep_alerts else 1
+        assert rows(stored) == [(at(bucket), each) for bucket in ("10:00", "10:15", "11:00")]
+        forget_last_commit(live)
+
+
+def test_a_ledger_keeps_every_entry_in_a_bounded_number_of_files(spark, tmp_path, monkeypatch):
+    def fold(entries):
+        return entries.groupBy("event_date").agg(F.sum("n").alias("n"))
+
+    monkeypatch.setattr(ledger, "BATCHES_PER_FOLD", 2)
+    schema = declare(event_date=DATE, n=BIGINT)
+    book = ledger.Ledger(spark, str(tmp_path), schema, fold)
+    for batch_id in (0, 1, 2, 3, 4, 4, 5, 6, 7, 8, 8, 9):
+        entries = frame(spark, [] if batch_id == 5 else [(january(8), 1)], schema)
+        so_far = book.enter(entries, batch_id).collect()
+        assert sum(entry.n for entry in so_far) == batch_id + (batch_id < 5) and len(so_far) <= 3
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 6
 
 
 def test_a_message_is_remembered_exactly_as_long_as_a_copy_could_count(spark, tmp_path):
@@ -201,8 +228,8 @@ def test_a_late_row_moves_its_user_to_an_earlier_cohort(spark, tmp_path):
 def test_an_alert_is_queued_once_after_a_stop_between_verdict_and_notice(spark, tmp_path):
     paths, out = deliver(tmp_path, quarter_hours("10:00", [8] * 8 + [9, 8, 8])), f"{tmp_path}/out"
     with stopped_at(Outbox, "queue"):
-        keep_alerts(paths.stream(spark), out).result()
-    assert keep_alerts(paths.stream(spark), out).result().count() == 9 * 6
+        keep_alerts(spark, paths, out).result()
+    assert keep_alerts(spark, paths, out).result().count() == 9 * 6
     notices = Outbox(f"{out}/outbox", "chat").read(spark).select("metric", "period_start", "link")
     assert rows(notices) == [("views", at("12:00"), LINK)]
 
