@@ -25,7 +25,9 @@ def read_table(
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return spark.read.schema(schema).parquet(path)
-    present = [field for field in optional or [] if field.name in rows.columns]
+    # A partition column whose only folder is that of nulls has no type, and counts as absent.
+    typed = [name for name, kind in rows.dtypes if kind != "void"]
+    present = [field for field in optional or [] if field.name in typed]
     expected = StructType([*schema, *present])
     require_schema(rows, expected, path)
     return rows.select(*expected.names)
