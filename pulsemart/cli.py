@@ -48,6 +48,7 @@ _OPTIONS = {
     "receipts": {"help": "table of the notices that were delivered"},
     "profiles": {"help": "folder for profile snapshots; inside the mart by default"},
     "first_seen": {"help": "folder for users' first days; under the results by default"},
+    "settings": {"help": "JSON file that names the source, the logs and the mart"},
     "table": {"help": "name of the table in the database or catalog"},
     "chat": {"help": "chat to which notices are addressed"},
     "link": {"help": "dashboard that alerts point to"},

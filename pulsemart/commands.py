@@ -1,10 +1,12 @@
 """The commands of the command line. Each takes locations and settings, and runs one job."""
 
+import json
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsemart import storage
 from pulsemart.operators.bands import BANDS, Band
 from pulsemart.operators.quality import inventory
 from pulsemart.periods import yesterday
@@ -16,8 +18,10 @@ from pulsemart.plans import (
     feed_report,
     landing,
     morning,
+    store_import,
     warehouse,
 )
+from pulsemart.plans.sessions import store_sessions
 from pulsemart.queries.catalog import QUERIES
 from pulsemart.schemas import RECEIPTS
 from pulsemart.sinks.outbox import Outbox
@@ -71,6 +75,18 @@ def clean_feed(spark: SparkSession, logs: LogSource, out: str) -> DataFrame:
     return landing.store_clean_feed(logs.read_feed(spark), out)
 
 
+def import_store(spark: SparkSession, settings: str) -> DataFrame:
+    """Import another store's logs and mart, and report control totals."""
+    chosen = json.loads(storage.read_note(spark, settings))
+    old, mart = store_import.OldStore(**chosen["source"]), store_import.MartTable(**chosen["mart"])
+    return store_import.import_store(spark, old, LogPaths.under(chosen["logs"]), mart)
+
+
+def build_sessions(spark: SparkSession, logs: LogSource, out: str) -> DataFrame:
+    """Store the table of visits to the app."""
+    return store_sessions(logs.read(spark), out)
+
+
 def update_sketches(
     spark: SparkSession,
     logs: LogSource,
@@ -282,6 +298,8 @@ COMMANDS: Sequence[Callable[..., DataFrame]] = (
     merge_dumps,
     clean_feed,
     extract_feed,
+    import_store,
+    build_sessions,
     update_sketches,
     stream_table,
     query,

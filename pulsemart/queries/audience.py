@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsemart.models.clusters import activity_clusters
 from pulsemart.operators import audience, profiles, sketches
 from pulsemart.plans import audience_sketches
+from pulsemart.plans.sessions import store_sessions
 from pulsemart.queries import inputs
 from pulsemart.session import new_workspace
 from pulsemart.sources.logs import LogPaths
@@ -68,3 +69,8 @@ def approx_return_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_events_per_user_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and 99th percentile of events per user, by service and day."""
     return sketches.events_per_user_quantiles(inputs.logs(spark, data_dir))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every visit to the app, with what was done in the feed and the messenger."""
+    return store_sessions(inputs.logs(spark, data_dir), new_workspace(spark))

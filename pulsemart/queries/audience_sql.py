@@ -137,3 +137,20 @@ SELECT service, event_date, list(events) AS events
 FROM (SELECT service, event_date, user_id, count(*) AS events FROM counted GROUP BY ALL)
 GROUP BY ALL
 """
+
+SESSIONS = f"""
+WITH {LOGS},
+paused AS (
+    SELECT *, time > lag(time) OVER (PARTITION BY user_id ORDER BY time) + INTERVAL 30 MINUTE
+        AS opens
+    FROM counted
+),
+visits AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY time) AS visit FROM paused
+)
+SELECT user_id, min(time) AS session_start, max(time) AS session_end,
+       count(*) FILTER (service = 'feed') AS feed_events, {VIEWS} AS views, {LIKES} AS likes,
+       count(*) FILTER (service = 'messenger') AS messages,
+       first(service ORDER BY time, service) AS first_service
+FROM visits GROUP BY user_id, visit
+"""

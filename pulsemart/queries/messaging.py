@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemart.operators import graph, messaging, profiles
+from pulsemart.operators import graph, messaging, profiles, replies
 from pulsemart.queries import inputs
 
 
@@ -34,3 +34,8 @@ def message_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's PageRank in the graph of messages."""
     return graph.influence(inputs.messages(spark, data_dir))
+
+
+def message_reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's messages were answered within a day, and how soon."""
+    return replies.reply_times(inputs.messages(spark, data_dir))

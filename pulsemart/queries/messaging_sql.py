@@ -73,3 +73,18 @@ reached (origin, node) AS (
 SELECT *, count(*) OVER (PARTITION BY component_id) AS component_size
 FROM (SELECT node AS user_id, min(origin) AS component_id FROM reached GROUP BY ALL)
 """
+
+REPLY_TIMES = f"""
+WITH {LOGS},
+talk AS (SELECT * FROM delivered WHERE user_id <> receiver_id),
+waits AS (
+    SELECT m.event_date, (epoch_us(r.time) - epoch_us(m.time)) / 1e6 AS seconds,
+           CASE WHEN seconds <= 86400 THEN seconds END AS wait
+    FROM talk m ASOF LEFT JOIN talk r
+        ON r.user_id = m.receiver_id AND r.receiver_id = m.user_id AND m.time < r.time
+)
+SELECT event_date, count(*) AS messages, count(wait) AS answered,
+       count(wait) / count(*) AS reply_rate, quantile_cont(wait, 0.5) AS wait_p50,
+       quantile_cont(wait, 0.9) AS wait_p90
+FROM waits GROUP BY ALL
+"""

@@ -115,11 +115,13 @@ STATEMENTS = {
     audience.both_audience_backfill: audience_sql.SHARED_AUDIENCE,
     audience.weekly_user_flow: audience_sql.WEEKLY_FLOW,
     audience.messenger_adoption: audience_sql.MESSENGER_ADOPTION,
+    audience.user_sessions: audience_sql.SESSIONS,
     audience.user_profile_history: audience_sql.PROFILE_HISTORY,
     messaging.user_message_daily: messaging_sql.USER_MESSAGES,
     messaging.message_pair_daily: messaging_sql.PAIR_TRAFFIC,
     messaging.mart_legacy_gap: messaging_sql.LEGACY_GAP,
     messaging.message_flows_by_age: messaging_sql.FLOWS_BY_AGE,
+    messaging.message_reply_times: messaging_sql.REPLY_TIMES,
     messaging.message_components: messaging_sql.COMPONENTS,
     logs.scan_feed_actions: logs_sql.FEED_LOG,
     logs.scan_message_actions: logs_sql.MESSAGE_LOG,
@@ -165,6 +167,7 @@ SIZE_DEPENDENT = [
     messaging.message_pair_daily,
     messaging.message_flows_by_age,
     messaging.message_components,
+    messaging.message_reply_times,
     logs.merge_exports_into_feed,
 ]
 
