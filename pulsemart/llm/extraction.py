@@ -158,22 +158,26 @@ class _Page:
                 at += 1
 
     def _search_area(self) -> list[int]:
-        """The nodes of the article or main part if the page names one with text, or else all."""
+        """The nodes of the page's one article, main part or text with a headline, or else all."""
         everything = list(self._walk(0))
         articles, mains = (
             [at for at in everything if self.nodes[at].tag == tag and self.tallies[at].chars]
             for tag in ("article", "main")
         )
-        headed = [at for at in articles if "h1" in self.tallies[at].landmarks]
-        for named in (articles, headed, mains):
+        headed_articles = [at for at in articles if "h1" in self.tallies[at].landmarks]
+        headed_texts = [at for at in self._headed() if self.tallies[at].holds_story()]
+        for named in (headed_articles, headed_texts, articles, mains):
             if len(named) == 1:
                 return list(self._walk(named[0]))
         return everything
 
+    def _headed(self) -> set[int]:
+        """The elements below the body that have a headline as a child."""
+        return {self.nodes[at].parent for at in self._walk(0) if self.nodes[at].tag == "h1"} - {0}
+
     def _root(self, path: list[int]) -> int:
         """The element on a path to the body that holds the whole article with its headline."""
-        nodes = self.nodes
-        headed = {nodes[at].parent for at in self._walk(0) if nodes[at].tag == "h1"} - {0}
+        nodes, headed = self.nodes, self._headed()
         containers = [at for at in path if nodes[at].tag in CONTAINERS]
         return min(containers, key=lambda at: (nodes[at].tag != "article", at not in headed))
 

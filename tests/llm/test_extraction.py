@@ -24,6 +24,8 @@ LAYOUTS = {
     "straight in the body": f"<div>{LINKS}</div>{STORY}<div>By <a href=/>us</a></div>",
     "a table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Small print</table>",
     "longer comments": f"<div>{STORY}</div><div id=readerComments><p>{CHATTER}</div>",
+    "longer unmarked comments": f"<div>{STORY}</div><div><p>{CHATTER}</div>",
+    "a teaser marked as an article": f"<div>{STORY}</div><article><p>Read next</article>",
     "comments as articles": f"<article>{STORY}<section><article><p>{CHATTER}</article></article>",
     "unmarked text beside an article": f"<article>{STORY}</article><div><p>{CHATTER}</div>",
     "furniture within": f"<article><header><h1>{TITLE}</h1></header><p>{FIRST}<div class='ad x'>"
