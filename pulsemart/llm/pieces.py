@@ -36,7 +36,7 @@ _WORD_STEPS = [
 class Pieces:
     """Texts as pieces. Those of text ``i`` are ``which[offsets[i] : offsets[i + 1]]``."""
 
-    distinct: np.ndarray
+    distinct: pa.Array
     which: np.ndarray
     offsets: np.ndarray
 
@@ -50,7 +50,7 @@ class Pieces:
         begins[text_offsets] = True
         offsets = np.flatnonzero(begins)
         distinct, which = distinct_parts(data, offsets)
-        return cls(distinct.to_numpy(False), which, np.searchsorted(offsets, text_offsets))
+        return cls(distinct, which, np.searchsorted(offsets, text_offsets))
 
 
 def _sure_cuts(second_last: np.ndarray, last: np.ndarray, following: np.ndarray) -> np.ndarray:

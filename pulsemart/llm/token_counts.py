@@ -126,7 +126,8 @@ class TokenCounter:
         counts = np.zeros(len(texts), np.int64)
         for portion in portions(texts, PORTION_BYTES):
             pieces = Pieces.of(texts[portion], self.cut)
-            groups = np.array_split(pieces.distinct, len(pieces.distinct) // PIECES_PER_MERGE + 1)
+            distinct = pieces.distinct.to_numpy(zero_copy_only=False)
+            groups = np.array_split(distinct, len(distinct) // PIECES_PER_MERGE + 1)
             per_piece = np.concatenate([self._count_pieces(group) for group in groups])
             counts[portion] = row_sums(per_piece[pieces.which], pieces.offsets)
         return counts

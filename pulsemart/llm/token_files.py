@@ -6,26 +6,27 @@ of ``doc_id`` within and across its files, and counts positions from the start o
 that. It is written last, and a store without it is unfinished.
 """
 
-import re
 from array import array
 from codecs import charmap_decode
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pulsemart.llm.batches import offsets_of, portions, ship_with_tasks
+from pulsemart.llm.batches import as_bytes, offsets_of, portions, ship_with_tasks
 from pulsemart.llm.pieces import PORTION_BYTES, Pieces, allows_cuts
 from pulsemart.llm.rows import whole_text
 from pulsemart.operators.skew import broadcast_if_small
 
 # A piece that a byte-level pre-tokenizer leaves whole: Latin letters, perhaps after a space.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 
 # Byte-level vocabularies write a printable Latin-1 byte as itself, and the others from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
@@ -65,19 +66,24 @@ class Layout:
 def encode(tokenizer: Tokenizer, texts: pa.Array, end_id: int, cut: bool) -> pa.ListArray:
     """Each text's ids and then ``end_id``. ``cut`` is whether the tokenizer ``allows_cuts``."""
     pieces = Pieces.of(texts, cut)
-    tokenize = tokenizer.model.tokenize
-    words_go_straight_to_model = cut and tokenizer.normalizer is None
-    # The ids of the distinct pieces as one ragged array, whose row 0 is the end id.
-    known, offsets = array("i", [end_id]), array("i", [0, 1])
-    for piece in pieces.distinct:
-        if words_go_straight_to_model and _PLAIN_WORD.fullmatch(piece):
-            for token in tokenize(charmap_decode(piece.encode(), "strict", _BYTE_LETTERS)[0]):
-                known.append(token.id)
-        else:
-            known.fromlist(tokenizer.encode(piece, add_special_tokens=False).ids)
+    # Plain words go straight to the model, since the steps before it would only respell them.
+    is_word = pc.match_substring_regex(pieces.distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+    is_word = is_word & (cut and tokenizer.normalizer is None)
+    data, bounds = as_bytes(pieces.distinct.filter(is_word))
+    letters, _ = charmap_decode(data, "strict", _BYTE_LETTERS)
+
+    # One ragged array of ids: the end id, then each word's, then those of each other piece.
+    known, offsets, tokenize = array("i", [end_id]), array("i", [0, 1]), tokenizer.model.tokenize
+    for start, end in pairwise(bounds.tolist()):
+        for token in tokenize(letters[start:end]):
+            known.append(token.id)
+        offsets.append(len(known))
+    for piece in pieces.distinct.filter(~is_word).to_pylist():
+        known.fromlist(tokenizer.encode(piece, add_special_tokens=False).ids)
         offsets.append(len(known))
 
-    rows = np.insert(pieces.which + 1, pieces.offsets[1:], 0)
+    row_of = np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word))
+    rows = np.insert(row_of.astype(np.int32)[pieces.which], pieces.offsets[1:], 0)
     ids = pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(known)).take(rows)
     first_rows = pieces.offsets + np.arange(len(pieces.offsets))
     return pa.ListArray.from_arrays(ids.offsets.take(first_rows), ids.values)
