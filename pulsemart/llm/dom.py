@@ -50,8 +50,9 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The visible nodes of a page. The first stands for the body, whether it has one or not."""
     reader = _Reader()
-    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    reader.close()
+    # The space ends the last text. Closing the reader would instead rescan the page for every tag
+    # or comment that never ends, which browsers just drop.
+    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html) + " ")
     while reader.open:
         reader.end_innermost()
     return reader.nodes

@@ -47,8 +47,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. A null or empty page, or one that is all furniture, has an empty text.
-    Broken, long and deeply nested markup is read whole. Each row is read alone, without a shuffle,
-    and an empty table stays empty.
+    Broken, long and deeply nested markup is read whole, and a tag or comment that never ends runs
+    to the page's end. Each row is read alone, without a shuffle, and an empty table stays empty.
     """
     ship_with_tasks()
 

@@ -56,6 +56,9 @@ def test_extreme_pages():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
     assert main_text(f"<nav>{LINKS}</nav><footer>Bye</footer>") == ""
     assert main_text(f"&#{'9' * 5000}; no markup") == "\ufffd no markup"
+    assert main_text("<p>cut off &amp") == "cut off &" and main_text("1 <") == "1 <"
+    for unfinished in ("<a ", "<!--"):
+        assert main_text("<p>before</p>" + unfinished * 100_000) == "before"
 
 
 SCRAPS = "< > </ <p> </p> <a> <div </div> <![ <!-- --> <li> <svg> <td> <tr> <h1> <br/> &# ; = ' x"
