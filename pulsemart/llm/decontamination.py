@@ -4,6 +4,9 @@ Windows over the templates of documents are hash-joined to those of the items. W
 at the same distance form an alignment, and an alignment counts if its slots were filled
 consistently: the same name or number for the same, and different ones for different ones. Built-in
 functions do all of it, and only windows that pass a broadcast sieve leave the scan.
+
+What a document has of the benchmark is its trace. Only one document of each trace is aligned, so an
+instruction that stands in many items and in many documents never pairs them all.
 """
 
 from dataclasses import dataclass
@@ -12,14 +15,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.llm.rows import identity, packed, unpacked, whole_text
+from pulsemart.llm.rows import identity, packed, partitions_for, unpacked, whole_text
 from pulsemart.llm.templates import is_slot, template_windows, tokens_of
-from pulsemart.operators.skew import broadcast_if_small
+from pulsemart.operators.skew import broadcast_if_small, fits_broadcast, look_up, salted_join
 from pulsemart.session import materialize_as_table
 
 # The sieve is a blocked Bloom filter of at most 2**20 rows of 16 bytes, whatever the benchmark.
 SIEVE_BLOCK_BITS = 20
 
+_DETAILS = ("item_id", "matched_tokens", "coverage", "changed_slots")
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -45,17 +50,79 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     many of its values were replaced. Case and punctuation don't matter. Null and empty texts match
     nothing, null ids are ids like any other, and repeated rows of either table count once.
     """
+    traces, matches = _search(docs, benchmark, matching)
+    return salted_join(traces, matches, ["trace"]).drop("trace")
+
+
+def flag_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """Every document, with whether it is ``contaminated`` and by how many items (``n_items``).
+
+    The columns of ``find_leaks`` follow for the item that it covers best, the one with the least id
+    among ties, and are null for a clean document. All replace columns of the same names. Repeated
+    rows are flagged alike. With an empty benchmark all are clean, and an empty table stays empty.
+    """
+    leaks = materialize_as_table(_best_leaks(docs, benchmark, matching))
+    return unpacked(
+        packed(docs, doc=identity()).join(broadcast_if_small(leaks), "doc", "left"),
+        contaminated=F.col("n_items").isNotNull(),
+        n_items=F.zeroifnull("n_items"),
+        **{name: F.col("best")[name] for name in _DETAILS},
+    )
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The rows that ``flag_leaks`` finds clean, with their own columns."""
+    leaks = materialize_as_table(_best_leaks(docs, benchmark, matching).select("doc"))
+    return unpacked(packed(docs, doc=identity()).join(broadcast_if_small(leaks), "doc", "anti"))
+
+
+def _best_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``doc`` that leaks, with its ``n_items`` and the details of the ``best`` covered one."""
+    traces, matches = _search(docs, benchmark, matching)
+    best_first = F.struct((-F.col("coverage")).alias("shortfall"), *_DETAILS)
+    verdicts = materialize_as_table(
+        matches.groupBy("trace").agg(F.count("*").alias("n_items"), F.min(best_first).alias("best"))
+    )
+    judged = look_up(traces, verdicts, "trace", fits_broadcast(verdicts))
+    return judged.where(F.col("n_items").isNotNull()).drop("trace")
+
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching
+) -> tuple[DataFrame, DataFrame]:
+    """The ``trace`` of each ``doc`` that has one, and the items that each trace leaks."""
     index = materialize_as_table(_index(benchmark, matching))
     widths = sorted(row.width for row in index.select("width").distinct().collect())
     texts = docs.select(identity().alias("doc"), tokens_of(whole_text()).alias("tokens"))
     windows = template_windows(texts, widths or [matching.window]).drop("template")
-    hits = _sieved(windows, index).join(broadcast_if_small(index), ["digest", "width"])
+    windows = materialize_as_table(_sieved(windows, index))
+
+    traces = materialize_as_table(_traces(windows, index))
+    witnesses = traces.groupBy("trace").agg(F.min("doc").alias("doc"))
+    # Windows multiply where items share them, so they are spread out before they meet the items.
+    spread = windows.join(witnesses, "doc").repartition(partitions_for(docs.sparkSession), "trace")
+    return traces, _matches(spread.join(broadcast_if_small(index), ["digest", "width"]), matching)
+
+
+def _traces(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """For each ``doc``, a digest of the indexed windows in it, their values and their distances."""
+    known = materialize_as_table(index.select("digest", F.lit(True).alias("known")).distinct())
+    hits = look_up(windows, known, "digest", fits_broadcast(known)).where("known")
+    mark = F.struct("position", F.xxhash64("digest", "values").alias("window"))
+    marked = hits.groupBy("doc").agg(F.sort_array(F.collect_set(mark)).alias("marks"))
+    start = F.col("marks")[0]["position"]
+    shifted = F.transform("marks", lambda at: at.withField("position", at["position"] - start))
+    return marked.select("doc", F.unhex(F.md5(F.to_json(shifted))).alias("trace"))
+
+
+def _matches(hits: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``trace`` and item whose matching windows line up, with the ``_DETAILS``."""
 
     def pair(was: Column, now: Column) -> Column:
         return F.when(was.isNotNull(), F.struct(was.alias("was"), F.lower(now).alias("now")))
 
     covered = F.sequence("item_position", F.col("item_position") + F.col("width") - 1)
-    alignments = hits.groupBy("doc", "item", F.col("position") - F.col("item_position")).agg(
+    alignments = hits.groupBy("trace", "item", F.col("position") - F.col("item_position")).agg(
         _union(covered).alias("covered"),
         _union(F.array_compact(F.zip_with("slots", "values", pair))).alias("pairs"),
     )
@@ -63,7 +130,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     changes = F.filter("pairs", lambda slot: slot["was"] != slot["now"])
     matches = (
         alignments.where(n_values >= matching.min_consistency * F.size("pairs"))
-        .groupBy("doc", "item")
+        .groupBy("trace", "item")
         .agg(
             F.size(_union(F.col("covered"))).alias("matched_tokens"),
             F.size(_union(changes["was"])).alias("changed_slots"),
@@ -72,38 +139,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     )
     long_enough = F.col("matched_tokens") >= matching.min_tokens
     return matches.where(long_enough | (F.col("coverage") >= matching.min_coverage)).select(
-        "doc", "item.item_id", "matched_tokens", "coverage", "changed_slots"
+        "trace", "item.item_id", "matched_tokens", "coverage", "changed_slots"
     )
 
 
-def flag_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Every document, with whether it is ``contaminated`` and by how many items (``n_items``).
-
-    The columns of ``find_leaks`` follow for the item that it covers best, the one with the least id
-    among ties, and are null for a clean document. All replace columns of the same names. Repeated
-    rows are flagged alike. With an empty benchmark all are clean, and an empty table stays empty.
-    """
-    details = ("item_id", "matched_tokens", "coverage", "changed_slots")
-    best_first = F.struct((-F.col("coverage")).alias("shortfall"), *details)
-    leaks = materialize_as_table(
-        find_leaks(docs, benchmark, matching)
-        .groupBy("doc")
-        .agg(F.count("*").alias("n_items"), F.min(best_first).alias("best"))
-    )
-    return unpacked(
-        packed(docs, doc=identity()).join(broadcast_if_small(leaks), "doc", "left"),
-        contaminated=F.col("n_items").isNotNull(),
-        n_items=F.zeroifnull("n_items"),
-        **{name: F.col("best")[name] for name in details},
-    )
-
-
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows that ``flag_leaks`` finds clean, with their own columns."""
-    leaks = materialize_as_table(find_leaks(docs, benchmark, matching).select("doc").distinct())
-    return unpacked(packed(docs, doc=identity()).join(broadcast_if_small(leaks), "doc", "anti"))
-
-
 def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The windows of all items, with the values of their ``slots`` and null for other tokens.
 

@@ -58,6 +58,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def partitions_for(spark: SparkSession, n_bytes: float, bytes_each: int = 128 * 2**20) -> int:
+def partitions_for(spark: SparkSession, n_bytes: float = 0, bytes_each: int = 128 * 2**20) -> int:
     """The session's number of shuffle partitions, or more if these would be too large."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(n_bytes // bytes_each) + 1)

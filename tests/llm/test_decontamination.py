@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsemart.llm import decontamination
-from pulsemart.llm.decontamination import drop_leaks, flag_leaks
+from pulsemart.llm.decontamination import Matching, drop_leaks, find_leaks, flag_leaks
 from pulsemart.llm.queries import benchmark_leaks, table
 from pulsemart.llm.templates import template_of, tokens_of
 from tests.llm.corpus import assert_carried, documents, prose
@@ -63,6 +63,21 @@ class TestWithAHugeBenchmark:
         assert verdicts(spark) == [verdict for _, verdict in CASES]
 
 
+def test_an_instruction_in_many_items_and_documents_is_aligned_once(spark):
+    instruction = prose("instruction", 20)
+    items = [f"{instruction} task {prose(f'item {i}', 10)}" for i in range(50)]
+    benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    texts = [f"{prose(i, i % 9)} {instruction} end {prose(-i, 9)}" for i in range(200)]
+    docs = documents(spark, [*texts, items[7]])
+
+    traces, matches = decontamination._search(docs, benchmark, Matching())
+    assert (traces.count(), matches.count()) == (201, 2 * 50)
+    flagged = flag_leaks(docs, benchmark).select("doc_id", "n_items", "item_id", "matched_tokens")
+    assert sorted(flagged.collect()) == [*((i, 50, 0, 20) for i in range(200)), (200, 50, 7, 31)]
+    pairs = find_leaks(docs, benchmark).select("doc.doc_id", "item_id").collect()
+    assert sorted(pairs) == [(doc, item) for doc in range(201) for item in range(50)]
+
+
 def test_a_corpus_against_a_search_for_whole_items(spark, small_data):
     def plain(name):
         rows = table(spark, small_data, name).collect()
