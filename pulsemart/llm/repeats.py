@@ -2,6 +2,7 @@
 
 Every unit of a text is normalised and digested, the digests of the whole corpus are grouped, and
 all but the earliest occurrence of each are cut out. Only digests and offsets are grouped, not text.
+A digest and its checksum have 96 bits, enough to tell a trillion units apart.
 
 Units are whole texts and their lines or paragraphs. These miss a passage that was pasted into the
 middle of a line, so some windows of words are units too. They are chosen by winnowing (Schleimer,
@@ -26,7 +27,9 @@ from pulsemart.llm.words import PORTION_BYTES, Words
 from pulsemart.session import materialize_as_table
 
 _SPANS = "array<struct<start:int,end:int>>"
-_OCCURRENCES = "rank bigint, doc bigint, start int, end int, digest bigint, beaten boolean"
+_OCCURRENCES = (
+    "rank bigint, doc bigint, start int, end int, digest bigint, checksum int, beaten boolean"
+)
 _LAST_RANK = 2**63 - 1
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—"
 _ANY_SPACE = re.compile(r"\s*", re.ASCII)
@@ -55,7 +58,7 @@ class Units:
             raise ValueError("the slack must be shorter than a passage")
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """For every unit of some texts: its text's index, its start and end, and its digest."""
+        """For every unit of some texts: its text's index, its start, end, digest and checksum."""
         data, text_offsets = as_bytes(texts)
         words = Words.of(texts, _normalise)
         after_break, n_breaks = np.unique(
@@ -73,7 +76,8 @@ class Units:
             at - np.searchsorted(trailing_bytes, at)
             for at in (text_offsets[owner], words.starts[first], words.ends[stop - 1])
         )
-        return owner, start - origin, end - origin, words.digests(first, stop).view(np.int64)
+        digest, checksum = words.digests(first, stop), words.checksums(first, stop)
+        return owner, start - origin, end - origin, digest.view(np.int64), checksum.view(np.int32)
 
     def _long_parts(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         long_enough = np.diff(bounds) >= self.min_words
@@ -123,7 +127,7 @@ def remove_repeats(
         _OCCURRENCES,
     )
     # Only a batch's first occurrence of a digest meets the others, so no digest crowds a task.
-    rivals = Window.partitionBy("digest", F.when(F.col("beaten"), F.col("doc")))
+    rivals = Window.partitionBy("digest", "checksum", F.when(F.col("beaten"), F.col("doc")))
     place = F.rank().over(rivals.orderBy("rank", "doc", "start"))
     repeats = materialize_as_table(
         occurrences.withColumn("place", place)
@@ -150,17 +154,18 @@ def _occurrences(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     for portion in portions(batch["text"], PORTION_BYTES):
         owner, *rest = units.find(batch["text"][portion])
         found.append((owner + portion.start, *rest))
-    owner, start, end, digest = map(np.concatenate, zip(*found, strict=True))
+    owner, start, end, digest, checksum = map(np.concatenate, zip(*found, strict=True))
 
     keys = np.stack([batch["rank"].to_numpy(), batch["doc"].to_numpy()], axis=1)
     keys, places = np.unique(keys, axis=0, return_inverse=True)
     place = places.ravel()[owner]
-    order = np.lexsort((start, place, digest))
-    place, start, end, digest = place[order], start[order], end[order], digest[order]
-    beaten = _same_as_previous(digest)
+    order = np.lexsort((start, place, checksum, digest))
+    place, digest, checksum = place[order], digest[order], checksum[order]
+    start, end = start[order].astype(np.int32), end[order].astype(np.int32)
+    beaten = _same_as_previous(digest) & _same_as_previous(checksum)
     again = beaten & _same_as_previous(place) & _same_as_previous(start)
-    columns = [*keys[place].T, start.astype(np.int32), end.astype(np.int32), digest, beaten]
-    names = ["rank", "doc", "start", "end", "digest", "beaten"]
+    columns = [*keys[place].T, start, end, digest, checksum, beaten]
+    names = ["rank", "doc", "start", "end", "digest", "checksum", "beaten"]
     return pa.record_batch([column[~again] for column in columns], names)
 
 

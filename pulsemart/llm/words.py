@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 from pulsemart.llm.batches import as_bytes, distinct_parts
 
@@ -56,6 +56,12 @@ class Words:
         unshift = np.cumprod(np.full(count + 1, _INVERSE_BASE, np.uint64))
         return scramble((sums[stop] - sums[first]) * unshift[first])
 
+    def checksums(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """32 more bits for each run, which owe nothing to the polynomial of its digest."""
+        hashes = memoryview(self.hashes)
+        runs = map(hashes.__getitem__, map(slice, first.tolist(), stop.tolist()))
+        return np.fromiter(map(xxh32_intdigest, runs), np.uint32, len(first))
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one map in which every bit depends on all others."""

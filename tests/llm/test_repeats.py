@@ -57,6 +57,12 @@ def test_passages_within_lines_are_caught_and_nothing_else_is_cut(spark):
         assert len(texts[i].split()) - len(found[i].split()) >= max(35, len(shared.split()) - 30)
 
 
+def test_different_lines_whose_rolling_digests_collide_both_stay(spark):
+    # Made up: a Thue-Morse sequence and its opposite are equal as polynomials modulo 2 ** 64.
+    one, other = (" ".join(pair[i.bit_count() % 2] for i in range(2048)) for pair in ("ab", "ba"))
+    assert cleaned(spark, [one, other] * 2, Units(passage_words=None)) == [one, other, "", ""]
+
+
 def test_no_long_passage_of_a_corpus_survives_twice(spark, small_data):
     originals = dict(table(spark, small_data, "documents").select("doc_id", "text").collect())
     survivors = Counter()
