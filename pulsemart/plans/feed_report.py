@@ -30,7 +30,7 @@ def run(
     The notice goes last, so that its charts exist by the time that it is delivered. Returns the
     week's figures in date order, with the ``summary`` on yesterday's row.
     """
-    week = materialize(feed_kpi(logs.read_feed(spark).where(timed_in(last_week(run_date)))))
+    week = materialize(feed_kpi(logs.read_feed_during(spark, last_week(run_date))))
     is_yesterday = yesterday(run_date).touches("event_date")
     points = feed_report_charts(week).withColumn("period_start", F.lit(yesterday(run_date).start))
     charts = store_run(captioned(points, FEED_REPORT), f"{out}/charts", run_date=run_date)

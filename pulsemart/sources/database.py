@@ -1,8 +1,9 @@
 """Reading from a SQL database over JDBC."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from pulsemart.periods import Period, as_utc
 from pulsemart.schemas import FEED_EVENT, MESSAGE_EVENT, widened
-from pulsemart.sources.logs import LogSource, with_event_date
+from pulsemart.sources.logs import Logs, LogSource, with_event_date
 
 SETTING_PREFIX = "spark.pulsemart.jdbc."
 VARIABLE_PREFIX = "PULSEMART_JDBC_"
@@ -94,25 +95,41 @@ def _extent(spark: SparkSession, database: Database, table: str, column: str) ->
     return tuple(_reader(spark, database, query).load().first())
 
 
+def _wall_clock(moment: datetime) -> datetime:
+    """A moment in this machine's zone, as JDBC states it. Spark would use the session's zone."""
+    return as_utc(moment).astimezone().replace(tzinfo=None)
+
+
 def extract_log(
     spark: SparkSession, database: Database, table: str, schema: StructType, period: Period
 ) -> DataFrame:
-    """The rows of a log table that happened in a closed ``period``.
+    """The rows of a log table that happened in ``period``, which the connections share.
 
     The database filters by time and Spark does all grouping, because many databases ignore case
     or trailing spaces when they compare text.
     """
-    bounds = (as_utc(period.start), as_utc(period.end))
+    is_closed = period.start and period.end
+    bounds = (_wall_clock(period.start), _wall_clock(period.end)) if is_closed else None
     log = read_in_ranges(spark, database, table, schema, "time", bounds)
     return with_event_date(log.where(period.holds("time")))
 
 
+@dataclass(frozen=True)
+class _RangedLogs(Logs):
+    """Logs that are split anew for a period. Ranges of all history give a day one connection."""
+
+    reread: Callable[[Period], Logs]
+
+    def during(self, period: Period) -> Logs:
+        return self.reread(period)
+
+
 @dataclass(frozen=True)
 class DatabaseLogs(LogSource):
     """The two logs as tables, views or ``(SELECT ...) alias`` in the database of the settings.
 
     The settings ``feed_table`` and ``messages_table`` override the names. A subquery can rename
-    columns, and narrower integer types are widened. Connections share the work by time.
+    columns, and narrower integer types are widened. Connections share the time that a job asks for.
 
     Such logs don't say when a row arrived, so every row counts as arriving when it is read.
     """
@@ -121,12 +138,25 @@ class DatabaseLogs(LogSource):
     messages: str = "message_actions"
 
     def read_feed(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, setting(spark, "feed_table") or self.feed, FEED_EVENT)
+        return self.read_feed_during(spark, Period())
 
     def read_messages(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, setting(spark, "messages_table") or self.messages, MESSAGE_EVENT)
+        return self._read_messages_during(spark, Period())
+
+    def read(self, spark: SparkSession) -> Logs:
+        def reread(span: Period) -> Logs:
+            return Logs(self.read_feed_during(spark, span), self._read_messages_during(spark, span))
+
+        return _RangedLogs(self.read_feed(spark), self.read_messages(spark), reread)
+
+    def read_feed_during(self, spark: SparkSession, period: Period) -> DataFrame:
+        return self._read(spark, setting(spark, "feed_table") or self.feed, FEED_EVENT, period)
+
+    def _read_messages_during(self, spark: SparkSession, period: Period) -> DataFrame:
+        table = setting(spark, "messages_table") or self.messages
+        return self._read(spark, table, MESSAGE_EVENT, period)
 
     @staticmethod
-    def _read(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        log = read_in_ranges(spark, Database.from_settings(spark), table, schema, "time")
-        return with_event_date(log.withColumn("loaded_at", F.current_timestamp()))
+    def _read(spark: SparkSession, table: str, schema: StructType, period: Period) -> DataFrame:
+        log = extract_log(spark, Database.from_settings(spark), table, schema, period)
+        return with_event_date(log.select(*schema.names, F.current_timestamp().alias("loaded_at")))

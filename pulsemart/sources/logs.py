@@ -80,6 +80,10 @@ class LogSource(Protocol):
         """Both logs as they stand."""
         return Logs(self.read_feed(spark), self.read_messages(spark))
 
+    def read_feed_during(self, spark: SparkSession, period: Period) -> DataFrame:
+        """The rows of the feed log that happened in ``period``."""
+        return self.read_feed(spark).where(timed_in(period))
+
 
 @dataclass(frozen=True)
 class LogPaths(LogSource):

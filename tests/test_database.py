@@ -17,7 +17,7 @@ from pulsemart.sinks import database as sink
 from pulsemart.sources.database import Database, DatabaseLogs, DatabaseNotConfigured
 from pulsemart.sources.logs import timed_in
 from tests.compare import assert_same, rows, run_sql
-from tests.events import RUN_DATE, frame, january, logs_of, message
+from tests.events import RUN_DATE, frame, january, logs_of, message, view
 from tests.failures import stopped_at
 
 
@@ -110,3 +110,17 @@ def test_a_log_of_another_shape_is_read_in_even_ranges_of_time(spark, database,
     read = DatabaseLogs().read_messages(spark)
     assert_same(read.drop("loaded_at"), sent.drop("loaded_at"))
     assert read.select(F.spark_partition_id()).distinct().count() >= 6
+
+
+def test_one_day_of_a_long_log_is_shared_among_all_connections(spark, database, monkeypatch):
+    times = ["2014-01-08", *(f"{hour:02}:00" for hour in range(24))]
+    logs = logs_of(spark, [view(1, at) for at in times] + [message(1, 2, at) for at in times])
+    source, day = DatabaseLogs(), yesterday(RUN_DATE)
+    for log, table in ((logs.feed, source.feed), (logs.messages, source.messages)):
+        sink.append_rows(log.drop("event_date", "loaded_at"), database, table)
+    monkeypatch.setenv("PULSEMART_JDBC_URL", database.url)
+
+    both = source.read(spark).during(day)
+    for log in (both.feed, both.messages, source.read_feed_during(spark, day)):
+        shares = log.select(F.spark_partition_id().alias("connection")).groupBy("connection")
+        assert rows(shares.count()) == [(connection, 3) for connection in range(8)]
