@@ -21,7 +21,7 @@ from pulsemart.operators import bitsets
 from pulsemart.operators.kpi import CTR_PLACES
 from pulsemart.operators.skew import fits_broadcast, look_up, salted_join
 from pulsemart.schemas import FEED, MESSENGER
-from pulsemart.session import materialize
+from pulsemart.session import materialize, materialize_as_table
 from pulsemart.sources.logs import Logs
 
 BOTH = "both"
@@ -37,11 +37,13 @@ _FEED_FIGURES = ("dau", "events", "views", "likes")
 _MESSENGER_FIGURES = ("dau", "events", "receivers")
 
 
-def _user_segments(logs: Logs, *services: str) -> DataFrame:
+def _user_segments(logs: Logs, *services: str, n_events: Column | None = None) -> DataFrame:
     """Counts per segment and user of ``services``, with the user's events in the other service.
 
-    Of a service that isn't asked for, only the user ids are read.
+    Of a service that isn't asked for, only the user ids are read. ``n_events`` says how many events
+    a row stands for, if some were summed already.
     """
+    events = F.count("*") if n_events is None else F.sum(n_events)
     wanted, in_feed = F.col("service").isin(*services), F.col("service") == FEED
     user = Window.partitionBy("user_id")
     feed_events = F.sum(F.when(in_feed, F.col("events")).otherwise(0)).over(user)
@@ -51,7 +53,7 @@ def _user_segments(logs: Logs, *services: str) -> DataFrame:
         logs.events()
         .withColumns({name: F.when(wanted, F.col(name)) for name in (*SEGMENT, "action")})
         .groupBy("service", *SEGMENT, "user_id")
-        .agg(*counts(*_COUNTS))
+        .agg(*counts("views", "likes"), events.alias("events"))
         .withColumn("elsewhere", elsewhere)
         .where(wanted)
     )
@@ -120,12 +122,17 @@ def both_segments(logs: Logs) -> DataFrame:
 
 
 def all_segments(logs: Logs) -> DataFrame:
-    """The segments of every ``audience`` in one table, from a single count of the users."""
-    users = materialize(_user_segments(logs, FEED, MESSENGER))
+    """The segments of every ``audience`` in one table, from a single scan of each log."""
+    contacts = materialize_as_table(
+        logs.messages.groupBy(*SEGMENT, "user_id", "receiver_id").agg(F.count("*").alias("sent"))
+    )
+    n_events = F.coalesce("sent", F.lit(1))
+    summed = Logs(logs.feed, contacts)
+    users = materialize(_user_segments(summed, FEED, MESSENGER, n_events=n_events))
     feed_users, senders = (users.where(F.col("service") == name) for name in (FEED, MESSENGER))
     feed = _totals(feed_users).withColumn("audience", F.lit(FEED))
-    messenger = _sender_totals(senders, logs.messages).withColumn("audience", F.lit(MESSENGER))
-    both = _shared_totals(feed_users, logs.messages).withColumn("audience", F.lit(BOTH))
+    messenger = _sender_totals(senders, contacts).withColumn("audience", F.lit(MESSENGER))
+    both = _shared_totals(feed_users, contacts).withColumn("audience", F.lit(BOTH))
     return stack(both, feed, messenger)
 
 

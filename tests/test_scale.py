@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.operators import skew, timelines
+from pulsemart.operators import segments, skew, timelines
 from pulsemart.plans import landing
 from pulsemart.queries import audience, mart, monitoring, reports, retention
-from pulsemart.sources.logs import LogPaths
+from pulsemart.sources.logs import LogPaths, Logs
 from tests.events import deliver
 from tests.examples import FOUR_USERS
 
@@ -49,6 +49,19 @@ def test_feed_segments_read_no_more_of_the_messages_than_who_sent_when(spark, sm
     assert "ReadSchema: struct<user_id:bigint,time:timestamp>" in text
 
 
+def test_the_app_report_reads_each_message_once(spark, tmp_path):
+    logs, reads = deliver(tmp_path, FOUR_USERS).read(spark), spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    watched = logs.messages.mapInArrow(tally, logs.messages.schema)
+    segments.all_segments(Logs(logs.feed, watched)).collect()
+    assert reads.value == logs.messages.count() > 0
+
+
 def test_a_landed_log_is_pruned_by_day(spark, tmp_path, plan):
     landed = f"{tmp_path}/landed"
     landing.land_logs(spark, deliver(tmp_path, FOUR_USERS), LogPaths.under(landed))
