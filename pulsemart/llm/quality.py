@@ -5,6 +5,7 @@ The expression uses built-in functions only, so judging a corpus is a scan witho
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import inf
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 NON_LETTER = r"[^a-z\x20\x09-\x0D\p{L}\p{M}]"
 CAPITAL = r"\p{Lu}"
+# Most of a text, and none of its symbols, non-letters or capitals.
+PLAIN_RUN = r"[a-z\s]+"
 BULLET_LINE = r"^\s*[-*•‣◦]"
 WINDOW_WORDS = 5
 
@@ -103,13 +106,13 @@ def keep_good(
 def _counts(text: Column, stop_words: Collection[str]) -> Column:
     spellings = sorted({*stop_words, *map(str.capitalize, stop_words)})
 
-    def count(words: Column, lines: Column) -> Column:
+    def count(words: Column, lines: Column, unusual: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_non_letters": F.regexp_count(text, F.lit(NON_LETTER)),
-            "n_capitals": F.regexp_count(text, F.lit(CAPITAL)),
+            "n_symbols": F.regexp_count(unusual, F.lit(SYMBOL)),
+            "n_non_letters": F.regexp_count(unusual, F.lit(NON_LETTER)),
+            "n_capitals": F.regexp_count(unusual, F.lit(CAPITAL)),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
             "n_echo_words": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
             "n_repeat_words": _repeat_words(words),
@@ -120,9 +123,12 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
         }
         return F.struct(*named({name: value.cast("bigint") for name, value in counts.items()}))
 
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(F.array(words, lines), lambda both: count(both[0], both[1]))
+    parts = {
+        "words": F.regexp_extract_all(text, F.lit(WORD), 0),
+        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        "unusual": F.regexp_replace(text, PLAIN_RUN, ""),
+    }
+    return let(F.struct(*named(parts)), lambda found: count(*(found[name] for name in parts)))
 
 
 def _trails_off(line: Column) -> Column:
@@ -133,13 +139,25 @@ def _repeat_words(words: Column) -> Column:
     def window(start: Column) -> Column:
         return F.concat_ws(" ", *(words[start + step] for step in range(WINDOW_WORDS)))
 
-    def count(windows: Column) -> Column:
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(_repeated_starts(windows), _covered_words))
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window)
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return (
+        F.when(F.size(words) <= WINDOW_WORDS, 0)
+        .when(let(hashes, _digests_differ), 0)
+        .otherwise(let(_repeated_starts(windows), _covered_words))
+    )
 
-    last_start = F.size(words) - WINDOW_WORDS
-    windows = F.transform(F.sequence(F.lit(0), last_start), window)
-    return F.when(last_start < 1, 0).otherwise(let(windows, count))
+
+def _digests_differ(hashes: Column) -> Column:
+    """Whether no two windows share a digest, which clears most texts without spelling any out."""
+
+    def digest(first: Column, start: Column) -> Column:
+        rest = (F.shiftleft(F.get(hashes, start + step), step) for step in range(1, WINDOW_WORDS))
+        return reduce(lambda left, right: left.bitwiseXOR(right), rest, first)
+
+    n_windows = F.size(hashes) - WINDOW_WORDS + 1
+    digests = F.transform(F.slice(hashes, 1, n_windows), digest)
+    return F.size(F.array_distinct(digests)) == n_windows
 
 
 def _repeated_starts(windows: Column) -> Column:

@@ -1,5 +1,10 @@
 """Quality rules: counts worked out by hand, each rule's kind of junk, and labelled documents."""
 
+import random
+import re
+from collections import Counter
+from unicodedata import category
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +43,35 @@ def test_counts_by_hand(spark):
     ]
 
 
+def plain_counts(text):
+    words = re.findall(r"\S+", text, re.ASCII)
+    windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+    seen = Counter(windows)
+    repeated = {at + step for at, one in enumerate(windows) if seen[one] > 1 for step in range(5)}
+    kinds = [category(letter) for letter in "".join(words)]
+    return {
+        "n_symbols": sum(letter in "#*$%&|<>" for letter in text),
+        "n_non_letters": sum(kind[0] not in "LM" for kind in kinds),
+        "n_capitals": kinds.count("Lu"),
+        "n_repeat_words": len(repeated),
+    }
+
+
+def test_counts_of_random_texts_against_plain_loops(spark):
+    draw = random.Random(0)
+    words = ["a", "B", "É#", "e\u0301", "7%", "😀\u00a0z", "\x1c", "漢"]
+    texts = [
+        "".join(
+            draw.choice(words[: 1 + i % len(words)]) + draw.choice(" \t\n\v\f\r")
+            for _ in range(draw.randrange(60))
+        )
+        for i in range(400)
+    ]
+    for text, report in zip(texts, reports(spark, texts), strict=True):
+        expected = plain_counts(text)
+        assert {name: report[name] for name in expected} == expected
+
+
 def test_each_rule_catches_its_junk_and_prose_passes(spark):
     assert list(JUNK) == [rule.name for rule in RULES]
     clean, *junk = reports(spark, [prose("clean", 200), *JUNK.values()])
