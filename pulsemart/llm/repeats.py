@@ -20,15 +20,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
-from pulsemart.llm.batches import as_bytes, portions, ship_with_tasks
+from pulsemart.llm.batches import as_bytes, offsets_of, portions, ship_with_tasks
 from pulsemart.llm.rows import OWN, packed, unpacked, whole_text
 from pulsemart.llm.words import PORTION_BYTES, Words
 from pulsemart.session import materialize_as_table
 
-_SPANS = "array<struct<start:int,end:int>>"
+# Where cuts overlap, the kind that comes last here names them.
+_KINDS = ("line", "passage", "text")
+_LINE, _PASSAGE, _TEXT = range(len(_KINDS))
+
+_SPANS = "array<struct<start:int,end:int,kind:string>>"
 _OCCURRENCES = (
-    "rank bigint, doc bigint, start int, end int, digest bigint, checksum int, beaten boolean"
+    "rank bigint, doc bigint, start int, end int, kind int, digest bigint, checksum int, "
+    "beaten boolean"
 )
 _LAST_RANK = 2**63 - 1
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—"
@@ -41,13 +47,13 @@ class Units:
     """What counts as a repeat.
 
     Texts and lines (with ``paragraphs``, the parts between blank lines) count from ``min_words``
-    on, which spares headings and stock phrases. A passage of ``passage_words`` or more is caught
+    on, so by default all that aren't blank. A passage of ``passage_words`` or more is caught
     wherever it stands, but up to ``slack_words`` at either end of it may stay. With
     ``passage_words=None`` only whole texts and lines are compared.
     """
 
     paragraphs: bool = False
-    min_words: int = 20
+    min_words: int = 1
     passage_words: int | None = 50
     slack_words: int = 15
 
@@ -58,17 +64,18 @@ class Units:
             raise ValueError("the slack must be shorter than a passage")
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """For every unit of some texts: its text's index, its start, end, digest and checksum."""
+        """For every unit of some texts: its text's index, start, end, kind, digest and checksum."""
         data, text_offsets = as_bytes(texts)
         words = Words.of(texts, _normalise)
         after_break, n_breaks = np.unique(
             np.searchsorted(words.starts, np.flatnonzero(data == ord("\n"))), return_counts=True
         )
         lines = np.union1d(after_break[n_breaks >= (2 if self.paragraphs else 1)], words.offsets)
-        runs = [self._long_parts(words.offsets), self._long_parts(lines)]
+        runs = {_TEXT: self._long_parts(words.offsets), _LINE: self._long_parts(lines)}
         if self.passage_words is not None and len(words.hashes) >= self.passage_words:
-            runs.append(self._winnowed(words))
-        first, stop = map(np.concatenate, zip(*runs, strict=True))
+            runs[_PASSAGE] = self._winnowed(words)
+        first, stop = map(np.concatenate, zip(*runs.values(), strict=True))
+        kind = np.repeat(np.int32(list(runs)), [len(firsts) for firsts, _ in runs.values()])
 
         owner = np.searchsorted(words.offsets, first, side="right") - 1
         trailing_bytes = np.flatnonzero((data & 0xC0) == 0x80)
@@ -76,8 +83,7 @@ class Units:
             at - np.searchsorted(trailing_bytes, at)
             for at in (text_offsets[owner], words.starts[first], words.ends[stop - 1])
         )
-        digest, checksum = words.digests(first, stop), words.checksums(first, stop)
-        return owner, start - origin, end - origin, digest.view(np.int64), checksum.view(np.int32)
+        return owner, start - origin, end - origin, kind, *_digested(data, words, first, stop)
 
     def _long_parts(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         long_enough = np.diff(bounds) >= self.min_words
@@ -104,6 +110,19 @@ def _normalise(words: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.utf8_lower(pc.utf8_normalize(words, "NFKD")), _PUNCTUATION)
 
 
+def _digested(
+    data: np.ndarray, words: Words, first: np.ndarray, stop: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each run's digest and checksum. Bare punctuation goes by its spelling: "}" isn't "---"."""
+    digest, checksum = words.digests(first, stop), words.checksums(first, stop)
+    n_worded = offsets_of(words.hashes != np.uint64(xxh3_64_intdigest(b"")))
+    for at in np.flatnonzero(n_worded[first] == n_worded[stop]):
+        marks = data[words.starts[first[at]] : words.ends[stop[at] - 1]]
+        spelling = b" ".join(marks.tobytes().split())
+        digest[at], checksum[at] = xxh3_64_intdigest(spelling), xxh32_intdigest(spelling)
+    return digest.view(np.int64), checksum.view(np.int32)
+
+
 def remove_repeats(
     docs: DataFrame, units: Units = Units(), rank: Column | None = None
 ) -> DataFrame:
@@ -112,7 +131,8 @@ def remove_repeats(
     Units are compared by their words, whatever the case, spacing, Unicode form and surrounding
     punctuation. ``rank`` is a bigint that says which document is earlier, by default ``doc_id``.
     Adds ``removed``, the ``start`` and ``end`` of each cut in code points of the original text,
-    and ``n_removed_chars``. These replace columns of the same names.
+    and ``n_removed_chars``. These replace columns of the same names. A cut's ``kind`` is ``text``
+    if the whole text occurred before, else ``passage`` if it holds a repeated window, or ``line``.
 
     Every row is returned, with an empty text if nothing is left. Null and empty texts stay as they
     are. Null ranks come last and ties go by a hash. Rows that are equal in rank, id and text are
@@ -133,7 +153,7 @@ def remove_repeats(
         occurrences.withColumn("place", place)
         .where(F.col("beaten") | (F.col("place") > 1))
         .groupBy("rank", "doc")
-        .agg(F.collect_set(F.array("start", "end")).alias("spans"))
+        .agg(F.collect_set(F.array("start", "end", "kind")).alias("spans"))
     )
 
     cut = F.arrow_udf(_cut_texts, f"struct<text:string,removed:{_SPANS}>")
@@ -154,18 +174,18 @@ def _occurrences(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     for portion in portions(batch["text"], PORTION_BYTES):
         owner, *rest = units.find(batch["text"][portion])
         found.append((owner + portion.start, *rest))
-    owner, start, end, digest, checksum = map(np.concatenate, zip(*found, strict=True))
+    owner, start, end, kind, digest, checksum = map(np.concatenate, zip(*found, strict=True))
 
     keys = np.stack([batch["rank"].to_numpy(), batch["doc"].to_numpy()], axis=1)
     keys, places = np.unique(keys, axis=0, return_inverse=True)
     place = places.ravel()[owner]
-    order = np.lexsort((start, place, checksum, digest))
-    place, digest, checksum = place[order], digest[order], checksum[order]
+    order = np.lexsort((-kind, start, place, checksum, digest))
+    place, kind, digest, checksum = place[order], kind[order], digest[order], checksum[order]
     start, end = start[order].astype(np.int32), end[order].astype(np.int32)
     beaten = _same_as_previous(digest) & _same_as_previous(checksum)
     again = beaten & _same_as_previous(place) & _same_as_previous(start)
-    columns = [*keys[place].T, start, end, digest, checksum, beaten]
-    names = ["rank", "doc", "start", "end", "digest", "checksum", "beaten"]
+    columns = [*keys[place].T, start, end, kind, digest, checksum, beaten]
+    names = ["rank", "doc", "start", "end", "kind", "digest", "checksum", "beaten"]
     return pa.record_batch([column[~again] for column in columns], names)
 
 
@@ -176,9 +196,9 @@ def _same_as_previous(values: np.ndarray) -> np.ndarray:
 
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+    span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
     edits = [
-        _cut(text.as_py(), pairs.values.flatten().to_numpy().reshape(-1, 2).tolist())
+        _cut(text.as_py(), pairs.values.flatten().to_numpy().reshape(-1, 3).tolist())
         if pairs.is_valid
         else (None, None)
         for text, pairs in zip(texts, spans, strict=True)
@@ -186,21 +206,37 @@ def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(edits, pa.struct([("text", pa.string()), ("removed", pa.list_(span))]))
 
 
-def _cut(text: str, spans: list[list[int]]) -> tuple[str, list[tuple[int, int]]]:
+def _cut(text: str, spans: list[list[int]]) -> tuple[str, list[tuple[int, int, str]]]:
     removed = list(_merged(text, spans))
-    bounds = [0, *(at for span in removed for at in span), len(text)]
+    bounds = [0, *(at for span in removed for at in span[:2]), len(text)]
     kept = (text[start:end] for start, end in zip(bounds[::2], bounds[1::2], strict=True))
     return "".join(kept), removed
 
 
-def _merged(text: str, spans: list[list[int]]) -> Iterator[tuple[int, int]]:
-    """Spans joined across white space. Each takes the space after it, but joins no two lines."""
+def _merged(text: str, spans: list[list[int]]) -> Iterator[tuple[int, int, str]]:
+    """Like spans joined across white space. Each takes the space after it, but joins no lines."""
+    stretches = []
+    for start, end, kind in _disjoint(spans):
+        last = stretches[-1][-1] if stretches else None
+        if last is None or start > _ANY_SPACE.match(text, last[1]).end():
+            stretches.append([[start, end, kind]])
+        elif kind == last[2]:
+            last[1] = end
+        else:
+            last[1] = start
+            stretches[-1].append([start, end, kind])
+    for cuts in stretches:
+        opening = cuts[0][0]
+        space = _ANY_SPACE if opening == 0 or text[opening - 1] == "\n" else _SPACE_IN_LINE
+        cuts[-1][1] = space.match(text, cuts[-1][1]).end()
+        yield from ((start, end, _KINDS[kind]) for start, end, kind in cuts)
+
+
+def _disjoint(spans: list[list[int]]) -> list[list[int]]:
     joined = []
-    for start, end in sorted(spans):
-        if joined and start <= _ANY_SPACE.match(text, joined[-1][1]).end():
-            joined[-1][1] = max(joined[-1][1], end)
+    for start, end, kind in sorted(spans):
+        if joined and start < joined[-1][1]:
+            joined[-1][1:] = max(joined[-1][1], end), max(joined[-1][2], kind)
         else:
-            joined.append([start, end])
-    for start, end in joined:
-        space = _ANY_SPACE if start == 0 or text[start - 1] == "\n" else _SPACE_IN_LINE
-        yield start, space.match(text, end).end()
+            joined.append([start, end, kind])
+    return joined

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from pulsemart.llm.queries import table, texts_without_repeats
@@ -24,7 +25,10 @@ def assert_cut_at_its_offsets(original, row):
     assert (row.text, row.n_removed_chars) == (text, len(original) - len(text))
 
 
-def test_lines_go_as_in_one_pass_over_the_corpus(spark):
+@pytest.mark.parametrize(
+    ("units", "floor"), [(Units(min_words=3, passage_words=None), 3), (Units(), 1)]
+)
+def test_lines_go_as_in_one_pass_over_the_corpus(spark, units, floor):
     draw = random.Random(0)
     pool = [f"😀 {prose(i, draw.randrange(5))}".strip() for i in range(60)]
     texts = ["\n".join(draw.choices(pool, k=draw.randrange(3, 8))) for _ in range(80)]
@@ -32,13 +36,31 @@ def test_lines_go_as_in_one_pass_over_the_corpus(spark):
     for text in texts:
         expected.append([])
         for line in text.split("\n"):
-            if line not in seen or len(line.split()) < 3:
+            if line not in seen or len(line.split()) < floor:
                 expected[-1].append(line)
             seen.add(line)
-    found = cleaned(spark, texts, Units(min_words=3, passage_words=None))
+    found = cleaned(spark, texts, units)
     assert [text.splitlines() for text in found] == expected
 
 
+def test_short_repeats_go_and_each_cut_has_its_kind(spark, tmp_path):
+    passage = prose("passage", 60)
+    texts = [f"Read on\n{passage}", f"{passage}\nRead on\nown words", "Good\nday", "good day!"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(texts_without_repeats(spark, str(tmp_path)).collect())
+    assert [(row.text, row.has_repeats, [cut.kind for cut in row.removed]) for row in rows] == [
+        (texts[0], False, []),
+        ("own words", True, ["passage", "line"]),
+        (texts[2], False, []),
+        ("", True, ["text"]),
+    ]
+
+
+def test_lines_of_bare_punctuation_repeat_only_themselves(spark):
+    texts = ["---\none", "}\ntwo", "---\nthree"]
+    assert cleaned(spark, texts) == [*texts[:2], "three"]
+
+
 def test_paragraphs_are_normalised_and_the_rank_decides(spark):
     texts = ["Café au\nlait.\n\nown words", "so on\n\n CAFE\u0301,  au lait \n\nend", "Café au"]
     units = Units(paragraphs=True, min_words=2, passage_words=None)
@@ -69,7 +91,7 @@ def test_no_long_passage_of_a_corpus_survives_twice(spark, small_data):
     for row in texts_without_repeats(spark, small_data).collect():
         text = originals.pop(row.doc_id)
         assert_cut_at_its_offsets(text, row)
-        bounds = [0, *(at for span in row.removed for at in span), len(text)]
+        bounds = [0, *(at for span in row.removed for at in (span.start, span.end)), len(text)]
         for start, end in zip(bounds[::2], bounds[1::2], strict=True):
             words = tuple(text[start:end].split())
             survivors.update(hash(words[at : at + 50]) for at in range(len(words) - 49))
