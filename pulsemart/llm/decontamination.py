@@ -34,6 +34,10 @@ class Matching:
     ``min_coverage``. A shorter item is one window, and one under ``min_item_tokens`` is too short
     to tell from chance. Consistency is the number of distinct slot values on the side that has
     fewer, over the number of distinct pairings, so 1 is a one-to-one replacement.
+
+    Windows that are mostly slots match with other values only in an anchored alignment. That has a
+    window that counts by itself, or literal words for half a window. If it covers ``min_coverage``
+    of the item, literal words for half of ``min_item_tokens`` will do.
     """
 
     window: int = 8
@@ -94,7 +98,7 @@ def _search(
     index = materialize_as_table(_index(benchmark, matching))
     widths = sorted(row.width for row in index.select("width").distinct().collect())
     texts = docs.select(identity().alias("doc"), tokens_of(whole_text()).alias("tokens"))
-    windows = template_windows(texts, widths or [matching.window]).drop("template")
+    windows = template_windows(texts, widths or [matching.window]).drop("template", "loose")
     windows = materialize_as_table(_sieved(windows, index))
 
     traces = materialize_as_table(_traces(windows, index))
@@ -122,14 +126,21 @@ def _matches(hits: DataFrame, matching: Matching) -> DataFrame:
         return F.when(was.isNotNull(), F.struct(was.alias("was"), F.lower(now).alias("now")))
 
     covered = F.sequence("item_position", F.col("item_position") + F.col("width") - 1)
+    literals = F.filter(covered, lambda _, i: F.get("slots", i).isNull())
+    pairs = F.array_compact(F.zip_with("slots", "values", pair))
+
+    def evidence(counts: Column) -> Column:
+        parts = {"covered": covered, "pairs": pairs}
+        return F.struct(*(_union(F.when(counts, part)).alias(name) for name, part in parts.items()))
+
     alignments = hits.groupBy("trace", "item", F.col("position") - F.col("item_position")).agg(
-        _union(covered).alias("covered"),
-        _union(F.array_compact(F.zip_with("slots", "values", pair))).alias("pairs"),
+        evidence(F.lit(True)).alias("whole"),
+        evidence(~F.col("loose")).alias("firm"),
+        F.size(_union(F.when(F.col("loose"), literals))).alias("n_literals"),
     )
-    n_values = F.least(*(F.size(F.array_distinct(f"pairs.{side}")) for side in ("was", "now")))
     changes = F.filter("pairs", lambda slot: slot["was"] != slot["now"])
     matches = (
-        alignments.where(n_values >= matching.min_consistency * F.size("pairs"))
+        alignments.select("trace", "item", F.inline(_accepted(matching)))
         .groupBy("trace", "item")
         .agg(
             F.size(_union(F.col("covered"))).alias("matched_tokens"),
@@ -143,6 +154,27 @@ def _matches(hits: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
+def _accepted(matching: Matching) -> Column:
+    """Those of an alignment's readings that count: the ``whole``, and its ``firm`` windows alone.
+
+    So loose windows that were filled inconsistently can't hide what the others show.
+    """
+
+    def consistent(reading: Column) -> Column:
+        pairs = reading["pairs"]
+        n_values = F.least(*(F.size(F.array_distinct(pairs[side])) for side in ("was", "now")))
+        is_there = F.size(reading["covered"]) > 0
+        return is_there & (n_values >= matching.min_consistency * F.size(pairs))
+
+    covers_item = F.size("whole.covered") / F.col("item.n_tokens") >= matching.min_coverage
+    anchored = (
+        (F.size("firm.covered") > 0)
+        | (2 * F.col("n_literals") >= matching.window)
+        | (covers_item & (2 * F.col("n_literals") >= matching.min_item_tokens))
+    )
+    return F.filter(F.array(F.when(anchored, F.col("whole")), "firm"), consistent)
+
+
 def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The windows of all items, with the values of their ``slots`` and null for other tokens.
 
@@ -160,7 +192,7 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return (
         template_windows(items, widths)
         .where(F.col("width") == F.least("item.n_tokens", F.lit(matching.window)))
-        .select("digest", "width", "item", position, slots.alias("slots"))
+        .select("digest", "width", "loose", "item", position, slots.alias("slots"))
         .distinct()
     )
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsemart.llm.rows import named
 from pulsemart.llm.vocabulary import NUMBER_WORDS, STOP_WORDS, UNITS
 
 _UNIT_SIGN = r"[\p{Sc}%°]"
@@ -42,8 +43,9 @@ def template_windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     """A row for each window of each of the ``widths`` over the ``tokens`` of ``texts``.
 
     It has the other columns of ``texts``, its ``position``, ``width`` and ``digest``, and the
-    ``template`` and ``values`` of its tokens. A window that is mostly slots would match any table
-    of figures or list of names, so it is digested by its values and matches only itself.
+    ``template`` and ``values`` of its tokens. A window that is mostly slots could match any table
+    of figures or list of names, so it is digested by its values. If it has a literal word, it gets
+    a second row, which is digested by its template and marked as ``loose``.
     """
     others = texts.drop("tokens").columns
     steps = range(max(widths))
@@ -60,21 +62,24 @@ def template_windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
 
     def of_width(width: int) -> Column:
         n_slots = sum(is_slot(token).cast("int") for token in template[:width])
-        digest = (
-            F.when(values[width - 1].isNull(), None)
-            .when(2 * n_slots <= width, F.xxhash64(*template[:width]))
-            .otherwise(F.xxhash64(*map(F.lower, values[:width])))
-        )
-        return F.struct(F.lit(width).alias("width"), digest.alias("digest"))
-
-    return windows.select(
-        *others,
-        "position",
-        F.inline(F.array(*map(of_width, widths))),
-        F.array(*template).alias("template"),
-        F.array(*values).alias("values"),
+        digest = F.when(values[width - 1].isNotNull(), F.xxhash64(*template[:width]))
+        return F.struct(*named({"width": F.lit(width), "digest": digest, "n_slots": n_slots}))
+
+    by_template = windows.select(
+        *others, "position", "window", F.inline(F.array(*map(of_width, widths)))
     ).where(F.col("digest").isNotNull())
 
+    mostly_slots = 2 * F.col("n_slots") > F.col("width")
+    both_ways = mostly_slots & (F.col("n_slots") < F.col("width"))
+    loose = F.explode(F.when(both_ways, F.lit([False, True])).otherwise(F.lit([False])))
+    by_values = F.xxhash64(*(F.when(F.col("width") > i, F.lower(values[i])) for i in steps))
+    digest = F.when(mostly_slots & ~F.col("loose"), by_values).otherwise(F.col("digest"))
+    return by_template.withColumn("loose", loose).select(
+        *others,
+        *("position", "width", "loose"),
+        *named({"digest": digest, "template": F.array(*template), "values": F.array(*values)}),
+    )
+
 
 def is_slot(token: Column) -> Column:
     """Whether a token of a template is a placeholder."""

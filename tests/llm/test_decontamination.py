@@ -56,6 +56,35 @@ def test_consistent_variants_leak_and_others_do_not(spark):
     assert verdicts(spark) == [verdict for _, verdict in CASES]
 
 
+def test_items_dense_with_values_leak_with_other_values(spark):
+    money = "{} has ${}, {} has ${} and {} has ${}. How much do they have together?"
+    preamble = prose("preamble", 16)
+    items = [
+        money.format("Tom", 5, "Ann", 7, "Bob", 9),
+        "What is 15% of $240?",
+        "2, 4, 6, 8 and 10",
+        SHORT,
+        f"{preamble} 1 1 1 or 1 1 1 or 1 1 1",
+    ]
+    # A passage, and the item that it leaks with the numbers of matched tokens and changed values.
+    cases = [
+        (money.format("Lea", 11, "Kim", 2, "Ted", 30), (0, 19, 6)),
+        ("What is 20% of $85?", (1, 7, 2)),
+        ("2, 4, 6, 8 and 10", (2, 6, 0)),
+        (SHORT.title(), (3, 6, 0)),
+        (f"{preamble} 1 1 1 or 1 2 3 or 4 5 6", (4, 21, 0)),
+        (money.format("Lea", 4, "Lea", 4, "Lea", 4), None),
+        ("1, 3, 5, 7 and 9", None),
+    ]
+    benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    texts = [f"{prose(i, 30)} {case} {prose(-i, 30)}" for i, (case, _) in enumerate(cases)]
+    found = [
+        (row.item_id, row.matched_tokens, row.changed_slots) if row.contaminated else None
+        for row in sorted(flag_leaks(documents(spark, texts), benchmark).collect())
+    ]
+    assert found == [verdict for _, verdict in cases]
+
+
 @pytest.mark.usefixtures("crowded")
 class TestWithAHugeBenchmark:
     def test_a_full_sieve_and_shuffled_joins_change_nothing(self, spark, monkeypatch):
