@@ -7,13 +7,16 @@ A digest and its checksum have 96 bits, enough to tell a trillion units apart.
 Units are whole texts and their lines or paragraphs. These miss a passage that was pasted into the
 middle of a line, so some windows of words are units too. They are chosen by winnowing (Schleimer,
 Wilkerson and Aiken, 2003), which picks the same window wherever a long enough passage stands.
+Where a chosen window occurs twice, all windows around it are grouped in a second pass, which finds
+the ends of the repeat.
 """
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from xxhash import xxh3_64_intdigest, xxh32_intdigest
 from pulsemart.llm.batches import as_bytes, offsets_of, portions, ship_with_tasks
 from pulsemart.llm.rows import OWN, packed, unpacked, whole_text
 from pulsemart.llm.words import PORTION_BYTES, Words
+from pulsemart.operators.skew import broadcast_if_small
 from pulsemart.session import materialize_as_table
 
 # Where cuts overlap, the kind that comes last here names them.
@@ -34,7 +38,7 @@ _LINE, _PASSAGE, _TEXT = range(len(_KINDS))
 _SPANS = "array<struct<start:int,end:int,kind:string>>"
 _OCCURRENCES = (
     "rank bigint, doc bigint, start int, end int, kind int, digest bigint, checksum int, "
-    "beaten boolean"
+    "beaten boolean, beats boolean"
 )
 _LAST_RANK = 2**63 - 1
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—"
@@ -48,8 +52,8 @@ class Units:
 
     Texts and lines (with ``paragraphs``, the parts between blank lines) count from ``min_words``
     on, so by default all that aren't blank. A passage of ``passage_words`` or more is caught
-    wherever it stands, but up to ``slack_words`` at either end of it may stay. With
-    ``passage_words=None`` only whole texts and lines are compared.
+    wherever it stands, and cut from end to end. One that is up to ``slack_words`` shorter may be
+    too. With ``passage_words=None`` only whole texts and lines are compared.
     """
 
     paragraphs: bool = False
@@ -65,7 +69,7 @@ class Units:
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """For every unit of some texts: its text's index, start, end, kind, digest and checksum."""
-        data, text_offsets = as_bytes(texts)
+        data, _ = as_bytes(texts)
         words = Words.of(texts, _normalise)
         after_break, n_breaks = np.unique(
             np.searchsorted(words.starts, np.flatnonzero(data == ord("\n"))), return_counts=True
@@ -76,14 +80,24 @@ class Units:
             runs[_PASSAGE] = self._winnowed(words)
         first, stop = map(np.concatenate, zip(*runs.values(), strict=True))
         kind = np.repeat(np.int32(list(runs)), [len(firsts) for firsts, _ in runs.values()])
+        return _described(texts, words, first, stop, kind)
 
-        owner = np.searchsorted(words.offsets, first, side="right") - 1
-        trailing_bytes = np.flatnonzero((data & 0xC0) == 0x80)
-        origin, start, end = (
-            at - np.searchsorted(trailing_bytes, at)
-            for at in (text_offsets[owner], words.starts[first], words.ends[stop - 1])
-        )
-        return owner, start - origin, end - origin, kind, *_digested(data, words, first, stop)
+    def find_around(self, texts: pa.Array, anchors: pa.Array) -> tuple[np.ndarray, ...]:
+        """Like ``find``, for all windows within the slack of those that start at ``anchors``."""
+        data, text_offsets = as_bytes(texts)
+        words = Words.of(texts, _normalise)
+        owner = np.repeat(np.arange(len(texts)), anchors.value_lengths().to_numpy())
+        origin, starts = _in_code_points(data, text_offsets[owner], words.starts)
+        anchor = np.searchsorted(starts, origin + anchors.flatten().to_numpy())
+
+        width = self.passage_words - self.slack_words
+        lowest, highest = words.offsets[owner], words.offsets[owner + 1] - width
+        near = np.zeros(len(words.hashes), bool)
+        for shift in range(-self.slack_words, self.slack_words + 1):
+            near[np.clip(anchor + shift, lowest, highest)] = True
+        first = np.flatnonzero(near)
+        kind = np.full(len(first), _PASSAGE, np.int32)
+        return _described(texts, words, first, first + width, kind)
 
     def _long_parts(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         long_enough = np.diff(bounds) >= self.min_words
@@ -110,6 +124,22 @@ def _normalise(words: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.utf8_lower(pc.utf8_normalize(words, "NFKD")), _PUNCTUATION)
 
 
+def _described(
+    texts: pa.Array, words: Words, first: np.ndarray, stop: np.ndarray, kind: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    data, text_offsets = as_bytes(texts)
+    owner = np.searchsorted(words.offsets, first, side="right") - 1
+    origin, start, end = _in_code_points(
+        data, text_offsets[owner], words.starts[first], words.ends[stop - 1]
+    )
+    return owner, start - origin, end - origin, kind, *_digested(data, words, first, stop)
+
+
+def _in_code_points(data: np.ndarray, *positions: np.ndarray) -> list[np.ndarray]:
+    trailing_bytes = np.flatnonzero((data & 0xC0) == 0x80)
+    return [at - np.searchsorted(trailing_bytes, at) for at in positions]
+
+
 def _digested(
     data: np.ndarray, words: Words, first: np.ndarray, stop: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -142,18 +172,18 @@ def remove_repeats(
     rank = F.coalesce((F.col("doc_id") if rank is None else rank).cast("bigint"), F.lit(_LAST_RANK))
     rows = packed(docs, rank=rank, doc=F.xxhash64("doc_id", "text"), text=whole_text())
 
-    occurrences = rows.select("rank", "doc", "text").mapInArrow(
-        lambda batches: (_occurrences(batch, units) for batch in batches if batch.num_rows),
-        _OCCURRENCES,
+    texts = rows.select("rank", "doc", "text")
+    matched = materialize_as_table(
+        _matches(texts, units.find)
+        .where(F.col("span").isNotNull() | F.col("anchor").isNotNull())
+        .groupBy("rank", "doc")
+        .agg(F.collect_set("span").alias("spans"), F.collect_set("anchor").alias("anchors"))
     )
-    # Only a batch's first occurrence of a digest meets the others, so no digest crowds a task.
-    rivals = Window.partitionBy("digest", "checksum", F.when(F.col("beaten"), F.col("doc")))
-    place = F.rank().over(rivals.orderBy("rank", "doc", "start"))
+    spans = matched.select("rank", "doc", F.explode("spans").alias("span"))
+    if units.passage_words is not None:
+        spans = spans.union(_whole_passages(texts, matched, units))
     repeats = materialize_as_table(
-        occurrences.withColumn("place", place)
-        .where(F.col("beaten") | (F.col("place") > 1))
-        .groupBy("rank", "doc")
-        .agg(F.collect_set(F.array("start", "end", "kind")).alias("spans"))
+        spans.groupBy("rank", "doc").agg(F.collect_set("span").alias("spans"))
     )
 
     cut = F.arrow_udf(_cut_texts, f"struct<text:string,removed:{_SPANS}>")
@@ -168,11 +198,52 @@ def remove_repeats(
     return unpacked(edited, removed=removed, n_removed_chars=n_removed.cast("bigint"))
 
 
-def _occurrences(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
-    """The distinct occurrences of a batch's units, ``beaten`` if the batch has an earlier one."""
+def _matches(texts: DataFrame, find: Callable) -> DataFrame:
+    """Each unit that ``find`` gives, with its ``span`` if it occurred before.
+
+    A window that occurs anywhere else, before or after, has its start as ``anchor``.
+    """
+    occurrences = texts.mapInArrow(
+        lambda batches: (_occurrences(batch, find) for batch in batches if batch.num_rows),
+        _OCCURRENCES,
+    )
+    # Only a batch's first occurrence of a digest meets the others, so no digest crowds a task.
+    rivals = Window.partitionBy("digest", "checksum", F.when(F.col("beaten"), F.col("doc")))
+    place = ("rank", "doc", "start")
+    in_order = rivals.orderBy(*place)
+    is_repeat = F.col("beaten") | (F.rank().over(in_order) > 1)
+    next_differs = (F.lead(name).over(in_order) != F.col(name) for name in place)
+    is_shared = reduce(or_, next_differs, is_repeat | F.col("beats"))
+    return occurrences.select(
+        "rank",
+        "doc",
+        F.when(is_repeat, F.array("start", "end", "kind")).alias("span"),
+        F.when(is_shared & (F.col("kind") == _PASSAGE), F.col("start")).alias("anchor"),
+    )
+
+
+def _whole_passages(texts: DataFrame, matched: DataFrame, units: Units) -> DataFrame:
+    """The ``span`` of each window near an anchor that occurred before near another.
+
+    Every copy of a long passage has the same anchors, so these cover it whichever earlier text has
+    the most of it. A text that is a repeat as a whole has nothing to add.
+    """
+    is_copy = F.exists("spans", lambda span: span[2] == _TEXT)
+    anchors = matched.where((F.size("anchors") > 0) & ~is_copy).drop("spans")
+    wanted = broadcast_if_small(materialize_as_table(anchors.select("doc")))
+    anchored = texts.join(wanted, "doc", "semi").join(anchors, ["rank", "doc"])
+    windows = _matches(anchored.select("rank", "doc", "text", "anchors"), units.find_around)
+    return windows.where(F.col("span").isNotNull()).drop("anchor")
+
+
+def _occurrences(batch: pa.RecordBatch, find: Callable) -> pa.RecordBatch:
+    """The distinct occurrences of the units that ``find`` gives for the columns from ``text`` on.
+
+    One is ``beaten`` if the batch has an earlier one, and ``beats`` if it has a later one.
+    """
     found = []
     for portion in portions(batch["text"], PORTION_BYTES):
-        owner, *rest = units.find(batch["text"][portion])
+        owner, *rest = find(*batch[portion].columns[2:])
         found.append((owner + portion.start, *rest))
     owner, start, end, kind, digest, checksum = map(np.concatenate, zip(*found, strict=True))
 
@@ -185,8 +256,9 @@ def _occurrences(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     beaten = _same_as_previous(digest) & _same_as_previous(checksum)
     again = beaten & _same_as_previous(place) & _same_as_previous(start)
     columns = [*keys[place].T, start, end, kind, digest, checksum, beaten]
-    names = ["rank", "doc", "start", "end", "kind", "digest", "checksum", "beaten"]
-    return pa.record_batch([column[~again] for column in columns], names)
+    beats = np.roll(beaten[~again], -1)
+    names = ["rank", "doc", "start", "end", "kind", "digest", "checksum", "beaten", "beats"]
+    return pa.record_batch([*(column[~again] for column in columns), beats], names)
 
 
 def _same_as_previous(values: np.ndarray) -> np.ndarray:

@@ -79,6 +79,20 @@ def test_passages_within_lines_are_caught_and_nothing_else_is_cut(spark):
         assert len(texts[i].split()) - len(found[i].split()) >= max(35, len(shared.split()) - 30)
 
 
+@pytest.mark.parametrize("n_tasks", [1, 3])
+def test_passages_are_cut_from_end_to_end(spark, n_tasks):
+    passages = [prose(f"passage {i}", 50 + 2 * i) for i in range(20)]
+    # The earliest texts have only the middles, so the ends must come from later ones.
+    middles = [" ".join(passage.split()[8:-8]) for passage in passages]
+    shared = [*middles, *passages, *passages]
+    own = [(f"{prose(-i, 5 + i)} a{i}", f"z{i} {prose(1000 + i, 9)}") for i in range(60)]
+    texts = [f"{before} {part} {after}" for (before, after), part in zip(own, shared, strict=True)]
+    rows = sorted(remove_repeats(documents(spark, texts).repartition(n_tasks)).collect())
+    assert [row.text for row in rows[:20]] == texts[:20]
+    assert [row.text for row in rows[40:]] == [" ".join(parts) for parts in own[40:]]
+    assert [row.n_removed_chars for row in rows[40:]] == [len(part) + 1 for part in passages]
+
+
 def test_different_lines_whose_rolling_digests_collide_both_stay(spark):
     # Made up: a Thue-Morse sequence and its opposite are equal as polynomials modulo 2 ** 64.
     one, other = (" ".join(pair[i.bit_count() % 2] for i in range(2048)) for pair in ("ab", "ba"))
