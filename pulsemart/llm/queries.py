@@ -16,7 +16,7 @@ from pulsemart.llm.mixing import mix_sources, repetition_rates
 from pulsemart.llm.near_duplicates import group_near_duplicates
 from pulsemart.llm.quality import assess
 from pulsemart.llm.repeats import remove_repeats
-from pulsemart.llm.rows import stored_size, text_bytes
+from pulsemart.llm.rows import text_bytes
 from pulsemart.llm.sharding import assign_shards
 from pulsemart.llm.token_counts import count_tokens
 from pulsemart.llm.token_files import read_tokens, write_tokens
@@ -99,12 +99,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot when the corpus is cut by bytes, and its text's checksum."""
-    size = stored_size().alias("size")
-    checksum = F.zeroifnull(F.crc32(F.col("text").cast("binary"))).alias("text_crc32")
-    docs = table(spark, data_dir, "documents").select("doc_id", size, checksum)
-    sharded = assign_shards(docs, N_SHARDS, [F.col("doc_id"), F.col("text_crc32")], F.col("size"))
-    return sharded.select(
-        *docs.columns,
+    checksum = F.zeroifnull(F.crc32(F.col("text").cast("binary")))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return assign_shards(docs, N_SHARDS, [F.col("doc_id"), checksum]).select(
+        "doc_id",
+        "size",
+        checksum.alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

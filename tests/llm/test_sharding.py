@@ -1,12 +1,14 @@
 """Sharding against one pass over the sorted rows."""
 
 import random
+import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pulsemart.llm import queries
 from pulsemart.llm.sharding import assign_shards, stored_order, write_shards
 from tests.llm.corpus import assert_carried, documents
 
@@ -53,6 +55,15 @@ def test_a_flood_of_equal_rows_is_split_between_tasks(spark, tmp_path):
     assert max(Counter(row.task for row in rows).values()) < 2000
 
 
+def test_checksums_are_those_of_the_sharded_texts(spark, odd_corpus, monkeypatch):
+    def replacing_texts(*arguments):
+        return assign_shards(*arguments).withColumn("text", F.lit("other"))
+
+    monkeypatch.setattr(queries, "assign_shards", replacing_texts)
+    rows = queries.document_shards(spark, odd_corpus).collect()
+    assert {row.text_crc32 for row in rows} == {zlib.crc32(b"other")}
+
+
 def test_written_shards_keep_the_stored_order(spark, tmp_path):
     ids = random.Random(1).sample(range(500), 500)
     docs = spark.createDataFrame([(i, "x" * i) for i in ids], "doc_id bigint, text string")
