@@ -88,8 +88,9 @@ def influence(messages: DataFrame, passes: int = 20, damping: float = 0.85) -> D
     A score is a base that is equal for everyone plus the damped ``inflow`` along messages. Scores
     sum to 1, so the base follows from the total inflow, and a pass needs just one join.
 
-    The links are laid out once and stay cached, so that only scores move. If the scores fit a
-    broadcast the layout is by receiver, and a pass shuffles nothing. Otherwise it is by sender.
+    The links are laid out once and stay cached, so that only scores move. If the scores of all
+    passes together fit a broadcast the layout is by receiver, and a pass shuffles nothing.
+    Otherwise it is by sender, and scores go straight from executor to executor.
     """
     pairs = materialize(
         _between_people(messages)
@@ -102,7 +103,7 @@ def influence(messages: DataFrame, passes: int = 20, damping: float = 0.85) -> D
     )
     population = max(people.count(), 1)
 
-    if fits_broadcast(people):
+    if fits_broadcast(people, times=passes):
         salting, strategy = Salting(["user_id"]), "broadcast"
         layout = ["receiver_id"]
     else:

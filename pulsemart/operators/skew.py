@@ -114,10 +114,13 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return F.lit(8)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table, measured now, is small enough to send to every executor."""
+def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
+    """Whether a table, measured now, is small enough to send to every executor that many ``times``.
+
+    Each broadcast is first gathered in one process, so repeated ones share a single allowance.
+    """
     row_bytes = _bytes_of(F.struct("*"), table.schema)
-    return (table.select(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return times * (table.select(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

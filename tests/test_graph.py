@@ -6,8 +6,9 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from pulsemart.operators import graph
+from pulsemart.operators import graph, skew
 from pulsemart.queries import messaging
+from pulsemart.session import materialize
 from tests import odd_data
 from tests.compare import rows
 from tests.events import logs_of, message
@@ -37,6 +38,21 @@ def test_influence_is_the_same_when_scores_are_too_many_to_broadcast(spark, odd,
     assert rows(messaging.message_influence_rank(spark, odd)) == rank_by_matrix(odd_data.log_rows())
 
 
+def test_scores_that_fit_one_broadcast_are_not_broadcast_in_every_pass(spark, monkeypatch, capsys):
+    def explained(step):
+        stored = materialize(step)
+        step.explain()
+        return stored
+
+    monkeypatch.setattr(graph, "materialize", explained)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 4000)
+    sent = [message(sender, sender**2 % 50, "10:00") for sender in range(50)]
+    assert rows(graph.influence(logs_of(spark, sent).messages)) == rank_by_matrix(sent)
+    plans = capsys.readouterr().out
+    assert plans.count("BroadcastExchange") == 0
+    assert plans.count("ShuffledHashJoin") >= 20
+
+
 def test_a_long_chain_is_one_circle(spark):
     chain = random.Random(0).sample(range(10, 1_000_000), 50_000)
     sent = [message(sender, receiver, "10:00") for sender, receiver in pairwise(chain)]
