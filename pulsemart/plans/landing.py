@@ -7,7 +7,7 @@ from pyspark.sql.types import DataType, StructType
 from pulsemart import storage
 from pulsemart.operators.quality import collapse_redeliveries, missing_events
 from pulsemart.schemas import BIGINT, DATE, FEED, FEED_EVENT, FEED_LOG, MESSAGE_LOG, extended
-from pulsemart.session import materialize
+from pulsemart.session import materialize, small_tasks
 from pulsemart.sinks.table import Shuffle, Table
 from pulsemart.sources.arrivals import Arrivals
 from pulsemart.sources.dumps import check_lines, faulty_lines, sound_events
@@ -54,7 +54,9 @@ def _land_new_files(spark: SparkSession, logs: Logs, target: LogPaths) -> None:
         new = arrivals.read(files)
         for log, path in ((new.feed, target.feed), (new.messages, target.messages)):
             # A file of arrivals holds few days, so each task writes its own without a shuffle.
-            log.write.partitionBy("event_date").parquet(f"{path}/_staged/{name}")
+            # It sorts them by day first, so it must not read more than it can hold.
+            with small_tasks(spark):
+                log.write.partitionBy("event_date").parquet(f"{path}/_staged/{name}")
         arrivals.record(name, files)
         _publish(spark, target, name)
 

@@ -14,6 +14,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Sketches are 16 KB at most, so a task can hold thousands before it needs to sort its input.
 SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
+# A sort or an aggregation holds log rows in about fifteen times the room that Parquet needs.
+TASK_BYTES = 32 * 2**20
+
+_TASK_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
 _DEFAULTS = {
     **SKETCH_SETTINGS,
     "spark.ui.enabled": "false",
@@ -48,6 +56,29 @@ def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
             spark.conf.unset(name)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Cut files and shuffles into tasks of about ``TASK_BYTES``, until the block ends.
+
+    For steps that hold every row that they read. Smaller sizes that the session asks for are kept.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    own = {name: spark.conf.get(name, None) for name in _TASK_SIZE_SETTINGS}
+    needed = {
+        name: TASK_BYTES for name, size in own.items() if not size or as_bytes(size) > TASK_BYTES
+    }
+    for name, value in needed.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name in needed:
+            if own[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, own[name])
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on a single machine."""
     return spark.sparkContext.master.startswith("local")

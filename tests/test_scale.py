@@ -1,16 +1,18 @@
 """What makes the jobs hold up on large logs: pruned scans, and hot keys that are spread out."""
 
 import re
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsemart import session
 from pulsemart.operators import segments, skew, timelines
 from pulsemart.plans import landing
 from pulsemart.queries import audience, mart, monitoring, reports, retention
 from pulsemart.sources.logs import LogPaths, Logs
-from tests.events import deliver
+from tests.events import deliver, view
 from tests.examples import FOUR_USERS
 
 
@@ -34,10 +36,28 @@ def skewed(spark) -> DataFrame:
     )
 
 
+@pytest.fixture
+def busy_day(spark, tmp_path, monkeypatch) -> Iterator[LogPaths]:
+    """12,000 views of one day in 12 files, each a task's worth, on a cluster of two cores."""
+    monkeypatch.setattr(session, "TASK_BYTES", 12_000)
+    for first in range(0, 12_000, 1000):
+        paths = deliver(tmp_path, [view(first + n, "10:00") for n in range(1000)])
+    settings = {
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with session.lent_settings(spark, settings):
+        yield paths
+
+
 def largest_group(rows: DataFrame, keys: list[str]) -> int:
     return rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
 
 
+def largest_file(rows: DataFrame) -> int:
+    return largest_group(rows.withColumn("file", F.input_file_name()), ["file"])
+
+
 def test_a_weekly_query_reads_only_its_columns_and_its_week(spark, small_data, plan):
     text = plan(reports.feed_kpi_week(spark, small_data))
     assert "ReadSchema: struct<user_id:bigint,time:timestamp,action:string>" in text
@@ -110,3 +130,19 @@ def test_a_table_of_few_but_long_rows_is_not_broadcast(spark):
 
     assert skew.fits_broadcast(labelled(10))
     assert not skew.fits_broadcast(labelled(40_000))
+
+
+def test_a_backlog_of_files_is_landed_in_small_tasks(spark, busy_day, tmp_path):
+    feed = landing.land_logs(spark, busy_day, LogPaths.under(f"{tmp_path}/landed")).feed
+    assert (feed.count(), largest_file(feed)) == (12_000, 1000)
+
+
+@pytest.mark.parametrize(("own", "lowered"), [(None, True), ("1g", True), ("1m", False)])
+def test_task_sizes_are_only_lowered_and_are_restored_after_a_failure(spark, own, lowered):
+    other, name = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    if own:
+        other.conf.set(name, own)
+    with pytest.raises(InterruptedError), session.small_tasks(other):
+        assert other.conf.get(name) == (str(session.TASK_BYTES) if lowered else own)
+        raise InterruptedError
+    assert other.conf.get(name, None) == own
