@@ -73,7 +73,9 @@ def _publish(spark: SparkSession, target: LogPaths, increment: str) -> None:
 def store_clean_feed(feed: DataFrame, path: str) -> DataFrame:
     """Store a copy of the feed log with each redelivered event once, and return it as stored."""
     table = _by_day(feed.sparkSession, path, FEED_LOG, copies=BIGINT)
-    table.replace_partitions(collapse_redeliveries(feed))
+    # Most events come once, so grouping holds nearly every row, before its shuffle and after.
+    with small_tasks(feed.sparkSession, grouped_rows=feed.count()):
+        table.replace_partitions(collapse_redeliveries(feed))
     return table.read().drop("event_date")
 
 

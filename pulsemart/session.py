@@ -1,5 +1,6 @@
 """Spark session defaults, and working storage in the folder that the whole cluster shares."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -16,7 +17,9 @@ SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold":
 
 # A sort or an aggregation holds log rows in about fifteen times the room that Parquet needs.
 TASK_BYTES = 32 * 2**20
+TASK_ROWS = 500_000
 
+_TASK_COUNT_SETTING = "spark.sql.shuffle.partitions"
 _TASK_SIZE_SETTINGS = (
     "spark.sql.files.maxPartitionBytes",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
@@ -57,16 +60,22 @@ def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
 
 
 @contextmanager
-def small_tasks(spark: SparkSession) -> Iterator[None]:
+def small_tasks(spark: SparkSession, grouped_rows: int = 0) -> Iterator[None]:
     """Cut files and shuffles into tasks of about ``TASK_BYTES``, until the block ends.
 
     For steps that hold every row that they read. Smaller sizes that the session asks for are kept.
+    Spark never splits the partitions of an aggregation, so one says how many ``grouped_rows`` it
+    has, and gets at least a partition for every ``TASK_ROWS`` of them.
     """
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     own = {name: spark.conf.get(name, None) for name in _TASK_SIZE_SETTINGS}
     needed = {
         name: TASK_BYTES for name, size in own.items() if not size or as_bytes(size) > TASK_BYTES
     }
+    partitions = math.ceil(grouped_rows / TASK_ROWS)
+    if partitions > int(spark.conf.get(_TASK_COUNT_SETTING)):
+        own[_TASK_COUNT_SETTING] = spark.conf.get(_TASK_COUNT_SETTING, None)
+        needed[_TASK_COUNT_SETTING] = partitions
     for name, value in needed.items():
         spark.conf.set(name, str(value))
     try:

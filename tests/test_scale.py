@@ -40,6 +40,7 @@ def skewed(spark) -> DataFrame:
 def busy_day(spark, tmp_path, monkeypatch) -> Iterator[LogPaths]:
     """12,000 views of one day in 12 files, each a task's worth, on a cluster of two cores."""
     monkeypatch.setattr(session, "TASK_BYTES", 12_000)
+    monkeypatch.setattr(session, "TASK_ROWS", 1000)
     for first in range(0, 12_000, 1000):
         paths = deliver(tmp_path, [view(first + n, "10:00") for n in range(1000)])
     settings = {
@@ -58,6 +59,20 @@ def largest_file(rows: DataFrame) -> int:
     return largest_group(rows.withColumn("file", F.input_file_name()), ["file"])
 
 
+def watch_tasks(monkeypatch, step: str) -> list[int]:
+    """Note the rows of the largest task of each input and output of a step of the landing jobs."""
+    run, sizes = getattr(landing, step), []
+
+    def watched(*inputs: DataFrame) -> DataFrame:
+        output = run(*inputs)
+        for rows in (*inputs, output):
+            sizes.append(largest_group(rows.withColumn("task", F.spark_partition_id()), ["task"]))
+        return output
+
+    monkeypatch.setattr(landing, step, watched)
+    return sizes
+
+
 def test_a_weekly_query_reads_only_its_columns_and_its_week(spark, small_data, plan):
     text = plan(reports.feed_kpi_week(spark, small_data))
     assert "ReadSchema: struct<user_id:bigint,time:timestamp,action:string>" in text
@@ -146,3 +161,11 @@ def test_task_sizes_are_only_lowered_and_are_restored_after_a_failure(spark, own
         assert other.conf.get(name) == (str(session.TASK_BYTES) if lowered else own)
         raise InterruptedError
     assert other.conf.get(name, None) == own
+
+
+def test_redeliveries_are_collapsed_in_small_tasks(spark, busy_day, tmp_path, monkeypatch):
+    sizes = watch_tasks(monkeypatch, "collapse_redeliveries")
+    deliver(tmp_path, [view(7, "10:00", loaded_at="11:00")])
+    clean = landing.store_clean_feed(busy_day.read_feed(spark), f"{tmp_path}/clean")
+    assert tuple(clean.agg(F.count("*"), F.sum("copies")).first()) == (12_000, 12_001)
+    assert max(sizes) < 1.2 * session.TASK_ROWS
