@@ -8,11 +8,13 @@ from pulsemart.functions.labels import GENDERS, age_group
 from pulsemart.functions.measures import counts_toward, sums
 from pulsemart.operators.quantiles import exact_quantiles
 from pulsemart.operators.retention import SOURCES
-from pulsemart.operators.skew import fits_broadcast
 from pulsemart.periods import QUARTER_HOUR, REPORT_DELAY
 from pulsemart.session import materialize
 from pulsemart.sources.logs import Logs
 
+# The 64-bit words of the bitmap that screens a log. With their keys they take 16 MB at most.
+SCREEN_WORDS = 2**20
+
 
 def _assumptions() -> dict[str, Column]:
     """What the mart and the reports assume of a row, under the name of each one's breach."""
@@ -68,16 +70,24 @@ def collapse_redeliveries(log: DataFrame) -> DataFrame:
     )
 
 
+def _possible_matches(log: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The rows of ``log`` whose hash picks the same bit as that of one of the ``candidates``."""
+    event_hash = F.xxhash64(*candidates.columns)
+    word = F.pmod(F.shiftright(event_hash, 6), SCREEN_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(event_hash, 64).cast("int"))
+    bitmap = candidates.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return log.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
 def missing_events(candidates: DataFrame, log: DataFrame) -> DataFrame:
     """The distinct ``candidates`` that equal no row of ``log`` in all of their columns.
 
     One aggregation does this. Unlike an anti-join, it collapses copies before they are shuffled.
-    If the candidates' hashes fit a broadcast, log rows with any other hash aren't shuffled at all.
+    A bitmap of fixed size keeps most other log rows out of it, and never a row that matches.
     """
     event = candidates.columns
-    hashes = candidates.select(F.xxhash64(*event).alias("event_hash"))
-    if fits_broadcast(hashes):
-        log = log.join(F.broadcast(hashes), F.xxhash64(*event) == F.col("event_hash"), "left_semi")
+    log = _possible_matches(log, candidates)
     return (
         candidates.withColumn("logged", F.lit(False))
         .unionByName(log.select(*event, F.lit(True).alias("logged")))

@@ -92,8 +92,13 @@ def merge_dumps(lines: DataFrame, feed_path: str) -> DataFrame:
 
     Only the days that the dumps mention are read, and existing files are never rewritten.
     """
-    target = _by_day(lines.sparkSession, feed_path, FEED_LOG)
-    dumped = materialize(with_event_date(sound_events(check_lines(lines), FEED)))
-    missing = materialize(missing_events(dumped, target.read_partitions_of(dumped)))
+    spark = lines.sparkSession
+    target = _by_day(spark, feed_path, FEED_LOG)
+    with small_tasks(spark):
+        dumped = materialize(with_event_date(sound_events(check_lines(lines), FEED)))
+    logged = target.read_partitions_of(dumped)
+    # Dumps that repeat most of the log are grouped with nearly every logged row of their days.
+    with small_tasks(spark, grouped_rows=dumped.count() + logged.count()):
+        missing = materialize(missing_events(dumped, logged))
     target.append(missing.withColumn("loaded_at", F.current_timestamp()))
     return missing.select(*FEED_EVENT.names)

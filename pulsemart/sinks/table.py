@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from enum import Enum, auto
 
@@ -13,7 +14,7 @@ from pulsemart import storage
 from pulsemart.functions.frames import stack, without_keys
 from pulsemart.functions.measures import sums
 from pulsemart.schemas import STRING, extended, require_schema
-from pulsemart.session import materialize
+from pulsemart.session import materialize, small_tasks
 
 # The number of tasks that write a summary table, however large the cluster is.
 SUMMARY_WRITERS = 8
@@ -74,7 +75,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Doing so twice stores them twice."""
-        self._laid_out(rows).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        writer = self._laid_out(rows).write.mode("append").partitionBy(*self.partition_by)
+        with self._task_sizes(rows):
+            writer.parquet(self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the ``rows`` whose key their partition lacks, and return them."""
@@ -91,7 +94,8 @@ class Table:
         laid_out = self._laid_out(rows)
         if grouped is not None:
             laid_out = laid_out.unionByName(self._conformed(grouped))
-        _overwrite_partitions(laid_out, self.path, self.partition_by)
+        with self._task_sizes(rows):
+            _overwrite_partitions(laid_out, self.path, self.partition_by)
 
     def rewrite(self, build: Callable[[], DataFrame], change: str | None = None) -> None:
         """Replace partitions with rows that ``build`` derives from this very table.
@@ -168,6 +172,10 @@ class Table:
         require_schema(rows, self.schema, self.path)
         return rows.select(*self.schema.names)
 
+    def _task_sizes(self, rows: DataFrame) -> AbstractContextManager:
+        """Small tasks for a large write, since each sorts all of its rows by partition."""
+        return small_tasks(rows.sparkSession) if self.shuffle is Shuffle.BALANCE else nullcontext()
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = self._conformed(rows)
         if self.shuffle is Shuffle.GATHER:

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart import session
-from pulsemart.operators import segments, skew, timelines
+from pulsemart.operators import quality, segments, skew, timelines
 from pulsemart.plans import landing
 from pulsemart.queries import audience, mart, monitoring, reports, retention
+from pulsemart.schemas import DUMP_LINES, FEED, FEED_LOG
 from pulsemart.sources.logs import LogPaths, Logs
-from tests.events import deliver, view
+from tests.events import deliver, frame, view
 from tests.examples import FOUR_USERS
+from tests.odd_data import dump_line
 
 
 @pytest.fixture
@@ -169,3 +171,28 @@ def test_redeliveries_are_collapsed_in_small_tasks(spark, busy_day, tmp_path, mo
     clean = landing.store_clean_feed(busy_day.read_feed(spark), f"{tmp_path}/clean")
     assert tuple(clean.agg(F.count("*"), F.sum("copies")).first()) == (12_000, 12_001)
     assert max(sizes) < 1.2 * session.TASK_ROWS
+
+
+def test_a_busy_day_of_a_whole_log_is_written_by_small_tasks(spark, busy_day, tmp_path):
+    target = LogPaths.under(f"{tmp_path}/landed")
+    landing.land_log(busy_day.read_feed(spark), FEED_LOG, target.feed)
+    feed = target.read_feed(spark)
+    assert feed.count() == 12_000
+    assert largest_file(feed) <= 2 * session.TASK_ROWS
+
+
+def test_a_log_is_screened_even_by_candidates_too_many_to_broadcast(spark, plan, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    missing = quality.missing_events(spark.range(-5, 1000), spark.range(100_000))
+    assert "BroadcastHashJoin LeftSemi" in plan(missing)
+    assert sorted(row.id for row in missing.collect()) == [-5, -4, -3, -2, -1]
+
+
+def test_dumps_that_fill_the_screen_are_merged_in_small_tasks(spark, busy_day, monkeypatch):
+    monkeypatch.setattr(quality, "SCREEN_WORDS", 1)
+    sizes, target = watch_tasks(monkeypatch, "missing_events"), session.new_workspace(spark)
+    landing.land_log(busy_day.read_feed(spark), FEED_LOG, target)
+    lines = [(n, "dump", FEED, dump_line(view(n, "10:00"))[1]) for n in range(9000, 21_000)]
+    added = landing.merge_dumps(frame(spark, lines, DUMP_LINES).repartition(12), target)
+    assert sorted(row.user_id for row in added.collect()) == list(range(12_000, 21_000))
+    assert max(sizes) <= 2 * session.TASK_ROWS
