texts_without_repeats: stop shuffling what is already known

Symptom: Removing repeats shuffled six times as many bytes as it read.
Evidence: On 0.51 GB, 2,302 of 3,043 MB were digests and offsets. Every window inside a known copy was grouped again and carried as its own cut, each with a document hash that only breaks ties.
Fix: Overlapping windows from one source travel as one run, the second pass skips the inside of copied runs, and the hash is sent only if ranks tie. The cuts are the same and no broadcast is added.
Effect: at 0.6 GB of input CPU 759 -> 654 s, shuffle 2.96 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.86 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 3927 -> 3439 s, shuffle 30.47 -> 19.15 GB, spill 0.00 -> 0.00 GB, read 20.26 -> 18.45 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 168 -> 235 MB; with hot keys, at 0.6 GB of input CPU 479 -> 462 s, shuffle 1.32 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.57 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 134 -> 84 MB.

@@ -8,7 +8,10 @@ Units are whole texts and their lines or paragraphs. These miss a passage that w
 middle of a line, so some windows of words are units too. They are chosen by winnowing (Schleimer,
 Wilkerson and Aiken, 2003), which picks the same window wherever a long enough passage stands.
 Where a chosen window occurs twice, all windows around it are grouped in a second pass, which finds
-the ends of the repeat.
+the ends of the repeat. It leaves out those that the first pass has shown to be copies.
+
+Units are placed by their words, so that all windows have one length and two copies of a passage
+line up however they are spaced. Only the cuts are turned into code points.
 """
 
 import re
@@ -26,8 +29,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 from pulsemart.llm.batches import as_bytes, offsets_of, portions, ship_with_tasks
-from pulsemart.llm.rows import OWN, packed, unpacked, whole_text
-from pulsemart.llm.words import PORTION_BYTES, Words
+from pulsemart.llm.rows import OWN, packed, partitions_for, unpacked, whole_text
+from pulsemart.llm.words import PORTION_BYTES, Words, scramble
 from pulsemart.operators.skew import broadcast_if_small
 from pulsemart.session import materialize_as_table
 
@@ -37,11 +40,13 @@ _LINE, _PASSAGE, _TEXT = range(len(_KINDS))
 
 _SPANS = "array<struct<start:int,end:int,kind:string>>"
 _OCCURRENCES = (
-    "rank bigint, doc bigint, start int, end int, kind int, digest bigint, checksum int, "
-    "beaten boolean, beats boolean"
+    "rank bigint, doc bigint, first int, length int, kind int, digest bigint, checksum int, "
+    "source bigint, beats boolean"
 )
+_KEY = ["rank", "doc"]
 _LAST_RANK = 2**63 - 1
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—"
+_IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
 _ANY_SPACE = re.compile(r"\s*", re.ASCII)
 _SPACE_IN_LINE = re.compile(r"[ \t]*")
 
@@ -67,8 +72,13 @@ class Units:
         if self.passage_words is not None and not 0 <= self.slack_words < self.passage_words:
             raise ValueError("the slack must be shorter than a passage")
 
+    @property
+    def min_overlap(self) -> int:
+        """The words that neighbouring windows of a run share: as many as winnowing ensures."""
+        return max((self.passage_words or 0) - 2 * self.slack_words - 1, 1)
+
     def find(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """For every unit of some texts: its text's index, start, end, kind, digest and checksum."""
+        """For every unit: its text's index, first word, length, kind, digest and checksum."""
         data, _ = as_bytes(texts)
         words = Words.of(texts, _normalise)
         after_break, n_breaks = np.unique(
@@ -83,19 +93,24 @@ class Units:
         return _described(texts, words, first, stop, kind)
 
     def find_around(self, texts: pa.Array, anchors: pa.Array) -> tuple[np.ndarray, ...]:
-        """Like ``find``, for all windows within the slack of those that start at ``anchors``."""
-        data, text_offsets = as_bytes(texts)
+        """Like ``find``, for the windows within the slack of each text's runs of ``anchors``.
+
+        Those inside a repeated run are left out: they are cut with it, and later copies of them
+        will meet its source's. That takes two anchors, as a single one may repeat a line, and no
+        window of bare punctuation, which the source may spell differently.
+        """
         words = Words.of(texts, _normalise)
+        width, slack = self.passage_words - self.slack_words, self.slack_words
         owner = np.repeat(np.arange(len(texts)), anchors.value_lengths().to_numpy())
-        origin, starts = _in_code_points(data, text_offsets[owner], words.starts)
-        anchor = np.searchsorted(starts, origin + anchors.flatten().to_numpy())
-
-        width = self.passage_words - self.slack_words
         lowest, highest = words.offsets[owner], words.offsets[owner + 1] - width
-        near = np.zeros(len(words.hashes), bool)
-        for shift in range(-self.slack_words, self.slack_words + 1):
-            near[np.clip(anchor + shift, lowest, highest)] = True
-        first = np.flatnonzero(near)
+        first, stop, _, repeated = (field.to_numpy(False) for field in anchors.flatten().flatten())
+        left, right = lowest + first, lowest + stop - width
+
+        n_worded = _n_worded(words)
+        n_bare = offsets_of(n_worded[:-width] == n_worded[width:])
+        settled = repeated & (left < right) & (n_bare[left] == n_bare[right + 1])
+        near = _between(words, np.maximum(left - slack, lowest), np.minimum(right + slack, highest))
+        first = np.flatnonzero(near & ~_between(words, left[settled], right[settled]))
         kind = np.full(len(first), _PASSAGE, np.int32)
         return _described(texts, words, first, first + width, kind)
 
@@ -127,12 +142,23 @@ def _normalise(words: pa.Array) -> pa.Array:
 def _described(
     texts: pa.Array, words: Words, first: np.ndarray, stop: np.ndarray, kind: np.ndarray
 ) -> tuple[np.ndarray, ...]:
-    data, text_offsets = as_bytes(texts)
+    data, _ = as_bytes(texts)
     owner = np.searchsorted(words.offsets, first, side="right") - 1
-    origin, start, end = _in_code_points(
-        data, text_offsets[owner], words.starts[first], words.ends[stop - 1]
-    )
-    return owner, start - origin, end - origin, kind, *_digested(data, words, first, stop)
+    in_text, length = np.int32([first - words.offsets[owner], stop - first])
+    return owner, in_text, length, kind, *_digested(data, words, first, stop)
+
+
+def _between(words: Words, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """Whether each word lies in one of some ranges, both ends included."""
+    inside = np.zeros(len(words.hashes), bool)
+    for low, high in zip(lows.tolist(), highs.tolist(), strict=True):
+        inside[low : high + 1] = True
+    return inside
+
+
+def _n_worded(words: Words) -> np.ndarray:
+    """How many words before each one are more than punctuation."""
+    return offsets_of(words.hashes != np.uint64(xxh3_64_intdigest(b"")))
 
 
 def _in_code_points(data: np.ndarray, *positions: np.ndarray) -> list[np.ndarray]:
@@ -145,7 +171,7 @@ def _digested(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each run's digest and checksum. Bare punctuation goes by its spelling: "}" isn't "---"."""
     digest, checksum = words.digests(first, stop), words.checksums(first, stop)
-    n_worded = offsets_of(words.hashes != np.uint64(xxh3_64_intdigest(b"")))
+    n_worded = _n_worded(words)
     for at in np.flatnonzero(n_worded[first] == n_worded[stop]):
         marks = data[words.starts[first[at]] : words.ends[stop[at] - 1]]
         spelling = b" ".join(marks.tobytes().split())
@@ -170,26 +196,23 @@ def remove_repeats(
     """
     ship_with_tasks()
     rank = F.coalesce((F.col("doc_id") if rank is None else rank).cast("bigint"), F.lit(_LAST_RANK))
-    rows = packed(docs, rank=rank, doc=F.xxhash64("doc_id", "text"), text=whole_text())
-
-    texts = rows.select("rank", "doc", "text")
-    matched = materialize_as_table(
-        _matches(texts, units.find)
-        .where(F.col("span").isNotNull() | F.col("anchor").isNotNull())
-        .groupBy("rank", "doc")
-        .agg(F.collect_set("span").alias("spans"), F.collect_set("anchor").alias("anchors"))
-    )
-    spans = matched.select("rank", "doc", F.explode("spans").alias("span"))
+    # A hash would be a quarter of every shuffled unit, and is needed only to break ties.
+    ties = docs.groupBy(rank.alias("rank")).count().where(F.col("count") > 1)
+    doc = F.lit(0).cast("bigint") if ties.isEmpty() else F.xxhash64("doc_id", "text")
+    rows = packed(docs, rank=rank, doc=doc, text=whole_text())
+
+    texts = rows.select(*_KEY, "text")
+    matched = materialize_as_table(_gathered(_matches(texts, units.find, units), units))
+    spans = matched.select(*_KEY, F.inline("spans")).where("repeated").drop("repeated")
     if units.passage_words is not None:
-        spans = spans.union(_whole_passages(texts, matched, units))
-    repeats = materialize_as_table(
-        spans.groupBy("rank", "doc").agg(F.collect_set("span").alias("spans"))
-    )
+        spans = spans.unionByName(_whole_passages(texts, matched, units))
+    # All of these are cut, so it no longer matters where each is from.
+    repeats = materialize_as_table(_gathered(spans.withColumn("source", F.lit(0)), units))
 
     cut = F.arrow_udf(_cut_texts, f"struct<text:string,removed:{_SPANS}>")
     affected_text = F.when(F.col("spans").isNotNull(), whole_text(OWN + "text"))
     edited = (
-        rows.join(repeats, ["rank", "doc"], "left")
+        rows.join(repeats, _KEY, "left")
         .withColumn("edit", cut(affected_text, "spans"))
         .withColumn(OWN + "text", F.coalesce("edit.text", OWN + "text"))
     )
@@ -198,67 +221,127 @@ def remove_repeats(
     return unpacked(edited, removed=removed, n_removed_chars=n_removed.cast("bigint"))
 
 
-def _matches(texts: DataFrame, find: Callable) -> DataFrame:
-    """Each unit that ``find`` gives, with its ``span`` if it occurred before.
+def _matches(texts: DataFrame, find: Callable, units: Units) -> DataFrame:
+    """The units that ``find`` gives which occurred before, and the windows that occur again.
 
-    A window that occurs anywhere else, before or after, has its start as ``anchor``.
+    Each reaches from its ``first`` word up to ``stop``. One that occurred before has a ``source``,
+    which is equal for those of a text whose earlier occurrences lie just as far apart in one text.
     """
     occurrences = texts.mapInArrow(
-        lambda batches: (_occurrences(batch, find) for batch in batches if batch.num_rows),
+        lambda batches: (
+            _in_runs(_occurrences(batch, find), units) for batch in batches if batch.num_rows
+        ),
         _OCCURRENCES,
     )
     # Only a batch's first occurrence of a digest meets the others, so no digest crowds a task.
-    rivals = Window.partitionBy("digest", "checksum", F.when(F.col("beaten"), F.col("doc")))
-    place = ("rank", "doc", "start")
-    in_order = rivals.orderBy(*place)
-    is_repeat = F.col("beaten") | (F.rank().over(in_order) > 1)
-    next_differs = (F.lead(name).over(in_order) != F.col(name) for name in place)
-    is_shared = reduce(or_, next_differs, is_repeat | F.col("beats"))
-    return occurrences.select(
-        "rank",
-        "doc",
-        F.when(is_repeat, F.array("start", "end", "kind")).alias("span"),
-        F.when(is_shared & (F.col("kind") == _PASSAGE), F.col("start")).alias("anchor"),
+    rivals = Window.partitionBy("digest", "checksum", "source")
+    place = (*_KEY, "first")
+    in_order = rivals.orderBy(*place).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    earliest = {name: F.first(name).over(in_order) for name in (*place, "kind")}
+    has_earlier = (earliest[name] != F.col(name) for name in place)
+    has_later = (F.last(name).over(in_order) != F.col(name) for name in place)
+    first = F.col("first")
+    source = F.xxhash64(*(earliest | {"first": earliest["first"] - first}).values())
+    compared = occurrences.withColumns(
+        {
+            "source": F.coalesce("source", F.when(reduce(or_, has_earlier), source)),
+            "beats": reduce(or_, has_later, F.col("beats")),
+        }
+    )
+    is_anchor = F.col("beats") & (F.col("kind") == _PASSAGE)
+    return compared.where(F.col("source").isNotNull() | is_anchor).select(
+        *_KEY, "first", (first + F.col("length")).alias("stop"), "kind", "source"
+    )
+
+
+def _gathered(matches: DataFrame, units: Units) -> DataFrame:
+    """Each document's matches as ``spans``. A run of windows with one source, or none, is one."""
+    order = ("kind", "first", "stop", "source")
+    in_text = Window.partitionBy(*_KEY).orderBy(*order)
+    so_far = in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kind, first, stop, source = map(F.col, order)
+    continues = (
+        F.lag(kind).over(in_text).eqNullSafe(kind)
+        & F.lag(source).over(in_text).eqNullSafe(source)
+        & F.lag(stop).over(in_text).between(first + units.min_overlap, stop)
+    )
+    opening = F.last(F.when(F.col("opens"), first), ignorenulls=True).over(so_far)
+    span = F.struct(first, stop, kind, source.isNotNull().alias("repeated"))
+    return (
+        matches.repartition(partitions_for(matches.sparkSession), *_KEY)
+        .withColumn("opens", ~continues)
+        .withColumns({"first": opening, "closes": F.lead("opens", default=True).over(in_text)})
+        .where("closes")
+        .groupBy(*_KEY)
+        .agg(F.collect_list(span).alias("spans"))
     )
 
 
 def _whole_passages(texts: DataFrame, matched: DataFrame, units: Units) -> DataFrame:
-    """The ``span`` of each window near an anchor that occurred before near another.
+    """Each window near an anchor that occurred before near another. Anchors are matched windows.
 
     Every copy of a long passage has the same anchors, so these cover it whichever earlier text has
     the most of it. A text that is a repeat as a whole has nothing to add.
     """
-    is_copy = F.exists("spans", lambda span: span[2] == _TEXT)
-    anchors = matched.where((F.size("anchors") > 0) & ~is_copy).drop("spans")
-    wanted = broadcast_if_small(materialize_as_table(anchors.select("doc")))
-    anchored = texts.join(wanted, "doc", "semi").join(anchors, ["rank", "doc"])
-    windows = _matches(anchored.select("rank", "doc", "text", "anchors"), units.find_around)
-    return windows.where(F.col("span").isNotNull()).drop("anchor")
+    is_copy = F.exists("spans", lambda span: span["kind"] == _TEXT)
+    runs = F.filter("spans", lambda span: span["kind"] == _PASSAGE)
+    anchors = matched.where((F.size(runs) > 0) & ~is_copy).select(*_KEY, runs.alias("anchors"))
+    wanted = broadcast_if_small(materialize_as_table(anchors.select(*_KEY)))
+    anchored = texts.join(wanted, _KEY, "semi").join(anchors, _KEY)
+    windows = _matches(anchored.select(*_KEY, "text", "anchors"), units.find_around, units)
+    return windows.where(F.col("source").isNotNull()).drop("source")
 
 
 def _occurrences(batch: pa.RecordBatch, find: Callable) -> pa.RecordBatch:
     """The distinct occurrences of the units that ``find`` gives for the columns from ``text`` on.
 
-    One is ``beaten`` if the batch has an earlier one, and ``beats`` if it has a later one.
+    One has a ``source`` if the batch has an earlier one, and ``beats`` if it has a later one.
     """
     found = []
     for portion in portions(batch["text"], PORTION_BYTES):
         owner, *rest = find(*batch[portion].columns[2:])
         found.append((owner + portion.start, *rest))
-    owner, start, end, kind, digest, checksum = map(np.concatenate, zip(*found, strict=True))
+    owner, *units = map(np.concatenate, zip(*found, strict=True))
+    first, _, kind, digest, checksum = units
 
     keys = np.stack([batch["rank"].to_numpy(), batch["doc"].to_numpy()], axis=1)
-    keys, places = np.unique(keys, axis=0, return_inverse=True)
-    place = places.ravel()[owner]
-    order = np.lexsort((-kind, start, place, checksum, digest))
-    place, kind, digest, checksum = place[order], kind[order], digest[order], checksum[order]
-    start, end = start[order].astype(np.int32), end[order].astype(np.int32)
-    beaten = _same_as_previous(digest) & _same_as_previous(checksum)
-    again = beaten & _same_as_previous(place) & _same_as_previous(start)
-    columns = [*keys[place].T, start, end, kind, digest, checksum, beaten]
-    beats = np.roll(beaten[~again], -1)
-    names = ["rank", "doc", "start", "end", "kind", "digest", "checksum", "beaten", "beats"]
-    return pa.record_batch([*(column[~again] for column in columns), beats], names)
+    place = np.unique(keys, axis=0, return_inverse=True)[1].ravel()[owner]
+    order = np.lexsort((-kind, first, place, checksum, digest))
+    beaten = _same_as_previous(digest[order]) & _same_as_previous(checksum[order])
+    again = beaten & _same_as_previous(place[order]) & _same_as_previous(first[order])
+    order, beaten = order[~again], beaten[~again]
+
+    rank, doc = keys[owner[order]].T
+    first, length, kind, digest, checksum = (column[order] for column in units)
+    # With its own text's key in the source, the repeats of one digest spread over all tasks.
+    own = _hashed(rank, doc, kind)
+    source = _hashed(own, np.roll(own, 1), np.roll(first, 1) - first)
+    columns = [rank, doc, first, length, kind, digest, checksum, pa.array(source, mask=~beaten)]
+    names = [*_KEY, "first", "length", "kind", "digest", "checksum", "source", "beats"]
+    # In the order of the texts, neighbouring rows are alike and compress well.
+    return pa.record_batch([*columns, np.roll(beaten, -1)], names).take(np.argsort(order))
+
+
+def _in_runs(found: pa.RecordBatch, units: Units) -> pa.RecordBatch:
+    """A batch's occurrences, with one row for each run of windows whose source it already knows."""
+    first, source = found["first"].to_numpy(), found["source"]
+    stop = first + found["length"].to_numpy()
+    continues = (
+        source.is_valid().to_numpy(False)
+        & _same_as_previous(source.fill_null(0).to_numpy())
+        & (np.roll(stop, 1) >= first + units.min_overlap)
+    )
+    length = pa.array(stop[np.roll(~continues, -1)] - first[~continues])
+    return found.filter(~continues).set_column(found.column_names.index("length"), "length", length)
+
+
+def _hashed(*columns: np.ndarray) -> np.ndarray:
+    hashes = np.ones(len(columns[0]), np.uint64)
+    for column in columns:
+        hashes = scramble(hashes) + column.astype(np.uint64)
+    return hashes.view(np.int64)
 
 
 def _same_as_previous(values: np.ndarray) -> np.ndarray:
@@ -267,13 +350,20 @@ def _same_as_previous(values: np.ndarray) -> np.ndarray:
     return same
 
 
+def _located(text: pa.StringScalar, spans: pa.ListScalar) -> list[list[int]]:
+    """Spans of words as spans of code points."""
+    data = np.frombuffer(text.as_buffer(), np.uint8)
+    edges = np.flatnonzero(np.diff(_IS_SPACE[data], prepend=True, append=True))
+    first, stop, kind = (spans.values.field(name).to_numpy() for name in ("first", "stop", "kind"))
+    start, end = _in_code_points(data, edges[::2][first], edges[1::2][stop - 1])
+    return np.column_stack([start, end, kind]).tolist()
+
+
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
     edits = [
-        _cut(text.as_py(), pairs.values.flatten().to_numpy().reshape(-1, 3).tolist())
-        if pairs.is_valid
-        else (None, None)
-        for text, pairs in zip(texts, spans, strict=True)
+        _cut(text.as_py(), _located(text, own)) if own.is_valid else (None, None)
+        for text, own in zip(texts, spans, strict=True)
     ]
     return pa.array(edits, pa.struct([("text", pa.string()), ("removed", pa.list_(span))]))
 

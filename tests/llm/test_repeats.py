@@ -1,13 +1,17 @@
 """Removing repeats, against a loop over lines and against the promise about long passages."""
 
 import random
+import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pulsemart.llm import repeats
 from pulsemart.llm.queries import table, texts_without_repeats
 from pulsemart.llm.repeats import Units, remove_repeats
+from pulsemart.operators import skew
 from tests.llm.corpus import LONG_TEXT, assert_carried, documents, prose
 
 
@@ -112,6 +116,87 @@ def test_no_long_passage_of_a_corpus_survives_twice(spark, small_data):
     assert not originals and max(survivors.values()) == 1
 
 
+def units_found(spark, monkeypatch, texts, n_tasks=1):
+    """The rows that each pass sends into its grouping."""
+    passes, frame = [], type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def watched(*arguments):
+        passes.append(map_in_arrow(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    remove_repeats(documents(spark, texts).repartitionByRange(n_tasks, "doc_id"))
+    return [found.collect() for found in passes]
+
+
+@pytest.mark.parametrize("n_tasks", [1, 10])
+def test_the_inside_of_a_passage_is_grouped_once_for_all_copies(spark, monkeypatch, n_tasks):
+    texts = [f"{prose(i, 5 + i)} {prose('passage', 1000)} z{i}" for i in range(10)]
+    _, around = units_found(spark, monkeypatch, texts, n_tasks)
+    assert 900 < len(around) < 1500
+
+
+def test_a_stuttering_text_is_shuffled_as_a_few_rows_without_a_tie_breaker(spark, monkeypatch):
+    for found in units_found(spark, monkeypatch, ["again and " * 1000]):
+        assert len(found) < 10 and {row.doc for row in found} == {0}
+
+
+def cuts_by_all_windows(texts, units):
+    """Each text's cuts, by a loop over all units and then over all windows near shared ones."""
+    width, slack = units.passage_words - units.slack_words, units.slack_words
+    words = [list(re.finditer(r"\S+", text)) for text in texts]
+
+    def spelling(doc, first, length, kind):
+        run = [word[0] for word in words[doc][first : first + length]]
+        normal = [word.strip("-}") for word in run]
+        return tuple(normal if any(normal) else run)
+
+    def repeated(found):
+        earliest = {}
+        return [u for u in sorted(found) if earliest.setdefault(spelling(*u), u[:2]) != u[:2]]
+
+    found = list(zip(*(column.tolist() for column in units.find(pa.array(texts))[:4]), strict=True))
+    cuts = repeated(found)
+    shared = {spelling(*unit) for unit in cuts}
+    copies = {doc for doc, *_, kind in cuts if kind == repeats._TEXT}
+    near = {
+        (doc, at, width, kind)
+        for doc, first, length, kind in found
+        if kind == repeats._PASSAGE and spelling(doc, first, length, kind) in shared
+        for at in range(max(first - slack, 0), min(first + slack, len(words[doc]) - width) + 1)
+    }
+    spans = [[] for _ in texts]
+    for doc, first, length, kind in cuts + repeated(u for u in near if u[0] not in copies):
+        spans[doc].append([words[doc][first].start(), words[doc][first + length - 1].end(), kind])
+    return [repeats._cut(text, own) for text, own in zip(texts, spans, strict=True)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, -1])
+def test_leaving_out_settled_windows_changes_no_cut(spark, monkeypatch, broadcast_bytes):
+    # Made up: texts patched together from pieces of each other, stutters and bare punctuation.
+    draw, pool = random.Random(0), [[]]
+    for i in range(1500):
+        pieces = [other[draw.randrange(9) :][:20] for other in draw.choices(pool[-20:], k=3)]
+        pieces += [prose(i, 9).split(), draw.choices(["--", "}"], k=6), [f"s{i % 50}", "é"] * 5]
+        pool.append(sum(draw.sample(pieces, draw.randrange(4)), []))
+    texts = ["".join(word + draw.choice("     \t\n") for word in words) for words in pool]
+    texts = draw.sample(texts, len(texts))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    units = Units(min_words=4, passage_words=7, slack_words=2)
+    rows = sorted(remove_repeats(documents(spark, texts).repartition(3), units).collect())
+    assert [(row.text, row.removed) for row in rows] == cuts_by_all_windows(texts, units)
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_texts_that_share_an_id_are_still_told_apart(spark, doc_id):
+    passage = prose("passage", 200)
+    texts = [f"a {passage} b", f"c {passage} d", None, ""]
+    docs = spark.createDataFrame([(doc_id, text) for text in texts * 2], "doc_id long, text string")
+    n_removed = sorted(row.n_removed_chars for row in remove_repeats(docs).collect())
+    assert n_removed == [0] * 6 + [len(passage) + 1] * 2
+
+
 def test_odd_rows(odd_docs):
     result = remove_repeats(odd_docs)
     assert_carried(result, odd_docs, ["removed", "n_removed_chars"])
