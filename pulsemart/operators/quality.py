log_quality_audit: group whole rows only if they may repeat

Symptom: The audit spilled to disk on large logs.
Evidence: To count repeats it held every whole row in a hash table, before and after the shuffle, although 6.76 of 6.8 million rows were distinct. Its number of partitions did not follow the logs.
Fix: Broken values are counted directly. Repeats are looked for by row hash first, and only rows whose hash may recur are compared in full, in tasks sized by the row count. This takes three scans and a row count instead of one scan, and broadcasts a bitmap of bounded size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 502 -> 492 s, shuffle 2.75 -> 0.83 GB, spill 0.80 -> 0.00 GB, read 0.91 -> 2.74 GB, longest task 31 -> 6 s, peak JVM execution memory of a task 805 -> 268 MB; at 6 GB of input CPU 2179 -> 1895 s, shuffle 16.37 -> 6.76 GB, spill 7.17 -> 0.00 GB, read 5.48 -> 16.50 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 805 -> 268 MB; with hot keys, at 1 GB of input CPU 460 -> 489 s, shuffle 2.71 -> 0.81 GB, spill 0.85 -> 0.00 GB, read 0.90 -> 2.71 GB, longest task 25 -> 5 s, peak JVM execution memory of a task 805 -> 268 MB.

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.clock import day_start, floor_time, shift, utc_date
+from pulsemart.functions.frames import stack
 from pulsemart.functions.labels import GENDERS, age_group
 from pulsemart.functions.measures import counts_toward, sums
 from pulsemart.operators.quantiles import exact_quantiles
 from pulsemart.operators.retention import SOURCES
 from pulsemart.periods import QUARTER_HOUR, REPORT_DELAY
-from pulsemart.session import materialize
+from pulsemart.session import materialize, small_tasks
 from pulsemart.sources.logs import Logs
 
 # The 64-bit words of the bitmap that screens a log. With their keys they take 16 MB at most.
@@ -32,19 +33,37 @@ def _assumptions() -> dict[str, Column]:
 
 
 def audit(logs: Logs) -> DataFrame:
-    """Per service and day of arrival, the rows that break each assumption, and exact repeats."""
+    """Per service and day of arrival, the rows that break each assumption, and exact repeats.
+
+    The result is computed at once, in tasks whose number follows the size of the logs.
+    """
     events = logs.events().drop("event_date")
-    copies = F.col("copies")
+    day = ["service", utc_date("loaded_at").alias("load_date")]
+    assumptions = _assumptions()
     breaches = [
-        F.sum(F.when(holds, 0).otherwise(copies)).alias(name)
-        for name, holds in _assumptions().items()
+        F.sum(F.when(holds, 0).otherwise(1)).alias(name) for name, holds in assumptions.items()
     ]
-    return (
-        events.groupBy(*events.columns)
+    totals = events.groupBy(*day).agg(F.count("*").alias("row_count"), *breaches)
+    repeats = (
+        _possible_repeats(events)
+        .groupBy(*events.columns)
         .agg(F.count("*").alias("copies"))
-        .groupBy("service", utc_date("loaded_at").alias("load_date"))
-        .agg(F.sum(copies).alias("row_count"), *breaches, F.sum(copies - 1).alias("repeats"))
+        .groupBy(*day)
+        .agg(F.sum(F.col("copies") - 1).alias("repeats"))
     )
+    figures = sums("row_count", *assumptions, "repeats")
+    with small_tasks(events.sparkSession, grouped_rows=events.count()):
+        return materialize(stack(totals, repeats).groupBy("service", "load_date").agg(*figures))
+
+
+def _possible_repeats(log: DataFrame) -> DataFrame:
+    """Every copy of each row that comes more than once, and few other rows.
+
+    Most rows come once, and their hashes show that in a fraction of the room that they take whole.
+    """
+    hashed = log.withColumn("row_hash", F.xxhash64(*log.columns))
+    recurring = hashed.groupBy("row_hash").count().where(F.col("count") > 1).drop("count")
+    return _possible_matches(hashed, recurring).drop("row_hash")
 
 
 def inventory(logs: Logs) -> DataFrame:

@@ -13,7 +13,7 @@ from pulsemart.plans import landing
 from pulsemart.queries import audience, mart, monitoring, reports, retention
 from pulsemart.schemas import DUMP_LINES, FEED, FEED_LOG
 from pulsemart.sources.logs import LogPaths, Logs
-from tests.events import deliver, frame, view
+from tests.events import deliver, frame, logs_of, message, view
 from tests.examples import FOUR_USERS
 from tests.odd_data import dump_line
 
@@ -196,3 +196,35 @@ def test_dumps_that_fill_the_screen_are_merged_in_small_tasks(spark, busy_day, m
     added = landing.merge_dumps(frame(spark, lines, DUMP_LINES).repartition(12), target)
     assert sorted(row.user_id for row in added.collect()) == list(range(12_000, 21_000))
     assert max(sizes) <= 2 * session.TASK_ROWS
+
+
+def test_the_audit_groups_only_possible_repeats_whole(spark, busy_day, tmp_path, monkeypatch):
+    logs = deliver(tmp_path, [view(7, "10:00")]).read(spark)
+    group_by, sizes = type(logs.feed).groupBy, []
+
+    def watched(rows: DataFrame, *keys):
+        if "user_id" in map(str, keys):
+            sizes.append(rows.count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(logs.feed), "groupBy", watched)
+    assert quality.audit(logs).select("row_count", "repeats").collect() == [(12_001, 1)]
+    assert max(sizes) < 10
+
+
+def test_the_audit_takes_more_partitions_for_more_rows(spark, busy_day, plan, monkeypatch):
+    monkeypatch.setattr(quality, "materialize", plan)
+    assert re.search(r"hashpartitioning\(row_hash\S+, 12\)", quality.audit(busy_day.read(spark)))
+
+
+@pytest.mark.parametrize("screen_words", [quality.SCREEN_WORDS, 1])
+def test_only_equal_rows_are_audited_as_repeats(spark, monkeypatch, screen_words):
+    monkeypatch.setattr(quality, "SCREEN_WORDS", screen_words)
+    # Spark's hash skips nulls, so each of these pairs shares one.
+    alike = [message(1, None, "10:00"), message(None, 1, "10:00")]
+    alike += [view(1, "10:00", os=None, source="ads"), view(1, "10:00", os="ads", source=None)]
+    blank = view(None, None, loaded_at="10:00", action=None, gender=None, age=None, os="")
+    logs = logs_of(spark, [*alike, *[blank] * 3, *(view(n, "11:00") for n in range(1, 201))])
+    found = quality.audit(logs).select("service", "row_count", "bad_user", "missing_os", "repeats")
+    assert sorted(found.collect()) == [("feed", 205, 3, 4, 2), ("messenger", 2, 1, 0, 0)]
+    assert quality.audit(logs_of(spark, [])).isEmpty()
