@@ -110,22 +110,29 @@ def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFra
     """The connected components of the nodes, as each ``node`` with its ``parent``."""
     bands = nodes.select("node", "n_shingles", F.explode("bands").alias("key"))
     circles = candidates.circles_of(bands)
-    profiles = _profiles(texts, nodes.join(circles, "node", "semi"), minhash)
     crowds = candidates.crowded(circles)
     tiles = candidates.leader_tiles(circles, crowds)
-    components = connected_components(_links(tiles, profiles, minhash))
+    profiles = _profiles(texts, nodes.join(circles, "node", "semi"), tiles, minhash)
+    filled = profiles.select(F.inline("tiles"), "shingles", "signature")
+    components = connected_components(_links(filled, minhash))
     if crowds.isEmpty():
         return components
 
     crowd = circles.join(broadcast_if_small(crowds), "leader", "semi").select("node")
-    sets = profiles.join(broadcast_if_small(crowd), "node", "semi")
+    sets = materialize_as_table(
+        profiles.drop("tiles").join(broadcast_if_small(crowd), "node", "semi")
+    )
     circles = candidates.circles_of(_rare_shingles(sets, minhash))
-    tiles = candidates.stray_tiles(circles, components)
-    return connected_components(components.unionByName(_links(tiles, profiles, minhash)))
+    filled = candidates.stray_tiles(circles, components).join(sets, "node")
+    return connected_components(components.unionByName(_links(filled, minhash)))
+
 
+def _profiles(texts: DataFrame, nodes: DataFrame, tiles: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``shingles`` and ``signature`` of each ``node``, from its first document's text.
 
-def _profiles(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``shingles`` and ``signature`` of each ``node``, from its first document's text."""
+    Each also gets its ``tiles`` here, where rows are already laid out by node. Joining them later
+    would shuffle the sets, which are larger than their texts.
+    """
 
     @F.arrow_udf(PROFILE)
     def profile(batch: pa.Array) -> pa.Array:
@@ -133,8 +140,11 @@ def _profiles(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame
 
     wanted = materialize_as_table(nodes.select("node", "first.doc"))
     fetched = texts.join(broadcast_if_small(wanted), "doc").dropDuplicates(["node"])
-    profiles = fetched.select("node", profile("text").alias("profile"))
-    return materialize_as_table(profiles.select("node", "profile.*"))
+    places = tiles.groupBy("node").agg(
+        F.collect_list(F.struct("leader", "tile", "label")).alias("tiles")
+    )
+    profiles = fetched.join(places, "node").withColumn("profile", profile("text"))
+    return materialize_as_table(profiles.select("node", "tiles", "profile.*"))
 
 
 def _rare_shingles(sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -150,6 +160,6 @@ def _rare_shingles(sets: DataFrame, minhash: MinHash) -> DataFrame:
     return keys.withColumn("key", F.explode("key"))
 
 
-def _links(tiles: DataFrame, profiles: DataFrame, minhash: MinHash) -> DataFrame:
-    filled = tiles.join(profiles, "node").groupBy("leader", "tile")
-    return filled.applyInArrow(lambda tile: minhash.link(tile), LINKS)
+def _links(filled: DataFrame, minhash: MinHash) -> DataFrame:
+    """The links within tiles whose rows are ``filled`` with their profiles."""
+    return filled.groupBy("leader", "tile").applyInArrow(lambda tile: minhash.link(tile), LINKS)

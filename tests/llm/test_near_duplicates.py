@@ -1,6 +1,7 @@
 """Near duplicates and connected components, against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -61,6 +62,33 @@ def test_no_link_is_lost_however_circles_are_cut(spark, monkeypatch, block_sets)
     assert_grouped_as_by_all_pairs(spark, hard_corpus())
 
 
+def test_only_the_sets_of_a_crowd_are_joined_to_tiles(spark, monkeypatch):
+    crowd = [edited(prose("crowd", 200), i, 1) for i in range(20)]
+    pairs = [edited(prose(i // 2, 200), i, 1) for i in range(100)]
+    frame = type(spark.range(0))
+    join, n_joined = frame.join, []
+
+    def watched(left, right, *arguments):
+        if "shingles" in right.columns:
+            n_joined.append(right.count())
+        return join(left, right, *arguments)
+
+    monkeypatch.setattr(frame, "join", watched)
+    monkeypatch.setattr(candidates, "BLOCK_SETS", 8)
+    assert_grouped_as_by_all_pairs(spark, crowd + pairs)
+    assert n_joined == [len(crowd)]
+
+
+def test_odd_rows_in_and_beside_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(candidates, "BLOCK_SETS", 8)
+    ids = [None, None, 5, 5, *range(6, 22)]
+    crowd = [(doc_id, edited(prose("crowd", 200), i, 1)) for i, doc_id in enumerate(ids)]
+    rows = [*crowd, *crowd[:3], (1, None), (2, "")]
+    groups = group_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = Counter((row.component_id, row.group_size, row.kept) for row in groups.collect())
+    assert found == {(5, 23, True): 3, (5, 23, False): 20, (1, 1, True): 1, (2, 1, True): 1}
+
+
 def test_shared_boilerplate_alone_leaves_no_common_key(spark, monkeypatch):
     sets = [[*range(70), *range(1000 * node, 1000 * node + 30)] for node in range(1, 20)]
     sets.append(sets[0][1:])
