log_quality_audit: go without the bitmap when most rows repeat

Symptom: On a log that was delivered twice, the bitmap that screens for repeats took memory and screened nothing out.
Evidence: The bitmap was built in the same tasks that group the hashes, before anyone knew how many rows repeat. Those tasks were also the audit's largest on ordinary logs, at 67 MB on 0.09 GB.
Fix: The recurring hashes are stored and counted first. If they cover over half of the rows, the rows are grouped directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 502 -> 492 s, shuffle 2.75 -> 0.83 GB, spill 0.80 -> 0.00 GB, read 0.91 -> 2.74 GB, longest task 31 -> 6 s, peak JVM execution memory of a task 805 -> 268 MB; at 6 GB of input CPU 2179 -> 1895 s, shuffle 16.37 -> 6.76 GB, spill 7.17 -> 0.00 GB, read 5.48 -> 16.50 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 805 -> 268 MB; with hot keys, at 1 GB of input CPU 460 -> 489 s, shuffle 2.71 -> 0.81 GB, spill 0.85 -> 0.00 GB, read 0.90 -> 2.71 GB, longest task 25 -> 5 s, peak JVM execution memory of a task 805 -> 268 MB.

@@ -10,7 +10,7 @@ from pulsemart.functions.measures import counts_toward, sums
 from pulsemart.operators.quantiles import exact_quantiles
 from pulsemart.operators.retention import SOURCES
 from pulsemart.periods import QUARTER_HOUR, REPORT_DELAY
-from pulsemart.session import materialize, small_tasks
+from pulsemart.session import materialize, materialize_as_table, small_tasks
 from pulsemart.sources.logs import Logs
 
 # The 64-bit words of the bitmap that screens a log. With their keys they take 16 MB at most.
@@ -44,26 +44,30 @@ def audit(logs: Logs) -> DataFrame:
         F.sum(F.when(holds, 0).otherwise(1)).alias(name) for name, holds in assumptions.items()
     ]
     totals = events.groupBy(*day).agg(F.count("*").alias("row_count"), *breaches)
-    repeats = (
-        _possible_repeats(events)
-        .groupBy(*events.columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*day)
-        .agg(F.sum(F.col("copies") - 1).alias("repeats"))
-    )
     figures = sums("row_count", *assumptions, "repeats")
-    with small_tasks(events.sparkSession, grouped_rows=events.count()):
+    n_rows = events.count()
+    with small_tasks(events.sparkSession, grouped_rows=n_rows):
+        repeats = (
+            _possible_repeats(events, n_rows)
+            .groupBy(*events.columns)
+            .agg(F.count("*").alias("copies"))
+            .groupBy(*day)
+            .agg(F.sum(F.col("copies") - 1).alias("repeats"))
+        )
         return materialize(stack(totals, repeats).groupBy("service", "load_date").agg(*figures))
 
 
-def _possible_repeats(log: DataFrame) -> DataFrame:
-    """Every copy of each row that comes more than once, and few other rows.
+def _possible_repeats(log: DataFrame, n_rows: int) -> DataFrame:
+    """A part of a log's ``n_rows`` that has every copy of each row that comes more than once.
 
     Most rows come once, and their hashes show that in a fraction of the room that they take whole.
     """
     hashed = log.withColumn("row_hash", F.xxhash64(*log.columns))
-    recurring = hashed.groupBy("row_hash").count().where(F.col("count") > 1).drop("count")
-    return _possible_matches(hashed, recurring).drop("row_hash")
+    recurring = materialize_as_table(hashed.groupBy("row_hash").count().where(F.col("count") > 1))
+    # Where most rows repeat, a bitmap would take more room than it saves.
+    if 2 * recurring.agg(*sums("count")).first()[0] > n_rows:
+        return log
+    return _possible_matches(hashed, recurring.drop("count")).drop("row_hash")
 
 
 def inventory(logs: Logs) -> DataFrame:

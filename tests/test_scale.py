@@ -214,7 +214,14 @@ def test_the_audit_groups_only_possible_repeats_whole(spark, busy_day, tmp_path,
 
 def test_the_audit_takes_more_partitions_for_more_rows(spark, busy_day, plan, monkeypatch):
     monkeypatch.setattr(quality, "materialize", plan)
-    assert re.search(r"hashpartitioning\(row_hash\S+, 12\)", quality.audit(busy_day.read(spark)))
+    assert re.search(r"hashpartitioning\(user_id.+, 12\)", quality.audit(busy_day.read(spark)))
+
+
+def test_a_log_that_came_twice_is_audited_without_a_bitmap(spark, plan, monkeypatch):
+    logs = logs_of(spark, [view(n, "10:00") for n in range(100)] * 2)
+    assert quality.audit(logs).select("row_count", "repeats").collect() == [(200, 100)]
+    monkeypatch.setattr(quality, "materialize", plan)
+    assert "Broadcast" not in quality.audit(logs)
 
 
 @pytest.mark.parametrize("screen_words", [quality.SCREEN_WORDS, 1])
